@@ -44,7 +44,11 @@ def ingest_records(df: DataFrame, body: Column, shape: Shape) -> DataFrame:
     examined = with_columns_once(parsed, _errors=errors)
     result = F.when(F.isnull("_errors"), NO_JSON).when(F.size("_errors") > 0, UNDECODABLE).otherwise(DECODED)
     return examined.withColumns(
-        {"result": result, "record": F.when(F.size("_errors") == 0, record), "errors": F.coalesce("_errors", no_violations())}
+        {
+            "result": result,
+            "record": F.when(F.size("_errors") == 0, record),
+            "errors": F.coalesce("_errors", no_violations()),
+        }
     ).drop("_text", "_strings", "_errors")
 
 

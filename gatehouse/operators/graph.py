@@ -54,7 +54,9 @@ def connected_components(members: DataFrame, rows_per_task: int = ROWS_PER_TASK)
 def _hand_down(labels: DataFrame, parents: DataFrame) -> DataFrame:
     """Give the nodes of an earlier pass the labels that their parents got in later ones."""
     later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-    return stage(lookup(parents, later, ["component"]).select("node", F.coalesce("final", "component").alias("component")))
+    return stage(
+        lookup(parents, later, ["component"]).select("node", F.coalesce("final", "component").alias("component"))
+    )
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int, rows_per_task: int) -> DataFrame:
@@ -155,7 +157,9 @@ def _search_within_tasks(pieces: DataFrame, frontier: DataFrame) -> DataFrame:
 
     # Nulls would turn integer columns into floats on their way to pandas.
     filled = pieces.select(
-        "component", "node", "link", F.coalesce("hops", F.lit(-1)).alias("hops"), F.coalesce("source", "node").alias("source")
+        "component", "node", "link", F.coalesce(
+            "hops", F.lit(-1)
+        ).alias("hops"), F.coalesce("source", "node").alias("source")
     )
     return filled.repartition("component").sortWithinPartitions("component").mapInPandas(search, frontier.schema)
 

@@ -28,7 +28,9 @@ class Measure:
     def beyond(self, column: str, partition: Sequence[str], order: Sequence[str]) -> Column:
         """Apply the measure to the rows on its side of the current one."""
         direction = F.desc if self.looks_ahead else F.asc
-        frame = Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        frame = Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
         return (F.sum(column) if self.adds_up else F.last(column, ignorenulls=True)).over(frame)
 
     def of_run(self, column: str, order: Sequence[str]) -> Column:
@@ -73,7 +75,9 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: M
         # The side table has at most two rows for each run.
         runs = runs.join(F.broadcast(_carried_between_runs(runs, order, measures)), [_KEY, _RUN], "left")
     results = {
-        name: measure.combine(measure.beyond(name, [_RUN, *keys], order), F.col(_carried(name)) if is_cut else F.lit(None))
+        name: measure.combine(
+            measure.beyond(name, [_RUN, *keys], order), F.col(_carried(name)) if is_cut else F.lit(None)
+        )
         for name, measure in measures.items()
     }
     return runs.withColumns(results).select(*values.columns)

@@ -41,7 +41,9 @@ def query_pairs(params: Column) -> Column:
     def pairs_of(entry: Column) -> Column:
         return F.transform(
             F.coalesce(entry["value"], F.array()),
-            lambda value, position: F.struct(entry["key"].alias("name"), position.alias("position"), value.alias("value")),
+            lambda value, position: F.struct(
+                entry["key"].alias("name"), position.alias("position"), value.alias("value")
+            ),
         )
 
     return F.flatten(F.transform(F.map_entries(params), pairs_of))

@@ -176,7 +176,9 @@ def classify_claimant_checks(replies: DataFrame) -> DataFrame:
         with_columns_once(replies, _answer=F.try_parse_json(_body_of(200)))
         .withColumns(
             {
-                "outcome": F.when(answered, ANSWERED).when(~has_status(200), UNEXPECTED_STATUS).otherwise(TRANSPORT_ERROR),
+                "outcome": F.when(answered, ANSWERED).when(
+                    ~has_status(200), UNEXPECTED_STATUS
+                ).otherwise(TRANSPORT_ERROR),
                 "status": F.when(answered, 200).otherwise(500),
                 "claimant": as_string(member(answer, "ucClaimant")),
                 "within_threshold": as_string(member(answer, "withinThreshold")),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.nino import MASK_TOKEN, NINO_SHAPE, count_matches, mask
 from gatehouse.functions.text import sentence
+from gatehouse.operators.skew import lookup
 
 CORRELATION_HEADER = "X-Correlation-ID"
 
@@ -44,7 +45,7 @@ def audit_entry(show_nino: bool) -> Column:
 
 
 def build_audit_trail(events: DataFrame, access_log: DataFrame, show_nino: bool = True) -> DataFrame:
-    """Turn each event's ``nino``, ``message`` and ``payload`` into an ``entry``, and a ``private_entry`` without NINO."""
+    """Turn each event's ``nino``, ``message`` and ``payload`` into ``entry`` and the NINO-free ``private_entry``."""
     return (
         lookup(events, correlation_ids(access_log), ["request_id"])
         .withColumns({"entry": audit_entry(show_nino), "private_entry": audit_entry(show_nino=False)})

@@ -16,7 +16,9 @@ NO_ACCOUNT = "no_account"
 STORED_REGISTRY_SCHEMA = SCHEMAS["accounts"] + ", updated_at timestamp, request_id bigint"
 
 
-def register_accounts(accepted: DataFrame, registry: DataFrame, order: Sequence[str] = ("ts", "request_id")) -> DataFrame:
+def register_accounts(
+    accepted: DataFrame, registry: DataFrame, order: Sequence[str] = ("ts", "request_id")
+) -> DataFrame:
     """Create each person's account once: of distinct requests, the first for an unregistered NINO wins.
 
     Adds ``outcome`` (``created`` or ``conflict``), ``status``, the registry's ``existing_account``

@@ -25,7 +25,9 @@ def similar_pairs(people: DataFrame, block: Sequence[str], max_distance: int, fe
     names = people.groupBy("block", "name").agg(F.count("*").alias("bearers"))
     blocks = names.groupBy("block").agg(F.count("*").alias("names"), F.sum("bearers").alias("people"))
     shared = pin(lookup(names, blocks.where(F.col("people") > 1), ["block"], "inner"))
-    same = shared.where(F.col("bearers") > 1).select("block", "name", F.col("name").alias("other"), F.lit(0).alias("distance"))
+    same = shared.where(F.col("bearers") > 1).select(
+        "block", "name", F.col("name").alias("other"), F.lit(0).alias("distance")
+    )
     matches = same.unionByName(_near_names(shared, max_distance, few_names))
 
     firsts = lookup(people, matches, ["block", "name"], "inner").select(

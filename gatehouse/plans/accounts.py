@@ -52,10 +52,16 @@ def email_history(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
     order = ["ts", "request_id"]
     address = F.struct("email")
-    changes = scan(timeline, ["nino"], order, previous=last_before(address)).where(~address.eqNullSafe(F.col("previous")))
-    versions = scan(changes.drop("previous"), ["nino"], order, older=total_before(F.lit(1)), valid_to=first_after(F.col("ts")))
+    changes = scan(
+        timeline, ["nino"], order, previous=last_before(address)
+    ).where(~address.eqNullSafe(F.col("previous")))
+    versions = scan(
+        changes.drop("previous"), ["nino"], order, older=total_before(F.lit(1)), valid_to=first_after(F.col("ts"))
+    )
     history = versions.select(
-        "nino", (F.col("older") + 1).cast("int").alias("version"), "email", F.col("ts").alias("valid_from"), "valid_to", "request_id"
+        "nino", (
+            F.col("older") + 1
+        ).cast("int").alias("version"), "email", F.col("ts").alias("valid_from"), "valid_to", "request_id"
     )
     return replace_table(history, f"{job_folder(spark, output_dir, 'emails')}/email_history")
 
@@ -69,14 +75,20 @@ def merge_registry(spark: SparkSession, input_dir: str, output_dir: str | None =
     folder = job_folder(spark, output_dir, "registry")
     stored = VersionedTable(spark, f"{folder}/registry", f"{registry.STORED_REGISTRY_SCHEMA}, change string", ("nino",))
     version = stored.latest_version() or 0
-    before = stored.read().drop("change") if version else registry.with_update_marks(read_table(spark, input_dir, "accounts"))
+    before = stored.read().drop("change") if version else registry.with_update_marks(
+        read_table(spark, input_dir, "accounts")
+    )
 
-    admitted = admit_submissions(screened_rows(spark, input_dir, *SUBMISSIONS), read_table(spark, input_dir, "access_log"))
+    admitted = admit_submissions(
+        screened_rows(spark, input_dir, *SUBMISSIONS), read_table(spark, input_dir, "access_log")
+    )
     sent = pin(admitted.where(goes_on()).select("request_id", "ts", "operation", "nino", "email", "stop"))
     replies = read_table(spark, input_dir, "provider_replies")
 
     def confirmed(endpoint: Endpoint, outcome: str) -> DataFrame:
-        return endpoint.respond(sent.where(is_operation(endpoint.operation)), replies).where(F.col("outcome") == outcome)
+        return endpoint.respond(
+            sent.where(is_operation(endpoint.operation)), replies
+        ).where(F.col("outcome") == outcome)
 
     updates = pin(confirmed(UPDATE_ACCOUNT_EMAIL, UPDATED).select("request_id", "ts", "nino", "email"))
     stored.replace(registry.merge_confirmed(before, confirmed(CREATE_ACCOUNT, CREATED), updates), version + 1)
@@ -92,7 +104,9 @@ def reconcile_creations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check the provider's create-once promise: find people given two accounts, or refused one that nobody opened."""
     decisive = replies_to(spark, input_dir, CREATE).where(F.isnotnull("nino") & has_status(201, 409))
     replies = distinct_replies(
-        read_new_accounts(decisive), "nino", "upstream_status", F.col("new_account.value.accountNumber").alias("account_number")
+        read_new_accounts(decisive), "nino", "upstream_status", F.col(
+            "new_account.value.accountNumber"
+        ).alias("account_number")
     )
     held = read_table(spark, input_dir, "accounts").select("nino", "account_number")
     people = (

@@ -34,7 +34,9 @@ def cluster_log_messages(spark: SparkSession, input_dir: str, *, min_variants: i
     errors = (
         read_table(spark, input_dir, "provider_replies")
         .where(is_error_reply())
-        .select(F.lit("provider_error").alias("source"), F.col("reply_id").alias("id"), "ts", error_text().alias("text"))
+        .select(
+            F.lit("provider_error").alias("source"), F.col("reply_id").alias("id"), "ts", error_text().alias("text")
+        )
     )
     skeletons = pin(
         fan_out(logs.unionByName(errors).where(F.col("text") != ""))
@@ -75,7 +77,9 @@ def score_unusual_callers(spark: SparkSession, input_dir: str) -> DataFrame:
     parts = {f"{trait}_score": excess(trait) for trait in _TRAITS}
     score = F.round(F.sqrt(sum(part * part for part in parts.values())), 6)
     largest = F.greatest(*(F.struct(excess(trait).alias("excess"), F.lit(trait).alias("trait")) for trait in _TRAITS))
-    scored = profiles.withColumns({**parts, "score": score, "main_reason": F.when(score > 0, largest["trait"])}).drop(*_TRAITS)
+    scored = profiles.withColumns(
+        {**parts, "score": score, "main_reason": F.when(score > 0, largest["trait"])}
+    ).drop(*_TRAITS)
     ranking = scored.withColumns({"league": F.lit("all"), "lowest_first": -F.col("score")})
     ranked = scan(ranking, ["league"], ["lowest_first", "caller"], ahead=total_before(F.lit(1)))
     return ranked.select((F.col("ahead") + 1).alias("place"), *scored.columns)
@@ -89,16 +93,24 @@ def _caller_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
         requests.groupBy("caller", "hour", period_number("ts", _BURST_PERIOD))
         .agg(F.count("*").alias("requests"), F.count_if(~F.col("allowed")).alias("refused"))
         .groupBy("caller", "hour")
-        .agg(F.sum("requests").alias("requests"), F.sum("refused").alias("refused"), F.max("requests").alias("peak_burst"))
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("refused").alias("refused"),
+            F.max("requests").alias("peak_burst"),
+        )
     )
     # At most 24 rows: how everyone's requests and refusals fall over the day.
-    day = requests.groupBy("hour").agg(F.count("*").alias("requests"), F.count_if(~F.col("allowed")).alias("refused")).collect()
+    day = requests.groupBy("hour").agg(
+        F.count("*").alias("requests"), F.count_if(~F.col("allowed")).alias("refused")
+    ).collect()
     total = sum(row.requests for row in day) or 1
     shares = {row.hour: row.requests / total for row in day}
     usual_share = F.lit([shares.get(hour, 0.0) for hour in range(24)])[F.col("hour").cast("int")]
     usual_refusals = F.sum("requests") * (sum(row.refused for row in day) / total)
     # The log-likelihood ratio of the caller's own hours of the day against everyone's.
-    surprise = F.sum(F.col("requests") * F.log(F.col("requests") / usual_share)) - F.sum("requests") * F.log(F.sum("requests"))
+    surprise = F.sum(
+        F.col("requests") * F.log(F.col("requests") / usual_share)
+    ) - F.sum("requests") * F.log(F.sum("requests"))
     callers = habits.groupBy("caller").agg(
         F.sum("requests").alias("requests"),
         F.sum("refused").alias("refused"),
@@ -115,7 +127,9 @@ def _caller_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _people_asked_about(spark: SparkSession, input_dir: str, requests: DataFrame) -> DataFrame:
-    queried = read_table(spark, input_dir, "account_queries").select("request_id", F.explode(asked_ninos()).alias("nino"))
+    queried = read_table(spark, input_dir, "account_queries").select(
+        "request_id", F.explode(asked_ninos()).alias("nino")
+    )
     checked = read_table(spark, input_dir, "claimant_checks").select("request_id", "nino")
     return (
         lookup(queried.unionByName(checked), requests.select("request_id", "caller"), ["request_id"], "inner")

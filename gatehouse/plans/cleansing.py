@@ -106,17 +106,17 @@ def standardize_dates(spark: SparkSession, input_dir: str) -> DataFrame:
 def profile_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile every text field of the decoded applications, and measure how often cleansing changes it."""
     fields = [keys for keys, field in walk(APPLICATION) if isinstance(field, Text)]
-    sent = distinct_requests(_decoded(spark, input_dir, APPLICATION), "record").withColumn("sent", F.col("record"))
-    cells = (
-        F.struct(value_at(F.col("sent"), keys).alias("sent"), value_at(F.col("record"), keys).alias("value"))
-        for keys in fields
-    )
+    texts = F.array(*(value_at(F.col("record"), keys) for keys in fields))
     values = (
-        cleanse.normalize_records(sent, {"record": CLEANSING})
-        .select(F.posexplode(F.array(*cells)).alias("field", "cell"))
+        distinct_requests(_decoded(spark, input_dir, APPLICATION), "record")
+        .withColumn("sent", texts)
+        .transform(cleanse.normalize_records, {"record": CLEANSING})
+        .select(F.posexplode(F.arrays_zip("sent", texts.alias("value"))).alias("field", "cell"))
         .where(F.isnotnull("cell.sent"))
         .groupBy("field", "cell.value")
-        .agg(F.count("*").alias("sent"), F.count_if(~F.col("cell.value").eqNullSafe(F.col("cell.sent"))).alias("changed"))
+        .agg(
+            F.count("*").alias("sent"), F.count_if(~F.col("cell.value").eqNullSafe(F.col("cell.sent"))).alias("changed")
+        )
     )
     profiles = values.groupBy("field").agg(
         F.sum("sent").alias("sent"),
@@ -127,4 +127,6 @@ def profile_fields(spark: SparkSession, input_dir: str) -> DataFrame:
         F.max(F.length("value")).alias("max_length"),
     )
     paths = spark.tvf.posexplode(F.lit([path_of(keys) for keys in fields])).toDF("field", "path")
-    return paths.join(profiles, "field", "left").drop("field").fillna(0, ["sent", "changed", "empty", "distinct_values"])
+    return paths.join(profiles, "field", "left").drop("field").fillna(
+        0, ["sent", "changed", "empty", "distinct_values"]
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.delivery import DELIVERY_SCHEMA, address_calls, send_calls
 from gatehouse.operators.endpoints import ENDPOINTS, Endpoint
-from gatehouse.plans.gateway import admitted_requests
+from gatehouse.plans.inputs import admitted_requests
 from gatehouse.sources.sinks import job_folder, read_stored, side_by_side
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table

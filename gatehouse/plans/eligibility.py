@@ -14,7 +14,9 @@ from gatehouse.sources.tables import read_table
 
 
 def _snapshot_answers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return claimants.check_claimants(read_table(spark, input_dir, "claimant_checks"), read_table(spark, input_dir, "claimants"))
+    return claimants.check_claimants(
+        read_table(spark, input_dir, "claimant_checks"), read_table(spark, input_dir, "claimants")
+    )
 
 
 def _live_answers(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -65,7 +65,9 @@ def _applicant_details(spark: SparkSession, input_dir: str) -> DataFrame:
     details = {"bank": account, "email": ascii_lower(submitted_email()), "phone": phone}
     links = F.array(*(F.concat(F.lit(f"{kind}:"), F.nullif(value, F.lit(""))) for kind, value in details.items()))
     accepted = screened_rows(spark, input_dir).where(is_accepted())
-    return stage(accepted.select(F.col("nino").alias("node"), F.explode_outer(F.array_compact(links)).alias("link")).distinct())
+    return stage(
+        accepted.select(F.col("nino").alias("node"), F.explode_outer(F.array_compact(links)).alias("link")).distinct()
+    )
 
 
 def linked_applicant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -90,9 +92,13 @@ def distance_to_blocked_accounts(spark: SparkSession, input_dir: str) -> DataFra
     return nearest_sources(details.where(F.isnotnull("link")), sources).toDF("nino", "hops", "nearest_blocked")
 
 
-def access_failure_bursts(spark: SparkSession, input_dir: str, *, minutes: int = 10, min_refusals: int = 5) -> DataFrame:
+def access_failure_bursts(
+    spark: SparkSession, input_dir: str, *, minutes: int = 10, min_refusals: int = 5
+) -> DataFrame:
     """Flag callers refused five or more times within ten minutes, and say how many people they asked about."""
-    refused = classify_access(read_table(spark, input_dir, "access_log")).where(~F.col("allowed") & F.isnotnull("caller"))
+    refused = classify_access(
+        read_table(spark, input_dir, "access_log")
+    ).where(~F.col("allowed") & F.isnotnull("caller"))
     refusals = pin(distinct_requests(refused, "caller", "ts"))
     recent = count_overlaps(refusals, ["caller"], F.col("ts"), shifted("ts", minutes * MINUTE + MICROSECOND))
     flagged = peak_overlap(recent, ["caller"]).where(F.col("peak") >= min_refusals)
@@ -104,5 +110,7 @@ def access_failure_bursts(spark: SparkSession, input_dir: str, *, minutes: int =
         .agg(F.count_distinct("nino").alias("people_asked"))
     )
     return flagged.join(asked, "caller", "left").select(
-        "caller", "peak", "peak_at", F.col("started").alias("refusals"), F.zeroifnull("people_asked").alias("people_asked")
+        "caller", "peak", "peak_at", F.col("started").alias("refusals"), F.zeroifnull(
+            "people_asked"
+        ).alias("people_asked")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import endpoints
 from gatehouse.operators.endpoints import ENDPOINTS, NO_ENDPOINT, Endpoint
-from gatehouse.plans.inputs import distinct_requests, screened_rows
+from gatehouse.plans.inputs import admitted_requests, distinct_requests
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS
 from gatehouse.records.rules import FieldRule
@@ -22,26 +22,18 @@ from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table
 
 
-def admitted_requests(
-    endpoint: Endpoint, input_dir: str, access_log: DataFrame, validate: bool = True, rules: Sequence[FieldRule] = FIELD_RULES
-) -> DataFrame:
-    """An endpoint's distinct requests, each either stopped by the gateway or cleared for its provider."""
-    spark = access_log.sparkSession
-    if endpoint.operation in SUBMISSIONS:
-        requests = screened_rows(spark, input_dir, endpoint.operation, validate=validate, rules=rules)
-    else:
-        requests = read_table(spark, input_dir, endpoint.table)
-    return endpoint.admit(requests, access_log)
-
-
-def _side_writes(endpoint: Endpoint, admitted: DataFrame, outbox: str, quarantine: str) -> list[Callable[[], DataFrame]]:
+def _side_writes(
+    endpoint: Endpoint, admitted: DataFrame, outbox: str, quarantine: str
+) -> list[Callable[[], DataFrame]]:
     writes = [partial(replace_table, endpoint.outbox(admitted), outbox, file_format=JSON_LINES)]
     if endpoint.operation in SUBMISSIONS:
         writes.append(partial(replace_table, endpoints.quarantined(admitted), quarantine))
     return writes
 
 
-def _run_endpoint(spark: SparkSession, input_dir: str, output_dir: str | None, endpoint: Endpoint, **screening) -> DataFrame:
+def _run_endpoint(
+    spark: SparkSession, input_dir: str, output_dir: str | None, endpoint: Endpoint, **screening
+) -> DataFrame:
     folder = job_folder(spark, output_dir, endpoint.operation)
     admitted = pin(admitted_requests(endpoint, input_dir, read_table(spark, input_dir, "access_log"), **screening))
     responses = endpoint.respond(admitted, read_table(spark, input_dir, "provider_replies"))
@@ -122,4 +114,6 @@ def dispatch_requests(
         .withColumn("outcome", F.when(is_stray, "not_found").otherwise(F.coalesce("outcome", F.lit("payload_lost"))))
         .withColumn("status", F.when(is_stray, 404).otherwise(F.col("status")))
     )
-    return replace_table(responses, f"{folder}/responses", ["endpoint"]).select("request_id", "endpoint", "outcome", "status")
+    return replace_table(
+        responses, f"{folder}/responses", ["endpoint"]
+    ).select("request_id", "endpoint", "outcome", "status")

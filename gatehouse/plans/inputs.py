@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.json_values import root_string
+from gatehouse.operators.endpoints import Endpoint
 from gatehouse.operators.exchanges import pair_exchanges
 from gatehouse.operators.screen import is_accepted, screen_applications
 from gatehouse.operators.skew import fan_out
 from gatehouse.records.application import FIELD_RULES
-from gatehouse.records.exchange import is_operation
+from gatehouse.records.exchange import SUBMISSIONS, is_operation
 from gatehouse.records.rules import FieldRule
 from gatehouse.sources.tables import read_table
 
@@ -22,7 +23,9 @@ def raw_applications(spark: SparkSession, input_dir: str, *operations: str) -> D
 
 
 def screened_rows(
-    spark: SparkSession, input_dir: str, *operations: str, validate: bool = True, rules: Sequence[FieldRule] = FIELD_RULES
+    spark: SparkSession, input_dir: str, *operations: str, validate: bool = True, rules: Sequence[
+        FieldRule
+    ] = FIELD_RULES
 ) -> DataFrame:
     """Every application row with its verdict, copies included."""
     return screen_applications(raw_applications(spark, input_dir, *operations), validate=validate, rules=rules)
@@ -44,6 +47,20 @@ def accepted_requests(spark: SparkSession, input_dir: str, *operations: str, **c
     return distinct_requests(accepted, "ts", "nino", *(column.alias(name) for name, column in columns.items()))
 
 
+def admitted_requests(
+    endpoint: Endpoint, input_dir: str, access_log: DataFrame, validate: bool = True, rules: Sequence[
+        FieldRule
+    ] = FIELD_RULES
+) -> DataFrame:
+    """An endpoint's distinct requests, each either stopped by the gateway or cleared for its provider."""
+    spark = access_log.sparkSession
+    if endpoint.operation in SUBMISSIONS:
+        requests = screened_rows(spark, input_dir, endpoint.operation, validate=validate, rules=rules)
+    else:
+        requests = read_table(spark, input_dir, endpoint.table)
+    return endpoint.admit(requests, access_log)
+
+
 def sent_string(key: str) -> Column:
     """A screened row's top-level string as it was sent, even if the body is faulty elsewhere."""
     return F.when(F.isnotnull("sent"), F.col("sent")[key]).otherwise(root_string(F.col("body"), key))
@@ -56,4 +73,6 @@ def replies_to(spark: SparkSession, input_dir: str, *operations: str) -> DataFra
 
 def exchanges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every distinct provider call, paired with the reply that settled it."""
-    return pair_exchanges(read_table(spark, input_dir, "provider_calls"), read_table(spark, input_dir, "provider_replies"))
+    return pair_exchanges(
+        read_table(spark, input_dir, "provider_calls"), read_table(spark, input_dir, "provider_replies")
+    )

@@ -46,10 +46,14 @@ def resubmission_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def application_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the details that changed between a person's successive accepted submissions, such as a new bank account."""
-    details = {path: value for path, value in leaf_texts(F.col("record"), APPLICATION).items() if path not in _SENDER_PATHS}
+    details = {
+        path: value for path, value in leaf_texts(F.col("record"), APPLICATION).items() if path not in _SENDER_PATHS
+    }
     records = accepted_requests(spark, input_dir, details=F.array(*details.values()))
     compared = F.arrays_zip(
-        F.lit(list(details)).alias("path"), F.col("previous.details").alias("old_value"), F.col("details").alias("new_value")
+        F.lit(list(details)).alias("path"), F.col(
+            "previous.details"
+        ).alias("old_value"), F.col("details").alias("new_value")
     )
     return (
         scan(records, ["nino"], _REQUEST_ORDER, previous=last_before(F.struct("request_id", "details")))
@@ -61,7 +65,7 @@ def application_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def enrolment_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Follow newcomers from their first claimant check to application, opened account and first query, by daily cohort."""
+    """Follow newcomers from first claimant check to application, opened account and first query, by daily cohort."""
     newcomers = (
         read_table(spark, input_dir, "claimant_checks")
         .where(F.isnotnull("nino"))

@@ -58,7 +58,9 @@ def approx_latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame
     """Estimate each operation's latency percentiles in one pass, for every day and for the period ``all``."""
     timed = _timed_replies(spark, input_dir, utc_day("ts").alias("day"))
     periods = timed.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit(ALL))))
-    return metrics.summarize_latency(periods, ["operation", "period"]).select("operation", "period", "timed", *PERCENTILES)
+    return metrics.summarize_latency(periods, ["operation", "period"]).select(
+        "operation", "period", "timed", *PERCENTILES
+    )
 
 
 def approx_active_people(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,7 +94,9 @@ def approx_active_people(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def heavy_hitter_ninos(spark: SparkSession, input_dir: str, *, one_in: int = 1000) -> DataFrame:
     """Find the NINOs behind at least one in a thousand provider calls, such as monitors and looping clients."""
-    calls = read_table(spark, input_dir, "provider_calls").where(F.isnotnull("nino")).select("request_id", "nino").distinct()
+    calls = read_table(
+        spark, input_dir, "provider_calls"
+    ).where(F.isnotnull("nino")).select("request_id", "nino").distinct()
     people = calls.groupBy("nino").agg(F.count("*").alias("calls"))
     with_total = people.withColumn("total_calls", people.agg(F.sum("calls")).scalar())
     return with_total.where(F.col("calls") * one_in >= F.col("total_calls"))
@@ -104,7 +108,9 @@ def feature_switch_timings(spark: SparkSession, input_dir: str) -> DataFrame:
     runs = (
         read_table(spark, input_dir, "service_logs")
         .where(F.col("message").contains(") executed in ") & F.col("message").rlike(_FEATURE_TIMING))
-        .select("log_id", "ts", feature.alias("feature"), (enabled == "true").alias("enabled"), duration.alias("duration"))
+        .select(
+            "log_id", "ts", feature.alias("feature"), (enabled == "true").alias("enabled"), duration.alias("duration")
+        )
         .distinct()
         .withColumn("nanos", duration_nanos(F.col("duration")))
     )
@@ -129,7 +135,9 @@ def slowest_calls(spark: SparkSession, input_dir: str, *, top: int = 10) -> Data
     )
 
 
-def top_provider_errors(spark: SparkSession, input_dir: str, *, top: int = 10, signature_length: int = 120) -> DataFrame:
+def top_provider_errors(
+    spark: SparkSession, input_dir: str, *, top: int = 10, signature_length: int = 120
+) -> DataFrame:
     """Group the providers' error texts into redacted signatures, and rank the commonest for each operation."""
     signature = F.substring(clean(F.regexp_replace(mask(error_text()), "[0-9]+", "#")), 1, signature_length)
     errors = read_table(spark, input_dir, "provider_replies").where(is_error_reply())
@@ -145,7 +153,7 @@ def top_provider_errors(spark: SparkSession, input_dir: str, *, top: int = 10, s
 
 
 def fit_latency_model(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split each operation's latency, by least squares, into a fixed cost and a cost per thousand characters of reply."""
+    """Fit each operation's latency, by least squares, as a fixed cost plus a cost per thousand reply characters."""
     replies = read_table(spark, input_dir, "provider_replies")
     points = distinct_replies(
         replies.where(F.col("upstream_status").isin(200, 201) & timing().isNotNull()),

@@ -29,12 +29,14 @@ def export_query_params(spark: SparkSession, input_dir: str, output_dir: str | N
 def export_claimant_checks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, system_id: str = outbox.CLAIMANT_SYSTEM_ID
 ) -> DataFrame:
-    """Write the claimant provider's ``outbox`` in JSON Lines, and set the checks it cannot take aside in ``malformed``."""
+    """Write the claimant provider's ``outbox`` in JSON Lines, and the checks that it cannot take to ``malformed``."""
     folder = job_folder(spark, output_dir, "claimant-checks")
     checks = read_table(spark, input_dir, "claimant_checks").distinct()
     exported, _ = side_by_side(
         spark,
-        lambda: replace_table(outbox.export_claimant_checks(checks, system_id), f"{folder}/outbox", file_format=JSON_LINES),
+        lambda: replace_table(
+            outbox.export_claimant_checks(checks, system_id), f"{folder}/outbox", file_format=JSON_LINES
+        ),
         lambda: replace_table(checks.where(~is_well_formed_check()), f"{folder}/malformed"),
     )
     return exported

@@ -57,11 +57,15 @@ def predict_provider_rejection(
         .where(F.col("status").isin(201, 400))
         .select("request_id", (F.col("status") == 400).cast("int").alias("label"))
     )
-    examples = pin(accepted_requests(spark, input_dir, CREATE, **features).drop("nino").join(first_replies, "request_id"))
+    examples = pin(
+        accepted_requests(spark, input_dir, CREATE, **features).drop("nino").join(first_replies, "request_id")
+    )
     is_history = F.col("ts") < start_of(cutoff)
     path = f"{job_folder(spark, output_dir, 'rejection-model')}/model"
     fit_classifier(examples.where(is_history), list(features)).write().overwrite().save(path)
-    return with_probability(PipelineModel.load(path), examples.where(~is_history)).select("request_id", "label", "probability")
+    return with_probability(
+        PipelineModel.load(path), examples.where(~is_history)
+    ).select("request_id", "label", "probability")
 
 
 def _recent_health(calls: DataFrame) -> DataFrame:

@@ -36,11 +36,13 @@ def redact_identifiers(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def attach_correlation_id(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each logged request the correlation id from its headers."""
-    return privacy.attach_correlation_id(read_table(spark, input_dir, "access_log")).select("request_id", "correlation_id")
+    return privacy.attach_correlation_id(
+        read_table(spark, input_dir, "access_log")
+    ).select("request_id", "correlation_id")
 
 
 def identifier_leak_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count personal data in diagnostics: NINOs, which the mask catches, and split NINOs and emails, which it misses."""
+    """Count personal data in diagnostics: the NINOs that the mask catches, and the split ones and emails it misses."""
     in_logs = _count_leaks(read_table(spark, input_dir, "service_logs"), "log_id", ["message"])
     in_replies = _count_leaks(
         read_table(spark, input_dir, "provider_replies"), "reply_id", ["response_body", "transport_error"]
@@ -64,11 +66,18 @@ def _count_leaks(rows: DataFrame, row_id: str, sources: Sequence[str]) -> DataFr
         )
         for name, (source, kind) in searches.items()
     )
-    return fan_out(rows).select(row_id, *counts).distinct().agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return fan_out(rows).select(row_id, *counts).distinct().agg(
+        F.array(*totals).alias("totals")
+    ).select(F.inline("totals"))
 
 
 def build_audit_trail(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, show_nino: bool = True, show_payload: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    show_nino: bool = True,
+    show_payload: bool = False,
 ) -> DataFrame:
     """Write ``audit_trail``, by day: an entry for each accepted creation and each reply to a submission.
 
@@ -76,7 +85,11 @@ def build_audit_trail(
     """
     payload = canonical_json(F.col("record")) if show_payload else F.lit(None).cast("string")
     attempts = accepted_requests(spark, input_dir, CREATE, payload=payload).withColumns(
-        {"source": F.lit("application"), "source_id": F.col("request_id"), "message": F.lit("Trying to create an account")}
+        {
+            "source": F.lit("application"),
+            "source_id": F.col("request_id"),
+            "message": F.lit("Trying to create an account"),
+        }
     )
     result = F.coalesce(F.concat(F.lit(" returned "), F.col("upstream_status").cast("string")), F.lit(" failed"))
     replies = distinct_replies(
@@ -114,7 +127,9 @@ def archive_provider_replies(
         F.sum("masked").alias("masked"),
     )
     received = replies.groupBy("day", "operation").agg(F.count("*").alias("rows_in"))
-    return replace_partitions(received.join(found, ["day", "operation"], "left").fillna(0), f"{folder}/manifest", ["day"])
+    return replace_partitions(
+        received.join(found, ["day", "operation"], "left").fillna(0), f"{folder}/manifest", ["day"]
+    )
 
 
 def person_activity(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 SELECT feature, enabled, count(*) AS runs, min(ns) AS min_ns, avg(ns) AS mean_ns, max(ns) AS max_ns,
     min(ts) AS first_ts, max(ts) AS last_ts
 FROM (
-    SELECT log_id, ts, parts.feature AS feature, parts.enabled::BOOLEAN AS enabled,
+    SELECT log_id, ts, parts.feature AS feature, parts.enabled = 'true' AS enabled,
         sum(regexp_extract(term, '[0-9]+')::BIGINT * size)::BIGINT AS ns
     FROM (
         SELECT *, unnest(string_split(parts.duration, ' ')) AS term

@@ -45,7 +45,9 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def validate_structure(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the missing, mistyped and undeclared keys of each application, as it was sent."""
-    return checks.validate_structure(_documents(spark, input_dir)).select("request_id", F.inline("violations")).distinct()
+    return checks.validate_structure(_documents(spark, input_dir)).select(
+        "request_id", F.inline("violations")
+    ).distinct()
 
 
 def validate_date_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,7 +69,9 @@ def schema_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
     have it. A value near 1 marks a changed client and a small one an occasional slip.
     """
     system = F.coalesce(as_string(member(F.col("document"), "systemId")), F.lit(UNKNOWN_SYSTEM)).alias("system_id")
-    requests = pin(distinct_requests(checks.validate_structure(_documents(spark, input_dir)), "ts", system, "violations"))
+    requests = pin(
+        distinct_requests(checks.validate_structure(_documents(spark, input_dir)), "ts", system, "violations")
+    )
     departures = (
         requests.select("system_id", "ts", F.inline("violations"))
         .groupBy("system_id", "path", "rule")

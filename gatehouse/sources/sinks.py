@@ -28,7 +28,9 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, file_f
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.format(file_format).schema(schema).options(**_options(file_format)).load(path).select(*schema.names)
+    return spark.read.format(file_format).schema(schema).options(
+        **_options(file_format)
+    ).load(path).select(*schema.names)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = PARQUET) -> DataFrame:
@@ -62,6 +64,10 @@ def _options(file_format: str) -> dict[str, str]:
     return _JSON_OPTIONS if file_format == JSON_LINES else {}
 
 
-def _write(df: DataFrame, path: str, partition_by: Sequence[str], file_format: str, mode: str, **options: str) -> DataFrame:
-    df.write.format(file_format).mode(mode).partitionBy(*partition_by).options(**_options(file_format), **options).save(path)
+def _write(
+    df: DataFrame, path: str, partition_by: Sequence[str], file_format: str, mode: str, **options: str
+) -> DataFrame:
+    df.write.format(file_format).mode(mode).partitionBy(*partition_by).options(
+        **_options(file_format), **options
+    ).save(path)
     return read_stored(df.sparkSession, path, df.schema, file_format)

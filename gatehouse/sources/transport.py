@@ -1,11 +1,13 @@
 """Sending one request to a provider over HTTP, from inside a task."""
 
+import json
 import os
 import ssl
 import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from pathlib import Path
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, urlencode, urlsplit
 
@@ -93,3 +95,8 @@ class HttpTransport:
             raise HTTPException("The path leaves the provider's base path")
         path = urlsplit(self.base_urls[call.provider]).path.rstrip("/") + quote(call.path)
         return f"{path}?{urlencode(call.query)}" if call.query else path
+
+
+def load_transport(file: str | Path) -> HttpTransport:
+    """Read a transport from a JSON file that holds an object with the keys of ``HttpTransport``."""
+    return HttpTransport(**json.loads(Path(file).read_text(encoding="utf-8")))

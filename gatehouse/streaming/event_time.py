@@ -48,4 +48,6 @@ def run_to_end(spark: SparkSession, output_dir: str, pace: Pace, close: bool, **
 def _end_mark(spark: SparkSession) -> DataFrame:
     """One row at the end of time. It has a request id, since a join would filter out a null one too early."""
     end = F.lit(_END_OF_TIME)
-    return spark.range(1, numPartitions=1).select(F.col("id").alias("request_id"), end.alias("ts"), end.alias("logged_at"))
+    return spark.range(1, numPartitions=1).select(
+        F.col("id").alias("request_id"), end.alias("ts"), end.alias("logged_at")
+    )

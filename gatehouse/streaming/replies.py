@@ -19,7 +19,8 @@ EXCHANGE_LATENESS = HOUR
 ALARM_LATENESS = 10 * MINUTE
 INCIDENT_GAP = 15 * MINUTE
 
-_METRICS_SCHEMA = "window_start timestamp, operation string, replies bigint, errors bigint, mean_ns double, max_ns bigint"
+_METRICS_SCHEMA = """
+    window_start timestamp, operation string, replies bigint, errors bigint, mean_ns double, max_ns bigint"""
 _INCIDENTS_SCHEMA = "alert string, started_at timestamp, last_at timestamp, alerts bigint"
 
 

@@ -29,13 +29,17 @@ _DECISIONS_SCHEMA = "request_id bigint, nino string, outcome string, status int,
 _ANSWERS_SCHEMA = "request_id bigint, status int, claimant string, within_threshold string"
 
 
-def _screened(spark: SparkSession, input_dir: str, pace: Pace, rules: Sequence[FieldRule], *operations: str) -> DataFrame:
+def _screened(
+    spark: SparkSession, input_dir: str, pace: Pace, rules: Sequence[FieldRule], *operations: str
+) -> DataFrame:
     arriving = read_stream(spark, input_dir, "applications", pace.files_per_batch)
     return screen_applications(arriving.where(is_operation(*operations)), rules=rules)
 
 
 def stream_intake(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[FieldRule] = FIELD_RULES
+    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[
+        FieldRule
+    ] = FIELD_RULES
 ) -> DataFrame:
     """Screen applications as they arrive, appending each once to the outbox or the quarantine.
 
@@ -59,7 +63,9 @@ def stream_intake(
 
 
 def stream_registrations(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[FieldRule] = FIELD_RULES
+    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[
+        FieldRule
+    ] = FIELD_RULES
 ) -> DataFrame:
     """Create each person's account only once across batches and restarts, answering later applications with a conflict.
 
@@ -70,7 +76,9 @@ def stream_registrations(
     path = f"{output_dir}/decisions"
 
     def decide(batch: DataFrame, number: int) -> None:
-        created = read_stored(spark, path, _DECISIONS_SCHEMA).where((F.col("batch") < number) & (F.col("outcome") == CREATED))
+        created = read_stored(spark, path, _DECISIONS_SCHEMA).where(
+            (F.col("batch") < number) & (F.col("outcome") == CREATED)
+        )
         known = read_table(spark, input_dir, "accounts").unionByName(created.select("nino"), allowMissingColumns=True)
         relevant = known.join(batch.select("nino").distinct(), "nino", "left_semi")
         decided = register_accounts(batch, relevant, order=["logged_at", "ts", "request_id"])
@@ -83,7 +91,9 @@ def stream_registrations(
 
 
 def stream_email_updates(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[FieldRule] = FIELD_RULES
+    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[
+        FieldRule
+    ] = FIELD_RULES
 ) -> DataFrame:
     """Keep the emails of a stored ``registry`` current, from updates that may come late or twice.
 
@@ -104,7 +114,9 @@ def stream_email_updates(
         )
 
     accepted = _screened(spark, input_dir, pace, rules, UPDATE_EMAIL).where(is_accepted())
-    updates = accepted.select("request_id", "ts", "nino", submitted_email().alias("email")).dropDuplicates(["request_id"])
+    updates = accepted.select(
+        "request_id", "ts", "nino", submitted_email().alias("email")
+    ).dropDuplicates(["request_id"])
     run_queries(spark, output_dir, pace, email_updates=for_each_batch(updates, upsert))
     return registry.read().select("nino", "email", "updated_at", "request_id")
 

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 # Ids must be remembered for good, because a copy may come at any time. RocksDB keeps them off the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -67,13 +69,17 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
 
 def run_queries(spark: SparkSession, output_dir: str, pace: Pace, **writers: DataStreamWriter) -> None:
     """Run queries together, each with a checkpoint under its name. If one fails, all are stopped."""
-    trigger = {"availableNow": True} if pace.poll_seconds is None else {"processingTime": f"{pace.poll_seconds} seconds"}
+    trigger = {"availableNow": True} if pace.poll_seconds is None else {
+        "processingTime": f"{pace.poll_seconds} seconds"
+    }
     unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     queries = []
     try:
         with session_settings(spark, unset):
             for name, writer in writers.items():
-                queries.append(writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start())
+                queries.append(
+                    writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
+                )
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
