@@ -59,16 +59,13 @@ def summarize_latency(timed: DataFrame, by: Sequence[str], exact: bool = False)
 
 
 def count_errors(measured: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replies, counted errors and their ratio by some text columns, with subtotals labelled ``all``."""
-    labels = (F.when(F.grouping(name) == 1, ALL).otherwise(F.col(name)).alias(f"_{name}") for name in by)
-    return (
-        measured.groupBy(*by)
-        .agg(F.count("*").alias("replies"), F.count("alert").alias("errors"))
-        .rollup(*by)
-        .agg(*labels, F.sum("replies").alias("replies"), F.sum("errors").alias("errors"))
-        .select(*(F.col(f"_{name}").alias(name) for name in by), "replies", "errors")
-        .withColumn("error_rate", ratio("errors", "replies"))
-    )
+    """Replies, counted errors and their ratio by some non-null text columns, with subtotals labelled ``all``."""
+    counts = measured.groupBy(*by).agg(F.count("*").alias("replies"), F.count("alert").alias("errors"))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("replies", "errors")]
+    # A rollup would give no grand total when there are no replies.
+    subtotals = counts.groupingSets([by[:depth] for depth in range(1, len(by) + 1)], *by).agg(*sums)
+    totals = subtotals.unionByName(counts.agg(*sums), allowMissingColumns=True)
+    return totals.fillna(ALL, list(by)).withColumn("error_rate", ratio("errors", "replies"))
 
 
 def summarize_alerts(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -69,18 +69,22 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: M
     """Add a column for each measure. ``order`` must tell apart the rows of a key."""
     values = df.withColumns({name: measure.value for name, measure in measures.items()})
     runs = pin(values.repartitionByRange(*keys, *order).withColumn(_RUN, F.spark_partition_id()))
-    is_cut = runs.rdd.getNumPartitions() > 1
-    runs = runs.withColumn(_KEY, F.struct(*keys))
-    if is_cut:
-        # The side table has at most two rows for each run.
-        runs = runs.join(F.broadcast(_carried_between_runs(runs, order, measures)), [_KEY, _RUN], "left")
-    results = {
-        name: measure.combine(
-            measure.beyond(name, [_RUN, *keys], order), F.col(_carried(name)) if is_cut else F.lit(None)
-        )
-        for name, measure in measures.items()
-    }
-    return runs.withColumns(results).select(*values.columns)
+    run_count = runs.rdd.getNumPartitions()
+    # The window needs to see its rows grouped by run. Hashing the run could put several in one task.
+    runs_apart = runs.repartitionById(max(run_count, 1), _RUN)
+    local = runs_apart.withColumns({name: kind.beyond(name, [_RUN, *keys], order) for name, kind in measures.items()})
+    if run_count <= 1:
+        results = {name: kind.combine(F.col(name), F.lit(None)) for name, kind in measures.items()}
+        return local.withColumns(results).drop(_RUN)
+    key = F.struct(*keys)
+    # This side table has at most two rows for each run.
+    carried = _carried_between_runs(runs.withColumn(_KEY, key), order, measures)
+    return (
+        local.withColumn(_KEY, key)
+        .join(F.broadcast(carried), [_KEY, _RUN], "left")
+        .withColumns({name: kind.combine(F.col(name), F.col(_carried(name))) for name, kind in measures.items()})
+        .select(*values.columns)
+    )
 
 
 def _carried(name: str) -> str:

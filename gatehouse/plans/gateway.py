@@ -96,24 +96,21 @@ def dispatch_requests(
     A request that matches no route is ``not_found``, and one whose payload is missing ``payload_lost``.
     """
     folder = job_folder(spark, output_dir, "gateway")
-    routed = read_table(spark, input_dir, "access_log").withColumn("endpoint", endpoints.route())
-    replies = read_table(spark, input_dir, "provider_replies")
+    access_log, replies = (read_table(spark, input_dir, name) for name in ("access_log", "provider_replies"))
+    routed = pin(distinct_requests(access_log, endpoints.route().alias("endpoint"), "auth_provider", "auth_reason"))
 
     def handle(endpoint: Endpoint) -> DataFrame:
         name = endpoint.operation
-        admitted = pin(admitted_requests(endpoint, input_dir, routed.where(endpoint.is_addressed()), validate, rules))
+        arrivals = routed.where(F.col("endpoint") == name)
+        admitted = pin(admitted_requests(endpoint, input_dir, arrivals, validate, rules))
         side_by_side(spark, *_side_writes(endpoint, admitted, f"{folder}/outbox/{name}", f"{folder}/quarantine/{name}"))
-        return endpoint.respond(admitted, replies).select(F.lit(name).alias("endpoint"), *endpoint.response_columns)
+        answers = endpoint.respond(admitted, replies).select(*endpoint.response_columns)
+        answered = arrivals.select("request_id", "endpoint").join(answers, "request_id", "left")
+        return answered.fillna("payload_lost", ["outcome"])
 
-    handled = side_by_side(spark, *(partial(handle, endpoint) for endpoint in ENDPOINTS))
-    answers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), handled)
-    is_stray = F.col("endpoint") == NO_ENDPOINT
-    responses = (
-        distinct_requests(routed, "endpoint")
-        .join(answers, ["request_id", "endpoint"], "left")
-        .withColumn("outcome", F.when(is_stray, "not_found").otherwise(F.coalesce("outcome", F.lit("payload_lost"))))
-        .withColumn("status", F.when(is_stray, 404).otherwise(F.col("status")))
+    strays = routed.where(F.col("endpoint") == NO_ENDPOINT).select(
+        "request_id", "endpoint", F.lit("not_found").alias("outcome"), F.lit(404).alias("status")
     )
-    return replace_table(
-        responses, f"{folder}/responses", ["endpoint"]
-    ).select("request_id", "endpoint", "outcome", "status")
+    handled = side_by_side(spark, *(partial(handle, endpoint) for endpoint in ENDPOINTS))
+    responses = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), handled, strays)
+    return replace_table(responses, f"{folder}/responses", ["endpoint"]).select(*strays.columns)

@@ -18,6 +18,7 @@ from gatehouse.operators.skew import fan_out
 from gatehouse.plans.inputs import accepted_requests, distinct_replies, replies_to
 from gatehouse.records.exchange import CREATE, SUBMISSIONS
 from gatehouse.sources.sinks import job_folder, replace_partitions, replace_table
+from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table
 
 # One character of an address's local part finds as many addresses as the whole part, in linear time.
@@ -100,7 +101,7 @@ def build_audit_trail(
         F.lit("reply").alias("source"),
         sentence(F.col("operation"), result).alias("message"),
     ).withColumnRenamed("reply_id", "source_id")
-    events = attempts.unionByName(replies, allowMissingColumns=True).withColumn("day", utc_day("ts"))
+    events = pin(attempts.unionByName(replies, allowMissingColumns=True)).withColumn("day", utc_day("ts"))
     trail = privacy.build_audit_trail(events, read_table(spark, input_dir, "access_log"), show_nino)
     stored = replace_partitions(trail, f"{job_folder(spark, output_dir, 'audit')}/audit_trail", ["day"])
     return stored.select("source", "source_id", "request_id", "ts", "entry", "private_entry")

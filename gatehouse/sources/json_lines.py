@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.sources.storage import empty_table, exists, list_names
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line that is not blank, as ``body``, with its ``day``, ``operation`` and ``source_file``.
 
     Lines are read as text and decoded later, so that a bad one can be kept exactly as it came.
     """
+    if exists(spark, folder) and all(name.startswith(("_", ".")) for name in list_names(spark, folder)):
+        return empty_table(spark, "day date, operation string, source_file string, body string")
     lines = spark.read.schema("value string, day date, operation string").option("basePath", folder).text(folder)
     return lines.where(F.col("value").rlike(r"[^ \t]")).select(
         "day", "operation", F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body")

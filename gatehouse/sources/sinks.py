@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatehouse.sources.storage import exists, new_folder
+from gatehouse.sources.storage import empty_table, exists, new_folder
 
 PARQUET = "parquet"
 JSON_LINES = "json"
@@ -27,7 +27,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, file_f
     """Read a table that a job wrote, in the schema's column order. One not yet written is empty."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return empty_table(spark, schema)
     return spark.read.format(file_format).schema(schema).options(
         **_options(file_format)
     ).load(path).select(*schema.names)

@@ -5,6 +5,7 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +30,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Stand in for a table with nothing stored yet. The limit lets the optimiser see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext

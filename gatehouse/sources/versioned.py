@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.sources.storage import exists, list_names
+from gatehouse.sources.storage import empty_table, exists, list_names
 
 _VERSION_FOLDER = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|changes)")
 
@@ -36,7 +36,7 @@ class VersionedTable:
         """The current rows, one for each key."""
         live = self._live_folders()
         if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         snapshot, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in live)
         if not changes:
             return snapshot

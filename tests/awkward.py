@@ -37,9 +37,15 @@ ODD_BODIES = [None, "", " \n", "null", "42", '"text"', "[]", "{}", "{'nino': 'x'
 REPLY_BODIES = [
     *ODD_BODIES,
     *(json.dumps({"accountNumber": number}) for number in ("0001", "0002", "0003", "", 12, None)),
-    *(json.dumps({"ucClaimant": first, "withinThreshold": second}) for first in ("Y", "n", 1) for second in ("N", None)),
+    *(
+        json.dumps({"ucClaimant": first, "withinThreshold": second})
+        for first in ("Y", "n", 1) for second in ("N", None)
+    ),
     *(json.dumps({"error": error}) for error in (None, "AB000001C", [], {"errorMessage": "m"})),
-    *(json.dumps({"error": {"errorMessageId": i, "errorMessage": "AB000001C", "errorDetail": ""}}) for i in ("i", None, 4)),
+    *(
+        json.dumps({"error": {"errorMessageId": i, "errorMessage": "AB000001C", "errorDetail": ""}})
+        for i in ("i", None, 4)
+    ),
     '{"Error": {}}',
     "<html>  xxab000002cAB000003C\n a@b.c@d AB 00-00 01 C " + "é" * 130,
 ]
@@ -76,7 +82,10 @@ HEADERS = [
     [],
     [None, {"name": None, "value": "v"}, {"name": "X-Correlation-ID", "value": "visit-1"}],
     [{"name": "x-correlation-id", "value": "visit-2"}],
-    *([{"name": "X-Correlation-ID", "value": value} for value in (first, "visit-3")] for first in (None, "", "visit-2")),
+    *(
+        [{"name": "X-Correlation-ID", "value": value} for value in (first, "visit-3")]
+        for first in (None, "", "visit-2")
+    ),
 ]
 THRESHOLDS = [650.0, 650.0, 604.17, 0.0, -1.0, 1e7, 12345678.9, 2e23, 5e-4, None, float("nan"), float("-inf")]
 RULES = [
@@ -142,7 +151,9 @@ class _Generator:
             self.log("account_queries", **known, resource=resource, params=params)
         elif operation == "claimant_check":
             transaction = self.pick([*[A_UUID] * 6, A_UUID.upper(), f"{A_UUID}\n", None])
-            self.log("claimant_checks", **known, nino=typed, transaction_id=transaction, threshold=self.pick(THRESHOLDS))
+            self.log(
+                "claimant_checks", **known, nino=typed, transaction_id=transaction, threshold=self.pick(THRESHOLDS)
+            )
         else:
             self.log("applications", **known, operation=operation, body=self.body())
         self.log("provider_calls", **known, operation=operation, nino=typed)
