@@ -31,7 +31,7 @@ from gatehouse.session import build_session
 from gatehouse.sources.sinks import replace_table
 from gatehouse.sources.transport import load_transport
 from gatehouse.streaming import replies, requests
-from gatehouse.streaming.runner import Pace
+from gatehouse.streaming.runner import StreamOptions
 
 _MODULES = (
     gateway,
@@ -90,9 +90,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.name in _FILE_OPTIONS:
         read = _FILE_OPTIONS[parameter.name]
         command.add_argument(flag, type=read, default=default, required=default is parameter.empty, metavar="JSON_FILE")
-    elif kind is Pace:
+    elif kind is StreamOptions:
         command.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
         command.add_argument("--poll-seconds", type=int, help="keep running, and look for new files this often")
+        command.add_argument("--remember-days", type=int, help="how long to watch for copies; default: for good")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
     elif kind is date:
@@ -106,12 +107,12 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
     """Run a parsed command and return its result."""
     function = COMMANDS[arguments.command]
     parameters = inspect.signature(function).parameters
-    options = {name: value for name, value in vars(arguments).items() if name in parameters}
-    if "pace" in parameters:
-        options["pace"] = Pace(arguments.files_per_batch, arguments.poll_seconds)
+    keywords = {name: value for name, value in vars(arguments).items() if name in parameters}
+    if "options" in parameters:
+        keywords["options"] = StreamOptions(arguments.files_per_batch, arguments.poll_seconds, arguments.remember_days)
     if "output_dir" in parameters:
-        return function(spark, arguments.input, arguments.output, **options)
-    report = function(spark, arguments.input, **options)
+        return function(spark, arguments.input, arguments.output, **keywords)
+    report = function(spark, arguments.input, **keywords)
     return replace_table(report, f"{arguments.output}/{arguments.command}") if arguments.output else report
 
 

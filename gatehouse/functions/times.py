@@ -40,7 +40,7 @@ def falls_on(ts: str, days: Sequence[date]) -> Column:
 
 def utc_hour_of_day(ts: Column | str) -> Column:
     """The UTC hour of an instant, from 0 to 23."""
-    return F.pmod(period_number(ts, HOUR), F.lit(24))
+    return F.pmod(period_number(ts, HOUR), F.lit(24)).cast("int")
 
 
 def shifted(ts: Column | str, offset: timedelta) -> Column:

@@ -12,4 +12,4 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     below a generator, and a generator of a single row costs next to nothing.
     """
     packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.withColumn("_once", F.explode(F.array(packed))).drop(*columns).select("*", "_once.*").drop("_once")
+    return df.select(*(f"`{name}`" for name in df.columns if name not in columns), F.inline(F.array(packed)))

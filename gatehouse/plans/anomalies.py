@@ -86,44 +86,50 @@ def score_unusual_callers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _caller_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each caller's counts, and their four traits on a logarithmic scale."""
+    """Each caller's counts, and their four traits on a logarithmic scale.
+
+    Rhythm and refusals are log-likelihood ratios against everyone's, so a departure counts for more
+    the more requests show it, and a single request at night does not make a caller odd.
+    """
     logged = classify_access(read_table(spark, input_dir, "access_log")).where(F.isnotnull("caller"))
-    requests = pin(distinct_requests(logged, "caller", "ts", "allowed")).withColumn("hour", utc_hour_of_day("ts"))
-    habits = (
-        requests.groupBy("caller", "hour", period_number("ts", _BURST_PERIOD))
-        .agg(F.count("*").alias("requests"), F.count_if(~F.col("allowed")).alias("refused"))
+    visits = pin(distinct_requests(logged, "caller", "ts", "allowed")).withColumn("hour", utc_hour_of_day("ts"))
+    hour_shares, refusal_rate = _normal_use(visits)
+    requests, refused = F.col("requests"), F.col("refused")
+    totals = [F.sum(requests).alias("requests"), F.sum(refused).alias("refused")]
+    callers = (
+        visits.groupBy("caller", "hour", period_number("ts", _BURST_PERIOD))
+        .agg(*_request_counts())
         .groupBy("caller", "hour")
+        .agg(*totals, F.max(requests).alias("peak_burst"))
+        .groupBy("caller")
         .agg(
-            F.sum("requests").alias("requests"),
-            F.sum("refused").alias("refused"),
-            F.max("requests").alias("peak_burst"),
+            *totals,
+            F.max("peak_burst").alias("peak_burst"),
+            F.sum(requests * F.log(requests / F.lit(hour_shares)[F.col("hour")])).alias("rhythm"),
         )
     )
-    # At most 24 rows: how everyone's requests and refusals fall over the day.
-    day = requests.groupBy("hour").agg(
-        F.count("*").alias("requests"), F.count_if(~F.col("allowed")).alias("refused")
-    ).collect()
-    total = sum(row.requests for row in day) or 1
-    shares = {row.hour: row.requests / total for row in day}
-    usual_share = F.lit([shares.get(hour, 0.0) for hour in range(24)])[F.col("hour").cast("int")]
-    usual_refusals = F.sum("requests") * (sum(row.refused for row in day) / total)
-    # The log-likelihood ratio of the caller's own hours of the day against everyone's.
-    surprise = F.sum(
-        F.col("requests") * F.log(F.col("requests") / usual_share)
-    ) - F.sum("requests") * F.log(F.sum("requests"))
-    callers = habits.groupBy("caller").agg(
-        F.sum("requests").alias("requests"),
-        F.sum("refused").alias("refused"),
-        F.max("peak_burst").alias("peak_burst"),
-        F.log1p(surprise).alias("rhythm"),
-        F.log(F.max("peak_burst")).alias("bursts"),
-        F.log((F.sum("refused") + 1) / (usual_refusals + 1)).alias("refusals"),
-    )
-    return (
-        callers.join(_people_asked_about(spark, input_dir, requests), "caller", "left")
-        .fillna(0, ["people"])
-        .withColumn("spread", F.log1p("people"))
-    )
+    expected = requests * refusal_rate
+    refusal_surprise = F.when(refused > expected, refused * F.log(refused / expected) - refused + expected)
+    traits = {
+        "rhythm": F.log1p(F.col("rhythm") - requests * F.log(requests)),
+        "bursts": F.log("peak_burst"),
+        "refusals": F.log1p(refusal_surprise.otherwise(0)),
+        "spread": F.log1p("people"),
+    }
+    people = _people_asked_about(spark, input_dir, visits)
+    return callers.join(people, "caller", "left").fillna(0, ["people"]).withColumns(traits)
+
+
+def _request_counts() -> list[Column]:
+    return [F.count("*").alias("requests"), F.count_if(~F.col("allowed")).alias("refused")]
+
+
+def _normal_use(visits: DataFrame) -> tuple[list[float], float]:
+    """The share of all requests that falls in each of the 24 hours, and the share that is refused."""
+    hours = {row.hour: row for row in visits.groupBy("hour").agg(*_request_counts()).collect()}
+    total = sum(row.requests for row in hours.values()) or 1
+    shares = [hours[hour].requests / total if hour in hours else 0.0 for hour in range(24)]
+    return shares, sum(row.refused for row in hours.values()) / total
 
 
 def _people_asked_about(spark: SparkSession, input_dir: str, requests: DataFrame) -> DataFrame:

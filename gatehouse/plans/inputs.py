@@ -23,9 +23,11 @@ def raw_applications(spark: SparkSession, input_dir: str, *operations: str) -> D
 
 
 def screened_rows(
-    spark: SparkSession, input_dir: str, *operations: str, validate: bool = True, rules: Sequence[
-        FieldRule
-    ] = FIELD_RULES
+    spark: SparkSession,
+    input_dir: str,
+    *operations: str,
+    validate: bool = True,
+    rules: Sequence[FieldRule] = FIELD_RULES,
 ) -> DataFrame:
     """Every application row with its verdict, copies included."""
     return screen_applications(raw_applications(spark, input_dir, *operations), validate=validate, rules=rules)
@@ -48,9 +50,11 @@ def accepted_requests(spark: SparkSession, input_dir: str, *operations: str, **c
 
 
 def admitted_requests(
-    endpoint: Endpoint, input_dir: str, access_log: DataFrame, validate: bool = True, rules: Sequence[
-        FieldRule
-    ] = FIELD_RULES
+    endpoint: Endpoint,
+    input_dir: str,
+    access_log: DataFrame,
+    validate: bool = True,
+    rules: Sequence[FieldRule] = FIELD_RULES,
 ) -> DataFrame:
     """An endpoint's distinct requests, each either stopped by the gateway or cleared for its provider."""
     spark = access_log.sparkSession

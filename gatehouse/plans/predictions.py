@@ -159,4 +159,5 @@ def forecast_hourly_calls(spark: SparkSession, input_dir: str, *, cutoff: date =
         observed, expected = F.sum("past_calls").over(alike), F.sum(F.col("forecast") * F.col("past_weeks")).over(alike)
         factor = (observed + _SEASONAL_PRIOR_CALLS) / (expected + _SEASONAL_PRIOR_CALLS)
         week = week.withColumn("forecast", F.col("forecast") * factor)
-    return week.select("operation", period_start(first_hour + slot, HOUR).alias("hour_start"), "actual", "forecast")
+    hour_start = period_start(first_hour + slot, HOUR)
+    return week.select("operation", hour_start.alias("hour_start"), "actual", F.round("forecast", 6).alias("forecast"))

@@ -41,6 +41,18 @@ def with_strict_end(pattern: str) -> str:
     return _DOLLAR_OR_LITERAL.sub(lambda found: r"\z" if found.group() == "$" else found.group(), pattern)
 
 
+def rules_from_json_schema(schema: dict, path: str = "") -> Iterator[FieldRule]:
+    """Pick the lengths and patterns out of the nested ``properties`` of a JSON Schema."""
+    limits = [schema.get(keyword) for keyword in ("minLength", "maxLength", "pattern")]
+    if any(limit is not None for limit in limits):
+        yield FieldRule(path, *limits)
+    for key, inner in schema.get("properties", {}).items():
+        yield from rules_from_json_schema(inner, f"{path}/{key}")
+
+
 def load_rules(file: str | Path) -> tuple[FieldRule, ...]:
-    """Read rules from a JSON file that holds a list of objects with the keys of ``FieldRule``."""
-    return tuple(FieldRule(**entry) for entry in json.loads(Path(file).read_text(encoding="utf-8")))
+    """Read rules from a JSON file: a list of objects with the keys of ``FieldRule``, or a JSON Schema."""
+    content = json.loads(Path(file).read_text(encoding="utf-8"))
+    if isinstance(content, dict):
+        return tuple(rules_from_json_schema(content))
+    return tuple(FieldRule(**entry) for entry in content)

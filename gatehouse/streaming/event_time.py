@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gatehouse.functions.times import interval_text, logged_late
 from gatehouse.sources.storage import exists
-from gatehouse.streaming.runner import Pace, run_queries
+from gatehouse.streaming.runner import StreamOptions, run_queries
 
 _END_OF_TIME = datetime(9000, 1, 1, tzinfo=timezone.utc)
 # Spark drops a row that lies exactly on the watermark, and such a row is still on time.
@@ -30,19 +30,21 @@ def on_time_rows(stream: DataFrame, allowance: timedelta, output_dir: str) -> Da
     return rows.unionByName(clock.where(F.isnull("ts")))
 
 
-def run_to_end(spark: SparkSession, output_dir: str, pace: Pace, close: bool, **writers: DataStreamWriter) -> None:
+def run_to_end(
+    spark: SparkSession, output_dir: str, options: StreamOptions, close: bool, **writers: DataStreamWriter
+) -> None:
     """Run queries built on ``on_time_rows``. With ``close``, declare the log complete and emit all that is still open.
 
     Closing is final: rows that land afterwards are behind the watermark.
     """
-    if close and pace.poll_seconds is not None:
+    if close and options.poll_seconds is not None:
         raise ValueError("A job that keeps polling cannot also close its log.")
-    if not close or pace.files_per_batch is not None:
-        run_queries(spark, output_dir, pace, **writers)
+    if not close or options.files_per_batch is not None:
+        run_queries(spark, output_dir, options, **writers)
     if close:
         if not exists(spark, f"{output_dir}/end_of_log/_SUCCESS"):
             _end_mark(spark).write.mode("append").parquet(f"{output_dir}/end_of_log")
-        run_queries(spark, output_dir, pace, **writers)
+        run_queries(spark, output_dir, options, **writers)
 
 
 def _end_mark(spark: SparkSession) -> DataFrame:

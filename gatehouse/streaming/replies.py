@@ -13,7 +13,7 @@ from gatehouse.sources.sinks import read_stored
 from gatehouse.sources.tables import read_stream
 from gatehouse.sources.versioned import VersionedTable
 from gatehouse.streaming.event_time import on_time_rows, run_to_end
-from gatehouse.streaming.runner import CATCH_UP, Pace, append_to, for_each_batch, run_queries
+from gatehouse.streaming.runner import CATCH_UP, StreamOptions, append_to, for_each_batch, run_queries, without_copies
 
 EXCHANGE_LATENESS = HOUR
 ALARM_LATENESS = 10 * MINUTE
@@ -25,15 +25,15 @@ _INCIDENTS_SCHEMA = "alert string, started_at timestamp, last_at timestamp, aler
 
 
 def stream_exchanges(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, close: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, *, options: StreamOptions = CATCH_UP, close: bool = False
 ) -> DataFrame:
     """Pair live calls with live replies, appending each call once to ``exchanges``, as a timeout if need be.
 
     A call is emitted, and forgotten, once no reply that is on time can still change it. Rows logged
     over an hour late go to ``too_late``. ``close`` declares both logs complete, which emits the last calls.
     """
-    calls = read_stream(spark, input_dir, "provider_calls", pace.files_per_batch)
-    replies = read_stream(spark, input_dir, "provider_replies", pace.files_per_batch)
+    calls = read_stream(spark, input_dir, "provider_calls", options.files_per_batch)
+    replies = read_stream(spark, input_dir, "provider_replies", options.files_per_batch)
     sent = on_time_rows(calls.drop("nino"), EXCHANGE_LATENESS, output_dir).dropDuplicates(["request_id", "ts"])
     heard = on_time_rows(
         replies.select("reply_id", "request_id", "ts", "logged_at", "upstream_status"), EXCHANGE_LATENESS, output_dir
@@ -53,7 +53,7 @@ def stream_exchanges(
     run_to_end(
         spark,
         output_dir,
-        pace,
+        options,
         close,
         exchanges=append_to(exchanges, f"{output_dir}/exchanges"),
         too_late=append_to(too_late, f"{output_dir}/too_late"),
@@ -66,7 +66,7 @@ def stream_metrics(
     input_dir: str,
     output_dir: str,
     *,
-    pace: Pace = CATCH_UP,
+    options: StreamOptions = CATCH_UP,
     window_minutes: int = 5,
     slide_minutes: int | None = None,
 ) -> DataFrame:
@@ -78,9 +78,9 @@ def stream_metrics(
     table = VersionedTable(spark, f"{output_dir}/metrics", _METRICS_SCHEMA, ("window_start", "operation"))
     window = F.window("ts", f"{window_minutes} minutes", f"{slide_minutes or window_minutes} minutes")
     revised = (
-        measurements(read_stream(spark, input_dir, "provider_replies", pace.files_per_batch))
+        measurements(read_stream(spark, input_dir, "provider_replies", options.files_per_batch))
         .select("reply_id", "ts", "operation", "alert", "elapsed_ns")
-        .dropDuplicates(["reply_id"])
+        .transform(without_copies, "reply_id", options)
         .groupBy(window["start"].alias("window_start"), "operation")
         .agg(
             F.count("*").alias("replies"),
@@ -89,19 +89,19 @@ def stream_metrics(
             F.max("elapsed_ns").alias("max_ns"),
         )
     )
-    run_queries(spark, output_dir, pace, metrics=for_each_batch(revised, table.upsert).outputMode("update"))
+    run_queries(spark, output_dir, options, metrics=for_each_batch(revised, table.upsert).outputMode("update"))
     return table.read()
 
 
 def stream_error_alarms(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, close: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, *, options: StreamOptions = CATCH_UP, close: bool = False
 ) -> DataFrame:
     """Append to ``alarms`` when two or more failures make up a fifth of a provider's replies in a sliding hour.
 
     An alarm is raised once, when its window is final. Replies logged over ten minutes late are
     ignored. ``close`` declares the log complete, which makes the last windows final.
     """
-    replies = read_stream(spark, input_dir, "provider_replies", pace.files_per_batch).select(
+    replies = read_stream(spark, input_dir, "provider_replies", options.files_per_batch).select(
         "reply_id", "ts", "logged_at", "operation", "upstream_status"
     )
     hour = F.window("ts", interval_text(HOUR), interval_text(15 * MINUTE))
@@ -114,11 +114,13 @@ def stream_error_alarms(
         .select(F.col("window.start").alias("window_start"), "provider", "replies", "failures")
         .withColumn("failure_rate", ratio("failures", "replies"))
     )
-    run_to_end(spark, output_dir, pace, close, alarms=append_to(alarms, f"{output_dir}/alarms"))
+    run_to_end(spark, output_dir, options, close, alarms=append_to(alarms, f"{output_dir}/alarms"))
     return read_stored(spark, f"{output_dir}/alarms", alarms.schema)
 
 
-def stream_alert_incidents(spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_alert_incidents(
+    spark: SparkSession, input_dir: str, output_dir: str, *, options: StreamOptions = CATCH_UP
+) -> DataFrame:
     """Fold pager alerts into ``incidents``, so that one outage pages once.
 
     Alerts of one kind belong together until a gap of over 15 minutes. Each batch is merged with the
@@ -133,10 +135,10 @@ def stream_alert_incidents(spark: SparkSession, input_dir: str, output_dir: str,
         table.replace(incidents.withColumnRenamed("ended_at", "last_at"), number)
 
     alerts = (
-        measurements(read_stream(spark, input_dir, "provider_replies", pace.files_per_batch))
+        measurements(read_stream(spark, input_dir, "provider_replies", options.files_per_batch))
         .where(F.isnotnull("alert"))
         .select("reply_id", "ts", "alert")
-        .dropDuplicates(["reply_id"])
+        .transform(without_copies, "reply_id", options)
     )
-    run_queries(spark, output_dir, pace, incidents=for_each_batch(alerts, fold))
+    run_queries(spark, output_dir, options, incidents=for_each_batch(alerts, fold))
     return table.read()

@@ -23,23 +23,26 @@ from gatehouse.records.rules import FieldRule
 from gatehouse.sources.sinks import read_stored, replace_table, side_by_side
 from gatehouse.sources.tables import read_stream, read_table
 from gatehouse.sources.versioned import VersionedTable
-from gatehouse.streaming.runner import CATCH_UP, Pace, append_to, for_each_batch, run_queries
+from gatehouse.streaming.runner import CATCH_UP, StreamOptions, append_to, for_each_batch, run_queries, without_copies
 
 _DECISIONS_SCHEMA = "request_id bigint, nino string, outcome string, status int, batch bigint"
 _ANSWERS_SCHEMA = "request_id bigint, status int, claimant string, within_threshold string"
 
 
 def _screened(
-    spark: SparkSession, input_dir: str, pace: Pace, rules: Sequence[FieldRule], *operations: str
+    spark: SparkSession, input_dir: str, options: StreamOptions, rules: Sequence[FieldRule], *operations: str
 ) -> DataFrame:
-    arriving = read_stream(spark, input_dir, "applications", pace.files_per_batch)
+    arriving = read_stream(spark, input_dir, "applications", options.files_per_batch)
     return screen_applications(arriving.where(is_operation(*operations)), rules=rules)
 
 
 def stream_intake(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[
-        FieldRule
-    ] = FIELD_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    options: StreamOptions = CATCH_UP,
+    rules: Sequence[FieldRule] = FIELD_RULES,
 ) -> DataFrame:
     """Screen applications as they arrive, appending each once to the outbox or the quarantine.
 
@@ -47,7 +50,7 @@ def stream_intake(
     sink commits together. Rejects keep their raw body and failure envelope.
     """
     accepted, path = is_accepted(), f"{output_dir}/requests"
-    routed = _screened(spark, input_dir, pace, rules, *SUBMISSIONS).select(
+    routed = _screened(spark, input_dir, options, rules, *SUBMISSIONS).select(
         "request_id",
         "ts",
         "operation",
@@ -58,14 +61,18 @@ def stream_intake(
         failure_envelope().alias("failure"),
         F.when(~accepted, F.col("body")).alias("raw_body"),
     )
-    run_queries(spark, output_dir, pace, intake=append_to(routed.dropDuplicates(["request_id"]), path, ["destination"]))
+    sink = append_to(without_copies(routed, "request_id", options), path, partition_by=["destination"])
+    run_queries(spark, output_dir, options, intake=sink)
     return read_stored(spark, path, routed.schema).drop("ts", "failure", "raw_body")
 
 
 def stream_registrations(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[
-        FieldRule
-    ] = FIELD_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    options: StreamOptions = CATCH_UP,
+    rules: Sequence[FieldRule] = FIELD_RULES,
 ) -> DataFrame:
     """Create each person's account only once across batches and restarts, answering later applications with a conflict.
 
@@ -76,24 +83,27 @@ def stream_registrations(
     path = f"{output_dir}/decisions"
 
     def decide(batch: DataFrame, number: int) -> None:
-        created = read_stored(spark, path, _DECISIONS_SCHEMA).where(
-            (F.col("batch") < number) & (F.col("outcome") == CREATED)
-        )
-        known = read_table(spark, input_dir, "accounts").unionByName(created.select("nino"), allowMissingColumns=True)
+        earlier = read_stored(spark, path, _DECISIONS_SCHEMA).where(F.col("batch") < number)
+        created = earlier.where(F.col("outcome") == CREATED).select("nino")
+        known = read_table(spark, input_dir, "accounts").unionByName(created, allowMissingColumns=True)
+        # A small batch can be broadcast to filter the registry, which is then never shuffled.
         relevant = known.join(batch.select("nino").distinct(), "nino", "left_semi")
         decided = register_accounts(batch, relevant, order=["logged_at", "ts", "request_id"])
         replace_table(decided.select("request_id", "nino", "outcome", "status"), f"{path}/batch={number}")
 
-    accepted = _screened(spark, input_dir, pace, rules, CREATE).where(is_accepted())
-    requests = accepted.select("request_id", "ts", "logged_at", "nino").dropDuplicates(["request_id"])
-    run_queries(spark, output_dir, pace, registrations=for_each_batch(requests, decide))
+    accepted = _screened(spark, input_dir, options, rules, CREATE).where(is_accepted())
+    requests = without_copies(accepted.select("request_id", "ts", "logged_at", "nino"), "request_id", options)
+    run_queries(spark, output_dir, options, registrations=for_each_batch(requests, decide))
     return read_stored(spark, path, _DECISIONS_SCHEMA).drop("batch")
 
 
 def stream_email_updates(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP, rules: Sequence[
-        FieldRule
-    ] = FIELD_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    options: StreamOptions = CATCH_UP,
+    rules: Sequence[FieldRule] = FIELD_RULES,
 ) -> DataFrame:
     """Keep the emails of a stored ``registry`` current, from updates that may come late or twice.
 
@@ -113,15 +123,16 @@ def stream_email_updates(
             lambda: replace_table(unmatched, f"{output_dir}/unmatched_updates/batch={number}"),
         )
 
-    accepted = _screened(spark, input_dir, pace, rules, UPDATE_EMAIL).where(is_accepted())
-    updates = accepted.select(
-        "request_id", "ts", "nino", submitted_email().alias("email")
-    ).dropDuplicates(["request_id"])
-    run_queries(spark, output_dir, pace, email_updates=for_each_batch(updates, upsert))
+    accepted = _screened(spark, input_dir, options, rules, UPDATE_EMAIL).where(is_accepted())
+    updates = accepted.select("request_id", "ts", "nino", submitted_email().alias("email"))
+    sink = for_each_batch(without_copies(updates, "request_id", options), upsert)
+    run_queries(spark, output_dir, options, email_updates=sink)
     return registry.read().select("nino", "email", "updated_at", "request_id")
 
 
-def stream_claimant_checks(spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_claimant_checks(
+    spark: SparkSession, input_dir: str, output_dir: str, *, options: StreamOptions = CATCH_UP
+) -> DataFrame:
     """Answer claimant checks from the claimant snapshot as they arrive, in ``answers``. Malformed ones get a 400."""
     path = f"{output_dir}/answers"
 
@@ -134,6 +145,7 @@ def stream_claimant_checks(spark: SparkSession, input_dir: str, output_dir: str,
         )
         replace_table(answers, f"{path}/batch={number}")
 
-    checks = read_stream(spark, input_dir, "claimant_checks", pace.files_per_batch).dropDuplicates(["request_id"])
-    run_queries(spark, output_dir, pace, claimant_checks=for_each_batch(checks, answer))
+    checks = read_stream(spark, input_dir, "claimant_checks", options.files_per_batch)
+    sink = for_each_batch(without_copies(checks, "request_id", options), answer)
+    run_queries(spark, output_dir, options, claimant_checks=sink)
     return read_stored(spark, path, _ANSWERS_SCHEMA)

@@ -1,13 +1,14 @@
-"""Starting streaming queries, pacing them and waiting for them."""
+"""What the streaming jobs share: their options, dropping copies, sinks, and running queries."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-# Ids must be remembered for good, because a copy may come at any time. RocksDB keeps them off the heap.
+# By default ids are remembered for good, because a copy may come at any time. RocksDB keeps them off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,18 +18,21 @@ STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class Pace:
+class StreamOptions:
     """How a job takes its input.
 
     ``files_per_batch`` bounds a micro-batch, and with it the load that a hot key can put on a task.
     With ``poll_seconds`` the job keeps looking for files instead of stopping when it has caught up.
+    ``remember_days`` bounds the state kept to spot copies, for a log whose copies are known to
+    arrive within that long of the original. It must stay set, or unset, for a checkpoint's life.
     """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    remember_days: int | None = None
 
 
-CATCH_UP = Pace()
+CATCH_UP = StreamOptions()
 
 
 @contextmanager
@@ -47,6 +51,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def without_copies(stream: DataFrame, row_id: str, options: StreamOptions) -> DataFrame:
+    """Keep the first row with each id. No row is dropped for being late."""
+    if options.remember_days is None:
+        return stream.dropDuplicates([row_id])
+    return (
+        stream.withColumn("_arrived_at", F.current_timestamp())
+        .withWatermark("_arrived_at", f"{options.remember_days} days")
+        .dropDuplicatesWithinWatermark([row_id])
+        .drop("_arrived_at")
+    )
+
+
 def append_to(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append to a Parquet table. Spark's log of committed files makes each row appear exactly once."""
     return stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
@@ -67,10 +83,10 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
     return stream.writeStream.foreachBatch(compute_once)
 
 
-def run_queries(spark: SparkSession, output_dir: str, pace: Pace, **writers: DataStreamWriter) -> None:
+def run_queries(spark: SparkSession, output_dir: str, options: StreamOptions, **writers: DataStreamWriter) -> None:
     """Run queries together, each with a checkpoint under its name. If one fails, all are stopped."""
-    trigger = {"availableNow": True} if pace.poll_seconds is None else {
-        "processingTime": f"{pace.poll_seconds} seconds"
+    trigger = {"availableNow": True} if options.poll_seconds is None else {
+        "processingTime": f"{options.poll_seconds} seconds"
     }
     unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     queries = []

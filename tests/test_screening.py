@@ -115,6 +115,13 @@ def test_rules_are_replaceable_configuration(spark, tmp_path):
     assert rows_of(screened, "error_detail") == [("/dateOfBirth: [pattern]",)]
 
 
+def test_rules_can_come_from_a_json_schema(tmp_path):
+    file = tmp_path / "schema.json"
+    home = {"type": "object", "properties": {"town": {"minLength": 0, "pattern": "^x"}, "note": {"type": "string"}}}
+    file.write_text(json.dumps({"properties": {"name": {"maxLength": 9}, "home": home}}))
+    assert load_rules(file) == (FieldRule("/name", max_length=9), FieldRule("/home/town", 0, None, "^x"))
+
+
 @pytest.mark.parametrize(
     ("pattern", "expected"),
     [("^a$|b$", r"^a\z|b\z"), (r"\$\\$", r"\$\\\z"), (r"[$\]$]$", r"[$\]$]\z"), (r"\Q$\E$", r"\Q$\E\z")],

@@ -1,13 +1,14 @@
 """Streaming jobs over made-up files. Every call of a job is a restart from its checkpoint."""
 
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatehouse.streaming import replies, requests
-from gatehouse.streaming.runner import Pace, for_each_batch, session_settings
+from gatehouse.streaming.runner import StreamOptions, for_each_batch, session_settings
 from tests.builders import MISSING, at, body, land, nino, rows_of
 
 
@@ -95,7 +96,7 @@ def test_claimant_checks_are_answered_once_file_by_file(spark, input_dir, output
     land(input_dir, "claimants", [{"nino": "a", "earnings": Decimal(650)}])
     for rows in ([{"request_id": 1}], [{"request_id": 1}, {"request_id": 2, "transaction_id": "?"}]):
         land(input_dir, "claimant_checks", [{"nino": "a", **row} for row in rows])
-    answers = requests.stream_claimant_checks(spark, input_dir, output_dir, pace=Pace(files_per_batch=1))
+    answers = requests.stream_claimant_checks(spark, input_dir, output_dir, options=StreamOptions(files_per_batch=1))
     assert rows_of(answers) == [(1, 200, "Y", "Y"), (2, 400, None, None)]
     assert Path(output_dir, "checkpoints/claimant_checks/commits/1").exists()
 
@@ -123,13 +124,15 @@ def test_exchanges_wait_for_late_replies_and_are_then_forgotten(spark, input_dir
     assert rows_of(closed, "request_id", "state", "reply_id") == [*settled, (9, "timeout", None)]
 
 
-def test_a_very_late_reply_revises_its_window(spark, input_dir, output_dir, crash_before_commit):
+@pytest.mark.parametrize("remember_days", [None, 7])
+def test_a_very_late_reply_revises_its_window(spark, input_dir, output_dir, crash_before_commit, remember_days):
+    job = partial(replies.stream_metrics, options=StreamOptions(remember_days=remember_days))
     first = {"reply_id": 1, "upstream_status": 201, "elapsed_ns": 10}
     land(input_dir, "provider_replies", [first, {"reply_id": 2, "ts": at(days=90), "elapsed_ns": -1}])
-    replies.stream_metrics(spark, input_dir, output_dir)
+    job(spark, input_dir, output_dir)
     land(input_dir, "provider_replies", [first, {"reply_id": 3, "ts": at(299.999999), "elapsed_ns": 30}])
-    crash_before_commit(replies, replies.stream_metrics)
-    assert rows_of(replies.stream_metrics(spark, input_dir, output_dir)) == [
+    crash_before_commit(replies, job)
+    assert rows_of(job(spark, input_dir, output_dir)) == [
         (at(), "create", 2, 1, 20.0, 30),
         (at(days=90), "create", 1, 1, None, None),
     ]
@@ -151,14 +154,14 @@ def test_a_reply_from_the_future_closes_no_window_early(spark, input_dir, output
         "provider_replies",
         [{"reply_id": number, "logged_at": at(delay)} for number, delay in lateness.items()],
     )
-    replies.stream_error_alarms(spark, input_dir, output_dir, pace=Pace(files_per_batch=1), close=True)
+    replies.stream_error_alarms(spark, input_dir, output_dir, options=StreamOptions(files_per_batch=1), close=True)
     alarms = replies.stream_error_alarms(spark, input_dir, output_dir, close=True)
     assert rows_of(alarms) == [(at(minutes=start), "account", 2, 2, 1.0) for start in (-45, -30, -15, 0)]
 
 
 def test_a_polling_job_cannot_close_its_log(spark, input_dir, output_dir):
     with pytest.raises(ValueError, match="polling"):
-        replies.stream_error_alarms(spark, input_dir, output_dir, pace=Pace(poll_seconds=1), close=True)
+        replies.stream_error_alarms(spark, input_dir, output_dir, options=StreamOptions(poll_seconds=1), close=True)
 
 
 def test_a_late_alert_joins_two_incidents(spark, input_dir, output_dir, crash_before_commit):
