@@ -57,9 +57,11 @@ def admit_submissions(screened: DataFrame, access_log: DataFrame) -> DataFrame:
         F.when(~accepted, F.col("body")).alias("raw_body"),
     ).dropDuplicates(["request_id"])
     rejection = _stop(
-        F.col("verdict"), 400, error_message_id="", error_message=F.col(
-            "error_message"
-        ), error_detail=F.col("error_detail")
+        F.col("verdict"),
+        400,
+        error_message_id="",
+        error_message=F.col("error_message"),
+        error_detail=F.col("error_detail"),
     )
     return (
         authorise(requests, access_log)

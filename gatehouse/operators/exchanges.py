@@ -38,9 +38,9 @@ def attach_first_reply(
 
 def exchange_columns() -> dict[str, Column]:
     """Describe an exchange from the call's ``ts`` and its ``reply``."""
-    state = F.when(F.isnull("reply"), TIMEOUT).when(
-        F.isnull("reply.upstream_status"), TRANSPORT_ERROR
-    ).otherwise(REPLIED)
+    state = (
+        F.when(F.isnull("reply"), TIMEOUT).when(F.isnull("reply.upstream_status"), TRANSPORT_ERROR).otherwise(REPLIED)
+    )
     return {
         "state": state,
         "reply_id": F.col("reply.reply_id"),

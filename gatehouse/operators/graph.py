@@ -157,9 +157,11 @@ def _search_within_tasks(pieces: DataFrame, frontier: DataFrame) -> DataFrame:
 
     # Nulls would turn integer columns into floats on their way to pandas.
     filled = pieces.select(
-        "component", "node", "link", F.coalesce(
-            "hops", F.lit(-1)
-        ).alias("hops"), F.coalesce("source", "node").alias("source")
+        "component",
+        "node",
+        "link",
+        F.coalesce("hops", F.lit(-1)).alias("hops"),
+        F.coalesce("source", "node").alias("source"),
     )
     return filled.repartition("component").sortWithinPartitions("component").mapInPandas(search, frontier.schema)
 

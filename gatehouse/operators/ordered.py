@@ -28,9 +28,8 @@ class Measure:
     def beyond(self, column: str, partition: Sequence[str], order: Sequence[str]) -> Column:
         """Apply the measure to the rows on its side of the current one."""
         direction = F.desc if self.looks_ahead else F.asc
-        frame = Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
+        timeline = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        frame = timeline.rowsBetween(Window.unboundedPreceding, -1)
         return (F.sum(column) if self.adds_up else F.last(column, ignorenulls=True)).over(frame)
 
     def of_run(self, column: str, order: Sequence[str]) -> Column:

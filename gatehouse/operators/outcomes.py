@@ -172,13 +172,12 @@ def classify_claimant_checks(replies: DataFrame) -> DataFrame:
     """Take a 200 with any JSON as an answer, with its ``claimant`` and ``within_threshold``. All else is a 500."""
     answer = F.col("_answer")
     answered = answer.isNotNull()
+    outcome = F.when(answered, ANSWERED).when(~has_status(200), UNEXPECTED_STATUS).otherwise(TRANSPORT_ERROR)
     return (
         with_columns_once(replies, _answer=F.try_parse_json(_body_of(200)))
         .withColumns(
             {
-                "outcome": F.when(answered, ANSWERED).when(
-                    ~has_status(200), UNEXPECTED_STATUS
-                ).otherwise(TRANSPORT_ERROR),
+                "outcome": outcome,
                 "status": F.when(answered, 200).otherwise(500),
                 "claimant": as_string(member(answer, "ucClaimant")),
                 "within_threshold": as_string(member(answer, "withinThreshold")),

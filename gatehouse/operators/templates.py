@@ -46,24 +46,21 @@ def learn_templates(skeletons: DataFrame, min_variants: int) -> DataFrame:
     texts = skeletons.withColumns(
         {"text_id": F.md5(F.concat_ws(" ", "source", "skeleton")), "words": F.split("skeleton", " ")}
     )
-    places = texts.select(
-        "text_id", F.inline(F.flatten(F.transform("words", _contexts_of)))
-    ).where(F.isnotnull("context"))
-    varied = places.groupBy("context").agg(
-        F.count_distinct("word").alias("variants")
-    ).where(F.col("variants") >= min_variants)
+    contexts = F.flatten(F.transform("words", _contexts_of))
+    places = texts.select("text_id", F.inline(contexts)).where(F.isnotnull("context"))
+    variety = places.groupBy("context").agg(F.count_distinct("word").alias("variants"))
     parameters = (
-        lookup(places, varied, ["context"], "left_semi").groupBy("text_id").agg(
-            F.collect_set("place").alias("parameters")
-        )
-    )
-    words = F.transform(
-        "words", lambda word, place: F.when(F.array_contains("parameters", place), WILDCARD).otherwise(word)
-    )
-    return texts.join(parameters, "text_id", "left").select(
-        *skeletons.columns, F.array_join(words, " ").alias("template")
+        lookup(places, variety.where(F.col("variants") >= min_variants), ["context"], "left_semi")
+        .groupBy("text_id")
+        .agg(F.collect_set("place").alias("parameters"))
     )
 
+    def generalise(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("parameters", place), WILDCARD).otherwise(word)
+
+    template = F.array_join(F.transform("words", generalise), " ")
+    return texts.join(parameters, "text_id", "left").select(*skeletons.columns, template.alias("template"))
+
 
 def _contexts_of(word: Column, place: Column) -> Column:
     """The hashed contexts of a word. One that reaches beyond the text says too little, and is null."""

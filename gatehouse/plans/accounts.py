@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators import registry
-from gatehouse.operators.endpoints import CREATE_ACCOUNT, UPDATE_ACCOUNT_EMAIL, Endpoint, admit_submissions, goes_on
+from gatehouse.operators.endpoints import CREATE_ACCOUNT, UPDATE_ACCOUNT_EMAIL, admit_submissions, goes_on
 from gatehouse.operators.ordered import first_after, last_before, scan, total_before
 from gatehouse.operators.outcomes import CREATED, UPDATED, has_status, read_new_accounts
 from gatehouse.operators.screen import submitted_email
@@ -52,16 +52,16 @@ def email_history(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
     order = ["ts", "request_id"]
     address = F.struct("email")
-    changes = scan(
-        timeline, ["nino"], order, previous=last_before(address)
-    ).where(~address.eqNullSafe(F.col("previous")))
-    versions = scan(
-        changes.drop("previous"), ["nino"], order, older=total_before(F.lit(1)), valid_to=first_after(F.col("ts"))
-    )
+    compared = scan(timeline, ["nino"], order, previous=last_before(address))
+    changes = compared.where(~address.eqNullSafe(F.col("previous"))).drop("previous")
+    versions = scan(changes, ["nino"], order, older=total_before(F.lit(1)), valid_to=first_after(F.col("ts")))
     history = versions.select(
-        "nino", (
-            F.col("older") + 1
-        ).cast("int").alias("version"), "email", F.col("ts").alias("valid_from"), "valid_to", "request_id"
+        "nino",
+        (F.col("older") + 1).cast("int").alias("version"),
+        "email",
+        F.col("ts").alias("valid_from"),
+        "valid_to",
+        "request_id",
     )
     return replace_table(history, f"{job_folder(spark, output_dir, 'emails')}/email_history")
 
@@ -75,39 +75,38 @@ def merge_registry(spark: SparkSession, input_dir: str, output_dir: str | None =
     folder = job_folder(spark, output_dir, "registry")
     stored = VersionedTable(spark, f"{folder}/registry", f"{registry.STORED_REGISTRY_SCHEMA}, change string", ("nino",))
     version = stored.latest_version() or 0
-    before = stored.read().drop("change") if version else registry.with_update_marks(
-        read_table(spark, input_dir, "accounts")
-    )
-
-    admitted = admit_submissions(
-        screened_rows(spark, input_dir, *SUBMISSIONS), read_table(spark, input_dir, "access_log")
-    )
-    sent = pin(admitted.where(goes_on()).select("request_id", "ts", "operation", "nino", "email", "stop"))
-    replies = read_table(spark, input_dir, "provider_replies")
-
-    def confirmed(endpoint: Endpoint, outcome: str) -> DataFrame:
-        return endpoint.respond(
-            sent.where(is_operation(endpoint.operation)), replies
-        ).where(F.col("outcome") == outcome)
+    if version:
+        before = stored.read().drop("change")
+    else:
+        before = registry.with_update_marks(read_table(spark, input_dir, "accounts"))
 
-    updates = pin(confirmed(UPDATE_ACCOUNT_EMAIL, UPDATED).select("request_id", "ts", "nino", "email"))
-    stored.replace(registry.merge_confirmed(before, confirmed(CREATE_ACCOUNT, CREATED), updates), version + 1)
+    created, updated = _confirmed_submissions(spark, input_dir)
+    stored.replace(registry.merge_confirmed(before, created, updated), version + 1)
     after = stored.read()
-    unmatched = lookup(updates, after.select("nino", "opened_at"), ["nino"]).where(
-        F.isnull("opened_at") | (F.col("ts") < F.col("opened_at"))
-    )
+    placed = lookup(updated, after.select("nino", "opened_at"), ["nino"])
+    unmatched = placed.where(F.isnull("opened_at") | (F.col("ts") < F.col("opened_at")))
     replace_table(unmatched, f"{folder}/unmatched_updates")
     return after.drop("updated_at", "request_id")
 
 
+def _confirmed_submissions(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The creations and the email updates that passed the gateway and that the provider confirmed in time."""
+    access_log, replies = (read_table(spark, input_dir, name) for name in ("access_log", "provider_replies"))
+    admitted = admit_submissions(screened_rows(spark, input_dir, *SUBMISSIONS), access_log)
+    sent = pin(admitted.where(goes_on()).select("request_id", "ts", "operation", "nino", "email", "stop"))
+    creations = CREATE_ACCOUNT.respond(sent.where(is_operation(CREATE)), replies)
+    updates = UPDATE_ACCOUNT_EMAIL.respond(sent.where(is_operation(UPDATE_EMAIL)), replies)
+    return (
+        creations.where(F.col("outcome") == CREATED),
+        pin(updates.where(F.col("outcome") == UPDATED).select("request_id", "ts", "nino", "email")),
+    )
+
+
 def reconcile_creations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check the provider's create-once promise: find people given two accounts, or refused one that nobody opened."""
     decisive = replies_to(spark, input_dir, CREATE).where(F.isnotnull("nino") & has_status(201, 409))
-    replies = distinct_replies(
-        read_new_accounts(decisive), "nino", "upstream_status", F.col(
-            "new_account.value.accountNumber"
-        ).alias("account_number")
-    )
+    number = F.col("new_account.value.accountNumber").alias("account_number")
+    replies = distinct_replies(read_new_accounts(decisive), "nino", "upstream_status", number)
     held = read_table(spark, input_dir, "accounts").select("nino", "account_number")
     people = (
         replies.unionByName(held, allowMissingColumns=True)

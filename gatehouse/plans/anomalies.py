@@ -74,14 +74,17 @@ def score_unusual_callers(spark: SparkSession, input_dir: str) -> DataFrame:
         median, high = usual[trait] or (0.0, 0.0)
         return F.greatest(F.col(trait) - median, F.lit(0.0)) / max(high - median, _MIN_USUAL_RANGE)
 
-    parts = {f"{trait}_score": excess(trait) for trait in _TRAITS}
+    parts = {trait: excess(trait) for trait in _TRAITS}
     score = F.round(F.sqrt(sum(part * part for part in parts.values())), 6)
-    largest = F.greatest(*(F.struct(excess(trait).alias("excess"), F.lit(trait).alias("trait")) for trait in _TRAITS))
-    scored = profiles.withColumns(
-        {**parts, "score": score, "main_reason": F.when(score > 0, largest["trait"])}
-    ).drop(*_TRAITS)
-    ranking = scored.withColumns({"league": F.lit("all"), "lowest_first": -F.col("score")})
-    ranked = scan(ranking, ["league"], ["lowest_first", "caller"], ahead=total_before(F.lit(1)))
+    largest = F.greatest(*(F.struct(part.alias("size"), F.lit(trait).alias("trait")) for trait, part in parts.items()))
+    scored = profiles.select(
+        *profiles.drop(*_TRAITS).columns,
+        *(F.round(part, 6).alias(f"{trait}_score") for trait, part in parts.items()),
+        score.alias("score"),
+        F.when(score > 0, largest["trait"]).alias("main_reason"),
+    )
+    ranking = scored.withColumns({"everyone": F.lit(True), "highest_first": -F.col("score")})
+    ranked = scan(ranking, ["everyone"], ["highest_first", "caller"], ahead=total_before(F.lit(1)))
     return ranked.select((F.col("ahead") + 1).alias("place"), *scored.columns)
 
 

@@ -73,13 +73,12 @@ def _applicant_details(spark: SparkSession, input_dir: str) -> DataFrame:
 def linked_applicant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group applicants who are connected, directly or through others, by a shared bank account, email or phone."""
     details = _applicant_details(spark, input_dir)
-    people = (
+    people = pin(
         details.select("node")
         .distinct()
         .join(connected_components(details.where(F.isnotnull("link"))), "node", "left")
         .select(F.col("node").alias("nino"), F.coalesce("component", "node").alias("component"))
     )
-    people = pin(people)
     groups = people.groupBy("component").agg(F.min("nino").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(people, groups, ["component"], "inner").drop("component")
 
@@ -96,9 +95,8 @@ def access_failure_bursts(
     spark: SparkSession, input_dir: str, *, minutes: int = 10, min_refusals: int = 5
 ) -> DataFrame:
     """Flag callers refused five or more times within ten minutes, and say how many people they asked about."""
-    refused = classify_access(
-        read_table(spark, input_dir, "access_log")
-    ).where(~F.col("allowed") & F.isnotnull("caller"))
+    sign_ins = classify_access(read_table(spark, input_dir, "access_log"))
+    refused = sign_ins.where(~F.col("allowed") & F.isnotnull("caller"))
     refusals = pin(distinct_requests(refused, "caller", "ts"))
     recent = count_overlaps(refusals, ["caller"], F.col("ts"), shifted("ts", minutes * MINUTE + MICROSECOND))
     flagged = peak_overlap(recent, ["caller"]).where(F.col("peak") >= min_refusals)
@@ -109,8 +107,8 @@ def access_failure_bursts(
         .groupBy("caller")
         .agg(F.count_distinct("nino").alias("people_asked"))
     )
-    return flagged.join(asked, "caller", "left").select(
-        "caller", "peak", "peak_at", F.col("started").alias("refusals"), F.zeroifnull(
-            "people_asked"
-        ).alias("people_asked")
+    return (
+        flagged.select("caller", "peak", "peak_at", F.col("started").alias("refusals"))
+        .join(asked, "caller", "left")
+        .fillna(0, ["people_asked"])
     )

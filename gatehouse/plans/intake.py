@@ -80,9 +80,11 @@ def replay_quarantine(
     )
     rescreened = screen_applications(rejects, validate=validate, rules=rules)
     rescreened = pin(rescreened.select("request_id", "ts", *key, "first_verdict", "verdict", "record"))
-    action = F.when(~is_accepted(), "held").when(
-        F.col("last_accepted") > request_order(), "superseded"
-    ).otherwise("released")
+    action = (
+        F.when(~is_accepted(), "held")
+        .when(F.col("last_accepted") > request_order(), "superseded")
+        .otherwise("released")
+    )
     decided = lookup(rescreened, last_accepted, key).withColumn("action", action)
     append_new(
         export_submissions(decided.where(F.col("action") == "released")), f"{folder}/outbox", ["request_id"], JSON_LINES
@@ -186,9 +188,8 @@ def _register_days(requests: DataFrame, folder: str, finished: VersionedTable) -
     Its days are decided together: ordering by day first gives what taking them in turn would.
     """
     spark, run = requests.sparkSession, (finished.latest_version() or 0) + 1
-    known = read_stored(
-        spark, f"{folder}/registry", "nino string, account_number string, run int"
-    ).where(F.col("run") < run)
+    registry = read_stored(spark, f"{folder}/registry", "nino string, account_number string, run int")
+    known = registry.where(F.col("run") < run)
     screened = pin(distinct_requests(screen_applications(fan_out(requests)), "batch_day", "ts", "nino", "verdict"))
     registered = register_accounts(screened.where(is_accepted()), known, order=["batch_day", "ts", "request_id"])
     rejected = screened.where(~is_accepted()).withColumn("outcome", F.lit(REJECTED))

@@ -51,9 +51,9 @@ def application_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     }
     records = accepted_requests(spark, input_dir, details=F.array(*details.values()))
     compared = F.arrays_zip(
-        F.lit(list(details)).alias("path"), F.col(
-            "previous.details"
-        ).alias("old_value"), F.col("details").alias("new_value")
+        F.lit(list(details)).alias("path"),
+        F.col("previous.details").alias("old_value"),
+        F.col("details").alias("new_value"),
     )
     return (
         scan(records, ["nino"], _REQUEST_ORDER, previous=last_before(F.struct("request_id", "details")))

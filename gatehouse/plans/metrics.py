@@ -94,10 +94,8 @@ def approx_active_people(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def heavy_hitter_ninos(spark: SparkSession, input_dir: str, *, one_in: int = 1000) -> DataFrame:
     """Find the NINOs behind at least one in a thousand provider calls, such as monitors and looping clients."""
-    calls = read_table(
-        spark, input_dir, "provider_calls"
-    ).where(F.isnotnull("nino")).select("request_id", "nino").distinct()
-    people = calls.groupBy("nino").agg(F.count("*").alias("calls"))
+    calls = read_table(spark, input_dir, "provider_calls").where(F.isnotnull("nino"))
+    people = calls.select("request_id", "nino").distinct().groupBy("nino").agg(F.count("*").alias("calls"))
     with_total = people.withColumn("total_calls", people.agg(F.sum("calls")).scalar())
     return with_total.where(F.col("calls") * one_in >= F.col("total_calls"))
 

@@ -63,9 +63,8 @@ def predict_provider_rejection(
     is_history = F.col("ts") < start_of(cutoff)
     path = f"{job_folder(spark, output_dir, 'rejection-model')}/model"
     fit_classifier(examples.where(is_history), list(features)).write().overwrite().save(path)
-    return with_probability(
-        PipelineModel.load(path), examples.where(~is_history)
-    ).select("request_id", "label", "probability")
+    scored = with_probability(PipelineModel.load(path), examples.where(~is_history))
+    return scored.select("request_id", "label", "probability")
 
 
 def _recent_health(calls: DataFrame) -> DataFrame:

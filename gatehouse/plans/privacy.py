@@ -37,9 +37,8 @@ def redact_identifiers(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def attach_correlation_id(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each logged request the correlation id from its headers."""
-    return privacy.attach_correlation_id(
-        read_table(spark, input_dir, "access_log")
-    ).select("request_id", "correlation_id")
+    access_log = read_table(spark, input_dir, "access_log")
+    return privacy.attach_correlation_id(access_log).select("request_id", "correlation_id")
 
 
 def identifier_leak_scan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,9 +66,8 @@ def _count_leaks(rows: DataFrame, row_id: str, sources: Sequence[str]) -> DataFr
         )
         for name, (source, kind) in searches.items()
     )
-    return fan_out(rows).select(row_id, *counts).distinct().agg(
-        F.array(*totals).alias("totals")
-    ).select(F.inline("totals"))
+    distinct_rows = fan_out(rows).select(row_id, *counts).distinct()
+    return distinct_rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
 def build_audit_trail(

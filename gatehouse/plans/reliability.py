@@ -142,9 +142,10 @@ def correlation_traces(spark: SparkSession, input_dir: str) -> DataFrame:
     logged = classify_access(attach_correlation_id(read_table(spark, input_dir, "access_log")))
     requests = distinct_requests(logged.where(F.col("correlation_id") != ""), "correlation_id", "ts", "path", "allowed")
     replies = distinct_replies(
-        read_table(
-            spark, input_dir, "provider_replies"
-        ), "request_id", provider_failed().alias("failed"), timing().alias("ns")
+        read_table(spark, input_dir, "provider_replies"),
+        "request_id",
+        provider_failed().alias("failed"),
+        timing().alias("ns"),
     )
     at_providers = replies.groupBy("request_id").agg(
         F.count("*").alias("replies"), F.count_if("failed").alias("failures"), F.sum("ns").alias("provider_ns")

@@ -45,9 +45,8 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def validate_structure(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the missing, mistyped and undeclared keys of each application, as it was sent."""
-    return checks.validate_structure(_documents(spark, input_dir)).select(
-        "request_id", F.inline("violations")
-    ).distinct()
+    checked = checks.validate_structure(_documents(spark, input_dir))
+    return checked.select("request_id", F.inline("violations")).distinct()
 
 
 def validate_date_bounds(spark: SparkSession, input_dir: str) -> DataFrame:

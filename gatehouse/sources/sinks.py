@@ -28,9 +28,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, file_f
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.format(file_format).schema(schema).options(
-        **_options(file_format)
-    ).load(path).select(*schema.names)
+    return spark.read.load(path, file_format, schema, **_options(file_format)).select(*schema.names)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = PARQUET) -> DataFrame:
@@ -67,7 +65,5 @@ def _options(file_format: str) -> dict[str, str]:
 def _write(
     df: DataFrame, path: str, partition_by: Sequence[str], file_format: str, mode: str, **options: str
 ) -> DataFrame:
-    df.write.format(file_format).mode(mode).partitionBy(*partition_by).options(
-        **_options(file_format), **options
-    ).save(path)
+    df.write.save(path, file_format, mode, list(partition_by), **_options(file_format), **options)
     return read_stored(df.sparkSession, path, df.schema, file_format)

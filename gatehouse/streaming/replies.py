@@ -34,20 +34,10 @@ def stream_exchanges(
     """
     calls = read_stream(spark, input_dir, "provider_calls", options.files_per_batch)
     replies = read_stream(spark, input_dir, "provider_replies", options.files_per_batch)
-    sent = on_time_rows(calls.drop("nino"), EXCHANGE_LATENESS, output_dir).dropDuplicates(["request_id", "ts"])
-    heard = on_time_rows(
-        replies.select("reply_id", "request_id", "ts", "logged_at", "upstream_status"), EXCHANGE_LATENESS, output_dir
-    ).select(F.col("request_id").alias("answers"), F.col("ts").alias("heard_at"), "reply_id", "upstream_status")
-
-    in_time = F.col("heard_at").between(F.col("ts"), F.col("ts") + F.lit(REPLY_TIMEOUT))
-    reply = F.when(F.isnotnull("heard_at"), F.struct(F.col("heard_at").alias("ts"), "reply_id", "upstream_status"))
-    exchanges = (
-        sent.join(heard, (F.col("answers") == F.col("request_id")) & in_time, "left")
-        .select("request_id", "operation", "ts", reply.alias("reply"))
-        .groupBy("request_id", "operation", "ts")
-        .agg(F.min("reply").alias("reply"))
-        .withColumns(exchange_columns())
-        .select(*EXCHANGE_COLUMNS)
+    statuses = replies.select("reply_id", "request_id", "ts", "logged_at", "upstream_status")
+    exchanges = _pair_streams(
+        on_time_rows(calls.drop("nino"), EXCHANGE_LATENESS, output_dir),
+        on_time_rows(statuses, EXCHANGE_LATENESS, output_dir),
     )
     too_late = calls.unionByName(replies, allowMissingColumns=True).where(logged_late(EXCHANGE_LATENESS))
     run_to_end(
@@ -61,6 +51,22 @@ def stream_exchanges(
     return read_stored(spark, f"{output_dir}/exchanges", exchanges.schema)
 
 
+def _pair_streams(calls: DataFrame, replies: DataFrame) -> DataFrame:
+    """An outer interval join finds the replies in time, and an aggregation after it keeps the first."""
+    sent = calls.select("request_id", "operation", "ts").dropDuplicates(["request_id", "ts"])
+    heard = replies.drop("logged_at").withColumnsRenamed({"request_id": "answers", "ts": "heard_at"})
+    in_time = F.col("heard_at").between(F.col("ts"), F.col("ts") + F.lit(REPLY_TIMEOUT))
+    reply = F.when(F.isnotnull("heard_at"), F.struct(F.col("heard_at").alias("ts"), "reply_id", "upstream_status"))
+    return (
+        sent.join(heard, (F.col("answers") == F.col("request_id")) & in_time, "left")
+        .select("request_id", "operation", "ts", reply.alias("reply"))
+        .groupBy("request_id", "operation", "ts")
+        .agg(F.min("reply").alias("reply"))
+        .withColumns(exchange_columns())
+        .select(*EXCHANGE_COLUMNS)
+    )
+
+
 def stream_metrics(
     spark: SparkSession,
     input_dir: str,

@@ -219,9 +219,8 @@ def test_anomaly_reports_account_for_every_awkward_row(spark, awkward_dir):
     callers = query(
         "SELECT caller, count(*), count(refusal) FROM sign_ins WHERE caller IS NOT NULL GROUP BY ALL", awkward_dir
     )
-    assert rows_of(
-        anomalies.score_unusual_callers(spark, awkward_dir), "caller", "requests", "refused"
-    ) == sorted(callers)
+    scored = anomalies.score_unusual_callers(spark, awkward_dir)
+    assert rows_of(scored, "caller", "requests", "refused") == sorted(callers)
     [(messages,)] = query("SELECT count(DISTINCT log_id) FROM service_logs WHERE message <> ''", awkward_dir)
     templates = rows_of(anomalies.cluster_log_messages(spark, awkward_dir), "source", "template", "messages")
     assert sum(count for source, _, count in templates if source == "service_log") == messages

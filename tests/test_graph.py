@@ -84,6 +84,5 @@ def test_similar_pairs_in_crowded_and_small_blocks(spark, max_distance):
         for first, second in combinations(people, 2)
         if first[1] == second[1] and edit_distance(first[2], second[2]) <= max_distance
     ]
-    assert rows_of(
-        similar_pairs(frame(spark, "id int, area int, name string", people), ["area"], max_distance)
-    ) == expected
+    pairs = similar_pairs(frame(spark, "id int, area int, name string", people), ["area"], max_distance)
+    assert rows_of(pairs) == expected

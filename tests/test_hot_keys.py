@@ -69,9 +69,9 @@ def test_scan_equals_plain_windows_and_spreads_a_hot_key(skewed):
         following=first_after(value),
     )
     earlier, later = (
-        Window.partitionBy("key").orderBy(
-            direction("instant"), direction("id")
-        ).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("key")
+        .orderBy(direction("instant"), direction("id"))
+        .rowsBetween(Window.unboundedPreceding, -1)
         for direction in (F.asc, F.desc)
     )
     plain = skewed.select(

@@ -82,9 +82,8 @@ def test_dispatch_recovers_from_a_stop_and_fills_every_table(spark, input_dir, o
     assert gateway.dispatch_requests(spark, input_dir, output_dir).count() == 9
 
     assert rows_of(spark.read.json(f"{output_dir}/outbox/create"), "request_id") == [(1,)]
-    assert rows_of(
-        spark.read.json(f"{output_dir}/outbox/query"), "request_id", "pairs.value"
-    ) == [(11, ["a", "a"]), (12, [])]
+    queries = spark.read.json(f"{output_dir}/outbox/query")
+    assert rows_of(queries, "request_id", "pairs.value") == [(11, ["a", "a"]), (12, [])]
     checks = spark.read.json(f"{output_dir}/outbox/claimant_check")
     assert rows_of(checks, "request_id", "path", "system_id") == [(21, "/claimants/a b", "607")]
     assert rows_of(spark.read.parquet(f"{output_dir}/quarantine/create"), "request_id") == [(2,)]
