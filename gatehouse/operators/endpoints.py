@@ -2,10 +2,10 @@
 
 ``admit`` gives each distinct request a ``stop``: the response with which the gateway itself ends
 it, or null when it goes on to a provider. ``outbox`` shapes the requests that go on. ``respond``
-finds their replies and gives every request its ``outcome`` and ``status``.
+finds their replies and gives every request its ``outcome``, ``status`` and response ``body``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -104,32 +104,26 @@ def quarantined(admitted: DataFrame) -> DataFrame:
     return rejected.select("request_id", "ts", "operation", "verdict", "failure", "raw_body")
 
 
-def _respond(
-    admitted: DataFrame, replies: DataFrame, classify: Callable[[DataFrame], DataFrame], results: Sequence[str]
-) -> DataFrame:
-    """Classify each request's reply, where having none is a transport failure. A ``stop`` overrules all ``results``."""
-    heard = attach_first_reply(admitted, replies, _REPLY_FIELDS)
-    classified = classify(heard.withColumns({name: F.col("reply")[name] for name in _REPLY_FIELDS}))
-    stopped = {name: F.col("stop")[name] for name in ("outcome", "status", *_ERROR_COLUMNS)}
-    return classified.withColumns(
-        {name: F.when(goes_on(), F.col(name)).otherwise(stopped.get(name)) for name in ("outcome", "status", *results)}
-    )
+def _creation_body() -> Column:
+    account = F.to_json(F.struct(F.col("account_number").alias("accountNumber")))
+    return F.when(F.col("outcome") == outcomes.CREATED, account).otherwise(failure_envelope(F.col("error_message_id")))
 
 
-def _classify_queries(replies: DataFrame) -> DataFrame:
+def _query_body() -> Column:
     failure = sentence("Could not retrieve ", F.col("resource"), " due to : ", F.col("error_message"))
-    body = F.when(F.col("outcome") == outcomes.PASSED, F.col("body")).otherwise(failure)
-    return outcomes.classify_queries(replies).withColumn("body", body)
+    return F.when(F.col("outcome") == outcomes.PASSED, F.col("response_body")).when(goes_on(), failure)
 
 
-def _classify_claimant_checks(replies: DataFrame) -> DataFrame:
-    body = F.when(F.col("outcome") == outcomes.ANSWERED, F.col("response_body"))
-    return outcomes.classify_claimant_checks(replies).withColumn("body", body)
+def _claimant_body() -> Column:
+    return F.when(F.col("outcome") == outcomes.ANSWERED, F.col("response_body"))
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """One kind of request: its route, the table that holds its payloads, and its steps."""
+    """One kind of request: its route, the table that holds its payloads, and its steps.
+
+    A response repeats the request's ``echoes`` columns, and has ``results`` only if the request went on.
+    """
 
     operation: str
     method: str
@@ -138,21 +132,32 @@ class Endpoint:
     admit: Callable[[DataFrame, DataFrame], DataFrame]
     outbox: Callable[[DataFrame], DataFrame]
     classify: Callable[[DataFrame], DataFrame]
-    results: tuple[str, ...]
+    body: Callable[[], Column]
+    results: tuple[str, ...] = ()
     echoes: tuple[str, ...] = ()
 
     @property
     def response_columns(self) -> tuple[str, ...]:
         """The columns of this endpoint's response table."""
-        return ("request_id", *self.echoes, "outcome", "status", *self.results)
+        return ("request_id", *self.echoes, "outcome", "status", *self.results, "body")
 
     def is_addressed(self) -> Column:
         """Whether a logged ``method`` and ``path`` lead here. Case and trailing slashes matter."""
         return (F.col("method") == self.method) & F.col("path").rlike(whole(self.path_pattern))
 
     def respond(self, admitted: DataFrame, replies: DataFrame) -> DataFrame:
-        """Add the response columns to admitted requests, given the provider replies to all operations."""
-        return _respond(admitted, replies.where(is_operation(self.operation)), self.classify, self.results)
+        """Add the response columns to admitted requests, given the provider replies to all operations.
+
+        Having no reply in time is a transport failure. A ``stop`` overrules whatever the reply says.
+        """
+        heard = attach_first_reply(admitted, replies.where(is_operation(self.operation)), _REPLY_FIELDS)
+        classified = self.classify(heard.withColumns({name: F.col("reply")[name] for name in _REPLY_FIELDS}))
+        stopped = {name: F.col("stop")[name] for name in ("outcome", "status", *_ERROR_COLUMNS)}
+        decided = {
+            name: F.when(goes_on(), F.col(name)).otherwise(stopped.get(name))
+            for name in ("outcome", "status", *self.results)
+        }
+        return classified.withColumns(decided).withColumn("body", self.body())
 
 
 CREATE_ACCOUNT = Endpoint(
@@ -163,6 +168,7 @@ CREATE_ACCOUNT = Endpoint(
     admit=admit_submissions,
     outbox=submission_outbox,
     classify=outcomes.classify_creations,
+    body=_creation_body,
     results=("account_number", *_ERROR_COLUMNS),
 )
 UPDATE_ACCOUNT_EMAIL = Endpoint(
@@ -173,6 +179,7 @@ UPDATE_ACCOUNT_EMAIL = Endpoint(
     admit=admit_submissions,
     outbox=submission_outbox,
     classify=outcomes.classify_email_updates,
+    body=failure_envelope,
     results=("email", "error_message", "error_detail"),
 )
 QUERY_ACCOUNT = Endpoint(
@@ -182,8 +189,8 @@ QUERY_ACCOUNT = Endpoint(
     table="account_queries",
     admit=admit_queries,
     outbox=query_outbox,
-    classify=_classify_queries,
-    results=("body",),
+    classify=outcomes.classify_queries,
+    body=_query_body,
     echoes=("resource",),
 )
 CHECK_CLAIMANT = Endpoint(
@@ -193,8 +200,9 @@ CHECK_CLAIMANT = Endpoint(
     table="claimant_checks",
     admit=admit_claimant_checks,
     outbox=claimant_outbox,
-    classify=_classify_claimant_checks,
-    results=("claimant", "within_threshold", "body"),
+    classify=outcomes.classify_claimant_checks,
+    body=_claimant_body,
+    results=("claimant", "within_threshold"),
 )
 ENDPOINTS = (CREATE_ACCOUNT, UPDATE_ACCOUNT_EMAIL, QUERY_ACCOUNT, CHECK_CLAIMANT)
 

@@ -11,5 +11,5 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     would parse a JSON body again for every field the filter depends on. It does not push one
     below a generator, and a generator of a single row costs next to nothing.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select(*(f"`{name}`" for name in df.columns if name not in columns), F.inline(F.array(packed)))
+    others = (f"`{name}`" for name in df.columns if name not in columns)
+    return df.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))

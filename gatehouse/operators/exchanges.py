@@ -18,16 +18,18 @@ EXCHANGE_COLUMNS = ("request_id", "operation", "state", "reply_id", "upstream_st
 
 
 def attach_first_reply(
-    requests: DataFrame, replies: DataFrame, fields: Sequence[str], timeout: timedelta = REPLY_TIMEOUT
+    requests: DataFrame, replies: DataFrame, fields: Sequence[str], timeout: timedelta | None = REPLY_TIMEOUT
 ) -> DataFrame:
-    """Give distinct requests ``reply``: the earliest one from the request's ``ts`` up to the timeout.
+    """Give distinct requests ``reply``: the earliest one from the request's ``ts`` up to the timeout, if any.
 
     It is a struct of ``ts``, ``reply_id`` and ``fields``, or null when nothing came in time. Both
     ends of the wait count, and a tie goes to the lowest id. Copies among the replies do no harm.
     """
     heard = replies.select("request_id", F.struct("ts", "reply_id", *fields).alias("reply"))
     heard, asked, keys = salt_hot_keys(heard, requests, ["request_id"])
-    in_time = F.col("reply.ts").between(F.col("ts"), shifted("ts", timeout))
+    in_time = F.col("reply.ts") >= F.col("ts")
+    if timeout is not None:
+        in_time &= F.col("reply.ts") <= shifted("ts", timeout)
     kept = (F.first(name).alias(name) for name in requests.columns if name != "request_id")
     return (
         asked.join(heard, keys, "left")

@@ -74,14 +74,14 @@ def submitted_email() -> Column:
     return F.col("record.contactDetails.email")
 
 
-def failure_envelope() -> Column:
-    """The JSON error body that the sender of a rejected application gets; null for an accepted one."""
+def failure_envelope(message_id: Column | str = "") -> Column:
+    """The JSON error body for a row's ``error_message`` and ``error_detail``; null when it has no error."""
     envelope = F.struct(
-        F.lit("").alias("errorMessageId"),
+        F.lit(message_id).alias("errorMessageId"),
         F.col("error_message").alias("errorMessage"),
         F.col("error_detail").alias("errorDetail"),
     )
-    return F.when(~is_accepted(), F.to_json(envelope))
+    return F.when(F.isnotnull("error_message"), F.to_json(envelope, {"ignoreNullFields": "true"}))
 
 
 def _error_message() -> Column:

@@ -42,7 +42,9 @@ def similar_pairs(people: DataFrame, block: Sequence[str], max_distance: int, fe
 
 def _near_names(names: DataFrame, max_distance: int, few_names: int) -> DataFrame:
     """Pairs of different names of a block, ``name`` below ``other``, within the distance."""
-    variants = names.where(F.col("names") > 1).select(
+    # Names are small next to their variants, so partitions sized by the names would be too few.
+    rivals = names.where(F.col("names") > 1).repartition(names.sparkSession.sparkContext.defaultParallelism)
+    variants = rivals.select(
         "block",
         "name",
         F.when(F.col("names") > few_names, F.col("name")).otherwise("").alias("variant"),

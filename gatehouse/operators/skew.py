@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only when both sides come straight out o
 one side here is usually an aggregate. So hot keys are found in a sample and salted explicitly.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
 # A key outside the commonest thousand holds under 0.1% of the rows. It is joined without salt.
 _MAX_HOT_KEYS = 1000
-_MAX_SALTS = 512
 _SMALLEST_FILE_SPLIT = 4 << 20
 
 
@@ -53,20 +53,22 @@ def salt_hot_keys(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple
     The hot keys of ``many`` are scattered over several salts, and their rows in ``few`` are copied
     once for each salt. When no key is hot, both sides come back as they are.
     """
-    partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = [] if fits_broadcast(many) else _hot_key_hashes(many, keys, partitions)
-    if not hashes:
+    salts = {} if fits_broadcast(many) else _salts_for_hot_keys(many, keys)
+    if not salts:
         return many, few, list(keys)
-    hot, salts = F.xxhash64(*keys).isin(hashes), min(partitions, _MAX_SALTS)
+    key = F.xxhash64(*keys)
+    salts_by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    spread = F.when(key.isin(*salts), salts_by_key[key]).otherwise(1)
     # Unlike a random number, the input partition gives a row the same salt when its task is retried.
-    scattered = many.withColumn(SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    scattered = many.withColumn(SALT, F.spark_partition_id() % spread)
+    copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
     return scattered, copied, [*keys, SALT]
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that would each fill more than half of an average shuffle partition."""
-    counts = (
+def _salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By hash of each hot key, how many salts cut it into pieces no larger than half an average partition."""
+    pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = dict(
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(_SAMPLE_FRACTION, seed=0)
         .rollup("key")
@@ -75,5 +77,5 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> li
         .orderBy(F.desc("sampled"))
         .take(_MAX_HOT_KEYS + 1)
     )
-    total = max((row.sampled for row in counts), default=0)
-    return [row.key for row in counts if row.key is not None and row.sampled * partitions * 2 > total]
+    total = counts.pop(None, 0)
+    return {key: math.ceil(pieces * count / total) for key, count in counts.items() if pieces * count > total}

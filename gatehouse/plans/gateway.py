@@ -1,8 +1,8 @@
 """The gateway from raw request to response: one job for each endpoint, and one that runs all four.
 
-Each job writes ``outbox``, the requests it forwards, in JSON Lines, and ``responses``. Those that
-take applications also write ``quarantine``. Tables are replaced whole, so after a stop the same
-job is simply run again.
+Each job writes ``outbox``, the requests it forwards, in JSON Lines, and ``responses``, which also
+keeps the ``body`` that each caller gets. Those that take applications also write ``quarantine``.
+Tables are replaced whole, so after a stop the same job is simply run again.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,8 +11,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import endpoints
-from gatehouse.operators.endpoints import ENDPOINTS, NO_ENDPOINT, Endpoint
+from gatehouse.operators.endpoints import (
+    CHECK_CLAIMANT,
+    CREATE_ACCOUNT,
+    ENDPOINTS,
+    NO_ENDPOINT,
+    QUERY_ACCOUNT,
+    UPDATE_ACCOUNT_EMAIL,
+    Endpoint,
+    quarantined,
+    route,
+)
 from gatehouse.plans.inputs import admitted_requests, distinct_requests
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS
@@ -27,7 +36,7 @@ def _side_writes(
 ) -> list[Callable[[], DataFrame]]:
     writes = [partial(replace_table, endpoint.outbox(admitted), outbox, file_format=JSON_LINES)]
     if endpoint.operation in SUBMISSIONS:
-        writes.append(partial(replace_table, endpoints.quarantined(admitted), quarantine))
+        writes.append(partial(replace_table, quarantined(admitted), quarantine))
     return writes
 
 
@@ -54,7 +63,8 @@ def create_accounts(
     rules: Sequence[FieldRule] = FIELD_RULES,
 ) -> DataFrame:
     """Handle account applications: authorise, screen, submit, and classify the provider's reply."""
-    return _run_endpoint(spark, input_dir, output_dir, endpoints.CREATE_ACCOUNT, validate=validate, rules=rules)
+    responses = _run_endpoint(spark, input_dir, output_dir, CREATE_ACCOUNT, validate=validate, rules=rules)
+    return responses.drop("body")
 
 
 def update_emails(
@@ -66,20 +76,18 @@ def update_emails(
     rules: Sequence[FieldRule] = FIELD_RULES,
 ) -> DataFrame:
     """Handle email updates: authorise, screen the whole record, submit, and classify the provider's reply."""
-    return _run_endpoint(spark, input_dir, output_dir, endpoints.UPDATE_ACCOUNT_EMAIL, validate=validate, rules=rules)
+    responses = _run_endpoint(spark, input_dir, output_dir, UPDATE_ACCOUNT_EMAIL, validate=validate, rules=rules)
+    return responses.drop("body")
 
 
 def query_resources(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Handle account queries: authorise, forward the parameters, and pass the answer back or report its failure."""
-    return _run_endpoint(spark, input_dir, output_dir, endpoints.QUERY_ACCOUNT)
+    return _run_endpoint(spark, input_dir, output_dir, QUERY_ACCOUNT)
 
 
 def answer_claimant_checks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Handle claimant checks: check the parameters, authorise, forward, and classify the provider's answer.
-
-    The stored responses also keep the provider's JSON, as ``body``.
-    """
-    return _run_endpoint(spark, input_dir, output_dir, endpoints.CHECK_CLAIMANT).drop("body")
+    """Handle claimant checks: check the parameters, authorise, forward, and classify the provider's answer."""
+    return _run_endpoint(spark, input_dir, output_dir, CHECK_CLAIMANT).drop("body")
 
 
 def dispatch_requests(
@@ -97,7 +105,7 @@ def dispatch_requests(
     """
     folder = job_folder(spark, output_dir, "gateway")
     access_log, replies = (read_table(spark, input_dir, name) for name in ("access_log", "provider_replies"))
-    routed = pin(distinct_requests(access_log, endpoints.route().alias("endpoint"), "auth_provider", "auth_reason"))
+    routed = pin(distinct_requests(access_log, route().alias("endpoint"), "auth_provider", "auth_reason"))
 
     def handle(endpoint: Endpoint) -> DataFrame:
         name = endpoint.operation

@@ -65,14 +65,19 @@ def replay_quarantine(
     *,
     validate: bool = False,
     rules: Sequence[FieldRule] = FIELD_RULES,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the quarantine up to date, then screen it again with validation off, or on with other ``rules``.
+    """Screen quarantined applications again, with validation off, or on with other ``rules``.
 
-    A request that still fails is ``held``. One that passes is ``superseded`` if the person had a
-    later one accepted, else ``released`` and added to ``outbox``, unless an earlier replay did so.
+    ``quarantine_dir`` is the output folder of ``write_quarantine``. Without it, the input is
+    quarantined first. A request that still fails is ``held``. One that passes is ``superseded`` if
+    the person had a later one accepted, else ``released`` and added to ``outbox``, at most once.
     """
     folder = job_folder(spark, output_dir, "replay")
-    stored = _write_apart(screened_rows(spark, input_dir), folder)
+    if quarantine_dir is None:
+        stored = _write_apart(screened_rows(spark, input_dir), folder)
+    else:
+        stored = spark.read.parquet(f"{quarantine_dir}/screened")
     key = ["operation", "nino"]
     last_accepted = _with_disposition(stored, ACCEPTED).groupBy(*key).agg(F.max(request_order()).alias("last_accepted"))
     rejects = _with_disposition(stored, REJECTED).select(

@@ -1,18 +1,30 @@
-"""How calls fared over time: timeouts, outages, load, retries and whole visits."""
+"""How calls fared over time: timeouts, outages, load, retries, whole visits and the logs' own delays."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.numbers import ratio
-from gatehouse.functions.times import HOUR, MINUTE, period_number, period_start, utc_day
+from gatehouse.functions.times import HOUR, MINUTE, logged_late, micros_between, period_number, period_start, utc_day
 from gatehouse.operators import exchanges as pairing
 from gatehouse.operators.access import classify_access
 from gatehouse.operators.ordered import count_overlaps, peak_overlap
+from gatehouse.operators.outcomes import has_status
 from gatehouse.operators.privacy import attach_correlation_id
 from gatehouse.operators.sessions import merge_spans
 from gatehouse.operators.skew import lookup
 from gatehouse.plans.inputs import distinct_replies, distinct_requests, exchanges
-from gatehouse.records.exchange import SUBMISSIONS, is_operation, provider, provider_failed, request_order, timing
+from gatehouse.records.exchange import (
+    CREATE,
+    SUBMISSIONS,
+    UPDATE_EMAIL,
+    is_operation,
+    provider,
+    provider_failed,
+    request_order,
+    timing,
+)
 from gatehouse.sources.sinks import job_folder, replace_table
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table
@@ -25,6 +37,11 @@ def pair_exchanges(spark: SparkSession, input_dir: str) -> DataFrame:
     return exchanges(spark, input_dir).select(*pairing.EXCHANGE_COLUMNS)
 
 
+def _submissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    calls = read_table(spark, input_dir, "provider_calls").where(is_operation(*SUBMISSIONS))
+    return pairing.pair_exchanges(calls, read_table(spark, input_dir, "provider_replies"))
+
+
 def retry_backlog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``backlog``, in place of the previous one: the submissions still owed to the account provider.
 
@@ -32,8 +49,7 @@ def retry_backlog(spark: SparkSession, input_dir: str, output_dir: str | None =
     error. Any other reply settles it, even a refusal.
     """
     key = ["nino", "operation"]
-    calls = read_table(spark, input_dir, "provider_calls").where(is_operation(*SUBMISSIONS) & F.isnotnull("nino"))
-    paired = pairing.pair_exchanges(calls, read_table(spark, input_dir, "provider_replies"))
+    paired = _submissions(spark, input_dir).where(F.isnotnull("nino"))
     attempts = pin(paired.select(*key, "ts", "request_id", provider_failed().alias("failed")))
     settled = attempts.where(~F.col("failed")).groupBy(*key).agg(F.max(request_order()).alias("last_settled"))
     backlog = (
@@ -50,6 +66,25 @@ def retry_backlog(spark: SparkSession, input_dir: str, output_dir: str | None =
     return replace_table(backlog, f"{job_folder(spark, output_dir, 'retries')}/backlog")
 
 
+def late_confirmations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find submissions whose caller was told of a failure, although the provider went on to confirm them.
+
+    These people have an account, or a new email, without knowing it, and their calls need no retry.
+    ``late_us`` runs from the moment the gateway gave up to the first confirmation.
+    """
+    failed = _submissions(spark, input_dir).where(provider_failed())
+    confirms = (is_operation(CREATE) & has_status(201)) | (is_operation(UPDATE_EMAIL) & has_status(200))
+    confirmed = pairing.attach_first_reply(
+        failed.select("request_id", "operation", "nino", "state", F.col("settled_at").alias("ts")),
+        read_table(spark, input_dir, "provider_replies").where(confirms),
+        fields=[],
+        timeout=None,
+    )
+    return confirmed.where(F.isnotnull("reply")).select(
+        "request_id", "operation", "nino", "state", "reply.reply_id", micros_between("ts", "reply.ts").alias("late_us")
+    )
+
+
 def provider_outages(spark: SparkSession, input_dir: str, *, min_failures: int = 3) -> DataFrame:
     """Find each provider's outages, with their length and the number of people they hit.
 
@@ -163,3 +198,30 @@ def correlation_traces(spark: SparkSession, input_dir: str) -> DataFrame:
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("replies", "failures", "provider_ns")),
         )
     )
+
+
+def log_delivery_delays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how late, and how often twice, each log's rows arrive, which shows what the live jobs leave out."""
+    row_ids = {
+        "access_log": "request_id",
+        "applications": "request_id",
+        "provider_calls": "request_id",
+        "provider_replies": "reply_id",
+    }
+    deliveries = (
+        read_table(spark, input_dir, log).select(F.lit(log).alias("log"), F.col(row_id).alias("id"), "ts", "logged_at")
+        for log, row_id in row_ids.items()
+    )
+    return (
+        reduce(DataFrame.unionByName, deliveries)
+        .groupBy("log", "id", "ts", "logged_at")
+        .agg((F.count("*") - 1).alias("copies"))
+        .groupBy("log", utc_day("ts").alias("day"))
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("copies").alias("copies"),
+            F.count_if(logged_late(10 * MINUTE)).alias("over_ten_minutes"),
+            F.count_if(logged_late(HOUR)).alias("over_an_hour"),
+            F.max(micros_between("ts", "logged_at")).alias("max_delay_us"),
+        )
+    )

@@ -58,6 +58,10 @@ def test_only_cleared_creations_reach_the_outbox_however_often_the_job_runs(spar
     gateway.create_accounts(spark, input_dir, output_dir)
     responses = gateway.create_accounts(spark, input_dir, output_dir)
     assert rows_of(responses, "request_id", "status") == [(1, 201), (2, 400), (3, 500), (4, 500), (5, 500)]
+    bodies = dict(rows_of(spark.read.parquet(f"{output_dir}/responses"), "request_id", "body"))
+    assert (bodies[1], bodies[3]) == ('{"accountNumber":"0042"}', None)
+    assert json.loads(bodies[2])["errorMessageId"] == ""
+    assert bodies[5] == '{"errorMessage":"Encountered error while trying to create account"}'
     payload = json.dumps(VALID_APPLICATION, separators=(",", ":"))
     outbox = spark.read.json(f"{output_dir}/outbox")
     assert rows_of(outbox, "request_id", "method", "payload") == [(1, "POST", payload), (5, "POST", payload)]
@@ -105,8 +109,9 @@ def test_exports_repeat_nothing_and_keep_malformed_checks(spark, input_dir, outp
 def test_a_replay_normalises_once_and_releases_once(spark, input_dir, output_dir):
     land(input_dir, "applications", [{"request_id": 1, "body": body({"/contactDetails/countryCode": "GB-SCT-N"})}])
     assert rows_of(intake.replay_quarantine(spark, input_dir, output_dir, validate=True), "action") == [("held",)]
-    for _ in range(2):
-        assert rows_of(intake.replay_quarantine(spark, input_dir, output_dir), "action") == [("released",)]
+    for quarantine_dir in (output_dir, None):
+        replayed = intake.replay_quarantine(spark, input_dir, output_dir, quarantine_dir=quarantine_dir)
+        assert rows_of(replayed, "action") == [("released",)]
     [(payload,)] = rows_of(spark.read.json(f"{output_dir}/outbox"), "payload")
     assert json.loads(payload)["contactDetails"]["countryCode"] == "GB-SCT"
 
