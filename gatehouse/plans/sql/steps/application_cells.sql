@@ -19,6 +19,6 @@ SELECT request_id, parent || '/' || key AS path, json_type(doc, path) AS found,
         WHEN 'date' THEN replace(lenient_date::VARCHAR, '-', '')
         ELSE sent
     END AS value,
-    kind, required, min_length, max_length, pattern
+    kind, required, min_length, max_length
 FROM parsed_applications
 JOIN application_shape ON CASE WHEN parent = '' THEN json_type(doc) ELSE json_type(doc, parent) END = 'OBJECT'

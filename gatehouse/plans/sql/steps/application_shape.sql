@@ -1,27 +1,26 @@
--- Every key of an application, with its cleansing and the provider's limits.
+-- Every key of an application, with its cleansing and the provider's limits on its length.
 SELECT * FROM (VALUES
-    ('', 'forename', 'VARCHAR', true, 'clean', 1, 26, NULL),
-    ('', 'surname', 'VARCHAR', true, 'clean', 1, 300, NULL),
-    ('', 'dateOfBirth', 'VARCHAR', true, 'date', NULL, NULL, NULL),
-    ('', 'nino', 'VARCHAR', true, 'compact', 9, 9, '^([A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z][0-9]{6}[A-D]|XX999999X)$'),
-    ('', 'contactDetails', 'OBJECT', true, NULL, NULL, NULL, NULL),
-    ('/contactDetails', 'address1', 'VARCHAR', true, 'clean', 0, 35, NULL),
-    ('/contactDetails', 'address2', 'VARCHAR', true, 'clean', 0, 35, NULL),
-    ('/contactDetails', 'address3', 'VARCHAR', false, 'clean', 0, 35, NULL),
-    ('/contactDetails', 'address4', 'VARCHAR', false, 'clean', 0, 35, NULL),
-    ('/contactDetails', 'address5', 'VARCHAR', false, 'clean', 0, 35, NULL),
-    ('/contactDetails', 'postcode', 'VARCHAR', true, 'compact', 0, 10, NULL),
-    ('/contactDetails', 'countryCode', 'VARCHAR', false, 'country', 2, 2, '[A-Z]{2}'),
-    ('/contactDetails', 'email', 'VARCHAR', false, NULL, 0, 254,
-        '^[^\n\r\x{85}\x{2028}\x{2029}]{1,64}@[^\n\r\x{85}\x{2028}\x{2029}]{1,252}$'),
-    ('/contactDetails', 'phoneNumber', 'VARCHAR', false, NULL, 0, 15, NULL),
-    ('/contactDetails', 'communicationPreference', 'VARCHAR', true, 'compact', 2, 2, '00|02'),
-    ('', 'registrationChannel', 'VARCHAR', true, 'compact', 0, 10, '^(online|callCentre)$'),
-    ('', 'nbaDetails', 'OBJECT', false, NULL, NULL, NULL, NULL),
-    ('/nbaDetails', 'sortCode', 'VARCHAR', true, 'pairs', 8, 8, '^[0-9]{2}-[0-9]{2}-[0-9]{2}$'),
-    ('/nbaDetails', 'accountNumber', 'VARCHAR', true, 'compact', 1, 8, '^[0-9]{1,8}$'),
-    ('/nbaDetails', 'rollNumber', 'VARCHAR', false, 'compact', 4, 18, '^[0-9A-Za-z/.-]{4,18}$'),
-    ('/nbaDetails', 'accountName', 'VARCHAR', true, 'clean', 2, 35, NULL),
-    ('', 'version', 'VARCHAR', false, NULL, 1, 6, NULL),
-    ('', 'systemId', 'VARCHAR', false, NULL, 1, 20, NULL)
-) AS shape(parent, key, kind, required, cleansing, min_length, max_length, pattern)
+    ('', 'forename', 'VARCHAR', true, 'clean', 1, 26),
+    ('', 'surname', 'VARCHAR', true, 'clean', 1, 300),
+    ('', 'dateOfBirth', 'VARCHAR', true, 'date', NULL, NULL),
+    ('', 'nino', 'VARCHAR', true, 'compact', 9, 9),
+    ('', 'contactDetails', 'OBJECT', true, NULL, NULL, NULL),
+    ('/contactDetails', 'address1', 'VARCHAR', true, 'clean', 0, 35),
+    ('/contactDetails', 'address2', 'VARCHAR', true, 'clean', 0, 35),
+    ('/contactDetails', 'address3', 'VARCHAR', false, 'clean', 0, 35),
+    ('/contactDetails', 'address4', 'VARCHAR', false, 'clean', 0, 35),
+    ('/contactDetails', 'address5', 'VARCHAR', false, 'clean', 0, 35),
+    ('/contactDetails', 'postcode', 'VARCHAR', true, 'compact', 0, 10),
+    ('/contactDetails', 'countryCode', 'VARCHAR', false, 'country', 2, 2),
+    ('/contactDetails', 'email', 'VARCHAR', false, NULL, 0, 254),
+    ('/contactDetails', 'phoneNumber', 'VARCHAR', false, NULL, 0, 15),
+    ('/contactDetails', 'communicationPreference', 'VARCHAR', true, 'compact', 2, 2),
+    ('', 'registrationChannel', 'VARCHAR', true, 'compact', 0, 10),
+    ('', 'nbaDetails', 'OBJECT', false, NULL, NULL, NULL),
+    ('/nbaDetails', 'sortCode', 'VARCHAR', true, 'pairs', 8, 8),
+    ('/nbaDetails', 'accountNumber', 'VARCHAR', true, 'compact', 1, 8),
+    ('/nbaDetails', 'rollNumber', 'VARCHAR', false, 'compact', 4, 18),
+    ('/nbaDetails', 'accountName', 'VARCHAR', true, 'clean', 2, 35),
+    ('', 'version', 'VARCHAR', false, NULL, 1, 6),
+    ('', 'systemId', 'VARCHAR', false, NULL, 1, 20)
+) AS shape(parent, key, kind, required, cleansing, min_length, max_length)

@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""Building a Spark session, and changing its settings for a while."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,19 @@ DEFAULT_SETTINGS = {
 def build_session(name: str = "gatehouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Cluster size and memory come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,13 +1,14 @@
 """What the streaming jobs share: their options, dropping copies, sinks, and running queries."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gatehouse.session import session_settings
+
 # By default ids are remembered for good, because a copy may come at any time. RocksDB keeps them off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,22 +38,6 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to a session for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def without_copies(stream: DataFrame, row_id: str, options: StreamOptions) -> DataFrame:
     """Keep the first row with each id. No row is dropped for being late."""
     if options.remember_days is None:

@@ -31,11 +31,14 @@ def _agree(found, expected) -> bool:
     return found == expected
 
 
-def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, in the same order and of the same types, and the same rows in any order."""
-    found, expected = df.toArrow(), run_sql(statement, folder)
     assert found.schema.names == expected.schema.names, f"{found.schema.names} != {expected.schema.names}"
     assert found.schema.types == expected.schema.types, f"{found.schema.types} != {expected.schema.types}"
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_agree, found_row, expected_row)), f"{found_row} != {expected_row}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, expected {expected.num_rows}"
+
+
+def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
+    assert_same_table(df.toArrow(), run_sql(statement, folder))

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from gatehouse.session import build_session
-from gatehouse.streaming.runner import session_settings
+from gatehouse.session import build_session, session_settings
 from tests.awkward import write_awkward_tables
+from tests.settings import AS_IF_LARGE, FAR_FROM_UTC
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +13,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # On tiny inputs the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -41,15 +43,13 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: nothing is broadcast and partitions stay apart."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+    with session_settings(spark, FAR_FROM_UTC):
         yield
 
 

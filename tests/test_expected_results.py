@@ -1,20 +1,32 @@
 """Every plan that SQL can describe, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gatehouse.cli import COMMANDS
 from gatehouse.plans.expected import expected_sql
-from tests.compare import assert_matches_sql
+from gatehouse.session import session_settings
+from tests.compare import assert_same_table, run_sql
+from tests.settings import AS_IF_LARGE, FAR_FROM_UTC
 
 STATEMENTS = expected_sql()
+SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE | FAR_FROM_UTC}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(COMMANDS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def results(request, spark):
+    """Each selected plan's result and its expected one. Small plans mostly wait, so several run at a time."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name: str):
+        return COMMANDS[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder)
+
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
 
 
-@pytest.mark.usefixtures("as_if_large", "far_from_utc")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(COMMANDS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_plan_matches_its_sql(results, name):
+    assert_same_table(*results[name].result())

@@ -12,7 +12,7 @@ from gatehouse.operators.ordered import count_overlaps, first_after, last_before
 from gatehouse.operators.percentiles import exact_percentiles
 from gatehouse.operators.sessions import merge_spans
 from gatehouse.operators.skew import fits_broadcast, lookup, salt_hot_keys
-from gatehouse.streaming.runner import session_settings
+from gatehouse.session import session_settings
 from tests.builders import at, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

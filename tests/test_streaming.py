@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gatehouse.session import session_settings
 from gatehouse.streaming import replies, requests
-from gatehouse.streaming.runner import StreamOptions, for_each_batch, session_settings
+from gatehouse.streaming.runner import StreamOptions, for_each_batch
 from tests.builders import MISSING, at, body, land, nino, rows_of
 
 
