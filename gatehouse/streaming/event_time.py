@@ -8,14 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gatehouse.functions.times import interval_text, logged_late
 from gatehouse.sources.storage import exists
-from gatehouse.streaming.runner import StreamOptions, run_queries
+from gatehouse.streaming.runner import StreamOptions, run_queries, thin_copies
 
 _END_OF_TIME = datetime(9000, 1, 1, tzinfo=timezone.utc)
 # Spark drops a row that lies exactly on the watermark, and such a row is still on time.
 _MARGIN = timedelta(seconds=1)
 
 
-def on_time_rows(stream: DataFrame, allowance: timedelta, output_dir: str) -> DataFrame:
+def on_time_rows(stream: DataFrame, row_id: str, allowance: timedelta, output_dir: str) -> DataFrame:
     """The rows logged within ``allowance`` of their ``ts``, under a watermark that drops none of them.
 
     Spark takes the lowest of a query's watermarks. A second one, on ``logged_at``, therefore
@@ -24,9 +24,8 @@ def on_time_rows(stream: DataFrame, allowance: timedelta, output_dir: str) -> Da
     """
     marks = stream.sparkSession.readStream.schema(stream.schema).parquet(f"{output_dir}/end_of_log/*.parquet")
     delay = interval_text(allowance + _MARGIN)
-    logged = stream.unionByName(marks)
-    rows = logged.where(~logged_late(allowance)).withWatermark("ts", delay)
-    clock = logged.withColumn("ts", F.col("logged_at")).withWatermark("ts", delay)
+    rows = thin_copies(stream.where(~logged_late(allowance)), row_id).unionByName(marks).withWatermark("ts", delay)
+    clock = stream.unionByName(marks).withColumn("ts", F.col("logged_at")).withWatermark("ts", delay)
     return rows.unionByName(clock.where(F.isnull("ts")))
 
 

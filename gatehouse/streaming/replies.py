@@ -36,8 +36,8 @@ def stream_exchanges(
     replies = read_stream(spark, input_dir, "provider_replies", options.files_per_batch)
     statuses = replies.select("reply_id", "request_id", "ts", "logged_at", "upstream_status")
     exchanges = _pair_streams(
-        on_time_rows(calls.drop("nino"), EXCHANGE_LATENESS, output_dir),
-        on_time_rows(statuses, EXCHANGE_LATENESS, output_dir),
+        on_time_rows(calls.drop("nino"), "request_id", EXCHANGE_LATENESS, output_dir),
+        on_time_rows(statuses, "reply_id", EXCHANGE_LATENESS, output_dir),
     )
     too_late = calls.unionByName(replies, allowMissingColumns=True).where(logged_late(EXCHANGE_LATENESS))
     run_to_end(
@@ -112,7 +112,7 @@ def stream_error_alarms(
     )
     hour = F.window("ts", interval_text(HOUR), interval_text(15 * MINUTE))
     alarms = (
-        on_time_rows(replies, ALARM_LATENESS, output_dir)
+        on_time_rows(replies, "reply_id", ALARM_LATENESS, output_dir)
         .dropDuplicates(["reply_id", "ts"])
         .groupBy(hour, provider().alias("provider"))
         .agg(F.count("*").alias("replies"), F.count_if(provider_failed()).alias("failures"))

@@ -1,8 +1,10 @@
 """What the streaming jobs share: their options, dropping copies, sinks, and running queries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,12 +40,28 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
+def thin_copies(stream: DataFrame, row_id: str) -> DataFrame:
+    """Drop the copies that lie close together in a task, before any shuffle.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` does nothing before its shuffle, so a row
+    that is delivered a million times would send all of its copies to one task.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[row_id]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def without_copies(stream: DataFrame, row_id: str, options: StreamOptions) -> DataFrame:
     """Keep the first row with each id. No row is dropped for being late."""
+    thinned = thin_copies(stream, row_id)
     if options.remember_days is None:
-        return stream.dropDuplicates([row_id])
+        return thinned.dropDuplicates([row_id])
     return (
-        stream.withColumn("_arrived_at", F.current_timestamp())
+        thinned.withColumn("_arrived_at", F.current_timestamp())
         .withWatermark("_arrived_at", f"{options.remember_days} days")
         .dropDuplicatesWithinWatermark([row_id])
         .drop("_arrived_at")

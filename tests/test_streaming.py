@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from gatehouse.session import session_settings
 from gatehouse.streaming import replies, requests
-from gatehouse.streaming.runner import StreamOptions, for_each_batch
+from gatehouse.streaming.runner import StreamOptions, for_each_batch, thin_copies
 from tests.builders import MISSING, at, body, land, nino, rows_of
 
 
@@ -47,6 +47,12 @@ def email_update(request_id: int, person: int, email, seconds: int) -> dict:
     return {"request_id": request_id, "ts": at(seconds), "operation": "update_email", "body": text}
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id < 100, id, -1) AS request_id")
+    thinned = rows_of(thin_copies(rows, "request_id"))
+    assert thinned == [(-1,)] * 3 + [(number,) for number in range(100)]
+
+
 def test_intake_routes_each_request_once(spark, input_dir, output_dir):
     land(input_dir, "applications", [creation(1, 1), creation(9, 1, operation="other")])
     requests.stream_intake(spark, input_dir, output_dir)
