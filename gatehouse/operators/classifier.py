@@ -14,6 +14,7 @@ from gatehouse.sources.storage import pin
 _HASHED_FEATURES = 1 << 14
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_STRENGTH = 2.0
+_CELLS_PER_TASK = 100_000
 _SCORE_DECIMALS = 6
 
 
@@ -30,14 +31,15 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineMode
         .unionByName(prior, allowMissingColumns=True)
         .groupBy(*features, "label")
         .agg(F.count("*").alias("weight"))
-        .sortWithinPartitions(*features, "label")
     )
-    total = cells.agg(F.sum("weight")).first()[0]
+    size, total = cells.agg(F.count("*"), F.sum("weight")).first()
+    # A layout that depends on the data alone makes the optimiser add things up in the same order each time.
+    training = cells.repartition(size // _CELLS_PER_TASK + 1, *features).sortWithinPartitions(*features, "label")
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
         weightCol="weight", regParam=_PRIOR_STRENGTH / total, standardization=False, maxIter=40, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    return Pipeline(stages=[hasher, regression]).fit(training)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

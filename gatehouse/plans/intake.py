@@ -28,7 +28,7 @@ from gatehouse.sources.sinks import (
     replace_table,
     side_by_side,
 )
-from gatehouse.sources.storage import pin
+from gatehouse.sources.storage import exists, pin
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.versioned import VersionedTable
 
@@ -91,9 +91,8 @@ def replay_quarantine(
         .otherwise("released")
     )
     decided = lookup(rescreened, last_accepted, key).withColumn("action", action)
-    append_new(
-        export_submissions(decided.where(F.col("action") == "released")), f"{folder}/outbox", ["request_id"], JSON_LINES
-    )
+    released = export_submissions(decided.where(F.col("action") == "released"))
+    append_new(released, f"{folder}/outbox", ["request_id"], JSON_LINES)
     return decided.select("request_id", "first_verdict", "nino", "action")
 
 
@@ -137,8 +136,8 @@ def load_application_files(
     bad = judged.where(result != DECODED).drop("record")
     table, _ = side_by_side(
         spark,
-        lambda: replace_partitions(good, f"{folder}/applications", ["day"]),
-        lambda: replace_partitions(bad, f"{folder}/bad_lines", ["day"]),
+        lambda: _replace_days(good, f"{folder}/applications", judged),
+        lambda: _replace_days(bad, f"{folder}/bad_lines", judged),
     )
     if days:
         table = table.where(F.col("day").isin(*days))
@@ -151,6 +150,14 @@ def load_application_files(
     return seen.join(loaded, ["day", "operation"], "left").fillna(0)
 
 
+def _replace_days(rows: DataFrame, path: str, loaded: DataFrame) -> DataFrame:
+    """Replace every loaded day in a table, also one that has no rows for it this time, such as after a repair."""
+    if exists(rows.sparkSession, path):
+        for (day,) in loaded.select("day").distinct().exceptAll(rows.select("day").distinct()).collect():
+            replace_table(rows.drop("day").limit(0), f"{path}/day={day}")
+    return replace_partitions(rows, path, ["day"])
+
+
 def resume_daily_intake(
     spark: SparkSession,
     input_dir: str,
@@ -176,13 +183,11 @@ def resume_daily_intake(
     unfinished = sorted(row.batch_day for row in calendar.collect())
 
     if finished.latest_version() is None:
-        replace_table(
-            read_table(spark, input_dir, "accounts").select("nino", "account_number"), f"{folder}/registry/run=0"
-        )
-    for start in range(0, len(unfinished), days_per_run)[:max_runs]:
-        _register_days(
-            requests.where(falls_on("logged_at", unfinished[start : start + days_per_run])), folder, finished
-        )
+        accounts = read_table(spark, input_dir, "accounts")
+        replace_table(accounts.select("nino", "account_number"), f"{folder}/registry/run=0")
+    runs = [unfinished[start : start + days_per_run] for start in range(0, len(unfinished), days_per_run)]
+    for days in runs[:max_runs]:
+        _register_days(requests.where(falls_on("logged_at", days)), folder, finished)
     return finished.read()
 
 

@@ -1,7 +1,8 @@
 SELECT provider_answer, snapshot_answer, provider_answer = snapshot_answer AS agree, count(*) AS checks,
     count(DISTINCT nino) AS people
 FROM (
-    SELECT claimant_checks.nino, coalesce(live.claimant, '-') || '/' || coalesce(live.within_threshold, '-') AS provider_answer,
+    SELECT claimant_checks.nino,
+        coalesce(live.claimant, '-') || '/' || coalesce(live.within_threshold, '-') AS provider_answer,
         stored.claimant || '/' || coalesce(stored.within_threshold, '-') AS snapshot_answer
     FROM claimant_checks
     JOIN check_claimants AS stored USING (request_id)

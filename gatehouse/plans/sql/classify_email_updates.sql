@@ -6,7 +6,8 @@ SELECT reply_id,
     CASE outcome
         WHEN 'transport_error' THEN concat('Encountered error while trying to update email: ', transport_error)
         WHEN 'unexpected_status' THEN concat(
-            'Received unexpected status ', upstream_status, ' from provider while trying to update email. Body was ', masked_body)
+            'Received unexpected status ', upstream_status, ' from provider while trying to update email. Body was ',
+            masked_body)
     END AS error_message,
     CASE WHEN status = 500 THEN 'Could not update email' END AS error_detail,
     alert, alert IS NOT NULL AS counted_error

@@ -6,7 +6,8 @@ SELECT reply_id,
     CASE outcome
         WHEN 'transport_error' THEN concat('Encountered error while trying to query account: ', transport_error)
         WHEN 'unexpected_status' THEN concat(
-            'Received unexpected status ', upstream_status, ' from provider while trying to query account. Body was ', masked_body)
+            'Received unexpected status ', upstream_status, ' from provider while trying to query account. Body was ',
+            masked_body)
     END AS error_message,
     alert, alert IS NOT NULL AS counted_error
 FROM (SELECT reply_id FROM provider_replies) JOIN read_replies USING (reply_id)

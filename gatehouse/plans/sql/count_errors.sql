@@ -1,4 +1,5 @@
-SELECT coalesce(kind, 'all') AS operation, coalesce(code, 'all') AS upstream, count(*) AS replies, count(alert) AS errors,
+SELECT coalesce(kind, 'all') AS operation, coalesce(code, 'all') AS upstream, count(*) AS replies,
+    count(alert) AS errors,
     errors / nullif(replies, 0) AS error_rate
 FROM (
     SELECT operation AS kind, coalesce(upstream_status::VARCHAR, 'none') AS code, alert

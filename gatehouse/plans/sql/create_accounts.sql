@@ -1,10 +1,12 @@
 WITH requests AS (SELECT * FROM screened JOIN gateway_requests USING (request_id, operation) WHERE operation = 'create')
 SELECT request_id, coalesce(outcome, 'transport_error') AS outcome, coalesce(status, 500) AS status, account_number,
-    error_message_id, if(outcome IS NULL, 'Encountered error while trying to create account', reply.error_message) AS error_message,
+    error_message_id, if(outcome IS NULL, 'Encountered error while trying to create account', reply.error_message)
+        AS error_message,
     reply.error_detail
 FROM requests LEFT JOIN (SELECT DISTINCT * FROM classify_creations) AS reply USING (reply_id)
 WHERE refusal IS NULL AND verdict = 'accepted'
 UNION ALL
-SELECT request_id, verdict, 400, NULL, '', error_message, error_detail FROM requests WHERE refusal IS NULL AND verdict <> 'accepted'
+SELECT request_id, verdict, 400, NULL, '', error_message, error_detail FROM requests
+WHERE refusal IS NULL AND verdict <> 'accepted'
 UNION ALL
 SELECT request_id, 'refused', refusal, NULL, NULL, NULL, NULL FROM requests WHERE refusal IS NOT NULL

@@ -8,5 +8,6 @@ FROM applications
 JOIN screened USING (request_id)
 LEFT JOIN (SELECT request_id, sent FROM application_cells WHERE path = '/surname') AS surnames USING (request_id)
 LEFT JOIN (
-    SELECT request_id, string_agg(path || ':' || rule, ',' ORDER BY path || ':' || rule) AS errors FROM decode_errors GROUP BY ALL
+    SELECT request_id, string_agg(path || ':' || rule, ',' ORDER BY path || ':' || rule) AS errors FROM decode_errors
+    GROUP BY ALL
 ) USING (request_id)

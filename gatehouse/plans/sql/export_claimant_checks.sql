@@ -8,6 +8,7 @@ SELECT request_id, '/claimants/' || nino AS path, '607' AS system_id,
     lower(transaction_id) AS transaction_id
 FROM (
     SELECT *, split_part(abs(threshold)::VARCHAR, 'e', 1) AS mantissa, trim(replace(mantissa, '.', ''), '0') AS digits,
-        coalesce(try_cast(split_part(threshold::VARCHAR, 'e', 2) AS INT), try(floor(log10(abs(threshold)))::INT)) AS exponent
+        coalesce(try_cast(split_part(threshold::VARCHAR, 'e', 2) AS INT), try(floor(log10(abs(threshold)))::INT))
+            AS exponent
     FROM well_formed_checks
 )

@@ -14,7 +14,8 @@ FROM (
         )
     )
     JOIN (VALUES
-        ('d', 86400000000000), ('h', 3600000000000), ('m', 60000000000), ('s', 1000000000), ('ms', 1000000), ('μs', 1000), ('ns', 1)
+        ('d', 86400000000000), ('h', 3600000000000), ('m', 60000000000), ('s', 1000000000), ('ms', 1000000),
+        ('μs', 1000), ('ns', 1)
     ) AS units(unit, size) ON unit = ltrim(term, '0123456789')
     GROUP BY ALL
 )

@@ -1,4 +1,5 @@
-SELECT source, kind, count(text) AS scanned, count(*) FILTER (hits > 0) AS affected, coalesce(sum(hits), 0)::BIGINT AS matches
+SELECT source, kind, count(text) AS scanned, count(*) FILTER (hits > 0) AS affected,
+    coalesce(sum(hits), 0)::BIGINT AS matches
 FROM (
     SELECT source, text, unnest(['nino', 'split_nino', 'email']) AS kind, unnest([
         len(regexp_extract_all(text, '[A-Za-z]{2}[0-9]{6}[A-Za-z]')),

@@ -1,4 +1,5 @@
-SELECT present.nino, account_number, opened_at, if(latest.request_id IS NULL, present.email, latest.email) AS email, blocked,
+SELECT present.nino, account_number, opened_at, if(latest.request_id IS NULL, present.email, latest.email) AS email,
+    blocked,
     CASE
         WHEN is_new THEN 'inserted'
         WHEN latest.request_id IS NOT NULL AND latest.email IS DISTINCT FROM present.email THEN 'updated'

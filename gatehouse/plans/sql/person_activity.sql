@@ -7,7 +7,8 @@ FROM (
         SELECT 'application' AS source, request_id, ts, sent_nino AS typed FROM parsed_applications
         UNION ALL SELECT 'query', request_id, ts, unnest(params['nino']) FROM account_queries
         UNION ALL SELECT 'check', request_id, ts, nino FROM claimant_checks
-        UNION ALL SELECT 'log', log_id, ts, unnest(regexp_extract_all(message, '[A-Za-z]{2}[0-9]{6}[A-Za-z]')) FROM service_logs
+        UNION ALL SELECT 'log', log_id, ts, unnest(regexp_extract_all(message, '[A-Za-z]{2}[0-9]{6}[A-Za-z]'))
+        FROM service_logs
     )
     WHERE regexp_full_match(regexp_replace(typed, '[\x00-\x20]', '', 'g'), '[A-Za-z]{2}[0-9]{6}[A-Za-z]')
 )

@@ -1,4 +1,5 @@
-SELECT DISTINCT request_id, resource, if(refusal IS NULL, coalesce(reply.outcome, 'transport_error'), 'refused') AS outcome,
+SELECT DISTINCT request_id, resource,
+    if(refusal IS NULL, coalesce(reply.outcome, 'transport_error'), 'refused') AS outcome,
     coalesce(refusal, reply.status, 500) AS status,
     CASE
         WHEN refusal IS NOT NULL THEN NULL

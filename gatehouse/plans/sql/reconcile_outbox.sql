@@ -10,5 +10,6 @@ FROM (
     SELECT * FROM screened LEFT JOIN (SELECT DISTINCT * FROM classify_access) USING (request_id)
     WHERE operation IN ('create', 'update_email')
 ) AS request
-FULL JOIN (SELECT DISTINCT * FROM provider_calls WHERE operation IN ('create', 'update_email')) AS call USING (request_id)
+FULL JOIN (SELECT DISTINCT * FROM provider_calls WHERE operation IN ('create', 'update_email')) AS call
+    USING (request_id)
 WHERE finding IS NOT NULL

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT ts::DATE AS day, sender AS system_id, count(*) AS requests, count(*) FILTER (verdict <> 'accepted') AS rejected
+    SELECT ts::DATE AS day, sender AS system_id, count(*) AS requests,
+        count(*) FILTER (verdict <> 'accepted') AS rejected
     FROM screened GROUP BY ALL
 )
 SELECT *, rejected / requests AS rate, (

@@ -5,7 +5,8 @@ FROM (
         OVER (PARTITION BY person, operation ORDER BY place DESC) AS fix
     FROM (
         SELECT request_id, ts, operation, verdict,
-            translate(regexp_replace(sent_nino, '[\x00-\x20]', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+            translate(regexp_replace(sent_nino, '[\x00-\x20]', '', 'g'), 'abcdefghijklmnopqrstuvwxyz',
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
                 AS person,
             row_number() OVER (PARTITION BY person, operation ORDER BY ts, request_id) AS place
         FROM screened

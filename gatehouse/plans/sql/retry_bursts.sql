@@ -3,7 +3,8 @@ SELECT first(request_id ORDER BY ts, request_id) AS first_request_id, nino, oper
 FROM (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY nino, operation ORDER BY ts, request_id) AS burst
     FROM (
-        SELECT *, ts > lag(ts) OVER (PARTITION BY nino, operation ORDER BY ts, request_id) + INTERVAL 5 MINUTE AS after_gap
+        SELECT *, ts > lag(ts) OVER (PARTITION BY nino, operation ORDER BY ts, request_id) + INTERVAL 5 MINUTE
+            AS after_gap
         FROM (SELECT DISTINCT * FROM provider_calls WHERE nino IS NOT NULL)
     )
 )

@@ -1,5 +1,6 @@
 SELECT operation, hour_start, count(request_id) AS calls, count(*) FILTER (is_good) AS good,
-    (sum(calls) OVER trailing_day)::BIGINT AS calls_24h, sum(good) OVER trailing_day / nullif(calls_24h, 0) AS availability_24h
+    (sum(calls) OVER trailing_day)::BIGINT AS calls_24h,
+    sum(good) OVER trailing_day / nullif(calls_24h, 0) AS availability_24h
 FROM (
     SELECT operation, unnest((
         SELECT generate_series(date_trunc('hour', min(ts)), max(ts), INTERVAL 1 HOUR) FROM provider_calls

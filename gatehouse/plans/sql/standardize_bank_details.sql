@@ -7,6 +7,7 @@ SELECT banks.* FROM applications JOIN (
         bool_or(value <> sent) AS changed,
         request_id NOT IN (SELECT request_id FROM broken_limits WHERE path LIKE '/nbaDetails/%') AS usable
     FROM application_cells
-    WHERE path LIKE '/nbaDetails/%' AND request_id NOT IN (SELECT request_id FROM decode_errors WHERE path LIKE '/nbaDetails/%')
+    WHERE path LIKE '/nbaDetails/%'
+        AND request_id NOT IN (SELECT request_id FROM decode_errors WHERE path LIKE '/nbaDetails/%')
     GROUP BY request_id
 ) AS banks USING (request_id)

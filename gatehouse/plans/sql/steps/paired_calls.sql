@@ -1,5 +1,6 @@
 SELECT call.*, reply.reply_id, reply.upstream_status, reply.ts AS reply_ts,
-    CASE WHEN reply_id IS NULL THEN 'timeout' WHEN upstream_status IS NULL THEN 'transport_error' ELSE 'replied' END AS state,
+    CASE WHEN reply_id IS NULL THEN 'timeout' WHEN upstream_status IS NULL THEN 'transport_error' ELSE 'replied' END
+        AS state,
     coalesce(upstream_status < 500, false) AS good
 FROM provider_calls AS call
 LEFT JOIN provider_replies AS reply

@@ -1,4 +1,5 @@
--- Distinct applications, with the body as doc if it is standard JSON. DuckDB alone would also take trailing commas and NaN.
+-- Distinct applications, with the body as doc if it is standard JSON. DuckDB alone would also take trailing
+-- commas and NaN.
 SELECT *,
     CASE WHEN json_type(doc, '/nino') = 'VARCHAR' THEN doc ->> '/nino' END AS sent_nino,
     CASE WHEN json_type(doc, '/systemId') = 'VARCHAR' THEN doc ->> '/systemId' ELSE '(unknown)' END AS sender

@@ -9,7 +9,8 @@ SELECT DISTINCT *,
     coalesce(upstream_status >= 500, true) AS failed,
     CASE operation
         WHEN 'create' THEN CASE
-            WHEN upstream_status IS NULL THEN 'create_call' WHEN upstream_status NOT IN (201, 409) THEN 'create_status' END
+            WHEN upstream_status IS NULL THEN 'create_call'
+                WHEN upstream_status NOT IN (201, 409) THEN 'create_status' END
         WHEN 'update_email' THEN CASE
             WHEN upstream_status IS NULL THEN 'update_call' WHEN upstream_status <> 200 THEN 'update_status' END
         WHEN 'query' THEN CASE WHEN upstream_status IS NULL THEN 'query_call' END

@@ -28,6 +28,7 @@ LEFT JOIN (
 ) USING (request_id)
 LEFT JOIN (
     SELECT request_id, verdict AS stage, string_agg(path || ': [' || rules || ']', '; ' ORDER BY path) AS faults
-    FROM (SELECT request_id, verdict, path, string_agg(rule, ',' ORDER BY rule) AS rules FROM application_violations GROUP BY ALL)
+    FROM (SELECT request_id, verdict, path, string_agg(rule, ',' ORDER BY rule) AS rules FROM application_violations
+        GROUP BY ALL)
     GROUP BY ALL
 ) USING (request_id)

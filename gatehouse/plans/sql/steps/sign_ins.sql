@@ -2,7 +2,8 @@
 SELECT DISTINCT request_id, ts, method, path, caller,
     CASE
         WHEN auth_reason IS NULL AND auth_provider IN ('GovernmentGateway', 'PrivilegedApplication') THEN NULL
-        WHEN auth_reason IN ('BearerTokenExpired', 'MissingBearerToken', 'InvalidBearerToken', 'SessionRecordNotFound') THEN 401
+        WHEN auth_reason IN ('BearerTokenExpired', 'MissingBearerToken', 'InvalidBearerToken',
+            'SessionRecordNotFound') THEN 401
         WHEN auth_reason IS NULL OR auth_reason IN (
             'InsufficientConfidenceLevel', 'InsufficientEnrolments', 'UnsupportedAffinityGroup',
             'UnsupportedCredentialRole', 'UnsupportedAuthProvider', 'IncorrectCredentialStrength') THEN 403

@@ -3,7 +3,6 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from itertools import islice
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -122,8 +121,8 @@ def rule_change_impact(spark: SparkSession, input_dir: str, *, rules_per_pass: i
     """
     proposals = read_table(spark, input_dir, "proposed_rules")
     records = accepted_requests(spark, input_dir, record=F.col("record"))
-    pending = iter(proposals.collect())
-    passes = list(iter(lambda: list(islice(pending, rules_per_pass)), [])) or [[]]
+    rules = proposals.collect()
+    passes = [rules[start : start + rules_per_pass] for start in range(0, len(rules) or 1, rules_per_pass)]
     if len(passes) > 1:
         records = pin(records)
     impact = reduce(DataFrame.unionByName, (_try_rules(records, proposed) for proposed in passes))

@@ -9,8 +9,10 @@ from pyspark.ml import PipelineModel
 
 from gatehouse.plans import anomalies, metrics, predictions, validation
 from gatehouse.plans.expected import standalone
+from gatehouse.session import session_settings
 from tests.builders import at, body, land, nino, rows_of
 from tests.compare import run_sql
+from tests.settings import AS_IF_LARGE
 
 CUTOFF_DAY = 21
 
@@ -107,6 +109,12 @@ def test_failures_are_predicted_on_the_held_out_week(spark, data_root):
     assert_useful_scores(predictions.predict_call_failure(spark, folder), labels, 0.6, 0.03)
 
 
+def test_scores_do_not_depend_on_partitioning(spark, awkward_dir):
+    scores = rows_of(predictions.predict_call_failure(spark, awkward_dir))
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_of(predictions.predict_call_failure(spark, awkward_dir)) == scores
+
+
 def test_a_model_without_history_is_undecided(spark, input_dir):
     land(input_dir, "applications", [{"request_id": 1, "ts": at(days=CUTOFF_DAY), "body": body()}])
     land(input_dir, "provider_replies", [{"reply_id": 1, "request_id": 1, "upstream_status": 400}])

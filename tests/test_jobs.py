@@ -146,6 +146,10 @@ def test_loading_files_accounts_for_every_line_once(spark, input_dir, output_dir
         ('{"forename": "cut', [], True),
     ]
 
+    Path(input_dir, f"day={MONDAY}", "operation=create", "part.jsonl").write_text(body())
+    intake.load_application_files(spark, input_dir, output_dir)
+    assert spark.read.parquet(f"{output_dir}/bad_lines").isEmpty()
+
 
 def test_an_empty_landing_folder_loads_nothing(spark, input_dir, output_dir):
     Path(input_dir).mkdir()
