@@ -113,7 +113,7 @@ def lookup_resources(queries: DataFrame, accounts: DataFrame, transactions: Data
 
     An unknown resource or NINO keeps its row, with ``found`` false.
     """
-    asked = queries.select("request_id", "ts", "resource", F.get(asked_ninos(), 0).alias("nino")).distinct()
+    asked = queries.select("request_id", "ts", "resource", F.get(asked_ninos(), 0).alias("nino"))
     holders = lookup(asked, accounts.select("nino", "account_number", "email"), ["nino"])
     wants_account, wants_ledger = (F.col("resource") == name for name in ("account", "transactions"))
     answers = pin(
@@ -125,7 +125,7 @@ def lookup_resources(queries: DataFrame, accounts: DataFrame, transactions: Data
             F.when(wants_account, F.col("account_number")).alias("account_number"),
             F.when(wants_account, F.col("email")).alias("email"),
             "ts",
-        )
+        ).distinct()
     )
     needs_ledger = F.col("found") & wants_ledger
     statements = _ledger_as_of(answers.where(needs_ledger).drop("account_number", "email"), transactions)
