@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,7 @@ def failure_envelope(message_id: Column | str = "") -> Column:
     return F.when(F.isnotnull("error_message"), F.to_json(envelope, {"ignoreNullFields": "true"}))
 
 
+@cache
 def _error_message() -> Column:
     verdict = F.col("verdict")
     return (
@@ -93,6 +95,7 @@ def _error_message() -> Column:
     )
 
 
+@cache
 def _error_detail() -> Column:
     verdict = F.col("verdict")
     return (

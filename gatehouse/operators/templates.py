@@ -16,10 +16,11 @@ from gatehouse.operators.skew import lookup
 
 WILDCARD = "<*>"
 
-# Applied in order: first the logger's own prefixes go, then JSON and XML markup, and then values are masked.
+# Applied in order: first the logger's own prefixes go, then JSON keys and markup, and then values are masked.
 _MASKS = (
     (r"\AFor NINO \[[^\]]*\], ", ""),
     (r"\Afor CorrelationId [^,]*, ", ""),
+    (r'"\w++":\s*+(?:null,|(?=["{]))', " "),
     (r'</?\w+>|"\s*+[:,]|[{}"]', " "),
     (r"(?<![\w.+-])[\w.+-]++@[\w.-]+", "<EMAIL>"),
     (UUID_SHAPE, "<ID>"),

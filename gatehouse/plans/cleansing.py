@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.violations import violation_codes
 from gatehouse.operators import cleanse
 from gatehouse.operators.decode import DECODED, UNDECODABLE, ingest_records
-from gatehouse.operators.skew import fan_out, lookup
+from gatehouse.operators.skew import lookup
 from gatehouse.operators.validate import validate_fields
 from gatehouse.plans.inputs import distinct_requests, raw_applications
 from gatehouse.records.application import APPLICATION, BANK_DETAILS, CLEANSING
@@ -46,7 +46,7 @@ def normalize_applications(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flatten each log message to one tidy line, and say whether that changed it."""
-    logs = fan_out(read_table(spark, input_dir, "service_logs")).withColumn("cleaned", F.col("message"))
+    logs = read_table(spark, input_dir, "service_logs").withColumn("cleaned", F.col("message"))
     changed = ~F.col("cleaned").eqNullSafe(F.col("message"))
     return cleanse.clean_text(logs, ["cleaned"]).select("log_id", "cleaned", changed.alias("changed"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.numbers import ratio
-from gatehouse.functions.times import HOUR, MINUTE, interval_text, logged_late
+from gatehouse.functions.times import HOUR, MINUTE, interval_text, logged_late, period_number, shifted
 from gatehouse.operators.exchanges import EXCHANGE_COLUMNS, exchange_columns
 from gatehouse.operators.metrics import measurements
 from gatehouse.operators.sessions import merge_spans
@@ -19,6 +19,7 @@ EXCHANGE_LATENESS = HOUR
 ALARM_LATENESS = 10 * MINUTE
 INCIDENT_GAP = 15 * MINUTE
 
+_JOIN_SLOT = 10 * MINUTE
 _METRICS_SCHEMA = """
     window_start timestamp, operation string, replies bigint, errors bigint, mean_ns double, max_ns bigint"""
 _INCIDENTS_SCHEMA = "alert string, started_at timestamp, last_at timestamp, alerts bigint"
@@ -52,13 +53,19 @@ def stream_exchanges(
 
 
 def _pair_streams(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """An outer interval join finds the replies in time, and an aggregation after it keeps the first."""
-    sent = calls.select("request_id", "operation", "ts").dropDuplicates(["request_id", "ts"])
+    """An outer interval join finds the replies in time, and an aggregation after it keeps the first.
+
+    Joining on a slot of time as well spreads a request with very many replies over the partitions.
+    A call that waits across the end of a slot enters both.
+    """
+    slots = F.sequence(period_number("ts", _JOIN_SLOT), period_number(shifted("ts", REPLY_TIMEOUT), _JOIN_SLOT))
+    sent = calls.drop("logged_at").dropDuplicates(["request_id", "ts"]).withColumn("slot", F.explode(slots))
     heard = replies.drop("logged_at").withColumnsRenamed({"request_id": "answers", "ts": "heard_at"})
+    same_key = (F.col("answers") == F.col("request_id")) & (period_number("heard_at", _JOIN_SLOT) == F.col("slot"))
     in_time = F.col("heard_at").between(F.col("ts"), F.col("ts") + F.lit(REPLY_TIMEOUT))
     reply = F.when(F.isnotnull("heard_at"), F.struct(F.col("heard_at").alias("ts"), "reply_id", "upstream_status"))
     return (
-        sent.join(heard, (F.col("answers") == F.col("request_id")) & in_time, "left")
+        sent.join(heard, same_key & in_time, "left")
         .select("request_id", "operation", "ts", reply.alias("reply"))
         .groupBy("request_id", "operation", "ts")
         .agg(F.min("reply").alias("reply"))

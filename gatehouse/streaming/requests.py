@@ -21,6 +21,7 @@ from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, SUBMISSIONS, UPDATE_EMAIL, is_operation
 from gatehouse.records.rules import FieldRule
 from gatehouse.sources.sinks import read_stored, replace_table, side_by_side
+from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_stream, read_table
 from gatehouse.sources.versioned import VersionedTable
 from gatehouse.streaming.runner import CATCH_UP, StreamOptions, append_to, for_each_batch, run_queries, without_copies
@@ -89,7 +90,7 @@ def stream_registrations(
         # A small batch can be broadcast to filter the registry, which is then never shuffled.
         relevant = known.join(batch.select("nino").distinct(), "nino", "left_semi")
         decided = register_accounts(batch, relevant, order=["logged_at", "ts", "request_id"])
-        replace_table(decided.select("request_id", "nino", "outcome", "status"), f"{path}/batch={number}")
+        replace_table(decided.select("request_id", "nino", "outcome", "status"), f"{path}/batch={number}", ["outcome"])
 
     accepted = _screened(spark, input_dir, options, rules, CREATE).where(is_accepted())
     requests = without_copies(accepted.select("request_id", "ts", "logged_at", "nino"), "request_id", options)
@@ -115,7 +116,7 @@ def stream_email_updates(
 
     def upsert(batch: DataFrame, number: int) -> None:
         accounts = registry.read()
-        matched = take_newer_email(accounts.join(latest_updates(batch), "nino"))
+        matched = pin(take_newer_email(accounts.join(latest_updates(batch), "nino")))
         unmatched = lookup(batch, matched.select("nino"), ["nino"], "left_anti")
         side_by_side(
             spark,
