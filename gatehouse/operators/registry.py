@@ -68,6 +68,7 @@ def take_newer_email(accounts: DataFrame) -> DataFrame:
 
     Adds ``applied``. A late or repeated update therefore changes nothing.
     """
+    # Inside a struct a null sorts first, so any update is newer than none.
     is_newer = F.isnotnull("latest") & (
         F.struct("latest.ts", "latest.request_id") > F.struct(F.col("updated_at").alias("ts"), "request_id")
     )
@@ -109,7 +110,7 @@ def asked_ninos() -> Column:
 
 
 def lookup_resources(queries: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Answer distinct ``account`` and ``transactions`` queries, the latter as of each query's own time.
+    """Answer each ``account`` and ``transactions`` query once, the latter as of the query's own time.
 
     An unknown resource or NINO keeps its row, with ``found`` false.
     """

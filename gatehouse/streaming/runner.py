@@ -26,7 +26,7 @@ STATE_SETTINGS = {
 class StreamOptions:
     """How a job takes its input.
 
-    ``files_per_batch`` bounds a micro-batch, and with it the load that a hot key can put on a task.
+    ``files_per_batch`` bounds a micro-batch, which by default takes everything that has landed.
     With ``poll_seconds`` the job keeps looking for files instead of stopping when it has caught up.
     ``remember_days`` bounds the state kept to spot copies, for a log whose copies are known to
     arrive within that long of the original. It must stay set, or unset, for a checkpoint's life.
@@ -90,17 +90,14 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
 
 def run_queries(spark: SparkSession, output_dir: str, options: StreamOptions, **writers: DataStreamWriter) -> None:
     """Run queries together, each with a checkpoint under its name. If one fails, all are stopped."""
-    trigger = {"availableNow": True} if options.poll_seconds is None else {
-        "processingTime": f"{options.poll_seconds} seconds"
-    }
+    polls = options.poll_seconds is not None
+    trigger = {"processingTime": f"{options.poll_seconds} seconds"} if polls else {"availableNow": True}
     unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     queries = []
     try:
         with session_settings(spark, unset):
             for name, writer in writers.items():
-                queries.append(
-                    writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
-                )
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoints/{name}"))
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
