@@ -83,6 +83,15 @@ def test_scan_equals_plain_windows_and_spreads_a_hot_key(skewed):
     assert largest_partition_share(scanned) < 0.15
 
 
+def test_salted_and_scanned_results_survive_lost_shuffle_output(spark, skewed):
+    table = spark.range(1000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    result = lookup(scan(skewed, ["key"], ["id"], before=total_before(F.col("value"))), table, ["key"])
+    first = rows_of(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(result) == first
+
+
 def test_overlaps_equal_counting_by_hand(spark):
     generator = random.Random(1)
     spans = [("k", start, start + generator.choice([0, 1, 30])) for start in generator.choices(range(200), k=300)]
