@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from gatehouse.functions.dates import lenient_date, strict_date
 from gatehouse.functions.text import clean, compact, country_code
+from gatehouse.operators.evaluation import with_columns_once
 from gatehouse.records.application import BANK_CLEANSING
 
 Cleanser = Callable[[Column], Column]
@@ -25,7 +26,8 @@ def normalize_records(df: DataFrame, cleansing: Cleansing) -> DataFrame:
     unknown = set(cleansers) - set(_dotted_names(df.schema))
     if unknown:
         raise ValueError(f"No such field to cleanse: {', '.join(sorted(unknown))}")
-    return df.withColumns(_rewrites(df.schema, tuple(cleansers.items())))
+    # After a plain projection, the optimiser derives a constraint for each subset of the raw fields selected later.
+    return with_columns_once(df, **_rewrites(df.schema, tuple(cleansers.items()))) if cleansers else df
 
 
 def clean_text(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -54,12 +54,8 @@ def screen_applications(
             .when(birth == "future", BORN_IN_FUTURE)
             .when(birth == "too_early", BORN_TOO_EARLY)
         )
-    judged = with_columns_once(
-        checked,
-        verdict=verdict.otherwise(ACCEPTED),
-        record=F.col("record"),
-        violations=F.concat("errors", "violations"),
-    )
+    violations = F.concat("errors", "violations")
+    judged = with_columns_once(checked, verdict=verdict.otherwise(ACCEPTED), violations=violations)
     return judged.drop("result", "errors").withColumns(
         {"nino": F.col("record.nino"), "error_message": _error_message(), "error_detail": _error_detail()}
     )

@@ -11,10 +11,11 @@ from gatehouse.functions.violations import violation_codes
 from gatehouse.operators.cleanse import clean_text, normalize_records
 from gatehouse.operators.decode import ingest_records
 from gatehouse.operators.outbox import canonical_json
-from gatehouse.operators.screen import failure_envelope, is_accepted, screen_applications
+from gatehouse.operators.screen import failure_envelope, is_accepted, normalize_applications, screen_applications
 from gatehouse.operators.validate import parse_documents, validate_date_bounds, validate_structure
+from gatehouse.records.application import APPLICATION
 from gatehouse.records.rules import FieldRule, load_rules, with_strict_end
-from gatehouse.records.shape import Date, Group, Text
+from gatehouse.records.shape import Date, Group, Text, leaf_texts
 from gatehouse.sources.tables import read_table
 from tests.builders import MISSING, START, body, frame, rows_of
 
@@ -161,6 +162,13 @@ def test_cleansing_reaches_into_structs_and_keeps_absent_ones_absent(spark):
         clean_text(table, ["home.city"])
 
 
+def test_every_raw_field_can_be_selected_beside_the_cleansed_record(spark):
+    raw = (value.alias(f"raw{number}") for number, value in enumerate(leaf_texts(F.col("sent"), APPLICATION).values()))
+    rows = requests(spark, [body({"/forename": " Robin"})]).repartition(1)
+    wide = normalize_applications(rows).select("request_id", "record", *raw).distinct().join(rows, "request_id")
+    assert rows_of(wide.where("raw0 <> raw1"), "raw0", "record.forename") == [(" Robin", "Robin")]
+
+
 def test_structure_is_stricter_than_decoding(spark):
     bodies = [body({"/version": None, "/contactDetails/geo.zone": {"x": 1}}), "[]", body({"/dateOfBirth": "?"}), "{"]
     checked = validate_structure(parse_documents(requests(spark, bodies)))
