@@ -28,16 +28,20 @@ _ROWS_PER_OUTPUT_BATCH = 10_000
 
 
 def connected_components(members: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Label every node that has a neighbour with its ``component``, which is one of the nodes in it.
+    """Label every node that has a neighbour with its ``component``, which is one of the nodes in it."""
+    hubs = members.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("last"))
+    shared = hubs.where(F.col("other") != F.col("last")).select("link", "other")
+    return components_of_edges(lookup(members, shared, ["link"], "inner").select("node", "other"), rows_per_task)
+
+
+def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Like ``connected_components``, for a graph given as rows of ``node`` and ``other``.
 
     In each pass, tasks merge the nodes that their own share of the edges connects, and the edges
     left between the merged nodes go to the next pass. A node's edges travel together, and the
     survivor of a merge is chosen by a fresh hash, so a pass removes a constant share of the nodes.
     The number of passes is logarithmic even for one long chain.
     """
-    hubs = members.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    shared = hubs.where(F.col("other") != F.col("last")).select("link", "other")
-    edges = lookup(members, shared, ["link"], "inner").select("node", "other")
     parents_by_pass = []
     for number in count():
         merged = stage(_merge_within_tasks(edges, number, rows_per_task))

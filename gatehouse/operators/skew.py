@@ -7,15 +7,16 @@ one side here is usually an aggregate. So hot keys are found in a sample and sal
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+_KEY = "_hot_key"
+_SALTS = "_salts"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
-# A key outside the commonest thousand holds under 0.1% of the rows. It is joined without salt.
-_MAX_HOT_KEYS = 1000
 _SMALLEST_FILE_SPLIT = 4 << 20
 
 
@@ -47,26 +48,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, on, how).drop(SALT)
 
 
-def salt_hot_keys(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def salt_hot_keys(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare both sides of a shuffle join, and return them with the columns to join on.
 
     The hot keys of ``many`` are scattered over several salts, and their rows in ``few`` are copied
     once for each salt. When no key is hot, both sides come back as they are.
+
+    Rows are scattered by their input partition. Where the join makes rows much larger, a small
+    input in few partitions needs scattering too: ``spread_by`` then names columns to hash instead.
     """
-    salts = {} if fits_broadcast(many) else _salts_for_hot_keys(many, keys)
+    salts = {} if fits_broadcast(many) and not spread_by else _salts_for_hot_keys(many, keys)
     if not salts:
         return many, few, list(keys)
-    key = F.xxhash64(*keys)
-    salts_by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    spread = F.when(key.isin(*salts), salts_by_key[key]).otherwise(1)
-    # Unlike a random number, the input partition gives a row the same salt when its task is retried.
-    scattered = many.withColumn(SALT, F.spark_partition_id() % spread)
-    copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return scattered, copied, [*keys, SALT]
+    hot = F.broadcast(many.sparkSession.createDataFrame(pa.table({_KEY: list(salts), _SALTS: list(salts.values())})))
+    spread = F.coalesce(_SALTS, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, F.xxhash64(*keys) == F.col(_KEY), "left").withColumn(SALT, salt).drop(_KEY, _SALTS)
+
+    # Unlike a random number, either choice gives a row the same salt when its task is retried.
+    scatter = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+    copies = F.explode(F.sequence(F.lit(0), spread - 1))
+    return salted(many, F.pmod(scatter, spread)), salted(few, copies), [*keys, SALT]
 
 
 def _salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By hash of each hot key, how many salts cut it into pieces no larger than half an average partition."""
+    """By hash of each hot key, how many salts cut it into pieces no larger than half an average partition.
+
+    Fewer keys than there are pieces can be larger than a piece, which bounds the result.
+    """
     pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = dict(
         rows.select(F.xxhash64(*keys).alias("key"))
@@ -75,7 +87,7 @@ def _salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .agg(F.count("*").alias("sampled"))
         .where(F.col("sampled") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("sampled"))
-        .take(_MAX_HOT_KEYS + 1)
+        .take(pieces + 1)
     )
     total = counts.pop(None, 0)
     return {key: math.ceil(pieces * count / total) for key, count in counts.items() if pieces * count > total}
