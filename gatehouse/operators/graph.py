@@ -31,11 +31,12 @@ def connected_components(members: DataFrame, rows_per_task: int = ROWS_PER_TASK)
     """Label every node that has a neighbour with its ``component``, which is one of the nodes in it."""
     hubs = members.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("last"))
     shared = hubs.where(F.col("other") != F.col("last")).select("link", "other")
-    return components_of_edges(lookup(members, shared, ["link"], "inner").select("node", "other"), rows_per_task)
+    edges = stage(lookup(members, shared, ["link"], "inner").select("node", "other"))
+    return components_of_edges(edges, rows_per_task)
 
 
 def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Like ``connected_components``, for a graph given as rows of ``node`` and ``other``.
+    """Like ``connected_components``, for a graph given as rows of ``node`` and ``other``, which are read twice.
 
     In each pass, tasks merge the nodes that their own share of the edges connects, and the edges
     left between the merged nodes go to the next pass. A node's edges travel together, and the
@@ -51,7 +52,7 @@ def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
         if split.isEmpty():
             break
         joined = lookup(merged, split, ["node"], "inner")
-        edges = joined.select(F.col("root").alias("node"), F.col("component").alias("other")).distinct()
+        edges = stage(joined.select(F.col("root").alias("node"), F.col("component").alias("other")).distinct())
     return reduce(_hand_down, reversed(parents_by_pass))
 
 
@@ -64,13 +65,18 @@ def _hand_down(labels: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int, rows_per_task: int) -> DataFrame:
-    """Rows of ``node`` and ``root``, one for each chunk of edges in which the node occurs."""
+    """Rows of ``node`` and ``root``, one for each chunk of edges in which the node occurs.
+
+    The more edges a task sees the more it can merge, so partitions are combined until they hold about a chunk.
+    """
+    tasks = 2 * edges.count() // rows_per_task + 1
     both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
     node_type = edges.schema["node"].dataType.simpleString()
     return (
         edges.where(F.col("node") != F.col("other"))
         .select(F.inline(both_ways))
         .hint("rebalance", "node")
+        .coalesce(tasks)
         .sortWithinPartitions("node")
         .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")})
         .mapInPandas(lambda frames: map(_roots, _chunks(frames, rows_per_task)), f"node {node_type}, root {node_type}")

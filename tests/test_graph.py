@@ -41,7 +41,8 @@ def distances_from(start: int, memberships) -> dict[int, int]:
 @pytest.mark.usefixtures("as_if_large")
 def test_components_across_tasks(spark, memberships):
     components = defaultdict(set)
-    for node, label in rows_of(connected_components(frame(spark, "node bigint, link string", memberships))):
+    members = frame(spark, "node bigint, link string", memberships)
+    for node, label in rows_of(connected_components(members, rows_per_task=200)):
         components[label].add(node)
     assert all(nodes == set(distances_from(label, memberships)) for label, nodes in components.items())
     unlabelled = {node for node, _ in memberships}.difference(*components.values())
