@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import binary_values, run_heads
+from gatehouse.llm.bloom import may_be_among
 from gatehouse.llm.shingles import PARITY_WORDS, minhash_sketches, shingle_sets
 from gatehouse.operators.graph import components_of_edges
 from gatehouse.operators.skew import lookup, salt_hot_keys
@@ -51,23 +52,24 @@ def group_near_duplicates(
 
     sketches = stage(minhash_sketches(docs, shingle_words, trees * MAX_DEPTH))
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    originals = stage(sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node")))
-    signatures = originals.select("node").join(sketches.withColumnRenamed("doc_id", "node"), "node")
-    neighbours = stage(_search_forest(signatures, trees, similarity))
+    # Documents with equal sets go on as one node.
+    originals = sketches.where(linkable).groupBy("digest", "size", "signature").agg(F.min("doc_id").alias("node"))
+    neighbours = stage(_search_forest(originals, trees, similarity))
 
-    involved = neighbours.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
-    sets = shingle_sets(docs.dropna(subset="doc_id").join(involved, "doc_id", "left_semi"), shingle_words)
+    involved = may_be_among("doc_id", neighbours.select(F.explode(F.array("node", "other"))))
+    sets = shingle_sets(docs.dropna(subset="doc_id").where(involved), shingle_words)
     sets = stage(sets.withColumnRenamed("doc_id", "node"))
     groups = components_of_edges(_confirm(_candidates(neighbours), sets, similarity))
 
-    crowd = sets.join(neighbours.where("crowded").select("node").distinct(), "node").join(groups, "node", "left")
-    crowd = crowd.withColumn("component", F.coalesce("component", "node"))
-    late_links = _confirm(_pairs_across_components(crowd, similarity), sets, similarity)
+    crowd = sets.where(may_be_among("node", neighbours.where("crowded").select("node"))).dropDuplicates(["node"])
+    crowd = stage(crowd.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    late_links = _confirm(_pairs_across_components(crowd, similarity), crowd, similarity)
     if not late_links.isEmpty():
         groups = components_of_edges(late_links.unionByName(groups.withColumnRenamed("component", "other")))
 
     smallest = stage(groups.groupBy("component").agg(F.min("node").alias("smallest")))
-    labels = originals.join(lookup(groups, smallest, ["component"]), "node", "left")
+    labels = sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"))
+    labels = labels.join(lookup(groups, smallest, ["component"]), "node", "left")
     labels = stage(labels.select("digest", F.coalesce("smallest", "node").alias("label")))
     component = F.when(linkable, F.col("label")).otherwise(F.col("doc_id"))
     return lookup(sketches.drop("signature"), labels, ["digest"]).select(
@@ -151,11 +153,12 @@ def _candidates(neighbours: DataFrame) -> DataFrame:
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs whose full sets are similar enough. One ``other`` may be in a large share of the pairs."""
+    sets = sets.select("node", "shingles").dropDuplicates(["node"])
     theirs = sets.select(F.col("node").alias("other"), F.col("shingles").alias("their_shingles"))
     pairs, theirs, on = salt_hot_keys(stage(pairs), theirs, ["other"], spread_by=["node"])
     common = F.size(F.array_intersect("shingles", "their_shingles")).cast("bigint")
     return stage(
-        pairs.join(sets.select("node", "shingles"), "node")
+        pairs.join(sets, "node")
         .join(theirs, on)
         .where(_largest_total(common, similarity) >= F.size("shingles") + F.size("their_shingles"))
         .select("node", "other")
@@ -173,7 +176,7 @@ def _pairs_across_components(crowd: DataFrame, similarity: Fraction) -> DataFram
     With shingles ordered rarest first, the place of the first one that two sets share bounds their overlap. That
     gives each shingle of a set a ``reach``: the size of the largest partner that could first be met there.
     """
-    held = stage(crowd.select("node", "component", "size", F.explode("shingles").alias("shingle")))
+    held = crowd.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     common = stage(held.groupBy("shingle").count().where(F.col("count") > 1))
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
     postings = stage(
