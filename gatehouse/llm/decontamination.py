@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, also where their numbers, names and units have been changed.
 
-Both sides become windows of template tokens, which are joined by hash. A bit filter of bounded size first drops the
+Both sides become windows of template tokens, which are joined by hash. A Bloom filter of bounded size first drops the
 document windows that cannot match, so the corpus is read once and hardly any of it is shuffled.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import bounds_of, text_batches
+from gatehouse.llm.bloom import BloomFilter
 from gatehouse.llm.question_templates import Canonicaliser, Tokens
 from gatehouse.llm.words import hash_windows
 from gatehouse.operators.skew import lookup
@@ -21,8 +22,6 @@ WINDOW = 8
 # With fewer fixed words than this, a window would match any table of figures or list of names.
 MIN_FIXED_WORDS = 4
 
-_FILTER_BITS = (1 << 23, 1 << 29)
-_FILTER_SHIFTS = (0, 32)
 _WINDOWS = "id bigint, length bigint, place bigint, window bigint, literal bigint, slots array<bigint>"
 
 
@@ -41,12 +40,12 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").dropna().distinct()
     items = stage(items.mapInArrow(_item_windows, _WINDOWS))
-    count, widths = items.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
-    bit_filter = _build_filter(items, count)
+    widths = items.agg(F.collect_set(F.size("slots"))).first()[0]
+    known = BloomFilter(items.select("window"), bits_per_key=256)
     suspects = (
         docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
         .dropna()
-        .mapInArrow(lambda batches: _suspect_windows(batches, widths, bit_filter), _WINDOWS)
+        .mapInArrow(lambda batches: _suspect_windows(batches, widths, known), _WINDOWS)
     )
     matches = lookup(stage(suspects), items.select("window", F.struct("*").alias("item")), ["window"], "inner")
 
@@ -126,38 +125,14 @@ def _item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield windows.select(windows.template, wanted & (fixed_words >= MIN_FIXED_WORDS) & (fixed_words < width))
 
 
-def _build_filter(items: DataFrame, count: int) -> np.ndarray:
-    """A Bloom filter of at most 64 MB. A benchmark that fills it only lets more windows reach the join."""
-    bits = int(np.clip(1 << (256 * count).bit_length(), *_FILTER_BITS))
-    probes = F.array(*(F.shiftrightunsigned("window", shift).bitwiseAND(bits - 1) for shift in _FILTER_SHIFTS))
-    filled = (
-        items.select(F.explode(probes).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(bits // 64, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words
-
-
-def _passing(hashes: np.ndarray, bit_filter: np.ndarray) -> np.ndarray:
-    places, hashes = np.arange(len(hashes)), hashes.view(np.int64)
-    for shift in _FILTER_SHIFTS:
-        bit = (hashes >> shift) & (64 * len(bit_filter) - 1)
-        passed = np.flatnonzero((bit_filter[bit >> 6] >> (bit & 63)) & 1)
-        places, hashes = places[passed], hashes[passed]
-    return places
-
-
 def _suspect_windows(
-    batches: Iterable[pa.RecordBatch], widths: Sequence[int], bit_filter: np.ndarray
+    batches: Iterable[pa.RecordBatch], widths: Sequence[int], known: BloomFilter
 ) -> Iterator[pa.RecordBatch]:
     canonicalise = Canonicaliser()
     for batch in text_batches(batches):
         tokens = canonicalise(batch["text"])
         for width in widths:
             windows = _Windows(batch["id"], tokens, width)
-            yield windows.select(windows.literal, _passing(windows.literal, bit_filter))
-            passed = _passing(windows.template, bit_filter)
+            yield windows.select(windows.literal, known.passing(windows.literal))
+            passed = known.passing(windows.template)
             yield windows.select(windows.template, passed[windows.template[passed] != windows.literal[passed]])
