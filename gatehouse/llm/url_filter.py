@@ -24,6 +24,7 @@ SUSPECT_WORDS = """ads adserver adult bet bets betting casino escort gambling lo
 
 # How many URLs' worth of the overall rate is mixed into the rate of each suffix.
 _SMOOTHING = 20
+_FOLDS = 5
 
 
 class Rule(NamedTuple):
@@ -65,10 +66,8 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel:
     """
     known = labelled.select("url", F.col("blocked").cast("int")).dropna()
     known = stage(_with_parts(known.groupBy("url").agg(F.max("blocked").alias("blocked"))))
-    total, share = known.agg(F.count("*"), F.coalesce(F.avg("blocked"), F.lit(0.0))).first()
-    rate = (F.sum("blocked") + _SMOOTHING * share) / (F.count("*") + _SMOOTHING)
-    statistics = F.array(rate, F.count("*") / max(total, 1))
-    tables = [stage(known.groupBy(suffix.alias("suffix")).agg(statistics.alias("seen"))) for suffix in _suffixes()]
+    share = known.agg(F.avg("blocked")).first()[0] or 0.0
+    tables = [stage(_suffix_statistics(known, suffix, share)) for suffix in _suffixes()]
     sample = _with_features(stage(bounded_sample(known, "url", max_examples)), tables, share)
     table = sample.select("url", "host", "features", "blocked").toArrow().sort_by("url")
     features = _feature_matrix(*(table[name].combine_chunks() for name in ("url", "host", "features")))
@@ -104,7 +103,19 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), t
 
 
 def _with_parts(urls: DataFrame) -> DataFrame:
-    return urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    url = F.col("url")
+    return urls.withColumns({"host": host_of(url), "path": path_of(url), "fold": F.pmod(F.hash(url), F.lit(_FOLDS))})
+
+
+def _suffix_statistics(known: DataFrame, suffix: Column, blocked_share: float) -> DataFrame:
+    """For each fold, a suffix's rate of blocking and count in the other folds. So no URL's features hold its label."""
+
+    def without(fold: int) -> Column:
+        others = F.col("fold") != fold
+        blocked, count = F.count_if(others & (F.col("blocked") == 1)), F.count_if(others)
+        return F.array((blocked + _SMOOTHING * blocked_share) / (count + _SMOOTHING), count)
+
+    return known.groupBy(suffix.alias("suffix")).agg(F.array(*map(without, range(_FOLDS))).alias("seen"))
 
 
 def _suffixes() -> list[Column]:
@@ -137,7 +148,7 @@ def _with_features(urls: DataFrame, suffix_tables: Sequence[DataFrame], blocked_
     ]
     urls = urls.withColumn("features", F.array(*lexical).cast("array<double>"))
     for suffix, table in zip(_suffixes(), suffix_tables):
-        extended = F.concat("features", F.coalesce("seen", F.lit([blocked_share, 0.0])))
+        extended = F.concat("features", F.coalesce(F.get("seen", "fold"), F.lit([blocked_share, 0.0])))
         urls = lookup(urls.withColumn("suffix", suffix), table, ["suffix"])
         urls = urls.withColumn("features", extended).drop("suffix", "seen")
     return urls
