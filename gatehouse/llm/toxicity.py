@@ -22,6 +22,7 @@ STEM_BYTES = (4, 6, 8)
 # The G statistic that chance alone gives one term in a thousand.
 MIN_EVIDENCE = 10.83
 
+_PADDING_WORDS = 100
 # A term's hash leaves this many low bits free for the number of a row in its batch.
 _ROW_BITS = 20
 
@@ -33,12 +34,12 @@ class Vocabulary(NamedTuple):
     strengths: np.ndarray
 
     def features(self, texts: pa.Array) -> SparseRows:
-        """Damped term counts, scaled by strength, and down for long texts, where a stray word says less."""
+        """Each term's strength times the root of its density. The padding keeps a stray word in a short text modest."""
         rows, terms, lengths = _hashed_terms(texts)
         places, columns = HashIndex(self.terms).find(terms)
         cells, counts = np.unique(rows[places] << 32 | columns, return_counts=True)
         rows, columns = cells >> 32, cells & 0xFFFFFFFF
-        values = np.log2(1 + counts) * self.strengths[columns] * np.sqrt(12.5 / (lengths[rows] + 100))
+        values = self.strengths[columns] * np.sqrt(12.5 * counts / (lengths[rows] + _PADDING_WORDS))
         return SparseRows(len(texts), rows, columns, values)
 
 
