@@ -184,6 +184,7 @@ def node_features(blocks: Blocks) -> np.ndarray:
         np.bincount(alike)[alike] / siblings,
         chars / np.maximum(chars[parent], 1),
         link_density[parent],
+        link_density[parent[parent]],
         *(values[box] for values in (share, link_density, text_density, runs, has_title)),
         blocks.depth[box] - blocks.depth[blocks.nearest(has_title & (blocks.shape == 0))],
         has_title[root],

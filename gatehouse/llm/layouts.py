@@ -77,6 +77,8 @@ class _Page:
         page = self.box(self.random.choice(["article", "article", "main"]), title + body + ending, 1)
         page = self.maybe(0.15, f'<div {LABEL_ATTRIBUTE}="1">{title}{body}</div>') or page
         page = self.clutters("advert sidebar", 0.2) + page + self.clutters("extras comments form sidebar", 0.35)
+        cells = f'<td>{self.links()}</td><td {LABEL_ATTRIBUTE}="1">{title}{body}</td>'
+        page = self.maybe(0.08, f"<table><tr>{cells}</tr><tr><td>{self.links()}</td></tr></table>") or page
         page = self.maybe(0.4, self.box("main", page)) or page
         page = self.clutters("notice header menu advert", 0.55) + page + self.clutters("advert footer notice", 0.5)
         return f"<body>{self.maybe(0.1 * bool(title), self.box(self.random.choice(['form', 'sidebar']), page)) or page}"
