@@ -23,6 +23,8 @@ _SHARES = [
     ("n_capitals", "word_chars"),
     ("n_non_letters", "word_chars"),
 ]
+# Added to each denominator, because one repeated line in three says less than ten in thirty.
+_PADDING = 10
 _COUNTS = list(dict.fromkeys(name for share in _SHARES for name in share))
 _DIMENSIONS = len(_SHARES) + 1
 _GRID = 1024
@@ -97,7 +99,8 @@ def judge_quality(
     measured = docs.select("doc_id", *by, F.inline(F.array(text_statistics(F.col("text")))))
     measured = stage(measured.withColumn("base_failed", base_failed))
 
-    coordinates = [F.log(F.try_divide("word_chars", "n_words")), *(F.sqrt(F.try_divide(*share)) for share in _SHARES)]
+    coordinates = [F.sqrt(F.col(part) / (F.col(whole) + _PADDING)) for part, whole in _SHARES]
+    coordinates.append(F.log(F.try_divide("word_chars", "n_words")))
     point = F.array(*(F.rint(coordinate * _GRID) / _GRID for coordinate in coordinates)).alias("point")
     groups = [F.xxhash64(F.to_json(F.struct(F.lit(level), *by[:level]))) for level in range(len(by), -1, -1)]
     different = stage(measured.where(~F.col("base_failed")).select(*by, *_COUNTS).distinct())
