@@ -7,14 +7,12 @@ block. So any stretch of the mix, not only the whole, has nearly the target prop
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.llm.arrays import GOLDEN
-
 # Weights are configuration, so the list of sources has to be small. More than this many is an error.
 MAX_SOURCES = 100_000
 ROWS_PER_RUN = 100_000
@@ -103,22 +101,23 @@ def mix_sources(
 def _schedule(spark: SparkSession, blocks: Sequence[int], partitions: int) -> DataFrame:
     """Give each ``slot`` to a ``stream``, and rank it there as ``block``.
 
-    Twice as many golden-ratio points as blocks leave no gap as wide as one block's share, so every stream is sure to
-    get enough slots. Spare ones, nearly all at the end, join no block.
+    Two consecutive Fibonacci numbers stand for the golden ratio. That keeps the points exact and makes them visit every
+    value once, so each stream is sure to get enough slots. Spare ones, nearly all at the end, join no block.
     """
-    total = sum(blocks)
-    cumulative = np.cumsum(blocks[:-1]) / max(total, 1)
+    total, stride, count = sum(blocks), 1, 1
+    while count < total:
+        stride, count = count, stride + count
+    starts = F.lit([0, *(passed * count // total for passed in accumulate(blocks[:-1]))])
 
-    @F.arrow_udf("bigint")
-    def stream_of(slots: pa.Array) -> pa.Array:
-        points = (slots.to_numpy().astype(np.uint64) * GOLDEN) / 2.0**64
-        return pa.array(np.searchsorted(cumulative, points, side="right"))
+    def bisect(stream: Column, step: Column) -> Column:
+        return F.when(F.get(starts, stream + step) <= F.col("point"), stream + step).otherwise(stream)
 
-    run_length = min(ROWS_PER_RUN, math.ceil((total + 1) / partitions))
-    slots = spark.range(2 * total).select(
+    steps = F.lit([1 << bit for bit in range(len(blocks).bit_length(), -1, -1)])
+    points = spark.range(count).withColumn("point", (F.col("id").cast("decimal(18)") * stride % count).cast("bigint"))
+    slots = points.select(
         F.col("id").alias("slot"),
-        stream_of("id").alias("stream"),
-        F.call_function("div", "id", F.lit(run_length)).alias("run"),
+        F.aggregate(steps, F.lit(0), bisect).cast("bigint").alias("stream"),
+        F.call_function("div", "id", F.lit(min(ROWS_PER_RUN, math.ceil(count / partitions)))).alias("run"),
         F.lit(1).alias("size"),
     )
     return _with_position(slots, ["run"], ["slot"]).select("slot", "stream", F.col("position").alias("block"))
