@@ -1,14 +1,18 @@
 """Bloom filters of bounded size, for thinning out a large table before it is shuffled."""
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # From 128 KB to 64 MB. More keys than fit only let more strangers through.
 _BITS = (1 << 20, 1 << 29)
 _SHIFTS = (0, 32)
 
+BatchMap = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class BloomFilter:
     """Holds the 64-bit hashes in the only column of ``hashes``, which is read twice. It never misses one of them."""
@@ -35,14 +39,17 @@ class BloomFilter:
         return places
 
 
-def may_be_among(column: str, wanted: DataFrame) -> Column:
-    """True for every value in the only column of ``wanted``, and for few others. Both must have the same type."""
-    bloom = BloomFilter(wanted.select(F.xxhash64(wanted[0])), bits_per_key=16)
+def thin_to(
+    rows: DataFrame, key: str, wanted: DataFrame, then: BatchMap = iter, schema: str | None = None
+) -> DataFrame:
+    """Keep the rows whose ``key`` is in the only column of ``wanted``, and few others, without a shuffle.
+
+    ``then`` may turn their batches into ones of another ``schema``. As a step of its own, it would take a second Python
+    worker for every task.
+    """
+    bloom = BloomFilter(wanted.select(F.xxhash64(wanted[0].cast(rows.schema[key].dataType))), bits_per_key=16)
 
-    @F.arrow_udf("boolean")
-    def passes(hashes: pa.Array) -> pa.Array:
-        passed = np.zeros(len(hashes), bool)
-        passed[bloom.passing(hashes.to_numpy())] = True
-        return pa.array(passed)
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return then(batch.take(bloom.passing(batch[0].to_numpy())).remove_column(0) for batch in batches)
 
-    return passes(F.xxhash64(column))
+    return rows.select(F.xxhash64(key).alias("_key_hash"), "*").mapInArrow(thin, schema or rows.schema)

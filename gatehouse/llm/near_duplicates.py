@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import binary_values, run_heads
-from gatehouse.llm.bloom import may_be_among
+from gatehouse.llm.bloom import thin_to
 from gatehouse.llm.shingles import PARITY_WORDS, minhash_sketches, shingle_sets
 from gatehouse.operators.graph import components_of_edges
 from gatehouse.operators.skew import lookup, salt_hot_keys
@@ -56,12 +56,11 @@ def group_near_duplicates(
     originals = sketches.where(linkable).groupBy("digest", "size", "signature").agg(F.min("doc_id").alias("node"))
     neighbours = stage(_search_forest(originals, trees, similarity))
 
-    involved = may_be_among("doc_id", neighbours.select(F.explode(F.array("node", "other"))))
-    sets = shingle_sets(docs.dropna(subset="doc_id").where(involved), shingle_words)
-    sets = stage(sets.withColumnRenamed("doc_id", "node"))
+    involved = neighbours.select(F.explode(F.array("node", "other")))
+    sets = stage(shingle_sets(docs, involved, shingle_words).withColumnRenamed("doc_id", "node"))
     groups = components_of_edges(_confirm(_candidates(neighbours), sets, similarity))
 
-    crowd = sets.where(may_be_among("node", neighbours.where("crowded").select("node"))).dropDuplicates(["node"])
+    crowd = thin_to(sets, "node", neighbours.where("crowded").select("node")).dropDuplicates(["node"])
     crowd = stage(crowd.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     late_links = _confirm(_pairs_across_components(crowd, similarity), crowd, similarity)
     if not late_links.isEmpty():

@@ -8,13 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gatehouse.llm.arrays import binary_rows, bounds_of, enumerate_groups, run_heads, scramble, text_batches
+from gatehouse.llm.bloom import thin_to
 from gatehouse.llm.words import hash_windows, hash_words, split_words
 
 PARITY_WORDS = 16
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """For each ``doc_id``: its hashed ``shingles``, their number as ``size``, and a ``parity`` bitmap.
+def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """For each ``doc_id`` in ``wanted``, and a few more: its hashed ``shingles``, ``size`` and ``parity`` bitmap.
 
     Every shingle flips one bit of the bitmap, so two sets differ in at least as many shingles as bits.
     """
@@ -35,7 +36,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
             )
 
     schema = "doc_id bigint, size bigint, shingles array<bigint>, parity array<bigint>"
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    return thin_to(docs.select("doc_id", "text").dropna(), "doc_id", wanted, describe, schema)
 
 
 def minhash_sketches(docs: DataFrame, width: int, length: int) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import HashIndex, text_slices
-from gatehouse.llm.bloom import may_be_among
+from gatehouse.llm.bloom import thin_to
 from gatehouse.llm.sampling import bounded_sample
 from gatehouse.llm.words import alphanumeric, hash_windows, hash_words, split_words
 from tests.builders import rows_of
@@ -50,7 +50,7 @@ def test_an_index_tells_apart_hashes_with_equal_low_bits():
 
 
 def test_a_bloom_filter_passes_all_members_and_few_others(spark):
-    passed = spark.range(100_000).where(may_be_among("id", spark.range(0, 100_000, 10)))
+    passed = thin_to(spark.range(100_000), "id", spark.range(0, 100_000, 10))
     members, total = passed.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first()
     assert members == 10_000 and total < 10_500
 
