@@ -6,15 +6,14 @@ of rows and not their square.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import count, groupby, islice
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.skew import lookup
@@ -24,15 +23,18 @@ from gatehouse.sources.storage import stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_TASK = 1_000_000
-_ROWS_PER_OUTPUT_BATCH = 10_000
 
 
 def connected_components(members: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label every node that has a neighbour with its ``component``, which is one of the nodes in it."""
+    return components_of_edges(_star_edges(members), rows_per_task)
+
+
+def _star_edges(members: DataFrame) -> DataFrame:
+    """An edge from each member of a shared link to its smallest member."""
     hubs = members.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("last"))
     shared = hubs.where(F.col("other") != F.col("last")).select("link", "other")
-    edges = stage(lookup(members, shared, ["link"], "inner").select("node", "other"))
-    return components_of_edges(edges, rows_per_task)
+    return stage(lookup(members, shared, ["link"], "inner").select("node", "other"))
 
 
 def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -43,6 +45,11 @@ def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     survivor of a merge is chosen by a fresh hash, so a pass removes a constant share of the nodes.
     The number of passes is logarithmic even for one long chain.
     """
+    return reduce(_hand_down, reversed(_merge_in_passes(edges, rows_per_task)))
+
+
+def _merge_in_passes(edges: DataFrame, rows_per_task: int) -> list[DataFrame]:
+    """For each pass, the ``component`` into which it merged each ``node`` that was left."""
     parents_by_pass = []
     for number in count():
         merged = stage(_merge_within_tasks(edges, number, rows_per_task))
@@ -50,10 +57,9 @@ def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
         parents_by_pass.append(parents.select("node", "component"))
         split = parents.where(F.col("component") != F.col("last"))
         if split.isEmpty():
-            break
+            return parents_by_pass
         joined = lookup(merged, split, ["node"], "inner")
         edges = stage(joined.select(F.col("root").alias("node"), F.col("component").alias("other")).distinct())
-    return reduce(_hand_down, reversed(parents_by_pass))
 
 
 def _hand_down(labels: DataFrame, parents: DataFrame) -> DataFrame:
@@ -114,82 +120,80 @@ def _roots(edges: pd.DataFrame) -> pd.DataFrame:
 def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """For each ``node`` that can reach one of ``sources``: the fewest ``hops``, and the smallest such ``source``.
 
-    Components of at most ``rows_per_task`` memberships are searched inside tasks, in one pass
-    whatever their depth. Larger ones are searched with joins, a hop at a time. That uses up their
-    crowded links first, so what remains is split into components again, at doubling intervals,
-    and long thin tails are handed to tasks as soon as they come loose.
+    The memberships are cut into shares of about ``rows_per_task`` that keep neighbours together. In each pass, tasks
+    spread distances through whole shares, and only the labels of vertices on a border between shares are exchanged.
+    So a path costs a pass for each border that it crosses, however many hops lie between.
     """
-    frontier = stage(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    reached = [frontier]
-    for attempt in count(1):
-        pieces = _pieces_with_frontier(members, frontier, rows_per_task)
-        reached.append(_search_within_tasks(pieces.where(F.col("size") <= rows_per_task), frontier))
-        members = pieces.where(F.col("size") > rows_per_task).select("node", "link")
-        if members.isEmpty():
-            break
-        for _ in range(2**attempt):
-            frontier, members = _advance(frontier, members)
-            reached.append(frontier)
-        if frontier.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, reached)
-
-
-def _pieces_with_frontier(members: DataFrame, frontier: DataFrame, rows_per_task: int) -> DataFrame:
-    """The memberships of components that hold a frontier node, with its distance and their ``size``."""
-    nodes = connected_components(members, rows_per_task).join(frontier, "node", "left")
-    labelled = stage(lookup(members, nodes, ["node"], "inner"))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("hops").alias("entries"))
-    return lookup(labelled, sizes.where(F.col("entries") > 0), ["component"], "inner")
-
-
-def _advance(frontier: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cross every link of the frontier. Returns the nodes newly reached and the links not yet crossed."""
-    crossed = stage(
-        lookup(members, frontier, ["node"], "inner")
-        .groupBy("link")
-        .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-    )
-    touched = (
-        lookup(members, crossed, ["link"], "inner")
-        .groupBy("node")
-        .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+    node_type = sources.schema["node"].dataType
+    shares = stage(_cut_into_shares(members, rows_per_task))
+    seeds = stage(sources.select(_vertex("node").alias("vertex"), F.lit(0).alias("steps"), F.col("node").alias("source")))
+    homes = shares.select("share", F.explode(F.array("node", "link")).alias("vertex")).distinct()
+    borders = stage(homes.groupBy("vertex").count().where(F.col("count") > 1).select("vertex"))
+    entrances = stage(homes.join(borders.union(seeds.select("vertex")), "vertex", "left_semi"))
+
+    def spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
+        offers = entrances.join(labels, "vertex")
+        return edges.groupBy("share").cogroup(offers.groupBy("share")).applyInPandas(_spread_labels, seeds.schema)
+
+    def best_of(known: DataFrame, found: DataFrame) -> DataFrame:
+        both = known.withColumn("improved", F.lit(False)).unionByName(found.withColumn("improved", F.lit(True)))
+        best = F.min(F.struct("steps", "source", "improved")).alias("best")
+        return both.groupBy("vertex").agg(best).select("vertex", "best.*")
+
+    labels = improved = seeds
+    while not (borders.isEmpty() or improved.isEmpty()):
+        active = stage(entrances.join(improved, "vertex", "left_semi").select("share").distinct())
+        found = spread(shares.join(active, "share", "left_semi"), labels).join(borders, "vertex", "left_semi")
+        labels = stage(best_of(labels, found))
+        improved = labels.where("improved")
+    return (
+        best_of(labels, spread(shares, labels))
+        .where(F.col("vertex").startswith("n"))
+        .select(F.substr("vertex", F.lit(2)).cast(node_type).alias("node"), F.shiftright("steps", 1).alias("hops"), "source")
     )
-    return stage(touched.join(frontier, "node", "left_anti")), stage(lookup(members, crossed, ["link"], "left_anti"))
-
-
-def _search_within_tasks(pieces: DataFrame, frontier: DataFrame) -> DataFrame:
-    def search(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for frame in frames for row in frame.itertuples(index=False))
-        found = (hit for _, piece in groupby(rows, lambda row: row.component) for hit in _breadth_first(piece))
-        while batch := list(islice(found, _ROWS_PER_OUTPUT_BATCH)):
-            yield pd.DataFrame(batch, columns=["node", "hops", "source"])
-
-    # Nulls would turn integer columns into floats on their way to pandas.
-    filled = pieces.select(
-        "component",
-        "node",
-        "link",
-        F.coalesce("hops", F.lit(-1)).alias("hops"),
-        F.coalesce("source", "node").alias("source"),
+
+
+def _vertex(end: str) -> Column:
+    """Nodes and links are both vertices, told apart by their initial. A hop is two steps: to a link, and on."""
+    return F.concat(F.lit(end[0]), F.col(end).cast("string")).alias(end)
+
+
+def _cut_into_shares(members: DataFrame, rows_per_task: int) -> DataFrame:
+    """Sort nodes by the chain of merges that made their component, which keeps each merged piece in one stretch."""
+
+    def hand_down(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        above = later.select(F.col("node").alias("component"), F.col("lineage").alias("above"))
+        lineage = F.concat(F.coalesce("above", F.array()), "lineage")
+        return stage(lookup(earlier, above, ["component"]).select("node", lineage.alias("lineage")))
+
+    passes = _merge_in_passes(_star_edges(members), rows_per_task)
+    lineages = reduce(hand_down, (parents.withColumn("lineage", F.array("component")) for parents in reversed(passes)))
+    return (
+        lookup(members, lineages.select("node", "lineage"), ["node"], "inner")
+        .repartitionByRange(members.count() // rows_per_task + 1, "lineage", "node", "link")
+        .select(F.spark_partition_id().alias("share"), _vertex("node"), _vertex("link"))
     )
-    return filled.repartition("component").sortWithinPartitions("component").mapInPandas(search, frontier.schema)
-
-
-def _breadth_first(memberships: Iterable[tuple]) -> Iterator[tuple]:
-    """Yield ``(node, hops, source)`` for the nodes of one component that lie beyond its frontier."""
-    links_of, nodes_of, level, hops = defaultdict(list), defaultdict(list), {}, 0
-    for row in memberships:
-        links_of[row.node].append(row.link)
-        nodes_of[row.link].append(row.node)
-        if row.hops >= 0:
-            level[row.node], hops = row.source, row.hops
-    while level:
-        hops, following = hops + 1, {}
-        for node, source in sorted(level.items(), key=lambda entry: entry[1]):
-            for link in links_of[node]:
-                for neighbour in nodes_of.pop(link, ()):
-                    if neighbour not in level:
-                        following.setdefault(neighbour, source)
-        level = following
-        yield from ((node, hops, source) for node, source in level.items())
+
+
+def _spread_labels(edges: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+    """Relax a share's edges until no label improves. A label is one integer: its steps, and then its source's rank."""
+    if edges.empty or offers.empty:
+        return offers.loc[[], ["vertex", "steps", "source"]]
+    ends, vertices = pd.factorize(pd.concat([edges["node"], edges["link"]]))
+    neighbours = np.roll(ends, len(edges))[np.argsort(ends, kind="stable")]
+    degrees = np.bincount(ends)
+    list_ends = np.cumsum(degrees)
+    ranks, sources = pd.factorize(offers["source"], sort=True)
+    unreached, step = np.iinfo(np.int64).max, len(sources)
+    labels = np.full(len(vertices), unreached)
+    frontier = vertices.get_indexer(offers["vertex"])
+    labels[frontier] = offers["steps"].to_numpy(np.int64) * step + ranks
+    while len(frontier):
+        counts = degrees[frontier]
+        targets = neighbours[np.repeat(list_ends[frontier] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        offered = np.repeat(labels[frontier] + step, counts)
+        frontier = np.unique(targets[offered < labels[targets]])
+        np.minimum.at(labels, targets, offered)
+    reached = labels < unreached
+    steps, ranks = np.divmod(labels[reached], step)
+    return pd.DataFrame({"vertex": vertices[reached], "steps": steps, "source": sources[ranks]})

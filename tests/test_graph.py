@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from gatehouse.operators import graph
 from gatehouse.operators.graph import connected_components, nearest_sources
 from gatehouse.operators.similarity import similar_pairs
 from tests.builders import frame, rows_of
@@ -52,7 +53,7 @@ def test_components_across_tasks(spark, memberships):
 @pytest.mark.parametrize(
     ("sources", "rows_per_task"),
     [([7, 3, 400, 404, 1000, 1001, 2001, 2002, 9000, 9999], 1_000_000), ([7, 3, 400, 404, 2001, 2002], 100)],
-    ids=["inside tasks", "large components by joins"],
+    ids=["one share", "many shares"],
 )
 def test_nearest_sources(spark, memberships, sources, rows_per_task):
     best = {}
@@ -64,6 +65,17 @@ def test_nearest_sources(spark, memberships, sources, rows_per_task):
     assert rows_of(found) == sorted((node, *nearest) for node, nearest in best.items())
 
 
+def test_a_chain_across_many_shares_takes_far_fewer_steps_than_hops(spark, monkeypatch):
+    nodes = random.Random(5).sample(range(10**6), 20_001)
+    written, stage = [], graph.stage
+    monkeypatch.setattr(graph, "stage", lambda table: written.append(1) or stage(table))
+    members = frame(spark, "node bigint, link string", chain(nodes, "chain"))
+    found = nearest_sources(members, frame(spark, "node bigint", [(nodes[0],), (nodes[-1],)]), rows_per_task=12_000)
+    nearest = (min((hops, nodes[0]), (20_000 - hops, nodes[-1])) for hops in range(20_001))
+    assert rows_of(found) == sorted((node, *label) for node, label in zip(nodes, nearest))
+    assert len(written) < 100
+
+
 @cache
 def edit_distance(first: str, second: str) -> int:
     if not first or not second:
