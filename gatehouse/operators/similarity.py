@@ -1,6 +1,7 @@
 """Finding near-identical names within blocks, without comparing everything in a crowded block."""
 
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,18 @@ from pyspark.sql import functions as F
 from gatehouse.operators.skew import lookup
 from gatehouse.sources.storage import pin
 
-# Up to this many different names in a block, comparing them is cheaper than deriving their variants.
-FEW_NAMES = 16
+# With more segments, compared names share more of their text, and each has more signatures.
+SEGMENTS_PER_EDIT = 3
 
 
-def similar_pairs(people: DataFrame, block: Sequence[str], max_distance: int, few_names: int = FEW_NAMES) -> DataFrame:
+def similar_pairs(people: DataFrame, block: Sequence[str], max_distance: int) -> DataFrame:
     """Pair rows of the same block whose ``name`` is within an edit distance, exactly.
 
     ``people`` has one row for each ``id``. Returns ``id_a`` below ``id_b``, and their ``distance``.
 
-    Equal names are searched once. In a crowded block, two names are compared only when deleting
-    up to ``max_distance`` characters from each makes them equal, which every true match allows.
+    Equal names are searched once. Names are cut into segments, and two are compared only when they
+    agree outside ``max_distance`` of those, as every true match does. That is two thirds of their
+    text, so a common forename is not enough, and a name has as many signatures however long it is.
     The work then follows the number of near matches and not the square of the block.
     """
     people = pin(people.select(F.struct(*block).alias("block"), "name", "id"))
@@ -28,7 +30,7 @@ def similar_pairs(people: DataFrame, block: Sequence[str], max_distance: int, fe
     same = shared.where(F.col("bearers") > 1).select(
         "block", "name", F.col("name").alias("other"), F.lit(0).alias("distance")
     )
-    matches = same.unionByName(_near_names(shared, max_distance, few_names))
+    matches = same.unionByName(_near_names(shared, max_distance)) if max_distance else same
 
     firsts = lookup(people, matches, ["block", "name"], "inner").select(
         "block", F.col("other").alias("name"), F.col("id").alias("first_id"), "distance"
@@ -40,31 +42,33 @@ def similar_pairs(people: DataFrame, block: Sequence[str], max_distance: int, fe
     )
 
 
-def _near_names(names: DataFrame, max_distance: int, few_names: int) -> DataFrame:
+def _near_names(names: DataFrame, max_distance: int) -> DataFrame:
     """Pairs of different names of a block, ``name`` below ``other``, within the distance."""
-    # Names are small next to their variants, so partitions sized by the names would be too few.
+    segments = SEGMENTS_PER_EDIT * max_distance
+    shifts = product(range(-max_distance, max_distance + 1), repeat=max_distance)
+    growths = [list(growth) for growth in shifts if sum(growth) >= 0 and sum(map(abs, growth)) <= max_distance]
+    choices = [list(choice) for choice in combinations(range(segments), max_distance)]
+
+    # A name is cut as its shorter partner would be, each blanked segment having grown by some characters.
+    length = F.length("name") - sum(F.col("growth")[blank] for blank in range(max_distance))
+    rest, removed = F.col("name"), 0
+    for blank in range(max_distance):
+        start, end = (F.floor((F.col("blanks")[blank] + side) * length / segments).cast("int") for side in (0, 1))
+        rest = F.overlay(rest, F.lit(""), start - removed + 1, end - start + F.col("growth")[blank])
+        removed += end - start
+
+    # Names are small next to their signatures, so partitions sized by the names would be too few.
     rivals = names.where(F.col("names") > 1).repartition(names.sparkSession.sparkContext.defaultParallelism)
-    variants = rivals.select(
-        "block",
-        "name",
-        F.when(F.col("names") > few_names, F.col("name")).otherwise("").alias("variant"),
-        F.lit(1).alias("position"),
-    )
-    for _ in range(max_distance):
-        variants = variants.select("block", "name", F.inline(_deletions(F.col("variant"), F.col("position"))))
-    signed = variants.select("block", "name", F.xxhash64("variant").alias("signature")).distinct()
-    return (
-        signed.join(signed.withColumnRenamed("name", "other"), ["block", "signature"])
-        .where(F.col("name") < F.col("other"))
-        .select("block", "name", "other", F.levenshtein("name", "other", max_distance).alias("distance"))
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
 
+    def signatures(tried: list[list[int]], alias: str) -> DataFrame:
+        cuts = rivals.withColumn("blanks", F.explode(F.lit(choices))).withColumn("growth", F.explode(F.lit(tried)))
+        return cuts.select("block", F.col("name").alias(alias), F.xxhash64(length, "blanks", rest).alias("signature"))
 
-def _deletions(variant: Column, position: Column) -> Column:
-    """Each way to delete one character at or after ``position``. Deleting past the end changes nothing."""
-    return F.transform(
-        F.sequence(position, F.length(variant) + 1),
-        lambda at: F.struct(F.overlay(variant, F.lit(""), at, 1).alias("variant"), at.alias("position")),
+    return (
+        signatures(growths, "name")
+        .join(signatures([[0] * max_distance], "other"), ["block", "signature"])
+        .withColumn("distance", F.levenshtein("name", "other", max_distance))
+        .where((F.col("name") != F.col("other")) & (F.col("distance") > 0))
+        .select("block", F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other"), "distance")
+        .distinct()
     )
