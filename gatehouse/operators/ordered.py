@@ -1,8 +1,8 @@
 """Running totals and neighbouring values along each key's timeline, however long that is.
 
-A plain window sorts all rows of a key in one task. Here the rows are range-partitioned on key
-and order together, which cuts a hot key into evenly sized runs wherever its rows bunch. Windows
-work within a run, and a small side table carries each run's result into the runs beyond it.
+A plain window sorts all rows of a key in one task. Here a sample shows which keys are hot, and where
+to cut their timelines into evenly sized runs. Windows work within a run, after one shuffle, and a
+small side table carries each run's result into the runs beyond it.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.sources.storage import pin
+from gatehouse.sources.storage import pin, stage
 
 _KEY = "_key"
 _RUN = "_run"
+_CUTS = "_cuts"
+_RUNS_PER_PARTITION = 8
+_SAMPLES_PER_RUN = 20
 
 
 @dataclass(frozen=True)
@@ -66,20 +69,24 @@ def first_after(value: Column) -> Measure:
 
 def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add a column for each measure. ``order`` must tell apart the rows of a key."""
-    values = df.withColumns({name: measure.value for name, measure in measures.items()})
-    runs = pin(values.repartitionByRange(*keys, *order).withColumn(_RUN, F.spark_partition_id()))
-    run_count = runs.rdd.getNumPartitions()
-    # The window needs to see its rows grouped by run. Hashing the run could put several in one task.
-    runs_apart = runs.repartitionById(max(run_count, 1), _RUN)
-    local = runs_apart.withColumns({name: kind.beyond(name, [_RUN, *keys], order) for name, kind in measures.items()})
-    if run_count <= 1:
-        results = {name: kind.combine(F.col(name), F.lit(None)) for name, kind in measures.items()}
-        return local.withColumns(results).drop(_RUN)
-    key = F.struct(*keys)
-    # This side table has at most two rows for each run.
-    carried = _carried_between_runs(runs.withColumn(_KEY, key), order, measures)
+    values = stage(df.withColumns({name: measure.value for name, measure in measures.items()}))
+    pieces = _RUNS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed, moment = values.withColumn(_KEY, F.struct(*keys)), F.struct(*order)
+    # Both side tables hold about one entry for each piece at most.
+    runs = keyed.join(F.broadcast(_cut_points(keyed, moment, pieces)), _KEY, "left").withColumn(_RUN, F.lit(0))
+    for bit in range((2 * pieces).bit_length(), -1, -1):
+        further = F.col(_RUN) + (1 << bit)
+        runs = runs.withColumn(_RUN, F.when(F.get(_CUTS, further - 1) <= moment, further).otherwise(F.col(_RUN)))
+    carried = (
+        runs.where(F.isnotnull(_CUTS))
+        .groupBy(_KEY, _RUN)
+        .agg(*(kind.of_run(name, order).alias(name) for name, kind in measures.items()))
+        .select(_KEY, _RUN, *(kind.beyond(name, [_KEY], [_RUN]).alias(_carried(name)) for name, kind in measures.items()))
+    )
     return (
-        local.withColumn(_KEY, key)
+        runs.drop(_KEY, _CUTS)
+        .withColumns({name: kind.beyond(name, [_RUN, *keys], order) for name, kind in measures.items()})
+        .withColumn(_KEY, F.struct(*keys))
         .join(F.broadcast(carried), [_KEY, _RUN], "left")
         .withColumns({name: kind.combine(F.col(name), F.col(_carried(name))) for name, kind in measures.items()})
         .select(*values.columns)
@@ -90,16 +97,12 @@ def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _carried_between_runs(runs: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """What each run inherits from the other runs of its key. Only a run's last key can spill into the next."""
-    last_keys = runs.groupBy(_RUN).agg(F.max(_KEY).alias(_KEY)).select(_KEY)
-    summaries = (
-        runs.join(F.broadcast(last_keys), _KEY, "left_semi")
-        .groupBy(_KEY, _RUN)
-        .agg(*(measure.of_run(name, order).alias(name) for name, measure in measures.items()))
-    )
-    inherited = (measure.beyond(name, [_KEY], [_RUN]).alias(_carried(name)) for name, measure in measures.items())
-    return summaries.select(_KEY, _RUN, *inherited)
+def _cut_points(keyed: DataFrame, moment: Column, pieces: int) -> DataFrame:
+    """For each key with more than one of ``pieces`` of the rows, the sorted moments at which a new run begins."""
+    sample = keyed.sample(min(1.0, pieces * _SAMPLES_PER_RUN / max(keyed.count(), 1)), seed=0)
+    ranked = sample.select(_KEY, moment.alias(_CUTS), F.row_number().over(Window.partitionBy(_KEY).orderBy(moment)))
+    cuts = ranked.where(ranked[2] % _SAMPLES_PER_RUN == 0)
+    return pin(cuts.groupBy(_KEY).agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS)))
 
 
 def count_overlaps(df: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
