@@ -2,8 +2,8 @@
 
 First, values with a known look (identifiers, addresses, numbers) are masked, which leaves a
 message's skeleton. Then the data decides about the remaining words: a word is a parameter when
-many skeletons have the same words next to its place but different ones in it. A message unlike
-any other keeps its words, so a new kind of failure does not vanish into a wildcard.
+many skeletons agree on all their fixed words but have different ones in its place. A message
+unlike any other keeps its words, so a new kind of failure does not vanish into a wildcard.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from gatehouse.functions.nino import MASK_TOKEN, NINO_SHAPE, SPLIT_NINO_SHAPE
 from gatehouse.functions.text import clean
 from gatehouse.operators.claimants import UUID_SHAPE
 from gatehouse.operators.skew import lookup
+from gatehouse.sources.storage import pin
 
 WILDCARD = "<*>"
 
@@ -42,25 +43,34 @@ def skeleton(text: Column) -> Column:
 def learn_templates(skeletons: DataFrame, min_variants: int) -> DataFrame:
     """Add ``template`` to distinct rows of ``source`` and ``skeleton``, which are read several times.
 
-    A place becomes a wildcard when one of its contexts is seen with ``min_variants`` different words.
+    A place is a candidate when two words beside it are seen around ``min_variants`` different ones.
+    Blanking all candidates gives a skeleton's frame. A candidate becomes a wildcard if most words of
+    the frame are fixed, and it still has that many variants among the skeletons of that frame.
     """
     texts = skeletons.withColumns(
         {"text_id": F.md5(F.concat_ws(" ", "source", "skeleton")), "words": F.split("skeleton", " ")}
     )
     contexts = F.flatten(F.transform("words", _contexts_of))
     places = texts.select("text_id", F.inline(contexts)).where(F.isnotnull("context"))
-    variety = places.groupBy("context").agg(F.count_distinct("word").alias("variants"))
-    parameters = (
-        lookup(places, variety.where(F.col("variants") >= min_variants), ["context"], "left_semi")
-        .groupBy("text_id")
-        .agg(F.collect_set("place").alias("parameters"))
+    framed = texts.join(_varied_places(places, min_variants), "text_id")
+    framed = framed.where(2 * F.size("varied") <= F.size("words")).withColumn("frame", F.xxhash64("source", _blanked()))
+    candidates = framed.withColumn("place", F.explode("varied")).select(
+        "text_id", "place", F.get("words", "place").alias("word"), F.xxhash64("frame", "place").alias("context")
     )
+    parameters = _varied_places(pin(candidates), min_variants)
+    return texts.join(parameters, "text_id", "left").select(*skeletons.columns, _blanked().alias("template"))
+
+
+def _varied_places(places: DataFrame, min_variants: int) -> DataFrame:
+    """For each text that has any, the ``varied`` places, whose ``context`` is seen with enough different words."""
+    variety = places.groupBy("context").agg(F.count_distinct("word").alias("variants"))
+    varied = lookup(places, variety.where(F.col("variants") >= min_variants), ["context"], "left_semi")
+    return varied.groupBy("text_id").agg(F.collect_set("place").alias("varied"))
 
-    def generalise(word: Column, place: Column) -> Column:
-        return F.when(F.array_contains("parameters", place), WILDCARD).otherwise(word)
 
-    template = F.array_join(F.transform("words", generalise), " ")
-    return texts.join(parameters, "text_id", "left").select(*skeletons.columns, template.alias("template"))
+def _blanked() -> Column:
+    words = F.transform("words", lambda word, at: F.when(F.array_contains("varied", at), WILDCARD).otherwise(word))
+    return F.array_join(words, " ")
 
 
 def _contexts_of(word: Column, place: Column) -> Column:
