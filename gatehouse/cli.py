@@ -13,6 +13,7 @@ from gatehouse.plans import (
     anomalies,
     classification,
     cleansing,
+    configured,
     delivery,
     eligibility,
     fraud,
@@ -36,6 +37,7 @@ from gatehouse.streaming.runner import StreamOptions
 _MODULES = (
     gateway,
     intake,
+    configured,
     outboxes,
     delivery,
     cleansing,

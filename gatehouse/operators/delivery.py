@@ -1,76 +1,245 @@
-"""Sending outbox rows to the providers from Spark tasks, and recording what comes back."""
+"""Sending outbox rows to the providers from Spark tasks, at most once each.
 
+Spark may run a task twice, so tasks keep a journal on shared storage. A task claims a few calls there before it makes
+them, and adds their answers afterwards. Whoever finds a claim skips those calls. A claim without an answer is left only
+by a crash, and that call is reported as in doubt.
+"""
+
+import sys
 import time
 from collections.abc import Iterable, Iterator
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import reduce
+from itertools import groupby, islice
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from gatehouse.functions.times import shifted
+from gatehouse.operators.exchanges import REPLIED, TIMEOUT, attach_first_reply
+from gatehouse.operators.ordered import scan, total_before
+from gatehouse.operators.outbox import CLAIMANT_PATH
+from gatehouse.operators.outcomes import TRANSPORT_ERROR
+from gatehouse.operators.skew import lookup
+from gatehouse.records.exchange import (
+    CLAIMANT_CHECK,
+    CREATE,
+    QUERY,
+    REPLY_TIMEOUT,
+    SUBMISSIONS,
+    UPDATE_EMAIL,
+    is_operation,
+    provider,
+)
+from gatehouse.sources.sinks import read_stored
+from gatehouse.sources.storage import qualified
+from gatehouse.sources.transport import Call, Transport
+
+# Tasks carry this module's helpers with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+IN_DOUBT = "in_doubt"
+CALL_KEY = ["operation", "request_id"]
+PLAN_SCHEMA = """
+    request_id bigint, ts timestamp, operation string, nino string, method string, path string,
+    query array<struct<name: string, value: string>>, body string, turn bigint, lane int, claim_size int"""
+
+_CLAIM = pa.schema({"operation": pa.string(), "request_id": pa.int64(), "logged_at": pa.timestamp("us", "UTC")})
+_ANSWER = pa.schema(
+    {
+        "operation": pa.string(),
+        "request_id": pa.int64(),
+        "state": pa.string(),
+        "waited_us": pa.int64(),
+        "upstream_status": pa.int32(),
+        "response_body": pa.string(),
+        "transport_error": pa.string(),
+        "elapsed_ns": pa.int64(),
+    }
+)
+_REPLY_FIELDS = ["upstream_status", "response_body", "transport_error", "elapsed_ns"]
+
+
+def address_calls(submissions: DataFrame, queries: DataFrame, checks: DataFrame) -> DataFrame:
+    """Bring the three kinds of outbox into one layout, with each call once."""
+
+    def pair(name: Column | str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("name"), value.alias("value"))
+
+    def calls(outbox: DataFrame, **columns: Column | str) -> DataFrame:
+        return outbox.select("request_id", "ts", *(F.lit(value).alias(name) for name, value in columns.items()))
 
-from gatehouse.records.exchange import CLAIMANT_CHECK, QUERY, provider
-from gatehouse.sources.transport import TRANSPORT_FAILURES, Call, Transport
-
-DELIVERY_SCHEMA = """
-    request_id bigint, operation string, ts timestamp, upstream_status int, response_body string,
-    transport_error string, elapsed_ns bigint"""
-
-
-def _parameters(**values: str) -> Column:
-    pairs = (F.struct(F.lit(name).alias("name"), F.col(column).alias("value")) for name, column in values.items())
-    return F.array(*pairs).cast("array<struct<name: string, value: string>>")
-
-
-def address_calls(outbox: DataFrame, operation: str) -> DataFrame:
-    """Bring an endpoint's outbox into the one layout that ``send_calls`` takes."""
-    method, body = F.lit("GET"), F.lit(None).cast("string")
-    if operation == QUERY:
-        path, query = F.concat(F.lit("/"), "resource"), F.col("pairs")
-    elif operation == CLAIMANT_CHECK:
-        path = F.col("path")
-        query = _parameters(systemId="system_id", thresholdAmount="threshold_amount", transactionId="transaction_id")
-    else:
-        method, path, query, body = F.col("method"), F.lit("/account"), _parameters(), F.col("payload")
-    return outbox.withColumn("operation", F.lit(operation)).select(
-        "request_id",
-        "operation",
-        provider().alias("provider"),
-        method.alias("method"),
-        path.alias("path"),
-        query.alias("query"),
-        body.alias("body"),
+    checked = {"systemId": "system_id", "thresholdAmount": "threshold_amount", "transactionId": "transaction_id"}
+    kinds = [
+        calls(
+            submissions,
+            operation=F.when(F.col("method") == "POST", CREATE).otherwise(UPDATE_EMAIL),
+            nino=F.get_json_object("payload", "$.nino"),
+            method=F.col("method"),
+            path="/account",
+            body=F.col("payload"),
+        ),
+        calls(
+            queries,
+            operation=QUERY,
+            nino=F.get(F.filter("pairs", lambda sent: sent["name"] == "nino"), 0)["value"],
+            method="GET",
+            path=F.concat(F.lit("/"), "resource"),
+            query=F.transform("pairs", lambda sent: pair(sent["name"], sent["value"])),
+        ),
+        calls(
+            checks,
+            operation=CLAIMANT_CHECK,
+            nino=F.substr("path", F.lit(len(CLAIMANT_PATH) + 1)),
+            method="GET",
+            path=F.col("path"),
+            query=F.array(*(pair(name, F.col(column)) for name, column in checked.items())),
+        ),
+    ]
+    return reduce(lambda left, right: left.unionByName(right, True), kinds).dropDuplicates(CALL_KEY)
+
+
+def plan_calls(calls: DataFrame, planned: DataFrame, lanes: int, claim_size: int) -> DataFrame:
+    """Deal the calls that are not yet ``planned`` into lanes, each of which one task sends in order of time.
+
+    A person's submissions share a ``lane``, and ``turn`` numbers them. Queries and checks are spread by request, since
+    one person may be the subject of very many.
+    """
+    owed = calls.join(planned, CALL_KEY, "left_anti")
+    submitted = is_operation(*SUBMISSIONS)
+    earlier = planned.where(submitted).groupBy("nino").agg(F.count("*").alias("earlier"))
+    numbered = scan(owed.where(submitted), ["nino"], ["ts", "request_id"], turn=total_before(F.lit(1)))
+    numbered = lookup(numbered, earlier, ["nino"]).withColumn("turn", F.col("turn") + F.zeroifnull("earlier") + 1)
+    lane = F.pmod(F.when(submitted, F.hash("nino")).otherwise(F.hash("request_id")), F.lit(lanes))
+    return (
+        numbered.drop("earlier")
+        .unionByName(owed.where(~submitted), allowMissingColumns=True)
+        .withColumns({"lane": lane, "claim_size": F.lit(claim_size)})
     )
 
 
-def send_calls(calls: DataFrame, transport: Transport, connections: int) -> DataFrame:
-    """Make each call, at most ``connections`` at a time, giving rows that the reply classifiers can read.
+def with_recorded_replies(plan: DataFrame, replies: DataFrame) -> DataFrame:
+    """Give each call the logged ``reply`` that settled it, for a rehearsal of the delivery."""
+    # Pairing goes by request id, which here has to include the operation.
+    calls, replies = (side.withColumn("request_id", F.struct(*CALL_KEY)) for side in (plan, replies))
+    return attach_first_reply(calls, replies, _REPLY_FIELDS).withColumn("request_id", F.col("request_id.request_id"))
 
-    The calls are made whenever the result is computed, so write it, once, and read that back.
+
+def send_calls(plan: DataFrame, journal: str, transport: Transport | None, max_claims: int | None = None) -> bool:
+    """Make the calls of a plan that nobody has claimed, and say whether none is left.
+
+    Each lane stops after ``max_claims`` claims. Without a transport, a call is answered by its recorded ``reply``.
     """
+    spark = plan.sparkSession
+    if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
+        raise ValueError("Turn spark.speculation off: two attempts at one task could claim the same calls.")
+    journal = qualified(spark, journal)
+    last_lane, claim_size = plan.agg(F.max("lane"), F.max("claim_size")).first()
 
-    def attempt(row: tuple) -> dict:
-        query = [(pair["name"], pair["value"] or "") for pair in row.query]
-        status = body = error = None
-        started = time.perf_counter_ns()
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
         try:
-            status, body = transport.send(Call(row.request_id, row.provider, row.method, row.path, query, row.body))
-        except TRANSPORT_FAILURES as failure:
-            error = f"{type(failure).__name__}: {failure}"
-        return {
-            "request_id": row.request_id,
-            "operation": row.operation,
-            "ts": datetime.now(timezone.utc),
-            "upstream_status": status,
-            "response_body": body,
-            "transport_error": error,
-            "elapsed_ns": time.perf_counter_ns() - started,
-        }
-
-    def send(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for _, lane in groupby(rows, lambda row: row["lane"]):
+                finished = _send_lane(lane, _Journal(journal), transport, claim_size, max_claims)
+                yield pa.record_batch({"finished": [finished]})
+        finally:
+            if transport is not None:
+                transport.close()
+
+    lanes = plan.withColumn("provider", provider()).repartitionById((last_lane or 0) + 1, "lane")
+    outcomes = lanes.sortWithinPartitions("lane", "ts", "request_id", "operation").mapInArrow(send, "finished boolean")
+    return outcomes.where(~F.col("finished")).count() == 0
+
+
+def ledger(spark: SparkSession, planned: DataFrame, journal: str) -> DataFrame:
+    """One row for each claimed call, in the layout of the reply log, with its ``turn``, ``sends`` and ``state``.
+
+    ``ts`` is on the request's clock: its time plus the wait for the reply. ``logged_at`` is when it really went out.
+    """
+    claims = read_stored(spark, f"{journal}/claims", from_arrow_schema(_CLAIM))
+    answers = read_stored(spark, f"{journal}/answers", from_arrow_schema(_ANSWER))
+    sends = claims.groupBy(*CALL_KEY).agg(F.count("*").alias("sends"), F.min("logged_at").alias("logged_at"))
+    heard_at = F.timestamp_micros(F.unix_micros("ts") + F.col("waited_us"))
+    return (
+        planned.join(sends, CALL_KEY)
+        .join(answers, CALL_KEY, "left")
+        .select(
+            F.xxhash64(*CALL_KEY).alias("reply_id"),
+            F.coalesce(heard_at, shifted("ts", REPLY_TIMEOUT)).alias("ts"),
+            "logged_at",
+            *CALL_KEY,
+            "nino",
+            "turn",
+            "sends",
+            F.coalesce("state", F.lit(IN_DOUBT)).alias("state"),
+            *_REPLY_FIELDS,
+        )
+    )
+
+
+class _Journal:
+    """One Parquet file for each claim and one for its answers, both named after the first call."""
+
+    def __init__(self, folder: str):
+        self.storage, self.folder = FileSystem.from_uri(folder)
+        for part in ("claims", "answers"):
+            self.storage.create_dir(f"{self.folder}/{part}")
+
+    def _path(self, part: str, first: dict, prefix: str = "") -> str:
+        return f"{self.folder}/{part}/{prefix}{first['operation']}-{first['request_id']}.parquet"
+
+    def is_claimed(self, first: dict) -> bool:
+        return self.storage.get_file_info(self._path("claims", first)).type != FileType.NotFound
+
+    def write(self, part: str, rows: list[dict], schema: pa.Schema) -> None:
+        """Readers skip names that start with a dot, so they never see half a file."""
+        unfinished = self._path(part, rows[0], ".")
+        pq.write_table(pa.Table.from_pylist(rows, schema), unfinished, filesystem=self.storage)
+        self.storage.move(unfinished, self._path(part, rows[0]))
+
+
+def _send_lane(
+    rows: Iterator[dict], journal: _Journal, transport: Transport | None, claim_size: int, max_claims: int | None
+) -> bool:
+    claims = 0
+    while calls := list(islice(rows, claim_size)):
+        if journal.is_claimed(calls[0]):
+            continue
+        if claims == max_claims:
+            return False
+        claims += 1
+        journal.write("claims", [{**call, "logged_at": datetime.now(timezone.utc)} for call in calls], _CLAIM)
+        answers = []
         try:
-            for frame in frames:
-                yield pd.DataFrame(map(attempt, frame.itertuples(index=False)))
+            for call in calls:
+                answers.append(call | (_recorded_answer(call) if transport is None else _live_answer(call, transport)))
         finally:
-            transport.close()
+            if answers:
+                journal.write("answers", answers, _ANSWER)
+    return True
+
+
+def _recorded_answer(call: dict) -> dict:
+    if (reply := call["reply"]) is None:
+        return {"state": TIMEOUT}
+    state = TRANSPORT_ERROR if reply["upstream_status"] is None else REPLIED
+    return {**reply, "state": state, "waited_us": (reply["ts"] - call["ts"]) // timedelta(microseconds=1)}
+
 
-    return calls.repartition(connections, "request_id").mapInPandas(send, DELIVERY_SCHEMA)
+def _live_answer(call: dict, transport: Transport) -> dict:
+    query = [(pair["name"], pair["value"] or "") for pair in call["query"] or ()]
+    started = time.perf_counter_ns()
+    try:
+        status, body = transport.send(Call(**{name: call[name] for name in Call._fields} | {"query": query}))
+        answer = {"state": REPLIED, "upstream_status": status, "response_body": body}
+    except TimeoutError:
+        return {"state": TIMEOUT}
+    except Exception as failure:
+        answer = {"state": TRANSPORT_ERROR, "transport_error": f"{type(failure).__name__}: {failure}"}
+    elapsed = time.perf_counter_ns() - started
+    return {**answer, "elapsed_ns": elapsed, "waited_us": elapsed // 1000}

@@ -12,6 +12,7 @@ REJECTED = "rejected"
 
 # How the gateway names itself to the claimant provider.
 CLAIMANT_SYSTEM_ID = "607"
+CLAIMANT_PATH = "/claimants/"
 
 
 def canonical_json(record: Column) -> Column:
@@ -56,15 +57,20 @@ def export_query_params(queries: DataFrame) -> DataFrame:
     )
 
 
+def claimant_request(system_id: str = CLAIMANT_SYSTEM_ID) -> dict[str, Column]:
+    """What a claimant check sends to its provider. The NINO goes out exactly as it was typed."""
+    return {
+        "path": F.concat(F.lit(CLAIMANT_PATH), "nino"),
+        "system_id": F.lit(system_id),
+        "threshold_amount": shortest_text(F.col("threshold")),
+        "transaction_id": F.translate("transaction_id", "ABCDEF", "abcdef"),
+    }
+
+
 def export_claimant_checks(checks: DataFrame, system_id: str = CLAIMANT_SYSTEM_ID) -> DataFrame:
-    """The outbox rows of well-formed claimant checks. The NINO goes out exactly as it was typed."""
-    return checks.where(is_well_formed_check()).select(
-        "request_id",
-        F.concat(F.lit("/claimants/"), "nino").alias("path"),
-        F.lit(system_id).alias("system_id"),
-        shortest_text(F.col("threshold")).alias("threshold_amount"),
-        F.translate("transaction_id", "ABCDEF", "abcdef").alias("transaction_id"),
-    )
+    """The outbox rows of well-formed claimant checks."""
+    sent = (column.alias(name) for name, column in claimant_request(system_id).items())
+    return checks.where(is_well_formed_check()).select("request_id", "ts", *sent)
 
 
 def split_for_quarantine(screened: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Redaction, correlation ids and audit entries."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.nino import MASK_TOKEN, NINO_SHAPE, count_matches, mask
 from gatehouse.functions.text import sentence
+from gatehouse.functions.times import MINUTE, shifted
+from gatehouse.operators.ordered import last_before, scan
 from gatehouse.operators.skew import lookup
 
 CORRELATION_HEADER = "X-Correlation-ID"
 
+_LOG_PREFIXES = r"(?s)\A(For NINO \[(.*?)\], )?(for CorrelationId (.*?), )?(.*)"
+
 
 def redact_identifiers(
     df: DataFrame, columns: Sequence[str], pattern: str = NINO_SHAPE, token: str = MASK_TOKEN
@@ -51,3 +56,23 @@ def build_audit_trail(events: DataFrame, access_log: DataFrame, show_nino: bool
         .withColumns({"entry": audit_entry(show_nino), "private_entry": audit_entry(show_nino=False)})
         .drop("nino", "message", "payload", "correlation_id")
     )
+
+
+def split_log_prefixes(lines: DataFrame) -> DataFrame:
+    """Turn ``message`` into ``nino`` and ``correlation_id``, null without a complete prefix, and the masked ``text``."""
+    named, nino, correlated, visit, rest = (F.regexp_extract("message", _LOG_PREFIXES, group) for group in range(1, 6))
+    parts = {"nino": F.when(named != "", nino), "correlation_id": F.when(correlated != "", visit), "text": mask(rest)}
+    return lines.withColumns(parts).drop("message")
+
+
+def requests_behind(lines: DataFrame, access_log: DataFrame, within: timedelta = MINUTE) -> DataFrame:
+    """For each distinct ``log_id`` that has one, the latest ``request_id`` with its correlation id, shortly before."""
+    requests = attach_correlation_id(access_log).select("correlation_id", "ts", "request_id").distinct()
+    timeline = lines.select("correlation_id", "ts", "log_id").unionByName(requests, allowMissingColumns=True)
+    request = last_before(F.when(F.isnull("log_id"), F.struct("ts", "request_id")))
+    # A request has no log id, and nulls sort first, so it precedes the lines of its instant.
+    return (
+        scan(timeline.where(F.col("correlation_id") != ""), ["correlation_id"], ["ts", "log_id", "request_id"], last=request)
+        .where(F.isnotnull("log_id") & (F.col("ts") <= shifted("last.ts", within)))
+        .select("log_id", "last.request_id")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.ordered import last_before, scan, total_before
 from gatehouse.operators.outcomes import CONFLICT, CREATED, UPDATED
 from gatehouse.operators.skew import lookup
-from gatehouse.sources.storage import pin
+from gatehouse.sources.storage import pin, stage
 from gatehouse.sources.tables import SCHEMAS
 
 NO_ACCOUNT = "no_account"
@@ -81,15 +81,16 @@ def merge_confirmed(registry: DataFrame, created: DataFrame, updated: DataFrame)
     """Insert the first creation of each new NINO into a stored registry, then apply email updates.
 
     Updates from before an account was opened are ignored. Adds ``change``: ``inserted``,
-    ``updated`` when a stored email ends up different, else ``unchanged``.
+    ``updated`` when a stored email ends up different, else ``unchanged``. Also adds ``opened_by``,
+    the request that inserted an account.
     """
     first = F.min(F.struct("ts", "request_id", "account_number", "email")).alias("first")
     new_accounts = (
         created.groupBy("nino")
         .agg(first)
         .join(registry, "nino", "left_anti")
-        .select("nino", "first.account_number", F.col("first.ts").alias("opened_at"), "first.email")
-        .withColumns({"blocked": F.lit(False), "is_new": F.lit(True)})
+        .select("nino", "first.*", F.lit(False).alias("blocked"))
+        .withColumnsRenamed({"ts": "opened_at", "request_id": "opened_by"})
     )
     merged = (
         registry.unionByName(with_update_marks(new_accounts), allowMissingColumns=True)
@@ -100,8 +101,8 @@ def merge_confirmed(registry: DataFrame, created: DataFrame, updated: DataFrame)
         .transform(take_newer_email)
     )
     same_email = F.col("email").eqNullSafe(F.col("old_email"))
-    change = F.when(F.col("is_new"), "inserted").when(same_email, "unchanged").otherwise(UPDATED)
-    return merged.select(*registry.columns, change.alias("change"))
+    change = F.when(F.isnotnull("opened_by"), "inserted").when(same_email, "unchanged").otherwise(UPDATED)
+    return merged.select(*registry.columns, change.alias("change"), "opened_by")
 
 
 def asked_ninos() -> Column:
@@ -135,7 +136,9 @@ def lookup_resources(queries: DataFrame, accounts: DataFrame, transactions: Data
 
 def _ledger_as_of(queries: DataFrame, transactions: DataFrame) -> DataFrame:
     """Put queries on one timeline with the ledger, each after the entries of its instant, and run totals along it."""
-    entries = transactions.select("entry_id", "nino", "ts", "amount").distinct()
+    asked_about = stage(queries.select("nino").distinct())
+    entries = lookup(transactions.select("entry_id", "nino", "ts", "amount"), asked_about, ["nino"], "left_semi")
+    entries = entries.distinct()
     # An entry has no request id, and nulls sort first.
     timeline = scan(
         queries.unionByName(entries, allowMissingColumns=True),

@@ -14,7 +14,7 @@ from gatehouse.operators.decode import DECODED, NO_JSON, UNDECODABLE, ingest_rec
 from gatehouse.operators.evaluation import with_columns_once
 from gatehouse.operators.validate import out_of_bounds, validate_fields
 from gatehouse.records.application import APPLICATION, CLEANSING, EARLIEST_BIRTH_YEAR, FIELD_RULES
-from gatehouse.records.rules import FieldRule
+from gatehouse.records.rules import Rule
 
 ACCEPTED = "accepted"
 BREAKS_CONTRACT = "contract"
@@ -33,7 +33,7 @@ def normalize_applications(df: DataFrame, body: str = "body") -> DataFrame:
 
 
 def screen_applications(
-    df: DataFrame, as_of: date | None = None, validate: bool = True, rules: Sequence[FieldRule] = FIELD_RULES
+    df: DataFrame, as_of: date | None = None, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
 ) -> DataFrame:
     """Judge the ``body`` of each row, of a table or a stream, without a shuffle.
 

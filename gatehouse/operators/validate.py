@@ -12,22 +12,31 @@ from gatehouse.functions.shape_faults import shape_faults
 from gatehouse.functions.violations import violations_where
 from gatehouse.operators.evaluation import with_columns_once
 from gatehouse.records.application import APPLICATION, EARLIEST_BIRTH_YEAR, FIELD_RULES
-from gatehouse.records.rules import FieldRule
-from gatehouse.records.shape import Shape, leaf_texts
+from gatehouse.records.rules import FieldRule, KeyRule, Rule
+from gatehouse.records.shape import Group, Shape, leaf_texts, path_of, value_at, walk
 
 
-def validate_fields(df: DataFrame, rules: Sequence[FieldRule] = FIELD_RULES, shape: Shape = APPLICATION) -> DataFrame:
-    """Add ``violations``: every length and pattern rule that the ``record`` column breaks.
+def validate_fields(df: DataFrame, rules: Sequence[Rule] = FIELD_RULES, shape: Shape = APPLICATION) -> DataFrame:
+    """Add ``violations``: every rule that the ``record`` column breaks.
 
-    A rule whose path names no leaf of the shape checks nothing.
+    A rule whose path names no such leaf or object of the shape checks nothing.
     """
     return df.withColumn("violations", _broken_rules(tuple(rules), tuple(shape)))
 
 
 @cache
-def _broken_rules(rules: tuple[FieldRule, ...], shape: Shape) -> Column:
-    values = leaf_texts(F.col("record"), shape)
-    return violations_where(check for rule in rules if rule.path in values for check in rule.checks(values[rule.path]))
+def _broken_rules(rules: tuple[Rule, ...], shape: Shape) -> Column:
+    record, checks = F.col("record"), []
+    values = leaf_texts(record, shape)
+    objects = {"": (record, shape)}
+    objects |= {path_of(keys): (value_at(record, keys), it.fields) for keys, it in walk(shape) if isinstance(it, Group)}
+    for rule in rules:
+        if isinstance(rule, FieldRule) and rule.path in values:
+            checks += rule.checks(values[rule.path])
+        elif isinstance(rule, KeyRule) and rule.path in objects:
+            holder, fields = objects[rule.path]
+            checks += rule.checks(holder, {field.name: holder[field.name] for field in fields})
+    return violations_where(checks)
 
 
 def parse_documents(df: DataFrame, body: str = "body") -> DataFrame:

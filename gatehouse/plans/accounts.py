@@ -1,5 +1,7 @@
 """Keeping the account registry, answering from it, and checking the provider against it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,27 +12,34 @@ from gatehouse.operators.outcomes import CREATED, UPDATED, has_status, read_new_
 from gatehouse.operators.screen import submitted_email
 from gatehouse.operators.skew import lookup
 from gatehouse.plans.inputs import accepted_requests, distinct_replies, replies_to, screened_rows
+from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, SUBMISSIONS, UPDATE_EMAIL, is_operation
+from gatehouse.records.rules import Rule
 from gatehouse.sources.sinks import job_folder, replace_table
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.versioned import VersionedTable
 
 
-def register_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+def register_accounts(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Decide all accepted applications against the registry, creating each person's account only once."""
-    accepted = pin(accepted_requests(spark, input_dir, CREATE))
+    accepted = pin(accepted_requests(spark, input_dir, CREATE, validate=validate, rules=rules))
     decided = registry.register_accounts(accepted, read_table(spark, input_dir, "accounts"))
     return decided.select("request_id", "nino", "outcome", "status", "existing_account", "winner_id")
 
 
-def _email_updates(spark: SparkSession, input_dir: str) -> DataFrame:
-    return accepted_requests(spark, input_dir, UPDATE_EMAIL, email=submitted_email())
+def _email_updates(spark: SparkSession, input_dir: str, validate: bool, rules: Sequence[Rule]) -> DataFrame:
+    return accepted_requests(spark, input_dir, UPDATE_EMAIL, validate=validate, rules=rules, email=submitted_email())
 
 
-def apply_email_updates(spark: SparkSession, input_dir: str) -> DataFrame:
+def apply_email_updates(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Apply each account's latest accepted email, and report the updates that have no account."""
-    return registry.apply_email_updates(read_table(spark, input_dir, "accounts"), _email_updates(spark, input_dir))
+    updates = _email_updates(spark, input_dir, validate, rules)
+    return registry.apply_email_updates(read_table(spark, input_dir, "accounts"), updates)
 
 
 def lookup_resources(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,13 +48,21 @@ def lookup_resources(spark: SparkSession, input_dir: str) -> DataFrame:
     return registry.lookup_resources(*tables)
 
 
-def email_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def email_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
+) -> DataFrame:
     """Write ``email_history``: each account's email addresses as numbered versions with validity periods.
 
     Version 1 is the stored address. An update starts a new version only when it changes the address.
     """
     accounts = read_table(spark, input_dir, "accounts")
-    updates = lookup(pin(_email_updates(spark, input_dir)), accounts.select("nino", "opened_at"), ["nino"], "inner")
+    updates = pin(_email_updates(spark, input_dir, validate, rules))
+    updates = lookup(updates, accounts.select("nino", "opened_at"), ["nino"], "inner")
     # The opening has no request id, and nulls sort first, so it precedes an update of the same instant.
     timeline = accounts.select("nino", "email", F.col("opened_at").alias("ts")).unionByName(
         updates.where(F.col("ts") >= F.col("opened_at")).drop("opened_at"), allowMissingColumns=True
@@ -66,7 +83,14 @@ def email_history(spark: SparkSession, input_dir: str, output_dir: str | None =
     return replace_table(history, f"{job_folder(spark, output_dir, 'emails')}/email_history")
 
 
-def merge_registry(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_registry(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
+) -> DataFrame:
     """Upsert the creations and email updates that the provider confirmed into the stored ``registry``.
 
     The first merge starts from the input's accounts, which stay untouched, and each later one from
@@ -80,8 +104,8 @@ def merge_registry(spark: SparkSession, input_dir: str, output_dir: str | None =
     else:
         before = registry.with_update_marks(read_table(spark, input_dir, "accounts"))
 
-    created, updated = _confirmed_submissions(spark, input_dir)
-    stored.replace(registry.merge_confirmed(before, created, updated), version + 1)
+    created, updated = _confirmed_submissions(spark, input_dir, validate, rules)
+    stored.replace(registry.merge_confirmed(before, created, updated).drop("opened_by"), version + 1)
     after = stored.read()
     placed = lookup(updated, after.select("nino", "opened_at"), ["nino"])
     unmatched = placed.where(F.isnull("opened_at") | (F.col("ts") < F.col("opened_at")))
@@ -89,10 +113,13 @@ def merge_registry(spark: SparkSession, input_dir: str, output_dir: str | None =
     return after.drop("updated_at", "request_id")
 
 
-def _confirmed_submissions(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def _confirmed_submissions(
+    spark: SparkSession, input_dir: str, validate: bool, rules: Sequence[Rule]
+) -> tuple[DataFrame, DataFrame]:
     """The creations and the email updates that passed the gateway and that the provider confirmed in time."""
     access_log, replies = (read_table(spark, input_dir, name) for name in ("access_log", "provider_replies"))
-    admitted = admit_submissions(screened_rows(spark, input_dir, *SUBMISSIONS), access_log)
+    screened = screened_rows(spark, input_dir, *SUBMISSIONS, validate=validate, rules=rules)
+    admitted = admit_submissions(screened, access_log)
     sent = pin(admitted.where(goes_on()).select("request_id", "ts", "operation", "nino", "email", "stop"))
     creations = CREATE_ACCOUNT.respond(sent.where(is_operation(CREATE)), replies)
     updates = UPDATE_ACCOUNT_EMAIL.respond(sent.where(is_operation(UPDATE_EMAIL)), replies)

@@ -1,46 +1,109 @@
-"""Delivering the outboxes to the live providers."""
+"""Delivering the outboxes to the providers."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gatehouse.operators.delivery import DELIVERY_SCHEMA, address_calls, send_calls
+from gatehouse.operators.access import authorise
+from gatehouse.operators.delivery import (
+    PLAN_SCHEMA,
+    address_calls,
+    ledger,
+    plan_calls,
+    send_calls,
+    with_recorded_replies,
+)
 from gatehouse.operators.endpoints import ENDPOINTS, Endpoint
 from gatehouse.plans.inputs import admitted_requests
-from gatehouse.sources.sinks import job_folder, read_stored, side_by_side
-from gatehouse.sources.storage import pin
-from gatehouse.sources.tables import read_table
+from gatehouse.records.application import FIELD_RULES
+from gatehouse.records.exchange import CLAIMANT_CHECK, QUERY, SUBMISSIONS
+from gatehouse.records.rules import Rule
+from gatehouse.sources.sinks import JSON_LINES, job_folder, read_stored, replace_table, side_by_side
+from gatehouse.sources.storage import empty_table, exists
+from gatehouse.sources.tables import read_table, table_path
 from gatehouse.sources.transport import Transport
 
+_SUBMISSION_OUTBOX = "request_id bigint, ts timestamp, method string, payload string"
+_QUERY_OUTBOX = "request_id bigint, ts timestamp, resource string, pairs array<struct<name: string, value: string>>"
+_CHECK_OUTBOX = """
+    request_id bigint, ts timestamp, path string, system_id string, threshold_amount string, transaction_id string"""
+
 
 def deliver_outbox(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     *,
-    transport: Transport,
-    connections: int = 8,
-    calls_per_wave: int = 1_000_000,
+    transport: Transport | None = None,
+    dispatch_dir: str | None = None,
+    replay_dir: str | None = None,
+    connections: int | None = None,
+    claim_size: int = 100,
+    max_claims: int | None = None,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
-    """Send every request that the gateway clears to its provider, and record each reply or failure in ``deliveries``.
+    """Send each outbox row to its provider once, and record every reply or failure in a ledger.
+
+    ``dispatch_dir`` is the output folder of ``dispatch_requests``. Without it, outboxes are first written from the
+    input, under ``validate`` and ``rules``. ``replay_dir`` adds what ``replay_quarantine`` released, if it passed
+    sign-in. Without a ``transport`` this is a rehearsal, in which the input's reply log plays the providers. Give a
+    rehearsal an output folder of its own, because its calls count as sent.
 
-    Requests already recorded there are skipped, so a stopped job resumes where it was. Creations
-    go first, then email updates, queries and claimant checks, each in waves that are recorded as
-    they end. Only a wave cut short, or a task that Spark retries, sends a call again, and then
-    under the same idempotency key. Leave ``spark.speculation`` off for this job.
+    A person's submissions go out one after the other, in order of time. Each of the ``connections`` claims
+    ``claim_size`` calls at a time, which is the most that its crash can leave ``in_doubt``, and stops after
+    ``max_claims``. Running the job again resumes it. The ledger is ``provider_replies.parquet``, which the endpoint
+    jobs can read as their replies.
     """
-    ledger = f"{job_folder(spark, output_dir, 'delivery')}/deliveries"
-    delivered = read_stored(spark, ledger, DELIVERY_SCHEMA)
-    access_log = read_table(spark, input_dir, "access_log")
-
-    def owed(endpoint: Endpoint) -> DataFrame:
-        outbox = endpoint.outbox(admitted_requests(endpoint, input_dir, access_log))
-        return pin(address_calls(outbox, endpoint.operation).join(delivered, "request_id", "left_anti"))
-
-    for calls in side_by_side(spark, *(partial(owed, endpoint) for endpoint in ENDPOINTS)):
-        waves = -(-calls.count() // calls_per_wave)
-        for wave in range(waves):
-            share = calls.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
-            send_calls(share, transport, connections).write.mode("append").parquet(ledger)
-    return read_stored(spark, ledger, DELIVERY_SCHEMA)
+    folder = job_folder(spark, output_dir, "delivery")
+    journal, plans = f"{folder}/journal", []
+    while exists(spark, f"{folder}/plans/{len(plans)}/_SUCCESS"):
+        plans.append(f"{folder}/plans/{len(plans)}")
+
+    def read_plans(*paths: str) -> DataFrame:
+        return spark.read.schema(PLAN_SCHEMA).parquet(*paths) if paths else empty_table(spark, PLAN_SCHEMA)
+
+    def send_last_plan() -> bool:
+        plan = read_plans(plans[-1])
+        if transport is None:
+            plan = with_recorded_replies(plan, read_table(spark, input_dir, "provider_replies"))
+        return send_calls(plan, journal, transport, max_claims)
+
+    # New rows wait until the last plan is through, so that they cannot overtake a person's earlier submissions.
+    if not plans or send_last_plan():
+        if dispatch_dir is None:
+            _write_outboxes(spark, input_dir, folder, validate, rules)
+        calls = _read_outboxes(spark, input_dir, dispatch_dir or folder, replay_dir)
+        plan = plan_calls(calls, read_plans(*plans), connections or spark.sparkContext.defaultParallelism, claim_size)
+        plans.append(f"{folder}/plans/{len(plans)}")
+        plan.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(plans[-1], "overwrite")
+        send_last_plan()
+    stored = replace_table(ledger(spark, read_plans(*plans), journal), table_path(folder, "provider_replies"))
+    return stored.drop("reply_id", "ts", "logged_at", "elapsed_ns")
+
+
+def _write_outboxes(spark: SparkSession, input_dir: str, folder: str, validate: bool, rules: Sequence[Rule]) -> None:
+    def write(endpoint: Endpoint) -> DataFrame:
+        admitted = admitted_requests(endpoint, input_dir, read_table(spark, input_dir, "access_log"), validate, rules)
+        return replace_table(endpoint.outbox(admitted), f"{folder}/outbox/{endpoint.operation}", file_format=JSON_LINES)
+
+    side_by_side(spark, *(partial(write, endpoint) for endpoint in ENDPOINTS))
+
+
+def _read_outboxes(spark: SparkSession, input_dir: str, dispatch_dir: str, replay_dir: str | None) -> DataFrame:
+    def outbox(path: str, schema: str) -> DataFrame:
+        if not exists(spark, path):
+            raise FileNotFoundError(f"There is no outbox at {path}")
+        return read_stored(spark, path, schema, JSON_LINES)
+
+    submissions = [outbox(f"{dispatch_dir}/outbox/{operation}", _SUBMISSION_OUTBOX) for operation in SUBMISSIONS]
+    if replay_dir is not None:
+        released = outbox(f"{replay_dir}/outbox", _SUBMISSION_OUTBOX)
+        released = authorise(released, read_table(spark, input_dir, "access_log"))
+        submissions.append(released.where("refusal IS NULL").drop("refusal"))
+    return address_calls(
+        reduce(DataFrame.unionByName, submissions),
+        outbox(f"{dispatch_dir}/outbox/{QUERY}", _QUERY_OUTBOX),
+        outbox(f"{dispatch_dir}/outbox/{CLAIMANT_CHECK}", _CHECK_OUTBOX),
+    )

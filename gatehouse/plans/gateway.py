@@ -25,7 +25,7 @@ from gatehouse.operators.endpoints import (
 from gatehouse.plans.inputs import admitted_requests, distinct_requests
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS
-from gatehouse.records.rules import FieldRule
+from gatehouse.records.rules import Rule
 from gatehouse.sources.sinks import JSON_LINES, job_folder, replace_table, side_by_side
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table
@@ -60,7 +60,7 @@ def create_accounts(
     output_dir: str | None = None,
     *,
     validate: bool = True,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Handle account applications: authorise, screen, submit, and classify the provider's reply."""
     responses = _run_endpoint(spark, input_dir, output_dir, CREATE_ACCOUNT, validate=validate, rules=rules)
@@ -73,7 +73,7 @@ def update_emails(
     output_dir: str | None = None,
     *,
     validate: bool = True,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Handle email updates: authorise, screen the whole record, submit, and classify the provider's reply."""
     responses = _run_endpoint(spark, input_dir, output_dir, UPDATE_ACCOUNT_EMAIL, validate=validate, rules=rules)
@@ -96,7 +96,7 @@ def dispatch_requests(
     output_dir: str | None = None,
     *,
     validate: bool = True,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Run the whole gateway: route every logged request to its endpoint, and record the response it gets.
 

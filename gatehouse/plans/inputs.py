@@ -12,7 +12,7 @@ from gatehouse.operators.screen import is_accepted, screen_applications
 from gatehouse.operators.skew import fan_out
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS, is_operation
-from gatehouse.records.rules import FieldRule
+from gatehouse.records.rules import Rule
 from gatehouse.sources.tables import read_table
 
 
@@ -27,7 +27,7 @@ def screened_rows(
     input_dir: str,
     *operations: str,
     validate: bool = True,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Every application row with its verdict, copies included."""
     return screen_applications(raw_applications(spark, input_dir, *operations), validate=validate, rules=rules)
@@ -43,9 +43,16 @@ def distinct_replies(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("reply_id", *columns).distinct()
 
 
-def accepted_requests(spark: SparkSession, input_dir: str, *operations: str, **columns: Column) -> DataFrame:
+def accepted_requests(
+    spark: SparkSession,
+    input_dir: str,
+    *operations: str,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
+    **columns: Column,
+) -> DataFrame:
     """The distinct accepted applications: ``request_id``, ``ts``, the normalised ``nino`` and further columns."""
-    accepted = screened_rows(spark, input_dir, *operations).where(is_accepted())
+    accepted = screened_rows(spark, input_dir, *operations, validate=validate, rules=rules).where(is_accepted())
     return distinct_requests(accepted, "ts", "nino", *(column.alias(name) for name, column in columns.items()))
 
 
@@ -54,7 +61,7 @@ def admitted_requests(
     input_dir: str,
     access_log: DataFrame,
     validate: bool = True,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """An endpoint's distinct requests, each either stopped by the gateway or cleared for its provider."""
     spark = access_log.sparkSession

@@ -17,7 +17,7 @@ from gatehouse.operators.skew import fan_out, lookup
 from gatehouse.plans.inputs import distinct_requests, screened_rows
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, is_operation, request_order
-from gatehouse.records.rules import FieldRule
+from gatehouse.records.rules import Rule
 from gatehouse.sources.json_lines import read_lines
 from gatehouse.sources.sinks import (
     JSON_LINES,
@@ -48,13 +48,19 @@ def _with_disposition(stored: DataFrame, disposition: str) -> DataFrame:
 
 
 def write_quarantine(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Sequence[FieldRule] = FIELD_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Write accepted applications, typed and normalised, apart from rejected ones with raw body and failure envelope.
 
     They land in ``screened/disposition=accepted`` and ``screened/disposition=rejected``.
     """
-    stored = _write_apart(screened_rows(spark, input_dir, rules=rules), job_folder(spark, output_dir, "quarantine"))
+    screened = screened_rows(spark, input_dir, validate=validate, rules=rules)
+    stored = _write_apart(screened, job_folder(spark, output_dir, "quarantine"))
     return stored.select("request_id", "operation", "disposition", "nino", "failure", "raw_body")
 
 
@@ -64,7 +70,7 @@ def replay_quarantine(
     output_dir: str | None = None,
     *,
     validate: bool = False,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    rules: Sequence[Rule] = FIELD_RULES,
     quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Screen quarantined applications again, with validation off, or on with other ``rules``.
@@ -97,14 +103,19 @@ def replay_quarantine(
 
 
 def intake_summary(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Sequence[FieldRule] = FIELD_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Say how many raw applications open an account, how many are duplicates, and why the rest were rejected.
 
     Writes the requests to ``screened``, as ``write_quarantine`` does, and the new NINOs to ``registered``.
     """
     folder = job_folder(spark, output_dir, "intake")
-    stored = _write_apart(screened_rows(spark, input_dir, CREATE, rules=rules), folder)
+    stored = _write_apart(screened_rows(spark, input_dir, CREATE, validate=validate, rules=rules), folder)
     accepted = _with_disposition(stored, ACCEPTED).select("request_id", "ts", "nino")
     decided = pin(register_accounts(accepted, read_table(spark, input_dir, "accounts")))
     replace_table(decided.where(F.col("outcome") == CREATED).select("nino", "request_id", "ts"), f"{folder}/registered")
@@ -166,12 +177,15 @@ def resume_daily_intake(
     days_per_run: int = 21,
     max_runs: int | None = None,
     before: date | None = None,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Register applications by the day they were logged, picking up after the last finished day.
 
     Each run takes up to ``days_per_run`` unfinished days, and knows nothing but what earlier runs
     stored. The job stops after ``max_runs``, and leaves the days from ``before`` on, which may
-    still be filling, for later. Returns the record of all finished days.
+    still be filling, for later. A finished day on which more requests have landed is taken up
+    again: they are decided, and all earlier decisions stand. Returns the record of all finished days.
     """
     folder = job_folder(spark, output_dir, "daily-intake")
     finished = VersionedTable(spark, f"{folder}/finished_days", _FINISHED_DAYS_SCHEMA, ("batch_day",))
@@ -179,28 +193,43 @@ def resume_daily_intake(
     if before is not None:
         requests = requests.where(F.col("logged_at") < start_of(before))
     requests = requests.withColumn("batch_day", utc_day("logged_at"))
-    calendar = requests.select("batch_day").distinct().exceptAll(finished.read().select("batch_day"))
-    unfinished = sorted(row.batch_day for row in calendar.collect())
+    landed = requests.groupBy("batch_day").agg(F.count_distinct("request_id").alias("landed"))
+    calendar = landed.join(finished.read(), "batch_day", "left").where(F.col("landed") > F.zeroifnull("requests"))
+    unfinished = sorted(row.batch_day for row in calendar.select("batch_day").collect())
 
     if finished.latest_version() is None:
         accounts = read_table(spark, input_dir, "accounts")
         replace_table(accounts.select("nino", "account_number"), f"{folder}/registry/run=0")
     runs = [unfinished[start : start + days_per_run] for start in range(0, len(unfinished), days_per_run)]
     for days in runs[:max_runs]:
-        _register_days(requests.where(falls_on("logged_at", days)), folder, finished)
+        undecided = _undecided(requests.where(falls_on("logged_at", days)), days, folder, finished)
+        _register_days(screen_applications(fan_out(undecided), validate=validate, rules=rules), folder, finished)
     return finished.read()
 
 
-def _register_days(requests: DataFrame, folder: str, finished: VersionedTable) -> None:
+def _undecided(requests: DataFrame, days: Sequence[date], folder: str, finished: VersionedTable) -> DataFrame:
+    """The requests of some days that have no recorded decision, with the ``part`` of their day that they will make.
+
+    A part is numbered by how many requests its day had before. So a second attempt overwrites a half-written one.
+    """
+    recorded = dict(finished.read().where(F.col("batch_day").isin(*days)).select("batch_day", "requests").collect())
+    next_part = F.coalesce(*(F.when(F.col("batch_day") == day, count) for day, count in recorded.items()), F.lit(0))
+    if recorded:
+        decided = read_stored(finished.spark, f"{folder}/decisions", "request_id bigint, batch_day date, part bigint")
+        requests = requests.join(decided.where(F.col("part") < next_part), "request_id", "left_anti")
+    return requests.withColumn("part", next_part)
+
+
+def _register_days(screened: DataFrame, folder: str, finished: VersionedTable) -> None:
     """One run: write ``decisions`` by day and the new NINOs under ``registry/run=…``, then record the days.
 
     Until they are recorded the run does not count, and the next attempt overwrites what it wrote.
     Its days are decided together: ordering by day first gives what taking them in turn would.
     """
-    spark, run = requests.sparkSession, (finished.latest_version() or 0) + 1
+    spark, run = screened.sparkSession, (finished.latest_version() or 0) + 1
     registry = read_stored(spark, f"{folder}/registry", "nino string, account_number string, run int")
     known = registry.where(F.col("run") < run)
-    screened = pin(distinct_requests(screen_applications(fan_out(requests)), "batch_day", "ts", "nino", "verdict"))
+    screened = pin(distinct_requests(screened, "batch_day", "part", "ts", "nino", "verdict"))
     registered = register_accounts(screened.where(is_accepted()), known, order=["batch_day", "ts", "request_id"])
     rejected = screened.where(~is_accepted()).withColumn("outcome", F.lit(REJECTED))
     decisions = pin(rejected.unionByName(registered.select(*rejected.columns)))
@@ -208,7 +237,7 @@ def _register_days(requests: DataFrame, folder: str, finished: VersionedTable) -
     outcome = F.col("outcome")
     side_by_side(
         spark,
-        lambda: replace_partitions(decisions, f"{folder}/decisions", ["batch_day"]),
+        lambda: replace_partitions(decisions, f"{folder}/decisions", ["batch_day", "part"]),
         lambda: replace_table(decisions.where(outcome == CREATED).select("nino"), f"{folder}/registry/run={run}"),
     )
     days = decisions.groupBy("batch_day").agg(
@@ -218,6 +247,8 @@ def _register_days(requests: DataFrame, folder: str, finished: VersionedTable) -
         F.count_if(outcome == CONFLICT).alias("conflicts"),
         F.count_if(utc_day("ts") < F.col("batch_day")).alias("late"),
     )
-    # The window holds one row for each day of this run.
-    size = F.sum("created").over(Window.orderBy("batch_day")) + known.count()
-    finished.upsert(days.withColumn("registry_size", size), run)
+    totals = (F.sum(name).alias(name) for name in days.columns[1:])
+    days = days.unionByName(finished.read().drop("registry_size")).groupBy("batch_day").agg(*totals)
+    # The window holds one row for each day.
+    size = F.sum("created").over(Window.orderBy("batch_day")) + registry.where(F.col("run") == 0).count()
+    finished.replace(days.withColumn("registry_size", size), run)

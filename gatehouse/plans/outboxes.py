@@ -1,5 +1,7 @@
 """Building what goes to the providers, and checking that the right things went."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,24 @@ from gatehouse.operators.access import authorise
 from gatehouse.operators.claimants import is_well_formed_check
 from gatehouse.operators.screen import is_accepted
 from gatehouse.plans.inputs import distinct_requests, screened_rows
+from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS, is_operation
+from gatehouse.records.rules import Rule
 from gatehouse.sources.sinks import JSON_LINES, job_folder, replace_table, side_by_side
 from gatehouse.sources.tables import read_table
 
 
-def export_submissions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_submissions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
+) -> DataFrame:
     """Write the account provider's ``outbox``: accepted applications as canonical JSON, in JSON Lines by operation."""
-    rows = outbox.export_submissions(screened_rows(spark, input_dir, *SUBMISSIONS)).dropDuplicates(["request_id"])
+    screened = screened_rows(spark, input_dir, *SUBMISSIONS, validate=validate, rules=rules)
+    rows = outbox.export_submissions(screened).dropDuplicates(["request_id"])
     stored = replace_table(rows, f"{job_folder(spark, output_dir, 'submissions')}/outbox", ["operation"], JSON_LINES)
     return stored.select("request_id", "method", "payload")
 
@@ -31,7 +43,7 @@ def export_claimant_checks(
 ) -> DataFrame:
     """Write the claimant provider's ``outbox`` in JSON Lines, and the checks that it cannot take to ``malformed``."""
     folder = job_folder(spark, output_dir, "claimant-checks")
-    checks = read_table(spark, input_dir, "claimant_checks").distinct()
+    checks = read_table(spark, input_dir, "claimant_checks").dropDuplicates(["request_id"])
     exported, _ = side_by_side(
         spark,
         lambda: replace_table(
@@ -39,12 +51,15 @@ def export_claimant_checks(
         ),
         lambda: replace_table(checks.where(~is_well_formed_check()), f"{folder}/malformed"),
     )
-    return exported
+    return exported.drop("ts")
 
 
-def reconcile_outbox(spark: SparkSession, input_dir: str) -> DataFrame:
+def reconcile_outbox(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Find submissions that should have reached the account provider but did not, and those that wrongly did."""
-    screened = distinct_requests(screened_rows(spark, input_dir, *SUBMISSIONS), "operation", "ts", "verdict")
+    screened = screened_rows(spark, input_dir, *SUBMISSIONS, validate=validate, rules=rules)
+    screened = distinct_requests(screened, "operation", "ts", "verdict")
     requests = authorise(screened, read_table(spark, input_dir, "access_log"))
     calls = distinct_requests(
         read_table(spark, input_dir, "provider_calls").where(is_operation(*SUBMISSIONS)),

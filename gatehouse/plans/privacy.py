@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.json_values import root_string
-from gatehouse.functions.nino import NINO_SHAPE, SPLIT_NINO_SHAPE, count_matches, find_ninos, person_key
+from gatehouse.functions.nino import NINO_SHAPE, SPLIT_NINO_SHAPE, count_matches, find_ninos, mask, person_key
 from gatehouse.functions.text import sentence, whole
 from gatehouse.functions.times import MINUTE, falls_on, logged_late, utc_day
 from gatehouse.operators import privacy
-from gatehouse.operators.outbox import canonical_json
+from gatehouse.operators.endpoints import CHECK_CLAIMANT, QUERY_ACCOUNT, Endpoint, goes_on
+from gatehouse.operators.outbox import canonical_json, claimant_request
+from gatehouse.operators.outcomes import ANSWERED, PASSED
 from gatehouse.operators.registry import asked_ninos
 from gatehouse.operators.skew import fan_out
-from gatehouse.plans.inputs import accepted_requests, distinct_replies, replies_to
+from gatehouse.plans.inputs import accepted_requests, admitted_requests, distinct_replies, replies_to
+from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, SUBMISSIONS
-from gatehouse.sources.sinks import job_folder, replace_partitions, replace_table
+from gatehouse.records.rules import Rule
+from gatehouse.sources.sinks import append_new, job_folder, replace_partitions, replace_table
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table
 
@@ -77,13 +81,16 @@ def build_audit_trail(
     *,
     show_nino: bool = True,
     show_payload: bool = False,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Write ``audit_trail``, by day: an entry for each accepted creation and each reply to a submission.
 
     ``show_nino`` puts the person in front of each entry. ``show_payload`` adds the JSON that was sent.
     """
     payload = canonical_json(F.col("record")) if show_payload else F.lit(None).cast("string")
-    attempts = accepted_requests(spark, input_dir, CREATE, payload=payload).withColumns(
+    accepted = accepted_requests(spark, input_dir, CREATE, validate=validate, rules=rules, payload=payload)
+    attempts = accepted.withColumns(
         {
             "source": F.lit("application"),
             "source_id": F.col("request_id"),
@@ -105,6 +112,60 @@ def build_audit_trail(
     return stored.select("source", "source_id", "request_id", "ts", "entry", "private_entry")
 
 
+def audit_lookups(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, show_nino: bool = True
+) -> DataFrame:
+    """Write ``lookup_audit``, by day: each account query and claimant check that was sent, and what came of it.
+
+    A request has a ``sent`` entry, and a ``failed`` or, for a check, an ``answered`` one. ``private_entry`` names
+    nobody. With ``show_nino`` off, ``entry`` is the same.
+    """
+    access_log, replies = (read_table(spark, input_dir, name) for name in ("access_log", "provider_replies"))
+
+    def entries(endpoint: Endpoint, person: Column, **messages: Column) -> DataFrame:
+        responses = endpoint.respond(admitted_requests(endpoint, input_dir, access_log).where(goes_on()), replies)
+        stages = (F.struct(F.lit(name).alias("stage"), text.alias("message")) for name, text in messages.items())
+        private = mask(F.col("message"))
+        entry = sentence(F.when(F.col("stage") == ANSWERED, person), F.col("message")) if show_nino else private
+        return (
+            responses.select("*", F.inline(F.array(*stages)))
+            .where(F.isnotnull("message"))
+            .withColumns({"operation": F.lit(endpoint.operation), "entry": entry, "private_entry": private})
+            .select("operation", "request_id", "stage", "ts", "entry", "private_entry", utc_day("ts").alias("day"))
+        )
+
+    outcome, body, sent = F.col("outcome"), F.col("response_body"), claimant_request()
+    queries = entries(
+        QUERY_ACCOUNT,
+        F.lit(""),
+        sent=sentence("Trying to query account: ", F.col("resource")),
+        failed=F.when(outcome != PASSED, F.col("body")),
+    )
+    tail = sentence(", transactionId: ", sent["transaction_id"], ", thresholdAmount: ", sent["threshold_amount"])
+    cause = mask(F.when(F.isnull("upstream_status"), F.col("transport_error")).otherwise(body))
+    checks = entries(
+        CHECK_CLAIMANT,
+        sentence("For NINO [", F.col("nino"), "], "),
+        sent=sentence("Trying to query claimant status: ", sent["path"]),
+        answered=F.when(outcome == ANSWERED, sentence("Claimant check returned 200 with details: ", body, tail)),
+        failed=F.when(outcome != ANSWERED, sentence("Could not perform claimant check: ", outcome, ", ", cause, tail)),
+    )
+    path = f"{job_folder(spark, output_dir, 'audit')}/lookup_audit"
+    return replace_partitions(queries.unionByName(checks), path, ["day"]).drop("day")
+
+
+def load_service_logs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the free-text log to ``service_log``, by day, with its prefixes split off and each line tied to its request.
+
+    Lines that the table already holds are not added again.
+    """
+    lines = privacy.split_log_prefixes(read_table(spark, input_dir, "service_logs").distinct())
+    requests = privacy.requests_behind(lines, read_table(spark, input_dir, "access_log"))
+    loaded = lines.join(requests, "log_id", "left").withColumn("day", utc_day("ts"))
+    path = f"{job_folder(spark, output_dir, 'service-log')}/service_log"
+    return append_new(loaded, path, ["day", "log_id"], partition_by=["day"]).drop("day")
+
+
 def archive_provider_replies(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, days: Sequence[date] = ()
 ) -> DataFrame:

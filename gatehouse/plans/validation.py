@@ -16,7 +16,7 @@ from gatehouse.operators.ordered import scan, total_after
 from gatehouse.operators.screen import BREAKS_CONTRACT, is_accepted
 from gatehouse.plans.inputs import accepted_requests, distinct_requests, raw_applications, screened_rows, sent_string
 from gatehouse.records.application import APPLICATION, FIELD_RULES
-from gatehouse.records.rules import FieldRule
+from gatehouse.records.rules import FieldRule, Rule
 from gatehouse.records.shape import leaf_texts
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table
@@ -25,14 +25,14 @@ UNKNOWN_SYSTEM = "(unknown)"
 
 
 def screen_applications(
-    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[FieldRule] = FIELD_RULES
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
 ) -> DataFrame:
     """Give each raw application one verdict, and the failure text that its sender would get."""
     screened = screened_rows(spark, input_dir, validate=validate, rules=rules)
     return screened.select("request_id", "verdict", "nino", "error_message", "error_detail")
 
 
-def validate_fields(spark: SparkSession, input_dir: str, *, rules: Sequence[FieldRule] = FIELD_RULES) -> DataFrame:
+def validate_fields(spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] = FIELD_RULES) -> DataFrame:
     """List every length and pattern rule that a normalised application breaks."""
     broken = screened_rows(spark, input_dir, rules=rules).where(F.col("verdict") == BREAKS_CONTRACT)
     return broken.select("request_id", F.inline("violations")).distinct()
@@ -54,7 +54,7 @@ def validate_date_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select("request_id", "result")
 
 
-def summarize_violations(spark: SparkSession, input_dir: str, *, rules: Sequence[FieldRule] = FIELD_RULES) -> DataFrame:
+def summarize_violations(spark: SparkSession, input_dir: str, *, rules: Sequence[Rule] = FIELD_RULES) -> DataFrame:
     """Count the applications that each field and rule gets rejected, and how often it is the only cause."""
     faulty = screened_rows(spark, input_dir, rules=rules).where(F.size("violations") > 0)
     return checks.summarize_violations(distinct_requests(faulty, "ts", "verdict", "violations"), by=["verdict"])

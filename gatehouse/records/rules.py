@@ -1,14 +1,17 @@
-"""Length and pattern rules for text fields, as replaceable configuration."""
+"""Rules for a record's text fields and keys, as replaceable configuration."""
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gatehouse.records.shape import Group, Shape
+
+_LIMIT_KEYWORDS = ("minLength", "maxLength", "pattern")
 # A dollar sign, or a stretch of a pattern in which one is literal: a quotation, an escape or a class.
 _DOLLAR_OR_LITERAL = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.|\[\^?\]?(?:\\.|\[[^\[\]]*\](?=.*\])|[^\]\\])*\]|\$", re.DOTALL)
 
@@ -36,21 +39,60 @@ class FieldRule:
             yield self.path, "pattern", ~value.rlike(with_strict_end(self.pattern))
 
 
+@dataclass(frozen=True)
+class KeyRule:
+    """The keys that the object at one path must hold, and the only ones it may, if ``allowed`` is set.
+
+    The root's path is empty. A null counts as absent, as in the JSON that is sent on, and an absent object passes.
+    """
+
+    path: str
+    required: tuple[str, ...] = ()
+    allowed: tuple[str, ...] | None = None
+
+    def checks(self, holder: Column, members: Mapping[str, Column]) -> Iterator[tuple[str, str, Column]]:
+        """Yield ``(path, rule name, broken)`` for each key that can be at fault."""
+        for key in self.required:
+            yield f"{self.path}/{key}", "required", holder.isNotNull() & members.get(key, F.lit(None)).isNull()
+        for key, value in members.items():
+            if self.allowed is not None and key not in self.allowed:
+                yield f"{self.path}/{key}", "additionalProperties", value.isNotNull()
+
+
+Rule = FieldRule | KeyRule
+
+
 def with_strict_end(pattern: str) -> str:
     """Make ``$`` match only at the very end. Java's also matches before a final line break."""
     return _DOLLAR_OR_LITERAL.sub(lambda found: r"\z" if found.group() == "$" else found.group(), pattern)
 
 
-def rules_from_json_schema(schema: dict, path: str = "") -> Iterator[FieldRule]:
-    """Pick the lengths and patterns out of the nested ``properties`` of a JSON Schema."""
-    limits = [schema.get(keyword) for keyword in ("minLength", "maxLength", "pattern")]
+def json_schema(shape: Shape, rules: Sequence[FieldRule], path: str = "") -> dict:
+    """Write a shape and its field rules as a JSON Schema, as a starting point for a changed one."""
+    limits = {rule.path: (rule.min_length, rule.max_length, rule.pattern) for rule in rules}
+    properties = {}
+    for field in shape:
+        inner = f"{path}/{field.name}"
+        stated = {name: limit for name, limit in zip(_LIMIT_KEYWORDS, limits.get(inner, ())) if limit is not None}
+        is_group = isinstance(field, Group)
+        properties[field.name] = json_schema(field.fields, rules, inner) if is_group else {"type": "string", **stated}
+    required = [field.name for field in shape if field.required]
+    return {"type": "object", "properties": properties, "required": required, "additionalProperties": False}
+
+
+def rules_from_json_schema(schema: dict, path: str = "") -> Iterator[Rule]:
+    """Pick lengths, patterns, ``required`` and a false ``additionalProperties`` out of a nested JSON Schema."""
+    limits = [schema.get(keyword) for keyword in _LIMIT_KEYWORDS]
     if any(limit is not None for limit in limits):
         yield FieldRule(path, *limits)
+    allowed = tuple(schema.get("properties", ())) if schema.get("additionalProperties") is False else None
+    if schema.get("required") or allowed is not None:
+        yield KeyRule(path, tuple(schema.get("required", ())), allowed)
     for key, inner in schema.get("properties", {}).items():
         yield from rules_from_json_schema(inner, f"{path}/{key}")
 
 
-def load_rules(file: str | Path) -> tuple[FieldRule, ...]:
+def load_rules(file: str | Path) -> tuple[Rule, ...]:
     """Read rules from a JSON file: a list of objects with the keys of ``FieldRule``, or a JSON Schema."""
     content = json.loads(Path(file).read_text(encoding="utf-8"))
     if isinstance(content, dict):

@@ -45,10 +45,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     return _write(gathered, path, partition_by, PARQUET, "overwrite", partitionOverwriteMode="dynamic")
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str], file_format: str = PARQUET) -> DataFrame:
+def append_new(
+    df: DataFrame, path: str, keys: Sequence[str], file_format: str = PARQUET, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Append the rows whose key the table lacks. A rerun completes an append that stopped halfway."""
     stored = read_stored(df.sparkSession, path, df.schema, file_format)
-    return _write(df.join(stored, list(keys), "left_anti").select(*df.columns), path, (), file_format, "append")
+    new = df.join(stored, list(keys), "left_anti").select(*df.columns)
+    gathered = new.hint("rebalance", *partition_by) if partition_by else new
+    return _write(gathered, path, partition_by, file_format, "append")
 
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], DataFrame]) -> list[DataFrame]:

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path as Spark resolves it, for code that reaches storage by other means."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none when it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -34,7 +34,7 @@ class Transport(Protocol):
     """Carries calls to the providers. Each task works with a copy of its own."""
 
     def send(self, call: Call) -> tuple[int, str]:
-        """Return the reply's status and body, or raise one of ``TRANSPORT_FAILURES``."""
+        """Return the reply's status and body, or raise: ``TimeoutError`` if none came in time."""
 
     def close(self) -> None:
         """Let go of any open connections."""

@@ -4,11 +4,13 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.sources.storage import empty_table, exists, list_names
 
+_BUCKET = "_bucket"
+_BUCKETS = 1 << 16
 _VERSION_FOLDER = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|changes)")
 
 
@@ -19,6 +21,9 @@ class VersionedTable:
     A version counts once Spark has marked its folder as complete, and is never touched again.
     So a stop midway leaves the previous version readable, and writing a finished version a second
     time, as a replayed micro-batch does, has no effect. There must be one writer at a time.
+
+    The snapshots of a ``bucketed`` table are sorted by a hash bucket of the key. Parquet's statistics
+    then let a reader who wants a few keys skip nearly all files and pages.
     """
 
     spark: SparkSession
@@ -26,18 +31,24 @@ class VersionedTable:
     schema: str
     keys: tuple[str, ...]
     changes_per_snapshot: int = 20
+    bucketed: bool = False
 
     def latest_version(self) -> int | None:
         """The number of the newest complete version, if there is one."""
         live = self._live_folders()
         return _number(live[-1]) if live else None
 
-    def read(self) -> DataFrame:
-        """The current rows, one for each key."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, one for each key. Of a bucketed table, just the buckets that have a key in ``near``."""
         live = self._live_folders()
         if not live:
             return empty_table(self.spark, self.schema)
-        snapshot, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in live)
+        wanted = "true"
+        if near is not None and self.bucketed:
+            buckets = near.agg(F.collect_set(self._bucket())).first()[0]
+            wanted = f"{_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})"
+        reader = self.spark.read.schema(f"{self.schema}, {_BUCKET} int")
+        snapshot, *changes = (reader.parquet(f"{self.path}/{name}").where(wanted).drop(_BUCKET) for name in live)
         if not changes:
             return snapshot
         numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(changes))
@@ -59,12 +70,18 @@ class VersionedTable:
         else:
             self.replace(self._overlay(self.read(), rows), version)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(_BUCKETS))
+
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         return old.join(new, list(self.keys), "left_anti").select(*old.columns).union(new.select(*old.columns))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         latest = self.latest_version()
         if latest is None or version > latest:
+            if self.bucketed:
+                rows = rows.withColumn(_BUCKET, self._bucket())
+                rows = (rows.repartitionByRange(_BUCKET) if kind == "snapshot" else rows).sortWithinPartitions(_BUCKET)
             writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self.path}/{version:010d}-{kind}")
 

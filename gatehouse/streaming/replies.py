@@ -26,12 +26,19 @@ _INCIDENTS_SCHEMA = "alert string, started_at timestamp, last_at timestamp, aler
 
 
 def stream_exchanges(
-    spark: SparkSession, input_dir: str, output_dir: str, *, options: StreamOptions = CATCH_UP, close: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    options: StreamOptions = CATCH_UP,
+    close: bool = False,
+    lanes: int = 4,
 ) -> DataFrame:
     """Pair live calls with live replies, appending each call once to ``exchanges``, as a timeout if need be.
 
     A call is emitted, and forgotten, once no reply that is on time can still change it. Rows logged
     over an hour late go to ``too_late``. ``close`` declares both logs complete, which emits the last calls.
+    The replies to one request are spread over ``lanes`` keys, a number that must stay the same for a checkpoint's life.
     """
     calls = read_stream(spark, input_dir, "provider_calls", options.files_per_batch)
     replies = read_stream(spark, input_dir, "provider_replies", options.files_per_batch)
@@ -39,6 +46,7 @@ def stream_exchanges(
     exchanges = _pair_streams(
         on_time_rows(calls.drop("nino"), "request_id", EXCHANGE_LATENESS, output_dir),
         on_time_rows(statuses, "reply_id", EXCHANGE_LATENESS, output_dir),
+        lanes,
     )
     too_late = calls.unionByName(replies, allowMissingColumns=True).where(logged_late(EXCHANGE_LATENESS))
     run_to_end(
@@ -52,16 +60,18 @@ def stream_exchanges(
     return read_stored(spark, f"{output_dir}/exchanges", exchanges.schema)
 
 
-def _pair_streams(calls: DataFrame, replies: DataFrame) -> DataFrame:
+def _pair_streams(calls: DataFrame, replies: DataFrame, lanes: int) -> DataFrame:
     """An outer interval join finds the replies in time, and an aggregation after it keeps the first.
 
-    Joining on a slot of time as well spreads a request with very many replies over the partitions.
-    A call that waits across the end of a slot enters both.
+    The join key includes a slot of time and a lane that the reply's id picks, which spreads even a
+    sudden flood of replies to one request. A call waits in every lane of the slots that it spans.
     """
     slots = F.sequence(period_number("ts", _JOIN_SLOT), period_number(shifted("ts", REPLY_TIMEOUT), _JOIN_SLOT))
-    sent = calls.drop("logged_at").dropDuplicates(["request_id", "ts"]).withColumn("slot", F.explode(slots))
+    sent = calls.drop("logged_at").withColumn("slot", F.explode(slots))
+    sent = sent.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     heard = replies.drop("logged_at").withColumnsRenamed({"request_id": "answers", "ts": "heard_at"})
     same_key = (F.col("answers") == F.col("request_id")) & (period_number("heard_at", _JOIN_SLOT) == F.col("slot"))
+    same_key &= F.pmod(F.hash("reply_id"), F.lit(lanes)) == F.col("lane")
     in_time = F.col("heard_at").between(F.col("ts"), F.col("ts") + F.lit(REPLY_TIMEOUT))
     reply = F.when(F.isnotnull("heard_at"), F.struct(F.col("heard_at").alias("ts"), "reply_id", "upstream_status"))
     return (

@@ -19,7 +19,7 @@ from gatehouse.operators.screen import failure_envelope, is_accepted, screen_app
 from gatehouse.operators.skew import lookup
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, SUBMISSIONS, UPDATE_EMAIL, is_operation
-from gatehouse.records.rules import FieldRule
+from gatehouse.records.rules import Rule
 from gatehouse.sources.sinks import read_stored, replace_table, side_by_side
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_stream, read_table
@@ -31,10 +31,10 @@ _ANSWERS_SCHEMA = "request_id bigint, status int, claimant string, within_thresh
 
 
 def _screened(
-    spark: SparkSession, input_dir: str, options: StreamOptions, rules: Sequence[FieldRule], *operations: str
+    spark: SparkSession, input_dir: str, options: StreamOptions, validate: bool, rules: Sequence[Rule], *operations: str
 ) -> DataFrame:
     arriving = read_stream(spark, input_dir, "applications", options.files_per_batch)
-    return screen_applications(arriving.where(is_operation(*operations)), rules=rules)
+    return screen_applications(arriving.where(is_operation(*operations)), validate=validate, rules=rules)
 
 
 def stream_intake(
@@ -43,7 +43,8 @@ def stream_intake(
     output_dir: str,
     *,
     options: StreamOptions = CATCH_UP,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Screen applications as they arrive, appending each once to the outbox or the quarantine.
 
@@ -51,7 +52,7 @@ def stream_intake(
     sink commits together. Rejects keep their raw body and failure envelope.
     """
     accepted, path = is_accepted(), f"{output_dir}/requests"
-    routed = _screened(spark, input_dir, options, rules, *SUBMISSIONS).select(
+    routed = _screened(spark, input_dir, options, validate, rules, *SUBMISSIONS).select(
         "request_id",
         "ts",
         "operation",
@@ -73,26 +74,28 @@ def stream_registrations(
     output_dir: str,
     *,
     options: StreamOptions = CATCH_UP,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Create each person's account only once across batches and restarts, answering later applications with a conflict.
 
-    Each batch adds its own partition to ``decisions``. The creations in earlier partitions are the
-    job's memory of who has an account, so it needs no state for each person, and no task sees all
-    requests of one person.
+    Each batch adds its own partition to ``decisions``. The table ``holders`` is the job's memory of
+    who has an account, and a batch reads only the parts of it that can hold its own applicants. So
+    the job needs no state for each person, and no task sees all requests of one person.
     """
     path = f"{output_dir}/decisions"
+    holders = VersionedTable(spark, f"{output_dir}/holders", "nino string, batch bigint", ("nino",), bucketed=True)
+    accounts = read_table(spark, input_dir, "accounts")
+    holders.replace(accounts.select("nino", F.lit(-1).cast("bigint").alias("batch")), version=0)
 
     def decide(batch: DataFrame, number: int) -> None:
-        earlier = read_stored(spark, path, _DECISIONS_SCHEMA).where(F.col("batch") < number)
-        created = earlier.where(F.col("outcome") == CREATED).select("nino")
-        known = read_table(spark, input_dir, "accounts").unionByName(created, allowMissingColumns=True)
-        # A small batch can be broadcast to filter the registry, which is then never shuffled.
-        relevant = known.join(batch.select("nino").distinct(), "nino", "left_semi")
-        decided = register_accounts(batch, relevant, order=["logged_at", "ts", "request_id"])
-        replace_table(decided.select("request_id", "nino", "outcome", "status"), f"{path}/batch={number}", ["outcome"])
-
-    accepted = _screened(spark, input_dir, options, rules, CREATE).where(is_accepted())
+        known = holders.read(near=batch).where(F.col("batch") < number).withColumn("account_number", F.lit(""))
+        decided = register_accounts(batch, known, order=["logged_at", "ts", "request_id"])
+        decided = decided.select("request_id", "nino", "outcome", "status")
+        created = replace_table(decided, f"{path}/batch={number}", ["outcome"]).where(F.col("outcome") == CREATED)
+        holders.upsert(created.select("nino", F.lit(number).cast("bigint").alias("batch")), version=number + 1)
+
+    accepted = _screened(spark, input_dir, options, validate, rules, CREATE).where(is_accepted())
     requests = without_copies(accepted.select("request_id", "ts", "logged_at", "nino"), "request_id", options)
     run_queries(spark, output_dir, options, registrations=for_each_batch(requests, decide))
     return read_stored(spark, path, _DECISIONS_SCHEMA).drop("batch")
@@ -104,30 +107,31 @@ def stream_email_updates(
     output_dir: str,
     *,
     options: StreamOptions = CATCH_UP,
-    rules: Sequence[FieldRule] = FIELD_RULES,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Keep the emails of a stored ``registry`` current, from updates that may come late or twice.
 
-    The registry starts as the input's accounts, and each batch writes only the accounts it changes.
-    Updates without an account go to ``unmatched_updates``.
+    The registry starts as the input's accounts. Each batch reads only the parts that can hold its
+    people, and writes only the accounts it changes. A repeated update changes nothing, so the stream
+    keeps no state. Updates without an account go to ``unmatched_updates``, once in each batch they come in.
     """
-    registry = VersionedTable(spark, f"{output_dir}/registry", STORED_REGISTRY_SCHEMA, ("nino",))
+    registry = VersionedTable(spark, f"{output_dir}/registry", STORED_REGISTRY_SCHEMA, ("nino",), bucketed=True)
     registry.replace(with_update_marks(read_table(spark, input_dir, "accounts")), version=0)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        accounts = registry.read()
+        accounts = registry.read(near=batch)
         matched = pin(take_newer_email(accounts.join(latest_updates(batch), "nino")))
-        unmatched = lookup(batch, matched.select("nino"), ["nino"], "left_anti")
+        unmatched = lookup(batch, matched.select("nino"), ["nino"], "left_anti").distinct()
         side_by_side(
             spark,
             lambda: registry.upsert(matched.where("applied").select(*accounts.columns), version=number + 1),
             lambda: replace_table(unmatched, f"{output_dir}/unmatched_updates/batch={number}"),
         )
 
-    accepted = _screened(spark, input_dir, options, rules, UPDATE_EMAIL).where(is_accepted())
+    accepted = _screened(spark, input_dir, options, validate, rules, UPDATE_EMAIL).where(is_accepted())
     updates = accepted.select("request_id", "ts", "nino", submitted_email().alias("email"))
-    sink = for_each_batch(without_copies(updates, "request_id", options), upsert)
-    run_queries(spark, output_dir, options, email_updates=sink)
+    run_queries(spark, output_dir, options, email_updates=for_each_batch(updates, upsert))
     return registry.read().select("nino", "email", "updated_at", "request_id")
 
 

@@ -1,15 +1,20 @@
 """Delivery, with stand-ins for the network. Hosts, credentials and replies are made up."""
 
-from collections import Counter
+import json
+import os
 from http.client import HTTPException
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from gatehouse.plans.delivery import deliver_outbox
+from gatehouse.plans.gateway import create_accounts, dispatch_requests
+from gatehouse.plans.intake import replay_quarantine
 from gatehouse.sources.transport import Call, HttpTransport
-from tests.builders import A_UUID, body, land, rows_of
+from tests.builders import A_UUID, at, body, land, nino, rows_of
 
 
 class RecordingConnection:
@@ -60,44 +65,106 @@ def test_a_broken_connection_is_replaced_and_a_climbing_path_is_not_sent(connect
     assert [(connection.closed, len(connection.requests)) for connection in connections] == [(True, 0), (False, 1)]
 
 
-def test_delivery_records_everything_and_resumes_without_sending_twice(spark, input_dir, output_dir, tmp_path):
-    sent = tmp_path / "sent.txt"
+@pytest.fixture
+def provider(tmp_path):
+    """Makes stand-in providers. ``provider.calls()`` lists the request ids that have reached any of them, in order."""
+    log = tmp_path / "calls.txt"
+    log.touch()
 
     class StandIn:
-        def __init__(self, stop_at=None):
-            self.stop_at = stop_at
+        def __init__(self, failures=None):
+            self.failures = failures or {}
 
         def send(self, call):
-            if call.request_id == self.stop_at:
-                raise RuntimeError("stopped")
-            with sent.open("a") as record:
+            with log.open("a") as record:
                 record.write(f"{call.request_id}\n")
-            if call.request_id == 2:
-                raise TimeoutError("too slow")
+            if (failure := self.failures.get(call.request_id)) == "crash":
+                os._exit(1)
+            if failure:
+                raise failure
+            if call.method == "POST":
+                return 201, json.dumps({"accountNumber": json.loads(call.body)["nino"][2:8]})
             return 200, f"{call.provider} {call.method} {call.path} {call.query}"
 
         def close(self):
             pass
 
-    submissions = {1: ("create", body()), 2: ("create", body()), 3: ("update_email", body()), 8: ("create", "{")}
-    land(
-        input_dir,
-        "applications",
-        [{"request_id": i, "operation": kind, "body": text} for i, (kind, text) in submissions.items()],
-    )
-    land(input_dir, "account_queries", [{"request_id": number, "params": {"nino": ["a"]}} for number in (4, 4, 9)])
-    land(input_dir, "claimant_checks", [{"request_id": 5, "nino": "a"}])
-    land(input_dir, "access_log", [{"request_id": number} for number in range(9)])
+        @staticmethod
+        def calls():
+            return list(map(int, log.read_text().split()))
+
+    return StandIn
+
+
+def submit(folder, submissions, refused=()):
+    """Land rows of request id, second, operation and body, with their sign-ins."""
+    rows = [{"request_id": i, "ts": at(second), "operation": kind, "body": text} for i, second, kind, text in submissions]
+    land(folder, "applications", rows)
+    land(folder, "access_log", [{"request_id": row[0]} for row in submissions if row[0] not in refused])
+    for table in ("account_queries", "claimant_checks"):
+        land(folder, table, [])
+
 
-    with pytest.raises(PySparkException, match="stopped"):
-        deliver_outbox(spark, input_dir, output_dir, transport=StandIn(stop_at=4), connections=1)
-    deliveries = deliver_outbox(spark, input_dir, output_dir, transport=StandIn(), connections=2, calls_per_wave=1)
+def test_every_reply_and_failure_is_recorded_and_the_endpoints_can_read_them(spark, input_dir, output_dir, provider):
+    creations = [(number, 0, "create", body()) for number in (1, 2, 6, 7)]
+    submit(input_dir, [*creations, (3, 0, "update_email", body()), (8, 0, "create", "{")], refused=[7])
+    land(input_dir, "account_queries", [{"request_id": number, "params": {"nino": ["a", "b"]}} for number in (4, 4, 9)])
+    land(input_dir, "claimant_checks", [{"request_id": 5, "nino": " a"}])
+    land(input_dir, "access_log", [{"request_id": 4}, {"request_id": 5}])
+
+    ledger = deliver_outbox(spark, input_dir, output_dir, transport=provider({2: TimeoutError(), 6: ValueError("odd")}))
     check = [("systemId", "607"), ("thresholdAmount", "650.0"), ("transactionId", A_UUID)]
-    assert rows_of(deliveries, "request_id", "upstream_status", "response_body", "transport_error") == [
-        (1, 200, "account POST /account []", None),
-        (2, None, None, "TimeoutError: too slow"),
-        (3, 200, "account PUT /account []", None),
-        (4, 200, "account GET /account [('nino', 'a')]", None),
-        (5, 200, f"claimant GET /claimants/a {check}", None),
+    assert rows_of(ledger, "request_id", "nino", "turn", "state", "response_body", "transport_error") == [
+        (1, nino(1), 1, "replied", '{"accountNumber": "000001"}', None),
+        (2, nino(1), 2, "timeout", None, None),
+        (3, nino(1), 3, "replied", "account PUT /account []", None),
+        (4, "a", None, "replied", "account GET /account [('nino', 'a'), ('nino', 'b')]", None),
+        (5, " a", None, "replied", f"claimant GET /claimants/ a {check}", None),
+        (6, nino(1), 4, "transport_error", None, "ValueError: odd"),
+    ]
+    Path(input_dir, "provider_replies.parquet").symlink_to(f"{output_dir}/provider_replies.parquet")
+    assert rows_of(create_accounts(spark, input_dir), "request_id", "outcome", "account_number", "error_detail")[:3] == [
+        (1, "created", "000001", None),
+        (2, "transport_error", None, None),
+        (6, "transport_error", None, "ValueError: odd"),
     ]
-    assert Counter(sent.read_text().split()) == Counter("12345")
+
+
+def test_a_stop_and_a_resume_keep_each_persons_order_and_send_nothing_twice(spark, input_dir, output_dir, provider):
+    updates = [(number, -(number // 20), "update_email", body({"/nino": nino(number % 10)})) for number in range(60)]
+    submit(input_dir, updates)
+    first = rows_of(
+        deliver_outbox(spark, input_dir, output_dir, transport=provider(), connections=2, claim_size=4, max_claims=2)
+    )
+    assert len(first) == len(provider.calls()) == 16
+    submit(input_dir, [(60, -99, "update_email", body({"/nino": nino(0)}))])
+    ledger = deliver_outbox(spark, input_dir, output_dir, transport=provider(), connections=5, claim_size=7)
+
+    assert set(first) < set(rows_of(ledger)) and set(rows_of(ledger, "sends", "state")) == {(1, "replied")}
+    turns = dict(rows_of(ledger, "request_id", "turn"))
+    for person in range(10):
+        sent = [number for number in provider.calls() if number % 10 == person]
+        assert sent == [person + tens for tens in (40, 50, 20, 30, 0, 10)] + [60] * (person == 0)
+        assert [turns[number] for number in sent] == list(range(1, len(sent) + 1))
+
+
+@pytest.mark.parametrize(("failure", "doubtful"), [("crash", [8, 9, 10, 11]), (SystemExit(1), [10, 11])])
+def test_a_crash_leaves_one_claim_in_doubt_and_repeats_no_call(spark, input_dir, output_dir, provider, failure, doubtful):
+    submit(input_dir, [(number, number, "create", body({"/nino": nino(number)})) for number in range(20)])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        deliver_outbox(spark, input_dir, output_dir, transport=provider({10: failure}), connections=1, claim_size=4)
+    ledger = deliver_outbox(spark, input_dir, output_dir, transport=provider())
+    assert provider.calls() == [number for number in range(20) if number != 11]
+    assert rows_of(ledger, "request_id", "state") == [(n, "in_doubt" if n in doubtful else "replied") for n in range(20)]
+
+
+def test_written_outboxes_and_released_rows_are_delivered(spark, input_dir, output_dir, tmp_path, provider):
+    too_long = body({"/nino": nino(2), "/forename": "x" * 27})
+    submit(input_dir, [(1, 0, "create", body()), (2, 0, "create", too_long), (3, 0, "create", too_long)], refused=[3])
+    land(input_dir, "provider_replies", [])
+    folders = {"dispatch_dir": str(tmp_path / "dispatch"), "replay_dir": str(tmp_path / "replay")}
+    dispatch_requests(spark, input_dir, folders["dispatch_dir"])
+    replay_quarantine(spark, input_dir, folders["replay_dir"])
+    submit(input_dir, [(4, 0, "create", body())])
+    deliver_outbox(spark, input_dir, output_dir, transport=provider(), **folders)
+    assert sorted(provider.calls()) == [1, 2]
