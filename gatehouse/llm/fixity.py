@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -82,20 +82,21 @@ def build_trees(leaves: DataFrame) -> list[DataFrame]:
     """The nodes of each level, lowest first. A node's ``digest`` hashes its children's offsets and digests in order."""
     nodes = leaves.withColumns({"n_records": F.lit(1), "n_unsound": (~F.col("sound")).cast("int")})
     child, levels = F.struct("offset", "digest", "n_records", "n_unsound"), []
+    totals = {name: F.expr(f"aggregate(children.{name}, 0L, (a, b) -> a + b)") for name in ("n_records", "n_unsound")}
     for bits in RANGE_BITS:
         listing = F.transform("children", lambda node: F.concat_ws(":", node["offset"], F.hex(node["digest"])))
         parents = (
             nodes.groupBy("file", "replica", _range_of(bits).alias("offset"))
             .agg(F.array_distinct(F.sort_array(F.collect_list(child))).alias("children"))
             .withColumn("digest", F.unhex(F.sha2(F.concat_ws(",", F.lit(bits), listing), 256)))
-            .withColumns({n: F.expr(f"aggregate(children.{n}, 0L, (a, b) -> a + b)") for n in ("n_records", "n_unsound")})
+            .withColumns(totals)
         )
         nodes = stage(parents.drop("children"))
         levels.append(nodes)
     return levels
 
 
-def _range_of(bits: int):
+def _range_of(bits: int) -> Column:
     return F.shiftleft(F.shiftright("offset", bits), bits)
 
 
@@ -138,11 +139,10 @@ def _name_faults(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
     outvoted = (F.col("absent") > F.col("votes")) | ((F.col("absent") > 0) & ~F.col("sound"))
     trusted = F.col("leads") & ~F.col("tied") & ~outvoted
     # A replica departs by lacking a trusted version or by holding any other.
-    departures = versions.withColumn("lacks", trusted).withColumn(
-        "replica", F.explode(F.when(trusted, F.array_except(F.lit(list(replicas)), "holders")).otherwise(F.col("holders")))
-    )
+    departing = F.when(trusted, F.array_except(F.lit(list(replicas)), "holders")).otherwise(F.col("holders"))
+    departures = versions.withColumn("lacks", trusted).withColumn("replica", F.explode(departing))
 
-    def lacks_and_holds(*keys: str):
+    def lacks_and_holds(*keys: str) -> Column:
         same = Window.partitionBy("file", "replica", *keys)
         return F.max("lacks").over(same) != F.min("lacks").over(same)
 

@@ -20,7 +20,9 @@ from gatehouse.llm.layouts import labelled_layout
 from gatehouse.llm.sampling import bounded_sample
 
 
-def fit_extractor(pages: DataFrame, max_pages: int = 300, nodes_per_page: int = 200, layouts: int = 600) -> BoostedTrees:
+def fit_extractor(
+    pages: DataFrame, max_pages: int = 300, nodes_per_page: int = 200, layouts: int = 600
+) -> BoostedTrees:
     """Learn from the ``html`` of at most ``max_pages`` pages, and from ``layouts`` built-in pages.
 
     A page is labelled by ``data-main="1"`` on the elements that hold its main text, and ``"0"`` on exceptions inside

@@ -1,4 +1,4 @@
-"""Rejecting documents whose statistics lie far from those usual for their language and source. No Python runs in tasks."""
+"""Rejecting documents whose statistics lie far from those usual for their language and source, in Spark SQL alone."""
 
 from collections.abc import Sequence
 
@@ -95,9 +95,9 @@ def judge_quality(
     any other. Copies get the same verdict and count once in the estimates, so a flood of them cannot become the norm.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measured = docs.select("doc_id", *by, F.inline(F.array(text_statistics(F.col("text")))))
-    measured = stage(measured.withColumn("base_failed", base_failed))
+    measured = stage(measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive))
 
     coordinates = [F.sqrt(F.col(part) / (F.col(whole) + _PADDING)) for part, whole in _SHARES]
     coordinates.append(F.log(F.try_divide("word_chars", "n_words")))

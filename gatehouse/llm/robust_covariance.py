@@ -37,8 +37,9 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``point`` under the ``centre`` and ``precision`` of the same row."""
-    gaps = [f"(point[{i}] - centre[{i}])" for i in range(dimensions)]
-    rows = [" + ".join(f"precision[{i * dimensions + j}] * {gap}" for j, gap in enumerate(gaps)) for i in range(len(gaps))]
+    axes = range(dimensions)
+    gaps = [f"(point[{i}] - centre[{i}])" for i in axes]
+    rows = [" + ".join(f"precision[{i * dimensions + j}] * {gaps[j]}" for j in axes) for i in axes]
     return F.greatest(F.expr(" + ".join(f"{gap} * ({row})" for gap, row in zip(gaps, rows))), F.lit(0.0))
 
 
@@ -100,7 +101,7 @@ def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, suppo
 
 
 def _sweep(matrix: str, size: int) -> Column:
-    """Sweeping a symmetric matrix on every pivot leaves minus its inverse, and the pivots multiply to its determinant."""
+    """Sweeping a symmetric matrix on every pivot leaves minus its inverse. The pivots multiply to its determinant."""
     pivot, row, column = f"m.cells[k * {size + 1}]", f"int(i div {size})", f"i % {size}"
     return F.expr(f"""
         aggregate(sequence(0, {size - 1}), named_struct('cells', {matrix}, 'log_determinant', 0D), (m, k) ->

@@ -55,7 +55,8 @@ def path_of(url: Column) -> Column:
 
 def label_by_host_words(urls: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
     """Weak labels, for want of reviewed ones: a ``url`` is ``blocked`` if its host has one of ``words``."""
-    return urls.select("url", F.arrays_overlap(F.split(host_of(F.col("url")), "[^a-z]+"), F.lit(words)).alias("blocked"))
+    host_words = F.split(host_of(F.col("url")), "[^a-z]+")
+    return urls.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
 
 
 def fit_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel:

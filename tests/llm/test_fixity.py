@@ -31,7 +31,8 @@ def faults(audit):
 
 
 def test_records_cover_every_byte_and_reading_recovers_after_damage():
-    parts = [b"junk", record(1, record(9)), record(2)[:200], flipped(record(3)), gzip.compress(record(4)), record(5, b"")]
+    parts = [b"junk", record(1, record(9)), record(2)[:200], flipped(record(3))]
+    parts += [gzip.compress(record(4)), record(5, b"")]
     content = b"".join(parts)
     found = list(split_records(content))
     assert [content[start:end] for start, end, *_ in found] == parts

@@ -52,7 +52,8 @@ def test_hand_written_layouts(model, layout):
 
 def test_held_out_layouts(model):
     pages = [labelled_layout(seed) for seed in range(10_000, 10_200)]
-    expected = ["\n\n".join(t for t, label in zip(b.text, b.label) if t and label == 1) for b in map(Blocks, zip(pages))]
+    labelled = (zip(blocks.text, blocks.label) for blocks in (Blocks([page]) for page in pages))
+    expected = ["\n\n".join(run for run, label in runs if run and label == 1) for runs in labelled]
     assert np.mean([found == wanted for found, wanted in zip(main_texts(pages, model), expected)]) > 0.85
 
 

@@ -25,7 +25,7 @@ TEXTS |= {
     # Its near copy is toxic and goes first, so this one stays.
     108: text(4, 60),
 }
-DOCUMENTS = [(number, value, None, ["a", "b", None][number % 3], value and len(value) or None) for number, value in TEXTS.items()]
+DOCUMENTS = [(number, value, None, ["a", "b", None][number % 3], None) for number, value in TEXTS.items()]
 
 
 @pytest.fixture
@@ -58,7 +58,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     }
     mixed = {row.doc_id: row for row in docs.collect()}
     assert [doc_id for doc_id, row in mixed.items() if row.text != TEXTS.get(doc_id, "no id")] == [104]
-    assert sum(row.taken for row in mixed.values()) == pytest.approx(1.5 * sum(row.size for row in mixed.values()), abs=2)
+    taken, size = docs.groupBy().sum("taken", "size").first()
+    assert taken == pytest.approx(1.5 * size, abs=2)
 
 
 def test_an_empty_corpus(spark, folder):

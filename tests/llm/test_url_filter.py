@@ -36,7 +36,8 @@ def test_the_longest_fitting_rule_decides(spark, untrained):
         None: ("", "", None, ALLOW),
     }
     judged = filter_urls(pages(spark, [*expected, *expected]), untrained, URL_RULES)
-    assert [row[1:] for row in rows_of(judged, "page_id", "host", "path", "rule", "verdict")] == [*expected.values()] * 2
+    rows = rows_of(judged, "page_id", "host", "path", "rule", "verdict")
+    assert [row[1:] for row in rows] == [*expected.values()] * 2
 
 
 def test_blocking_wins_a_tie_and_an_empty_table_stays_empty(spark, untrained):
