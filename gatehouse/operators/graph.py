@@ -45,16 +45,18 @@ def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     survivor of a merge is chosen by a fresh hash, so a pass removes a constant share of the nodes.
     The number of passes is logarithmic even for one long chain.
     """
-    return reduce(_hand_down, reversed(_merge_in_passes(edges, rows_per_task)))
+    return reduce(_hand_down, reversed(_merge_in_passes(edges, rows_per_task))).drop("place")
 
 
 def _merge_in_passes(edges: DataFrame, rows_per_task: int) -> list[DataFrame]:
-    """For each pass, the ``component`` into which it merged each ``node`` that was left."""
+    """For each pass, the ``component`` into which it merged each ``node`` that was left, and its ``place`` there."""
     parents_by_pass = []
     for number in count():
         merged = stage(_merge_within_tasks(edges, number, rows_per_task))
-        parents = stage(merged.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last")))
-        parents_by_pass.append(parents.select("node", "component"))
+        first = F.min(F.struct(F.col("root").alias("component"), "place")).alias("first")
+        parents = merged.groupBy("node").agg(first, F.max("root").alias("last"))
+        parents = stage(parents.select("node", "first.*", "last"))
+        parents_by_pass.append(parents.drop("last"))
         split = parents.where(F.col("component") != F.col("last"))
         if split.isEmpty():
             return parents_by_pass
@@ -71,13 +73,13 @@ def _hand_down(labels: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int, rows_per_task: int) -> DataFrame:
-    """Rows of ``node`` and ``root``, one for each chunk of edges in which the node occurs.
+    """Rows of ``node``, ``root`` and ``place``, one for each chunk of edges in which the node occurs.
 
     The more edges a task sees the more it can merge, so partitions are combined until they hold about a chunk.
     """
     tasks = 2 * edges.count() // rows_per_task + 1
     both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-    node_type = edges.schema["node"].dataType.simpleString()
+    schema = "node {0}, root {0}, place bigint".format(edges.schema["node"].dataType.simpleString())
     return (
         edges.where(F.col("node") != F.col("other"))
         .select(F.inline(both_ways))
@@ -85,7 +87,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int, rows_per_task: int) -> Data
         .coalesce(tasks)
         .sortWithinPartitions("node")
         .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")})
-        .mapInPandas(lambda frames: map(_roots, _chunks(frames, rows_per_task)), f"node {node_type}, root {node_type}")
+        .mapInPandas(lambda frames: map(_roots, _chunks(frames, rows_per_task)), schema)
     )
 
 
@@ -103,18 +105,22 @@ def _chunks(frames: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]
 
 
 def _roots(edges: pd.DataFrame) -> pd.DataFrame:
-    """Point each node of some edges at the lowest-ranked node that they connect it to."""
+    """Point each node of some edges at the lowest-ranked node that they connect it to.
+
+    Pieces merge a few at a time, and ``place`` orders the nodes so that each piece along the way is one stretch.
+    """
     ends = np.concatenate([edges["node"], edges["other"]])
     by_rank = np.argsort(np.concatenate([edges["node_rank"], edges["other_rank"]]), kind="stable")
     codes = np.empty(len(ends), dtype=np.int64)
     codes[by_rank], nodes = pd.factorize(ends[by_rank])
     left, right = np.split(codes, 2)
-    root = np.arange(len(nodes))
+    root, order = np.arange(len(nodes)), np.arange(len(nodes))
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+        order = order[np.argsort(root[order], kind="stable")]
+    return pd.DataFrame({"node": nodes, "root": nodes[root], "place": np.argsort(order)})
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -124,9 +130,8 @@ def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int =
     spread distances through whole shares, and only the labels of vertices on a border between shares are exchanged.
     So a path costs a pass for each border that it crosses, however many hops lie between.
     """
-    node_type = sources.schema["node"].dataType
     shares = stage(_cut_into_shares(members, rows_per_task))
-    seeds = stage(sources.select(_vertex("node").alias("vertex"), F.lit(0).alias("steps"), F.col("node").alias("source")))
+    seeds = stage(sources.select(_vertex("node"), F.lit(0), "node").toDF("vertex", "steps", "source"))
     homes = shares.select("share", F.explode(F.array("node", "link")).alias("vertex")).distinct()
     borders = stage(homes.groupBy("vertex").count().where(F.col("count") > 1).select("vertex"))
     entrances = stage(homes.join(borders.union(seeds.select("vertex")), "vertex", "left_semi"))
@@ -146,11 +151,9 @@ def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int =
         found = spread(shares.join(active, "share", "left_semi"), labels).join(borders, "vertex", "left_semi")
         labels = stage(best_of(labels, found))
         improved = labels.where("improved")
-    return (
-        best_of(labels, spread(shares, labels))
-        .where(F.col("vertex").startswith("n"))
-        .select(F.substr("vertex", F.lit(2)).cast(node_type).alias("node"), F.shiftright("steps", 1).alias("hops"), "source")
-    )
+    nodes = best_of(labels, spread(shares, labels)).where(F.col("vertex").startswith("n"))
+    node = F.substr("vertex", F.lit(2)).cast(sources.schema["node"].dataType)
+    return nodes.select(node.alias("node"), F.shiftright("steps", 1).alias("hops"), "source")
 
 
 def _vertex(end: str) -> Column:
@@ -160,16 +163,15 @@ def _vertex(end: str) -> Column:
 
 def _cut_into_shares(members: DataFrame, rows_per_task: int) -> DataFrame:
     """Sort nodes by the chain of merges that made their component, which keeps each merged piece in one stretch."""
-
-    def hand_down(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        above = later.select(F.col("node").alias("component"), F.col("lineage").alias("above"))
-        lineage = F.concat(F.coalesce("above", F.array()), "lineage")
-        return stage(lookup(earlier, above, ["component"]).select("node", lineage.alias("lineage")))
-
-    passes = _merge_in_passes(_star_edges(members), rows_per_task)
-    lineages = reduce(hand_down, (parents.withColumn("lineage", F.array("component")) for parents in reversed(passes)))
+    last, *earlier = reversed(_merge_in_passes(_star_edges(members), rows_per_task))
+    top = F.array(F.xxhash64("component"))
+    lineages = last.select("node", F.array_append(top, F.col("place")).alias("lineage"))
+    for parents in earlier:
+        found = lookup(parents, lineages.withColumnRenamed("node", "component"), ["component"])
+        lineage = F.array_append(F.coalesce("lineage", top), F.col("place"))
+        lineages = stage(found.select("node", lineage.alias("lineage")))
     return (
-        lookup(members, lineages.select("node", "lineage"), ["node"], "inner")
+        lookup(members, lineages, ["node"], "inner")
         .repartitionByRange(members.count() // rows_per_task + 1, "lineage", "node", "link")
         .select(F.spark_partition_id().alias("share"), _vertex("node"), _vertex("link"))
     )
