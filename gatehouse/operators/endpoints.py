@@ -24,7 +24,7 @@ REFUSED = "refused"
 NO_ENDPOINT = "none"
 
 _ERROR_COLUMNS = ("error_message_id", "error_message", "error_detail")
-_REPLY_FIELDS = ("upstream_status", "response_body", "transport_error")
+REPLY_FIELDS = ("upstream_status", "response_body", "transport_error")
 
 
 def goes_on() -> Column:
@@ -146,12 +146,15 @@ class Endpoint:
         return (F.col("method") == self.method) & F.col("path").rlike(whole(self.path_pattern))
 
     def respond(self, admitted: DataFrame, replies: DataFrame) -> DataFrame:
-        """Add the response columns to admitted requests, given the provider replies to all operations.
+        """Add the response columns to admitted requests, given the provider replies to all operations."""
+        return self.answer(attach_first_reply(admitted, replies.where(is_operation(self.operation)), REPLY_FIELDS))
+
+    def answer(self, heard: DataFrame) -> DataFrame:
+        """Add the response columns to admitted requests that have been given their ``reply``.
 
         Having no reply in time is a transport failure. A ``stop`` overrules whatever the reply says.
         """
-        heard = attach_first_reply(admitted, replies.where(is_operation(self.operation)), _REPLY_FIELDS)
-        classified = self.classify(heard.withColumns({name: F.col("reply")[name] for name in _REPLY_FIELDS}))
+        classified = self.classify(heard.withColumns({name: F.col("reply")[name] for name in REPLY_FIELDS}))
         stopped = {name: F.col("stop")[name] for name in ("outcome", "status", *_ERROR_COLUMNS)}
         decided = {
             name: F.when(goes_on(), F.col(name)).otherwise(stopped.get(name))

@@ -17,14 +17,16 @@ from gatehouse.operators.endpoints import (
     ENDPOINTS,
     NO_ENDPOINT,
     QUERY_ACCOUNT,
+    REPLY_FIELDS,
     UPDATE_ACCOUNT_EMAIL,
     Endpoint,
     quarantined,
     route,
 )
+from gatehouse.operators.exchanges import attach_first_reply
 from gatehouse.plans.inputs import admitted_requests, distinct_requests
 from gatehouse.records.application import FIELD_RULES
-from gatehouse.records.exchange import SUBMISSIONS
+from gatehouse.records.exchange import SUBMISSIONS, is_operation
 from gatehouse.records.rules import Rule
 from gatehouse.sources.sinks import JSON_LINES, job_folder, replace_table, side_by_side
 from gatehouse.sources.storage import pin
@@ -107,18 +109,29 @@ def dispatch_requests(
     access_log, replies = (read_table(spark, input_dir, name) for name in ("access_log", "provider_replies"))
     routed = pin(distinct_requests(access_log, route().alias("endpoint"), "auth_provider", "auth_reason"))
 
-    def handle(endpoint: Endpoint) -> DataFrame:
+    def admit(endpoint: Endpoint) -> DataFrame:
         name = endpoint.operation
         arrivals = routed.where(F.col("endpoint") == name)
         admitted = pin(admitted_requests(endpoint, input_dir, arrivals, validate, rules))
         side_by_side(spark, *_side_writes(endpoint, admitted, f"{folder}/outbox/{name}", f"{folder}/quarantine/{name}"))
-        answers = endpoint.respond(admitted, replies).select(*endpoint.response_columns)
-        answered = arrivals.select("request_id", "endpoint").join(answers, "request_id", "left")
-        return answered.fillna("payload_lost", ["outcome"])
+        echoed = [column for column in endpoint.response_columns if column in admitted.columns]
+        return admitted.select(*echoed, "ts", "stop", F.lit(name).alias("operation"))
 
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    payloads = reduce(union, side_by_side(spark, *(partial(admit, endpoint) for endpoint in ENDPOINTS)))
+    arrived = routed.where(F.col("endpoint") != NO_ENDPOINT).select("request_id", F.col("endpoint").alias("operation"))
+    requests = arrived.join(payloads, ["request_id", "operation"], "left")
+    heard = pin(attach_first_reply(requests, replies, REPLY_FIELDS, same=["operation"]))
+
+    def respond(endpoint: Endpoint) -> DataFrame:
+        answers = endpoint.answer(heard.where(is_operation(endpoint.operation) & F.isnotnull("ts")))
+        return answers.select(F.col("operation").alias("endpoint"), *endpoint.response_columns)
+
+    lost = heard.where(F.isnull("ts")).select(
+        "request_id", F.col("operation").alias("endpoint"), F.lit("payload_lost").alias("outcome")
+    )
     strays = routed.where(F.col("endpoint") == NO_ENDPOINT).select(
         "request_id", "endpoint", F.lit("not_found").alias("outcome"), F.lit(404).alias("status")
     )
-    handled = side_by_side(spark, *(partial(handle, endpoint) for endpoint in ENDPOINTS))
-    responses = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), handled, strays)
+    responses = reduce(union, [strays, lost, *map(respond, ENDPOINTS)])
     return replace_table(responses, f"{folder}/responses", ["endpoint"]).select(*strays.columns)
