@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gatehouse.sources.storage import empty_table, exists, list_names
 
 _BUCKET = "_bucket"
 _BUCKETS = 1 << 16
+_MAX_RANGES = 256
 _VERSION_FOLDER = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|changes)")
 
 
@@ -39,16 +41,16 @@ class VersionedTable:
         return _number(live[-1]) if live else None
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, one for each key. Of a bucketed table, just the buckets that have a key in ``near``."""
+        """The current rows, one for each key. A bucketed table may leave out those whose key is not in ``near``."""
         live = self._live_folders()
         if not live:
             return empty_table(self.spark, self.schema)
         wanted = "true"
         if near is not None and self.bucketed:
-            buckets = near.agg(F.collect_set(self._bucket())).first()[0]
-            wanted = f"{_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})"
+            wanted = _ranges_around(sorted(near.agg(F.collect_set(self._bucket())).first()[0]))
         reader = self.spark.read.schema(f"{self.schema}, {_BUCKET} int")
-        snapshot, *changes = (reader.parquet(f"{self.path}/{name}").where(wanted).drop(_BUCKET) for name in live)
+        snapshot, *changes = (reader.parquet(f"{self.path}/{name}") for name in live)
+        snapshot = snapshot.where(wanted).drop(_BUCKET)
         if not changes:
             return snapshot
         numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(changes))
@@ -79,9 +81,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         latest = self.latest_version()
         if latest is None or version > latest:
-            if self.bucketed:
-                rows = rows.withColumn(_BUCKET, self._bucket())
-                rows = (rows.repartitionByRange(_BUCKET) if kind == "snapshot" else rows).sortWithinPartitions(_BUCKET)
+            if self.bucketed and kind == "snapshot":
+                rows = rows.withColumn(_BUCKET, self._bucket()).orderBy(_BUCKET)
             writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self.path}/{version:010d}-{kind}")
 
@@ -96,5 +97,16 @@ class VersionedTable:
         return live
 
 
+def _ranges_around(buckets: list[int]) -> str:
+    """A condition that holds for some sorted buckets, and leaves out the widest gaps between them.
+
+    Parquet skips pages by ranges, whereas of a long list of values it uses only the least and the greatest.
+    """
+    gaps = sorted(range(1, len(buckets)), key=lambda after: buckets[after - 1] - buckets[after])
+    cuts = sorted({0, *gaps[: _MAX_RANGES - 1], len(buckets)})
+    ranges = (f"{_BUCKET} >= {buckets[start]} AND {_BUCKET} <= {buckets[end - 1]}" for start, end in pairwise(cuts))
+    return " OR ".join(ranges) or "false"
+
+
 def _number(folder: str) -> int:
     return int(_VERSION_FOLDER.fullmatch(folder)["number"])

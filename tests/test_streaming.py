@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from gatehouse.session import session_settings
 from gatehouse.streaming import replies, requests
-from gatehouse.streaming.runner import StreamOptions, for_each_batch, thin_copies
+from gatehouse.streaming.runner import STATE_SETTINGS, StreamOptions, for_each_batch, thin_copies
 from tests.builders import MISSING, at, body, land, nino, rows_of
 
 
@@ -53,6 +53,17 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     assert thinned == [(-1,)] * 3 + [(number,) for number in range(100)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_replies_to_one_request_is_spread_over_the_state_stores(spark, input_dir, output_dir):
+    land(input_dir, "provider_calls", [{"request_id": 0}])
+    land(input_dir, "provider_replies", [{"reply_id": number} for number in range(2000)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4", **STATE_SETTINGS}):
+        replies.stream_exchanges(spark, input_dir, output_dir, lanes=16)
+        state = spark.read.load(f"{output_dir}/checkpoints/exchanges", "statestore", operatorId=1, joinSide="right")
+        held = [count for _, count in rows_of(state.groupBy("partition_id").count())]
+    assert sum(held) == 2000 and max(held) < 1000
+
+
 def test_intake_routes_each_request_once(spark, input_dir, output_dir):
     land(input_dir, "applications", [creation(1, 1), creation(9, 1, operation="other")])
     requests.stream_intake(spark, input_dir, output_dir)
@@ -125,7 +136,7 @@ def test_exchanges_wait_for_late_replies_and_are_then_forgotten(spark, input_dir
     waiting = spark.read.format("statestore").options(operatorId=1, joinSide="left").load(
         f"{output_dir}/checkpoints/exchanges"
     )
-    assert rows_of(waiting, "value.request_id") == [(9,)]
+    assert rows_of(waiting, "value.request_id", "value.lane") == [(9, lane) for lane in range(4)]
 
     closed = replies.stream_exchanges(spark, input_dir, output_dir, close=True)
     assert rows_of(closed, "request_id", "state", "reply_id") == [*settled, (9, "timeout", None)]
