@@ -8,10 +8,11 @@ small side table carries each run's result into the runs beyond it.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.sources.storage import pin, stage
+from gatehouse.sources.storage import pin
 
 _KEY = "_key"
 _RUN = "_run"
@@ -69,19 +70,20 @@ def first_after(value: Column) -> Measure:
 
 def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add a column for each measure. ``order`` must tell apart the rows of a key."""
-    values = stage(df.withColumns({name: measure.value for name, measure in measures.items()}))
-    pieces = _RUNS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = pin(df.withColumns({name: measure.value for name, measure in measures.items()}))
     keyed, moment = values.withColumn(_KEY, F.struct(*keys)), F.struct(*order)
-    # Both side tables hold about one entry for each piece at most.
-    runs = keyed.join(F.broadcast(_cut_points(keyed, moment, pieces)), _KEY, "left").withColumn(_RUN, F.lit(0))
-    for bit in range((2 * pieces).bit_length(), -1, -1):
-        further = F.col(_RUN) + (1 << bit)
-        runs = runs.withColumn(_RUN, F.when(F.get(_CUTS, further - 1) <= moment, further).otherwise(F.col(_RUN)))
+    cuts = _cut_points(keyed, moment)
+    if not cuts.num_rows:
+        whole = {name: kind.combine(kind.beyond(name, keys, order), F.lit(None)) for name, kind in measures.items()}
+        return values.withColumns(whole)
+    runs = _number_runs(keyed, moment, cuts)
+    inherited = (kind.beyond(name, [_KEY], [_RUN]).alias(_carried(name)) for name, kind in measures.items())
+    # This side table has at most two rows for each cut.
     carried = (
         runs.where(F.isnotnull(_CUTS))
         .groupBy(_KEY, _RUN)
         .agg(*(kind.of_run(name, order).alias(name) for name, kind in measures.items()))
-        .select(_KEY, _RUN, *(kind.beyond(name, [_KEY], [_RUN]).alias(_carried(name)) for name, kind in measures.items()))
+        .select(_KEY, _RUN, *inherited)
     )
     return (
         runs.drop(_KEY, _CUTS)
@@ -97,12 +99,27 @@ def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _cut_points(keyed: DataFrame, moment: Column, pieces: int) -> DataFrame:
-    """For each key with more than one of ``pieces`` of the rows, the sorted moments at which a new run begins."""
-    sample = keyed.sample(min(1.0, pieces * _SAMPLES_PER_RUN / max(keyed.count(), 1)), seed=0)
-    ranked = sample.select(_KEY, moment.alias(_CUTS), F.row_number().over(Window.partitionBy(_KEY).orderBy(moment)))
-    cuts = ranked.where(ranked[2] % _SAMPLES_PER_RUN == 0)
-    return pin(cuts.groupBy(_KEY).agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS)))
+def _cut_points(keyed: DataFrame, moment: Column) -> pa.Table:
+    """For each hot key, the sorted moments at which a new run begins. There are a few for each shuffle partition."""
+    samples = _SAMPLES_PER_RUN * _RUNS_PER_PARTITION * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        keyed.sample(min(1.0, samples / max(keyed.count(), 1)), seed=0)
+        .select(_KEY, moment.alias("moment"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(_KEY).orderBy("moment")))
+        .where(F.col("rank") % _SAMPLES_PER_RUN == 0)
+        .groupBy(_KEY)
+        .agg(F.sort_array(F.collect_list("moment")).alias(_CUTS))
+        .toArrow()
+    )
+
+
+def _number_runs(keyed: DataFrame, moment: Column, cuts: pa.Table) -> DataFrame:
+    """Count the cuts of its key that each row has passed, by binary search."""
+    runs = keyed.join(F.broadcast(keyed.sparkSession.createDataFrame(cuts)), _KEY, "left").withColumn(_RUN, F.lit(0))
+    for bit in reversed(range(max(map(len, cuts[_CUTS])).bit_length())):
+        further = F.col(_RUN) + (1 << bit)
+        runs = runs.withColumn(_RUN, F.when(F.get(_CUTS, further - 1) <= moment, further).otherwise(F.col(_RUN)))
+    return runs
 
 
 def count_overlaps(df: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:

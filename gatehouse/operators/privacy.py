@@ -59,7 +59,7 @@ def build_audit_trail(events: DataFrame, access_log: DataFrame, show_nino: bool
 
 
 def split_log_prefixes(lines: DataFrame) -> DataFrame:
-    """Turn ``message`` into ``nino`` and ``correlation_id``, null without a complete prefix, and the masked ``text``."""
+    """Turn ``message`` into ``nino`` and ``correlation_id``, null without a whole prefix, and the masked ``text``."""
     named, nino, correlated, visit, rest = (F.regexp_extract("message", _LOG_PREFIXES, group) for group in range(1, 6))
     parts = {"nino": F.when(named != "", nino), "correlation_id": F.when(correlated != "", visit), "text": mask(rest)}
     return lines.withColumns(parts).drop("message")
@@ -70,9 +70,10 @@ def requests_behind(lines: DataFrame, access_log: DataFrame, within: timedelta =
     requests = attach_correlation_id(access_log).select("correlation_id", "ts", "request_id").distinct()
     timeline = lines.select("correlation_id", "ts", "log_id").unionByName(requests, allowMissingColumns=True)
     request = last_before(F.when(F.isnull("log_id"), F.struct("ts", "request_id")))
+    timeline = timeline.where(F.col("correlation_id") != "")
     # A request has no log id, and nulls sort first, so it precedes the lines of its instant.
     return (
-        scan(timeline.where(F.col("correlation_id") != ""), ["correlation_id"], ["ts", "log_id", "request_id"], last=request)
+        scan(timeline, ["correlation_id"], ["ts", "log_id", "request_id"], last=request)
         .where(F.isnotnull("log_id") & (F.col("ts") <= shifted("last.ts", within)))
         .select("log_id", "last.request_id")
     )

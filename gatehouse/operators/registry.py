@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.ordered import last_before, scan, total_before
 from gatehouse.operators.outcomes import CONFLICT, CREATED, UPDATED
 from gatehouse.operators.skew import lookup
-from gatehouse.sources.storage import pin, stage
+from gatehouse.sources.storage import stage
 from gatehouse.sources.tables import SCHEMAS
 
 NO_ACCOUNT = "no_account"
@@ -118,7 +118,7 @@ def lookup_resources(queries: DataFrame, accounts: DataFrame, transactions: Data
     asked = queries.select("request_id", "ts", "resource", F.get(asked_ninos(), 0).alias("nino"))
     holders = lookup(asked, accounts.select("nino", "account_number", "email"), ["nino"])
     wants_account, wants_ledger = (F.col("resource") == name for name in ("account", "transactions"))
-    answers = pin(
+    answers = stage(
         holders.select(
             "request_id",
             "resource",
@@ -136,9 +136,8 @@ def lookup_resources(queries: DataFrame, accounts: DataFrame, transactions: Data
 
 def _ledger_as_of(queries: DataFrame, transactions: DataFrame) -> DataFrame:
     """Put queries on one timeline with the ledger, each after the entries of its instant, and run totals along it."""
-    asked_about = stage(queries.select("nino").distinct())
-    entries = lookup(transactions.select("entry_id", "nino", "ts", "amount"), asked_about, ["nino"], "left_semi")
-    entries = entries.distinct()
+    ledger = transactions.select("entry_id", "nino", "ts", "amount")
+    entries = lookup(ledger, queries.select("nino").distinct(), ["nino"], "left_semi").distinct()
     # An entry has no request id, and nulls sort first.
     timeline = scan(
         queries.unionByName(entries, allowMissingColumns=True),

@@ -70,7 +70,7 @@ def run_intake(
 
 
 def run_configured_intake(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare two settings of ``run_intake``, each in a folder of its own: validation ``off``, and a ``revised`` schema.
+    """Compare two settings of ``run_intake``, each in its own folder: validation ``off``, and a ``revised`` schema.
 
     The revision requires an email, drops the fifth address line and the version, and allows unknown keys at the root.
     """
@@ -81,7 +81,8 @@ def run_configured_intake(spark: SparkSession, input_dir: str, output_dir: str |
     del contact["properties"]["address5"], revised["properties"]["version"]
 
     def run(setting: str, **screening) -> DataFrame:
-        return run_intake(spark, input_dir, f"{folder}/{setting}", **screening).select(F.lit(setting).alias("setting"), "*")
+        result = run_intake(spark, input_dir, f"{folder}/{setting}", **screening)
+        return result.select(F.lit(setting).alias("setting"), "*")
 
     runs = partial(run, "off", validate=False), partial(run, "revised", rules=tuple(rules_from_json_schema(revised)))
     return reduce(DataFrame.unionByName, side_by_side(spark, *runs))
