@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from gatehouse.cli import COMMANDS
 from gatehouse.session import build_session, session_settings
 from tests.awkward import write_awkward_tables
+from tests.builders import land, rows_of
 from tests.settings import AS_IF_LARGE, FAR_FROM_UTC
 
 
@@ -63,3 +65,15 @@ def input_dir(spark, tmp_path) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def report(spark, input_dir):
+    """Run a command on some tables, with every row of a log delivered twice, and give its sorted rows."""
+
+    def run(command: str, **tables: list[dict]) -> list[tuple]:
+        for table, rows in tables.items():
+            land(input_dir, table, rows if table in ("accounts", "claimants", "proposed_rules") else rows * 2)
+        return rows_of(COMMANDS[command](spark, input_dir))
+
+    return run

@@ -98,7 +98,7 @@ def provider(tmp_path):
 
 def submit(folder, submissions, refused=()):
     """Land rows of request id, second, operation and body, with their sign-ins."""
-    rows = [{"request_id": i, "ts": at(second), "operation": kind, "body": text} for i, second, kind, text in submissions]
+    rows = [{"request_id": i, "ts": at(s), "operation": kind, "body": text} for i, s, kind, text in submissions]
     land(folder, "applications", rows)
     land(folder, "access_log", [{"request_id": row[0]} for row in submissions if row[0] not in refused])
     for table in ("account_queries", "claimant_checks"):
@@ -123,7 +123,8 @@ def test_every_reply_and_failure_is_recorded_and_the_endpoints_can_read_them(spa
         (6, nino(1), 4, "transport_error", None, "ValueError: odd"),
     ]
     Path(input_dir, "provider_replies.parquet").symlink_to(f"{output_dir}/provider_replies.parquet")
-    assert rows_of(create_accounts(spark, input_dir), "request_id", "outcome", "account_number", "error_detail")[:3] == [
+    responses = create_accounts(spark, input_dir)
+    assert rows_of(responses, "request_id", "outcome", "account_number", "error_detail")[:3] == [
         (1, "created", "000001", None),
         (2, "transport_error", None, None),
         (6, "transport_error", None, "ValueError: odd"),
@@ -149,13 +150,14 @@ def test_a_stop_and_a_resume_keep_each_persons_order_and_send_nothing_twice(spar
 
 
 @pytest.mark.parametrize(("failure", "doubtful"), [("crash", [8, 9, 10, 11]), (SystemExit(1), [10, 11])])
-def test_a_crash_leaves_one_claim_in_doubt_and_repeats_no_call(spark, input_dir, output_dir, provider, failure, doubtful):
+def test_a_crash_leaves_calls_in_doubt_and_repeats_none(spark, input_dir, output_dir, provider, failure, doubtful):
     submit(input_dir, [(number, number, "create", body({"/nino": nino(number)})) for number in range(20)])
     with pytest.raises((PySparkException, Py4JJavaError)):
         deliver_outbox(spark, input_dir, output_dir, transport=provider({10: failure}), connections=1, claim_size=4)
     ledger = deliver_outbox(spark, input_dir, output_dir, transport=provider())
     assert provider.calls() == [number for number in range(20) if number != 11]
-    assert rows_of(ledger, "request_id", "state") == [(n, "in_doubt" if n in doubtful else "replied") for n in range(20)]
+    states = [(number, "in_doubt" if number in doubtful else "replied") for number in range(20)]
+    assert rows_of(ledger, "request_id", "state") == states
 
 
 def test_written_outboxes_and_released_rows_are_delivered(spark, input_dir, output_dir, tmp_path, provider):

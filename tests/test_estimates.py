@@ -192,6 +192,23 @@ def test_templates_merge_parameters_and_show_up_a_new_failure(spark, input_dir):
     ]
 
 
+def test_different_refusals_with_one_ending_keep_their_own_templates(report):
+    refusals = [
+        f"{reason} for this application"
+        for reason in (
+            "Nominated account is needed",
+            "Applicant age is wrong",
+            "Postal address is incomplete",
+            "Email contact is unavailable",
+            "Chosen country is excluded",
+            "Sort code is unknown",
+        )
+    ]
+    replies = [{"reply_id": i, "upstream_status": 400, "response_body": text} for i, text in enumerate(refusals)]
+    found = report("cluster_log_messages", provider_replies=replies, service_logs=[])
+    assert [template for _, template, *_ in found] == sorted(refusals)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_planted_callers_rank_first_for_the_right_reason(spark, input_dir):
     visits = [

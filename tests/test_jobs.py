@@ -164,7 +164,7 @@ def test_daily_intake_resumes_after_a_pause_and_a_half_written_run(spark, awkwar
     first_day = Path(output_dir, "decisions", folders(f"{output_dir}/decisions")[0])
     first_files = set(first_day.iterdir())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "upsert", stop)
+        patch.setattr(VersionedTable, "replace", stop)
         intake.resume_daily_intake(spark, awkward_dir, output_dir)
     intake.resume_daily_intake(spark, awkward_dir, output_dir, before=TUESDAY)
     intake.resume_daily_intake(spark, awkward_dir, output_dir)

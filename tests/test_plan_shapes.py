@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatehouse.cli import COMMANDS
+from gatehouse.operators.ordered import scan, total_before
 from gatehouse.operators.screen import is_accepted, screen_applications
 from gatehouse.sources.tables import read_table
 
@@ -38,6 +40,12 @@ def test_pairing_shuffles_each_log_once(spark, data_root, plan_of):
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
 
 
+def test_a_scan_shuffles_its_rows_once(spark, plan_of):
+    rows = spark.range(5000).withColumns({"key": F.col("id") % 2, "payload": F.col("id").cast("string")})
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(scan(rows, ["key"], ["id"], sum=total_before(F.col("id")))))
+    assert sum("payload" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("name", ["count_errors", "fit_latency_model", "top_provider_errors"])
 def test_reply_bodies_stay_out_of_shuffles(spark, sample_dir, plan_of, name):
     shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(COMMANDS[name](spark, sample_dir)))
