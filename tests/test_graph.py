@@ -84,6 +84,14 @@ def edit_distance(first: str, second: str) -> int:
     return min(replaced, edit_distance(first[1:], second) + 1, edit_distance(first, second[1:]) + 1)
 
 
+def test_a_crowded_block_of_long_names_with_one_forename(spark):
+    generator = random.Random(6)
+    names = ["robin " + "".join(generator.choices("abcdefgh", k=300)) for _ in range(3000)]
+    names += [names[0][:100] + names[0][101:] + "x", "z" + names[1][1:]]
+    people = frame(spark, "id int, area int, name string", [(number, 0, name) for number, name in enumerate(names)])
+    assert rows_of(similar_pairs(people, ["area"], 2)) == [(0, 3000, 2), (1, 3001, 1)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("max_distance", [1, 2])
 def test_similar_pairs_in_crowded_and_small_blocks(spark, max_distance):
