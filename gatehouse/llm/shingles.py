@@ -67,6 +67,14 @@ def minhash_sketches(docs: DataFrame, width: int, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def least_shingles(texts: pa.Array, width: int) -> np.ndarray:
+    """A single MinHash of each text, which two texts share with the chance of their similarity. Without words, 0."""
+    shingles, sizes = _distinct_shingles(texts, width)
+    least = np.zeros(len(texts), np.uint64)
+    least[sizes > 0] = shingles[bounds_of(sizes)[:-1][sizes > 0]]
+    return least.view(np.int64)
+
+
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, end to end, and how many each text has."""
     words = split_words(pc.ascii_lower(texts))

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from gatehouse.llm.arrays import HashIndex, bounds_of, enumerate_groups, run_heads, text_batches, text_slices
 from gatehouse.llm.factorization import FactorizationMachine, SparseRows, fit_factorization_machine
 from gatehouse.llm.sampling import bounded_sample
+from gatehouse.llm.shingles import least_shingles
 from gatehouse.llm.words import alphanumeric, hash_stems, hash_words, split_words
+from gatehouse.sources.storage import stage
 
 STEM_BYTES = (4, 6, 8)
 # The G statistic that chance alone gives one term in a thousand.
 MIN_EVIDENCE = 10.83
 
 _PADDING_WORDS = 100
+_SHINGLE_WORDS = 5
 # A term's hash leaves this many low bits free for the number of a row in its batch.
 _ROW_BITS = 20
 
@@ -56,11 +59,13 @@ def fit_toxicity(
     """Learn from the whole ``text`` of at most ``max_examples`` documents that ``labels`` marks ``toxic`` 0 or 1.
 
     The ``max_terms`` terms whose presence depends most on the label become the features. Rows without an id or a label
-    are left out, and a document with both labels is toxic. Without any example, every text gets a low score.
+    are left out, and a document with both labels is toxic. Copies with the same label count once, as do most near
+    copies. Without any example, every text gets a low score. The corpus is scanned once.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     chosen = bounded_sample(known, "doc_id", max_examples).toArrow()
     examples = docs.select("doc_id", "text").join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
+    examples = stage(_without_copies(examples))
     vocabulary = _select_terms(examples, max_terms)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +77,7 @@ def fit_toxicity(
             yield batch.select(["doc_id", "toxic"]).append_column("columns", columns).append_column("values", values)
 
     encoded = examples.mapInArrow(encode, "doc_id bigint, toxic boolean, columns array<int>, values array<float>")
-    table = encoded.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    table = encoded.toArrow().sort_by("doc_id")
     rows, _ = enumerate_groups(pc.list_value_length(table["columns"]).to_numpy())
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
     features = SparseRows(len(table), rows, columns.astype(np.int64), values.astype(np.float64))
@@ -95,6 +100,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score("text"))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The first example of each MinHash and label. Else every word of a much-copied text would pass for evidence."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            yield batch.append_column("minhash", pa.array(least_shingles(batch["text"], _SHINGLE_WORDS)))
+
+    return (
+        examples.mapInArrow(sketch, "doc_id bigint, text string, toxic boolean, minhash bigint")
+        .groupBy("minhash", "toxic")
+        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
+        .select("first.*", "toxic")
+    )
+
+
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the hash of every occurrence of a term, and the number of words in each row."""
     words = split_words(pc.utf8_lower(texts), alphanumeric)

@@ -29,6 +29,16 @@ def test_pairs_of_terms_decide_on_unseen_texts(spark):
     assert all((score >= TOXIC_SCORE) == PHRASES[number % 10][1] for number, score in scores)
 
 
+def test_a_flood_of_near_copies_does_not_make_their_harmless_words_toxic(spark):
+    harmless = " ".join(f"{letter}garden" for letter in "abcdefghijklmnopqrstuvxyz")
+    rows = [(number, text(number, 40) + " rotten" * 2 * (number % 5 == 0)) for number in range(400)]
+    flood = [(number, f"{harmless} rotten rotten {number % 2}") for number in range(400, 600)]
+    labels = frame(spark, LABELS, [(number, int(number % 5 == 0 or number >= 400)) for number in range(600)])
+    model = fit_toxicity(documents(spark, rows + flood), labels)
+    unseen = documents(spark, [(1, harmless), (2, text(1000, 40) + " rotten rotten")])
+    assert rows_of(score_toxicity(unseen, model), "doc_id", F.col("score") >= TOXIC_SCORE) == [(1, False), (2, True)]
+
+
 def test_odd_rows(spark):
     rows = [(number, text(number, 30) + " Rotten" * 2 * (number % 5 == 0)) for number in range(200)]
     odd = [(None, "rotten rotten"), (200, None), (201, ""), (202, text(1, 100_000) + " ROTTEN" * 2000)]
