@@ -4,7 +4,10 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from gatehouse.llm import queries
+from gatehouse.llm.fixity import audit_replicas, read_replicas
 from gatehouse.session import build_session
 
 COMMANDS = (
@@ -20,17 +23,34 @@ COMMANDS = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that ``argv`` names, and write its result as a new Parquet table."""
-    parser = argparse.ArgumentParser(prog="gatehouse.llm", description="Run a job on a folder of corpus tables.")
-    subcommands = parser.add_subparsers(metavar="command", required=True)
+def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``COMMANDS``, and one for auditing archives."""
+    parser = argparse.ArgumentParser(prog="gatehouse.llm", description="Run a job on corpus tables or archives.")
+    subcommands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for function in COMMANDS:
         command = subcommands.add_parser(function.__name__, help=inspect.getdoc(function).replace("%", "%%"))
         command.add_argument("--input", required=True, help="the folder to read from")
-        command.add_argument("--output", required=True, help="the table to write, which must not exist yet")
         command.set_defaults(function=function)
-    arguments = parser.parse_args(argv)
-    spark = build_session(f"gatehouse {arguments.function.__name__}")
+    audit = subcommands.add_parser(audit_archives.__name__, help=inspect.getdoc(audit_archives))
+    audit.add_argument("--replica", dest="input", required=True, action="append", nargs=2, metavar=("NAME", "FOLDER"))
+    audit.set_defaults(function=audit_archives)
+    for command in subcommands.choices.values():
+        command.add_argument("--output", required=True, help="the table to write, which must not exist yet")
+    return parser
+
+
+def audit_archives(spark: SparkSession, replicas: Sequence[Sequence[str]]) -> DataFrame:
+    """Locate the records in which replicas of a folder of WARC files differ."""
+    folders = dict(replicas)
+    if len(folders) < len(replicas):
+        raise ValueError("Each replica needs a name of its own.")
+    return audit_replicas(read_replicas(spark, folders), list(folders))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names, and write its result as a new Parquet table."""
+    arguments = build_parser().parse_args(argv)
+    spark = build_session(f"gatehouse {arguments.command}")
     arguments.function(spark, arguments.input).write.parquet(arguments.output)
 
 

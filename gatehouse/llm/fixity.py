@@ -6,8 +6,10 @@ branches. Each byte is read once where it lies, and only digests are shuffled.
 """
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatehouse.llm.warc import split_records
-from gatehouse.sources.storage import stage
+from gatehouse.sources.storage import qualified, stage
 
 # From the lowest nodes to the root, each level's ranges are two to this power bytes wide.
 RANGE_BITS = (16, 21, 26, 63)
@@ -34,17 +36,18 @@ _LEAF = pa.schema(
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The WARC files in each replica's folder, as ``audit_replicas`` takes them. A task holds one file at a time."""
-    parts = [
-        spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").select(
-            F.lit(replica).alias("replica"),
-            F.col("_metadata.file_name").alias("file"),
-            F.lit(0).alias("offset"),
-            "content",
-        )
-        for replica, folder in folders.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """The WARC files at any depth below each replica's folder, as ``audit_replicas`` takes them.
+
+    A ``file`` is named by its path from that folder. A task holds one file at a time, and Spark refuses one over 2 GB.
+    """
+
+    def read(replica: str, folder: str) -> DataFrame:
+        depth = len(re.findall("[^/]+", qualified(spark, folder)))
+        files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+        name = F.element_at(F.split("path", "/+", depth + 1), -1)
+        return files.select(F.lit(replica).alias("replica"), name.alias("file"), F.lit(0).alias("offset"), "content")
+
+    return reduce(DataFrame.unionByName, starmap(read, folders.items()))
 
 
 def audit_replicas(archives: DataFrame, replicas: Sequence[str]) -> DataFrame:

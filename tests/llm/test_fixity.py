@@ -7,6 +7,7 @@ import hashlib
 import pytest
 
 from gatehouse.llm import fixity
+from gatehouse.llm.__main__ import main
 from gatehouse.llm.fixity import audit_replicas, read_replicas
 from gatehouse.llm.warc import split_records
 from tests.builders import frame, rows_of
@@ -80,6 +81,22 @@ def test_every_kind_of_fault_is_located_in_stored_files(spark, tmp_path):
     assert len(set(rows_of(audit.where("file = 'intact.warc'"), "root", "n_records"))) == 1
 
 
+def test_the_command_tells_files_of_one_name_apart_by_their_folders(spark, tmp_path, output_dir):
+    first, second = tmp_path / "crawl", tmp_path / "off site" / "crawl"
+    stored = {first: [record(1), record(2)], second: [record(1), flipped(record(2))]}
+    for root, contents in stored.items():
+        for segment, content in enumerate(contents):
+            (root / f"segments/{segment}").mkdir(parents=True)
+            (root / f"segments/{segment}/part.warc").write_bytes(content)
+    main(["audit_archives", "--replica", "a", str(first), "--replica", "b", f"{second}/", "--output", output_dir])
+    assert rows_of(spark.read.parquet(output_dir), "file", "replica", "fault") == [
+        ("segments/0/part.warc", "a", None),
+        ("segments/0/part.warc", "b", None),
+        ("segments/1/part.warc", "a", None),
+        ("segments/1/part.warc", "b", "altered"),
+    ]
+
+
 def test_only_the_mismatching_branch_of_a_long_file_is_searched(spark, monkeypatch):
     records = [record(number) for number in range(2000)]
     head, tail = b"".join(records[:700]), b"".join(records[700:])
