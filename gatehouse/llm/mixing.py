@@ -6,13 +6,17 @@ block. So any stretch of the mix, not only the whole, has nearly the target prop
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gatehouse.llm.words import count_words, first_words
+from gatehouse.operators.skew import lookup
+from gatehouse.sources.storage import stage
+
 # Weights are configuration, so the list of sources has to be small. More than this many is an error.
 MAX_SOURCES = 100_000
 ROWS_PER_RUN = 100_000
@@ -57,6 +61,41 @@ def mix_sources(
     Repeated rows and rows without an id are documents of their own. Other columns are ignored, and an empty table
     gives an empty mix.
     """
+    return _lay_out(docs, targets, block_tokens, seed).drop("size", "taken")
+
+
+def mix_documents(
+    docs: DataFrame,
+    set_targets: Callable[[dict[Source, int]], Mapping[Source, float]],
+    block_words: int = 2048,
+    seed: int = 0,
+) -> DataFrame:
+    """Produce the mix itself: one row of ``docs`` for each time that it is read. Tokens are words here.
+
+    ``set_targets`` turns the words that each ``source`` has into the words to take from it. A document appears once in
+    each ``epoch`` that reaches it, and not at all if none does. The last one of a source is cut where the target is
+    met. ``taken`` counts the words of the row's ``text``, which starts at ``offset`` in block ``slot`` of the mix and
+    goes on in the next blocks of its source. Texts are shuffled once, however often they are read.
+
+    Null and empty texts are never read, and long ones are read whole. Nulls and repeated rows are treated as by
+    ``mix_sources``. Other columns pass through, except that those named like a new one are replaced.
+    """
+    placing = ["epoch", "slot", "offset", "taken"]
+    docs = docs.drop(*placing)
+    # Ids may be null or repeated, so rows are found again by a digest of all their values.
+    row = F.struct("*")
+    key = F.unhex(F.md5(F.to_json(row)))
+    sized = stage(docs.select(key.alias("doc_id"), "source", count_words(F.col("text")).alias("size")))
+    pieces = _lay_out(sized, set_targets(source_sizes(sized)), block_words, seed)
+    readings = stage(pieces.where("start = 0").select("doc_id", *placing, F.expr("taken < size AS cut")))
+    rows = docs.select(key.alias("doc_id"), row.alias("row")).dropDuplicates(["doc_id"])
+    text = F.when(F.col("cut"), first_words(F.col("row.text"), F.col("taken"))).otherwise(F.col("row.text"))
+    mixed = lookup(readings, rows, ["doc_id"], "inner")
+    return mixed.withColumn("row", F.col("row").withField("text", text)).select("row.*", *placing)
+
+
+def _lay_out(docs: DataFrame, targets: Mapping[Source, float], block_tokens: int, seed: int) -> DataFrame:
+    """The pieces of a mix, each with the ``size`` of its document and the tokens ``taken`` from it in that epoch."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "source", F.col("size").cast("bigint")).where(F.col("size") > 0)
     sizes = source_sizes(docs)
@@ -94,6 +133,8 @@ def mix_sources(
             "doc_id",
             (begin - first).alias("start"),
             (F.least(end, block_start + block_tokens) - begin).alias("tokens"),
+            "size",
+            (end - first).alias("taken"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.decontamination import find_contamination
 from gatehouse.llm.main_text import extract_main_text, fit_extractor
-from gatehouse.llm.mixing import mix_sources, share_budget, source_sizes
+from gatehouse.llm.mixing import Source, mix_sources, share_budget, source_sizes
 from gatehouse.llm.near_duplicates import group_near_duplicates
 from gatehouse.llm.pseudonyms import pseudonymise
 from gatehouse.llm.quality import judge_quality
@@ -17,7 +17,7 @@ from gatehouse.llm.repeated_passages import remove_repeated_passages
 from gatehouse.llm.tables import read_corpus
 from gatehouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from gatehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, label_by_host_words
-from gatehouse.llm.words import WORD_PATTERN
+from gatehouse.llm.words import count_words
 from gatehouse.sources.storage import stage
 
 # Sources take these weights in turn, in order of their names.
@@ -59,12 +59,16 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return fit_toxicity(read_corpus(spark, folder, "documents"), labels)
 
 
+def word_targets(sizes: dict[Source, int]) -> dict[Source, float]:
+    """How many words to take from each source, given how many each has, in order of their names."""
+    return share_budget(sizes, dict(zip(sizes, cycle(SOURCE_WEIGHTS))), MIX_SIZE * sum(sizes.values()), MAX_EPOCHS)
+
+
 def words_taken(docs: DataFrame) -> DataFrame:
     """Mix documents by words, and give for each how many the mix has ``taken`` and the ``pieces`` that it reads."""
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    sized = stage(docs.select("doc_id", "source", size.alias("size")))
+    sized = stage(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")))
     sizes = source_sizes(sized)
-    targets = share_budget(sizes, dict(zip(sizes, cycle(SOURCE_WEIGHTS))), MIX_SIZE * sum(sizes.values()), MAX_EPOCHS)
+    targets = word_targets(sizes)
     plan = {
         "planned": pa.array(list(sizes), pa.string()),
         "source_size": pa.array(list(sizes.values()), pa.int64()),

@@ -5,11 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import GOLDEN, bounds_of, enumerate_groups, scramble
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -22,6 +25,16 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def count_words(text: Column) -> Column:
+    """The number of words in a text, which is 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its first ``count`` words, with their spacing as it was."""
+    return F.array_join(F.slice(F.split(text, _WORD_END), 1, count.cast("int")), "")
+
+
 def not_space(data: np.ndarray) -> np.ndarray:
     """Mark the UTF-8 bytes that ``WORD_PATTERN`` takes."""
     return (data - np.uint8(0x09) > 4) & (data != 0x20)

@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.llm.mixing import mix_sources, share_budget
+from gatehouse.llm.mixing import mix_documents, mix_sources, share_budget
 from gatehouse.llm.queries import source_mix, words_taken
 from gatehouse.session import session_settings
 from tests.builders import frame, rows_of
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import text, with_clashes, words_of
 
 SCHEMA = "doc_id bigint, source string, size bigint"
+TEXTS = "doc_id bigint, text string, source string"
 
 
 def test_the_excess_of_full_sources_is_shared_again_until_none_is_over():
@@ -50,9 +51,40 @@ def test_odd_rows_and_tiny_targets(spark):
     assert rows_of(mix.groupBy("doc_id").sum("tokens")) == [(None, 2), (3, 10), (4, 10**7), (5, 1)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_mixed_texts_hold_each_target_exactly(spark):
+    rows = [(number, text(number, 1 + number % 40), ["a", "b", None][number % 3]) for number in range(300)]
+    rows += [(300, "the same row", "a")] * 2000
+    docs, targets = frame(spark, TEXTS, rows), {"a": 12_000, "b": 500, None: 2500}
+    mixed = rows_of(mix_documents(docs, lambda sizes: targets, block_words=32))
+    assert rows_of(mix_documents(docs.repartition(3), lambda sizes: targets, block_words=32)) == mixed
+
+    words, cut = Counter(), Counter()
+    for doc_id, value, source, _, _, _, taken in mixed:
+        assert rows[doc_id][1].startswith(value) and len(words_of(value)) == taken
+        words[source] += taken
+        cut[source] += value != rows[doc_id][1]
+    assert words == targets and max(cut.values()) == 1
+    assert len({(slot, offset) for *_, slot, offset, _ in mixed}) == len(mixed)
+    assert {(source, epoch) for _, _, source, epoch, *_ in mixed} == {("a", 0), ("a", 1), ("b", 0), (None, 0), (None, 1)}
+
+
+def test_odd_texts_in_a_mix(spark):
+    long = text(1, 100_000)
+    rows = [(None, "one", "a"), (None, "two words ", "a"), (1, None, "a"), (2, " ", "a"), (3, long, "a")]
+    docs = with_clashes(frame(spark, TEXTS, [*rows, (3, " x\t😀\n\ny z", "b")]), "row", "cut", "size", "taken")
+    mixed = mix_documents(docs, lambda sizes: {"a": sizes["a"], "b": 2})
+    assert rows_of(mixed, "doc_id", "text", "taken", F.concat("row", "cut", "size") == "clash" * 3) == [
+        (None, "one", 1, True),
+        (None, "two words ", 2, True),
+        (3, " x\t😀", 2, True),
+        (3, long, 100_000, True),
+    ]
+
+
 def test_weights_go_by_code_point_with_null_last(spark):
     rows = [(1, "x " * 100, "Z"), (2, "x " * 100, "a"), (3, "x " * 100, "é"), (4, "x " * 100, None), (5, None, "a")]
-    taken = words_taken(frame(spark, "doc_id bigint, text string, source string", rows))
+    taken = words_taken(frame(spark, TEXTS, rows))
     assert rows_of(taken, "doc_id", "size", "source_size", F.round("target", 1), "taken") == [
         (1, 100, 100, 200, 200),
         (2, 100, 100, 133.3, 133),
@@ -64,6 +96,7 @@ def test_weights_go_by_code_point_with_null_last(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(mix_sources(frame(spark, SCHEMA, []), {"a": 5})) == []
+    assert rows_of(mix_documents(frame(spark, TEXTS, []), dict)) == []
 
 
 def test_the_sample_corpus(spark, sample_dir):
