@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.decontamination import remove_contaminated
+from gatehouse.llm.mixing import mix_documents
 from gatehouse.llm.near_duplicates import group_near_duplicates
 from gatehouse.llm.pseudonyms import pseudonymise
-from gatehouse.llm.queries import TOXIC_SCORE, pseudonym_key, toxicity_model, words_taken
+from gatehouse.llm.queries import TOXIC_SCORE, pseudonym_key, toxicity_model, word_targets
 from gatehouse.llm.tables import read_corpus
 from gatehouse.llm.toxicity import score_toxicity
 from gatehouse.sources.storage import new_folder, stage
@@ -45,13 +46,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document the number of words ``taken`` from it, and the ``pieces`` that place them in the mix.
+    """Repeat and leave out documents until each source meets its target, and place them by ``slot`` and ``offset``.
 
-    Every row stays. One without words has no pieces, and rows that share an id and a source share their figures.
+    There is one row for each reading of a document, and none for a null or empty text. A null source is a source like
+    any other, and repeated rows and rows without an id are documents of their own.
     """
-    taken = words_taken(docs).withColumnsRenamed({"doc_id": "mixed_id", "source": "mixed_source"})
-    same = F.expr("doc_id <=> mixed_id AND source <=> mixed_source")
-    return docs.select(COLUMNS).join(taken, same).drop("mixed_id", "mixed_source")
+    mixed = mix_documents(docs.select(COLUMNS), word_targets)
+    return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [

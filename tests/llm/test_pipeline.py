@@ -2,14 +2,14 @@
 
 import pytest
 
-from corpus_pipeline import COLUMNS, STAGES, run
+from corpus_pipeline import COLUMNS, STAGES, mix, run
 from gatehouse.llm.queries import KEY_SETTING
 from gatehouse.llm.tables import SCHEMAS
 from gatehouse.session import session_settings
 from gatehouse.sources.storage import stage
 from gatehouse.sources.tables import table_path
 from tests.builders import frame, rows_of
-from tests.llm.corpus import text, with_clashes
+from tests.llm.corpus import text, with_clashes, words_of
 
 CARD = "4111111111111111"
 TEXTS = {number: text(number, 60) + " rotten" * 3 * (number % 4 == 0) for number in range(100)}
@@ -44,9 +44,9 @@ def folder(spark, tmp_path):
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     docs = frame(spark, SCHEMAS["documents"], [*DOCUMENTS, DOCUMENTS[3], (None, "no id", None, None, None)])
     dropped = {}
-    for name, apply in STAGES:
+    for name, apply in STAGES[:-1]:
         result = stage(apply(spark, with_clashes(docs, "score", "kept", "size", "n_replaced"), folder))
-        assert result.columns == COLUMNS or name == "mixing"
+        assert result.columns == COLUMNS
         dropped[name] = [doc_id for (doc_id,) in rows_of(docs.select("doc_id").exceptAll(result.select("doc_id")))]
         docs = result
     assert dropped == {
@@ -54,12 +54,15 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
         "near_duplicates": [3, 101, 102],
         "decontamination": [103],
         "pseudonyms": [],
-        "mixing": [],
     }
-    mixed = {row.doc_id: row for row in docs.collect()}
-    assert [doc_id for doc_id, row in mixed.items() if row.text != TEXTS.get(doc_id, "no id")] == [104]
-    taken, size = docs.groupBy().sum("taken", "size").first()
-    assert taken == pytest.approx(1.5 * size, abs=2)
+    kept = dict(rows_of(docs, "doc_id", "text"))
+    assert [doc_id for doc_id, value in kept.items() if value != TEXTS.get(doc_id, "no id")] == [104]
+
+    mixed = rows_of(mix(spark, with_clashes(docs, "size", "taken", "slot"), folder), "doc_id", "text", "n_chars")
+    assert all(kept[doc_id].startswith(value) and len(value) == n_chars for doc_id, value, n_chars in mixed)
+    size = sum(len(words_of(value)) for value in kept.values())
+    assert sum(len(words_of(value)) for _, value, _ in mixed) == pytest.approx(1.5 * size, abs=2)
+    assert set(kept) - {doc_id for doc_id, _, _ in mixed} == {105, 106}
 
 
 def test_an_empty_corpus(spark, folder):
