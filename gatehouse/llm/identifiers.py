@@ -11,11 +11,19 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from gatehouse.llm.feistel import Permutation
 
 MONTHS = "January February March April May June July August September October November December".split()
+# The small letters that change in a mailbox: plain Latin, accented Latin, Greek and Cyrillic. Each has one capital.
+LETTERS = (
+    ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _VALID_SSN = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}")
+_LOWER = str.maketrans("".join(LETTERS).upper(), "".join(LETTERS))
 _HEX_ALPHABETS = (digits + "abcdef", digits + "ABCDEF")
 
 
@@ -105,9 +113,8 @@ def _date(text: str, permute: Permutation) -> str | None:
 def _email(text: str, permute: Permutation) -> str:
     """The mailbox changes and the domain stays. Spellings that differ in letter case stay linked."""
     mailbox, domain = text.split("@")
-    lowered = mailbox.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
-    mapped = permute.of_text(lowered, [digits, ascii_lowercase], f"email {domain.lower()}")
-    return "".join(new.upper() if old in ascii_uppercase else new for old, new in zip(mailbox, mapped)) + "@" + domain
+    mapped = permute.of_text(mailbox.translate(_LOWER), [digits, *LETTERS], f"email {domain.lower()}")
+    return "".join(new.upper() if ord(old) in _LOWER else new for old, new in zip(mailbox, mapped)) + "@" + domain
 
 
 def _secret(text: str, permute: Permutation) -> str:

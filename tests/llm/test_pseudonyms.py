@@ -51,6 +51,9 @@ def test_a_permutation_moves_every_value_and_can_be_undone(size):
         ("date", "29.02.2000"),
         ("date", "12/25/1980"),
         ("email", "robin.42@mail7.example.com"),
+        ("email", "Ирина@example.com"),
+        ("email", "ΕΛΕΝΗ@example.com"),
+        ("email", "Éü@example.com"),
         ("secret", 'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'),
         ("secret", "API_KEY: made_Up-0123456789xyz"),
     ],
