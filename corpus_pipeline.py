@@ -24,12 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one of its repeated rows.
 
-    Documents without words or without an id are copies of nothing, and stay.
+    Documents without words or without an id are copies of nothing, and stay. Different texts under one id all stay,
+    unless each is a copy of an earlier document.
     """
     docs = docs.select(COLUMNS)
-    verdicts = group_near_duplicates(docs, threshold=0.8).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    verdicts = group_near_duplicates(docs, threshold=0.8).dropna(subset="doc_id")
+    verdicts = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("count"))
     affected = stage(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    repeated = docs.join(affected.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    repeated = docs.join(affected.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     untouched = docs.join(affected, "doc_id", "left_anti")
     return untouched if affected.where("kept").isEmpty() else untouched.unionByName(repeated)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import COLUMNS, STAGES, mix, run
+from corpus_pipeline import COLUMNS, STAGES, drop_near_duplicates, mix, run
 from gatehouse.llm.queries import KEY_SETTING
 from gatehouse.llm.tables import SCHEMAS
 from gatehouse.session import session_settings
@@ -65,6 +65,12 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     assert set(kept) - {doc_id for doc_id, _, _ in mixed} == {105, 106}
 
 
+def test_different_texts_under_one_id_are_not_taken_for_repeated_rows(spark):
+    rows = [(1, text(1, 30)), (1, text(1, 30)), (1, text(2, 30)), (2, text(2, 30))]
+    docs = frame(spark, SCHEMAS["documents"], [(*row, None, None, None) for row in rows])
+    assert rows_of(drop_near_duplicates(spark, docs, ""), "doc_id", "text") == sorted(rows[1:3])
+
+
 def test_an_empty_corpus(spark, folder):
     frame(spark, SCHEMAS["documents"], []).write.mode("overwrite").parquet(table_path(folder, "documents"))
     assert rows_of(run(spark, folder)) == []
