@@ -1,5 +1,7 @@
 """Who qualifies for the scheme: claimant checks, their live answers, and the earnings threshold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from gatehouse.operators import claimants
 from gatehouse.operators.ordered import last_before, scan
 from gatehouse.operators.outcomes import claimant_answers
 from gatehouse.plans.inputs import accepted_requests, distinct_replies, distinct_requests
+from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE
+from gatehouse.records.rules import Rule
 from gatehouse.sources.tables import read_table
 
 
@@ -47,12 +51,15 @@ def audit_claimant_answers(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def eligibility_at_application(spark: SparkSession, input_dir: str) -> DataFrame:
+def eligibility_at_application(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Attach to each accepted application the latest claimant answer that was known when it was made."""
     named = _live_answers(spark, input_dir).where(F.isnotnull("nino"))
     answers = distinct_replies(named, "nino", "ts", "claimant", "within_threshold")
     answer = F.when(F.isnotnull("reply_id"), F.struct("ts", "reply_id", "claimant", "within_threshold"))
-    timeline = accepted_requests(spark, input_dir, CREATE).unionByName(answers, allowMissingColumns=True)
+    accepted = accepted_requests(spark, input_dir, CREATE, validate=validate, rules=rules)
+    timeline = accepted.unionByName(answers, allowMissingColumns=True)
     # An answer has no request id here, and nulls sort first, so it precedes an application of the same instant.
     return (
         scan(timeline, ["nino"], ["ts", "request_id", "reply_id"], known=last_before(answer))

@@ -1,5 +1,7 @@
 """Signs of misuse: shared details, double identities and callers who probe the gateway."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,22 @@ from gatehouse.operators.screen import is_accepted, submitted_email
 from gatehouse.operators.similarity import similar_pairs
 from gatehouse.operators.skew import lookup
 from gatehouse.plans.inputs import accepted_requests, distinct_requests, screened_rows
+from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import request_order
+from gatehouse.records.rules import Rule
 from gatehouse.sources.storage import pin, stage
 from gatehouse.sources.tables import read_table
 
 
-def shared_bank_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+def shared_bank_accounts(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Find bank accounts that several people nominate. Many roll numbers mark a harmless pooled account."""
     nominations = accepted_requests(
         spark,
         input_dir,
+        validate=validate,
+        rules=rules,
         sort_code=F.col("record.nbaDetails.sortCode"),
         account_number=F.col("record.nbaDetails.accountNumber"),
         roll_number=F.col("record.nbaDetails.rollNumber"),
@@ -40,7 +48,14 @@ def shared_bank_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def duplicate_applicants(spark: SparkSession, input_dir: str, *, max_distance: int = 2) -> DataFrame:
+def duplicate_applicants(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    max_distance: int = 2,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
+) -> DataFrame:
     """Find people who seem to have applied under two NINOs: same birth date and postcode, and nearly the same name."""
     identity = F.struct(
         F.col("record.dateOfBirth").alias("born"),
@@ -48,7 +63,7 @@ def duplicate_applicants(spark: SparkSession, input_dir: str, *, max_distance: i
         ascii_lower(F.concat_ws(" ", "record.forename", "record.surname")).alias("name"),
     )
     people = (
-        screened_rows(spark, input_dir)
+        screened_rows(spark, input_dir, validate=validate, rules=rules)
         .where(is_accepted())
         .groupBy(F.col("nino").alias("id"))
         .agg(F.max_by(identity, request_order()).alias("latest"))
@@ -58,21 +73,23 @@ def duplicate_applicants(spark: SparkSession, input_dir: str, *, max_distance: i
     return similar_pairs(people, ["born", "postcode"], max_distance).toDF("nino_a", "nino_b", "distance")
 
 
-def _applicant_details(spark: SparkSession, input_dir: str) -> DataFrame:
+def _applicant_details(screened: DataFrame) -> DataFrame:
     """Each accepted applicant (``node``) with each detail they gave (``link``), or with null if they gave none."""
     bank, phone = F.col("record.nbaDetails"), F.col("record.contactDetails.phoneNumber")
     account = F.concat_ws(" ", bank["sortCode"], bank["accountNumber"], bank["rollNumber"])
     details = {"bank": account, "email": ascii_lower(submitted_email()), "phone": phone}
     links = F.array(*(F.concat(F.lit(f"{kind}:"), F.nullif(value, F.lit(""))) for kind, value in details.items()))
-    accepted = screened_rows(spark, input_dir).where(is_accepted())
+    accepted = screened.where(is_accepted())
     return stage(
         accepted.select(F.col("nino").alias("node"), F.explode_outer(F.array_compact(links)).alias("link")).distinct()
     )
 
 
-def linked_applicant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def linked_applicant_groups(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Group applicants who are connected, directly or through others, by a shared bank account, email or phone."""
-    details = _applicant_details(spark, input_dir)
+    details = _applicant_details(screened_rows(spark, input_dir, validate=validate, rules=rules))
     people = pin(
         details.select("node")
         .distinct()
@@ -83,9 +100,11 @@ def linked_applicant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return lookup(people, groups, ["component"], "inner").drop("component")
 
 
-def distance_to_blocked_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+def distance_to_blocked_accounts(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Trace how many shared details lie between each applicant and the nearest holder of a blocked account."""
-    details = _applicant_details(spark, input_dir)
+    details = _applicant_details(screened_rows(spark, input_dir, validate=validate, rules=rules))
     blocked = read_table(spark, input_dir, "accounts").where("blocked").select(F.col("nino").alias("node"))
     sources = blocked.join(details.select("node").distinct(), "node")
     return nearest_sources(details.where(F.isnotnull("link")), sources).toDF("nino", "hops", "nearest_blocked")

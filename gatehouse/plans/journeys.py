@@ -1,5 +1,6 @@
 """Following each person from one request to the next."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from gatehouse.operators.outcomes import has_status
 from gatehouse.operators.screen import is_accepted
 from gatehouse.operators.skew import lookup
 from gatehouse.plans.inputs import accepted_requests, distinct_requests, replies_to, screened_rows, sent_string
-from gatehouse.records.application import APPLICATION
+from gatehouse.records.application import APPLICATION, FIELD_RULES
 from gatehouse.records.exchange import CREATE, QUERY
+from gatehouse.records.rules import Rule
 from gatehouse.records.shape import leaf_texts
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_table
@@ -23,10 +25,13 @@ _SENDER_PATHS = ("/version", "/systemId")
 _REQUEST_ORDER = ("ts", "request_id")
 
 
-def resubmission_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+def resubmission_outcomes(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Follow each rejected application to the person's next accepted one: how long it took, and how many tries."""
     person = person_key(sent_string("nino")).alias("person")
-    attempts = distinct_requests(screened_rows(spark, input_dir), "ts", "operation", "verdict", person)
+    screened = screened_rows(spark, input_dir, validate=validate, rules=rules)
+    attempts = distinct_requests(screened, "ts", "operation", "verdict", person)
     keys = ["person", "operation"]
     numbered = scan(attempts.where(F.col("person") != ""), keys, _REQUEST_ORDER, number=total_before(F.lit(1)))
     success = F.when(is_accepted(), F.struct("request_id", "ts", "number"))
@@ -44,12 +49,14 @@ def resubmission_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def application_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def application_changes(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """List the details that changed between a person's successive accepted submissions, such as a new bank account."""
     details = {
         path: value for path, value in leaf_texts(F.col("record"), APPLICATION).items() if path not in _SENDER_PATHS
     }
-    records = accepted_requests(spark, input_dir, details=F.array(*details.values()))
+    records = accepted_requests(spark, input_dir, validate=validate, rules=rules, details=F.array(*details.values()))
     compared = F.arrays_zip(
         F.lit(list(details)).alias("path"),
         F.col("previous.details").alias("old_value"),
@@ -64,7 +71,9 @@ def application_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def enrolment_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def enrolment_funnel(
+    spark: SparkSession, input_dir: str, *, validate: bool = True, rules: Sequence[Rule] = FIELD_RULES
+) -> DataFrame:
     """Follow newcomers from first claimant check to application, opened account and first query, by daily cohort."""
     newcomers = (
         read_table(spark, input_dir, "claimant_checks")
@@ -74,7 +83,7 @@ def enrolment_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
         .join(read_table(spark, input_dir, "accounts"), "nino", "left_anti")
     )
     events = {
-        "applied": pin(accepted_requests(spark, input_dir, CREATE)),
+        "applied": pin(accepted_requests(spark, input_dir, CREATE, validate=validate, rules=rules)),
         "opened": replies_to(spark, input_dir, CREATE).where(has_status(201)),
         "queried": replies_to(spark, input_dir, QUERY).where(has_status(200)),
     }

@@ -1,5 +1,6 @@
 """Models that learn from everything before a cutoff and are tried on everything from it on."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -11,7 +12,9 @@ from gatehouse.functions.times import HOUR, MINUTE, period_number, period_start,
 from gatehouse.operators.classifier import fit_classifier, with_probability
 from gatehouse.operators.skew import lookup
 from gatehouse.plans.inputs import accepted_requests, exchanges
+from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, REPLY_TIMEOUT, provider, provider_failed
+from gatehouse.records.rules import Rule
 from gatehouse.sources.sinks import job_folder
 from gatehouse.sources.storage import pin, stage
 from gatehouse.sources.tables import read_table
@@ -42,7 +45,13 @@ def _application_features() -> dict[str, Column]:
 
 
 def predict_provider_rejection(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = DEFAULT_CUTOFF,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
     """Learn which applications pass screening yet get declined by the provider, so that they can be caught earlier.
 
@@ -57,9 +66,8 @@ def predict_provider_rejection(
         .where(F.col("status").isin(201, 400))
         .select("request_id", (F.col("status") == 400).cast("int").alias("label"))
     )
-    examples = pin(
-        accepted_requests(spark, input_dir, CREATE, **features).drop("nino").join(first_replies, "request_id")
-    )
+    accepted = accepted_requests(spark, input_dir, CREATE, validate=validate, rules=rules, **features)
+    examples = pin(accepted.drop("nino").join(first_replies, "request_id"))
     is_history = F.col("ts") < start_of(cutoff)
     path = f"{job_folder(spark, output_dir, 'rejection-model')}/model"
     fit_classifier(examples.where(is_history), list(features)).write().overwrite().save(path)

@@ -81,10 +81,17 @@ def schema_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return departures.join(traffic, ["system_id", "first_seen"]).select(*departures.columns, share.alias("share_since"))
 
 
-def rejection_rates_by_source(spark: SparkSession, input_dir: str, *, prior_days: int = 7) -> DataFrame:
+def rejection_rates_by_source(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    prior_days: int = 7,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
+) -> DataFrame:
     """Set each sending system's daily rejection rate against its previous week, to catch a faulty release."""
     requests = distinct_requests(
-        screened_rows(spark, input_dir),
+        screened_rows(spark, input_dir, validate=validate, rules=rules),
         utc_day("ts").alias("day"),
         F.coalesce(sent_string("systemId"), F.lit(UNKNOWN_SYSTEM)).alias("system_id"),
         (~is_accepted()).alias("is_rejected"),
@@ -98,14 +105,23 @@ def rejection_rates_by_source(spark: SparkSession, input_dir: str, *, prior_days
     )
 
 
-def quarantine_review_sample(spark: SparkSession, input_dir: str, *, per_stratum: int = 25, seed: int = 0) -> DataFrame:
+def quarantine_review_sample(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    per_stratum: int = 25,
+    seed: int = 0,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
+) -> DataFrame:
     """Draw a fair, repeatable sample of rejected applications for each operation and verdict.
 
     The requests with the lowest hash of their id are drawn, so order and partitioning play no
     part. ``weight`` is the number of requests that each drawn one stands for.
     """
     stratum = ["operation", "verdict"]
-    rejected = pin(distinct_requests(screened_rows(spark, input_dir).where(~is_accepted()), *stratum))
+    screened = screened_rows(spark, input_dir, validate=validate, rules=rules)
+    rejected = pin(distinct_requests(screened.where(~is_accepted()), *stratum))
     lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "request_id"), "request_id")
     drawn = rejected.withColumn("ticket", F.row_number().over(lottery)).where(F.col("ticket") <= per_stratum)
     sizes = rejected.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
@@ -113,19 +129,26 @@ def quarantine_review_sample(spark: SparkSession, input_dir: str, *, per_stratum
     return drawn.join(sizes, stratum).select("request_id", *stratum, "stratum_size", weight.alias("weight"))
 
 
-def rule_change_impact(spark: SparkSession, input_dir: str, *, rules_per_pass: int = 100) -> DataFrame:
+def rule_change_impact(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    rules_per_pass: int = 100,
+    validate: bool = True,
+    rules: Sequence[Rule] = FIELD_RULES,
+) -> DataFrame:
     """Try each proposed field rule on past accepted applications, to see how many it would reject.
 
-    The rules are configuration. They become literal expressions, so that a pattern is compiled
-    once for each task and not once for each value.
+    ``rules`` are those in force. The proposals are configuration too. They become literal expressions,
+    so that a pattern is compiled once for each task and not once for each value.
     """
     proposals = read_table(spark, input_dir, "proposed_rules")
-    records = accepted_requests(spark, input_dir, record=F.col("record"))
-    rules = proposals.collect()
-    passes = [rules[start : start + rules_per_pass] for start in range(0, len(rules) or 1, rules_per_pass)]
+    records = accepted_requests(spark, input_dir, validate=validate, rules=rules, record=F.col("record"))
+    proposed = proposals.collect()
+    passes = [proposed[start : start + rules_per_pass] for start in range(0, len(proposed) or 1, rules_per_pass)]
     if len(passes) > 1:
         records = pin(records)
-    impact = reduce(DataFrame.unionByName, (_try_rules(records, proposed) for proposed in passes))
+    impact = reduce(DataFrame.unionByName, (_try_rules(records, some) for some in passes))
     return proposals.select("rule_id", "path").join(impact, "rule_id", "left").fillna(0)
 
 
