@@ -27,8 +27,9 @@ from gatehouse.plans import (
     reliability,
     validation,
 )
+from gatehouse.plans.inputs import SCREENED_SETTING
 from gatehouse.records.rules import load_rules
-from gatehouse.session import build_session
+from gatehouse.session import build_session, session_settings
 from gatehouse.sources.sinks import replace_table
 from gatehouse.sources.transport import load_transport
 from gatehouse.streaming import replies, requests
@@ -69,6 +70,7 @@ _FILE_OPTIONS = {"rules": load_rules, "transport": load_transport}
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="gatehouse", description="Run a report or job on a folder of gateway tables.")
+    parser.set_defaults(screened=None)
     subcommands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, function in COMMANDS.items():
         about = inspect.getdoc(function).replace("``", "")
@@ -80,6 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
         else:
             command.add_argument("--output", help="a folder to store the report in, under its name")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+        if "rules" in parameters and "options" not in parameters:
+            command.add_argument("--screened", metavar="FOLDER", help="where jobs share their screened applications")
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -112,9 +116,10 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
     keywords = {name: value for name, value in vars(arguments).items() if name in parameters}
     if "options" in parameters:
         keywords["options"] = StreamOptions(arguments.files_per_batch, arguments.poll_seconds, arguments.remember_days)
-    if "output_dir" in parameters:
-        return function(spark, arguments.input, arguments.output, **keywords)
-    report = function(spark, arguments.input, **keywords)
+    with session_settings(spark, {SCREENED_SETTING: arguments.screened} if arguments.screened else {}):
+        if "output_dir" in parameters:
+            return function(spark, arguments.input, arguments.output, **keywords)
+        report = function(spark, arguments.input, **keywords)
     return replace_table(report, f"{arguments.output}/{arguments.command}") if arguments.output else report
 
 

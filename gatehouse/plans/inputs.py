@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import __version__
 from gatehouse.functions.json_values import root_string
 from gatehouse.operators.endpoints import Endpoint
 from gatehouse.operators.exchanges import pair_exchanges
@@ -13,7 +14,10 @@ from gatehouse.operators.skew import fan_out
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS, is_operation
 from gatehouse.records.rules import Rule
-from gatehouse.sources.tables import read_table
+from gatehouse.sources.derived import derive_once
+from gatehouse.sources.tables import read_table, table_path
+
+SCREENED_SETTING = "spark.gatehouse.screened.dir"
 
 
 def raw_applications(spark: SparkSession, input_dir: str, *operations: str) -> DataFrame:
@@ -29,8 +33,21 @@ def screened_rows(
     validate: bool = True,
     rules: Sequence[Rule] = FIELD_RULES,
 ) -> DataFrame:
-    """Every application row with its verdict, copies included."""
-    return screen_applications(raw_applications(spark, input_dir, *operations), validate=validate, rules=rules)
+    """Every application row with its verdict, copies included.
+
+    If the session names a folder in ``SCREENED_SETTING``, each state of the log is screened once and stored there.
+    Later jobs then parse no JSON, and read only the verdicts and fields that they need.
+    """
+
+    def screen(*chosen: str) -> DataFrame:
+        return screen_applications(raw_applications(spark, input_dir, *chosen), validate=validate, rules=rules)
+
+    folder = spark.conf.get(SCREENED_SETTING, None)
+    if not folder:
+        return screen(*operations)
+    recipe = repr((__version__, validate, tuple(rules)))
+    stored = derive_once(spark, folder, table_path(input_dir, "applications"), recipe, screen, ["verdict"])
+    return stored.where(is_operation(*operations)) if operations else stored
 
 
 def distinct_requests(rows: DataFrame, *columns: Column | str) -> DataFrame:
