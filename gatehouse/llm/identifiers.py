@@ -19,7 +19,19 @@ LETTERS = (
     "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
 )
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+# The published prefixes with which cloud, code-hosting, payment and chat services mark their keys, and what follows.
+ACCESS_KEYS = {
+    "A[KS]IA": r"[A-Z\d]{16}",
+    "AIza": r"[\w-]{35}",
+    "gh[oprsu]_": r"[A-Za-z\d]{36}",
+    "github_pat_": r"\w{82}",
+    "glpat-": r"[\w-]{20}",
+    "[rs]k_(?:live|test)_": r"[A-Za-z\d]{24,247}",
+    "xox[abprs]-": r"[A-Za-z\d-]{20,250}",
+}
 
+_KEY_PREFIX = re.compile("|".join(ACCESS_KEYS))
+_ACCESS_KEY = rf"(?:{'|'.join(prefix + rest for prefix, rest in ACCESS_KEYS.items())})(?![\w-])"
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _VALID_SSN = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}")
@@ -122,14 +134,25 @@ def _secret(text: str, permute: Permutation) -> str:
         hexadecimal = [alphabet for alphabet in _HEX_ALPHABETS if set(value) <= set(alphabet)]
         return hexadecimal if len(hexadecimal) == 1 else [digits, ascii_lowercase, ascii_uppercase]
 
-    return permute.of_text(text, alphabets(text), "secret", lambda value: alphabets(value) == alphabets(text))
+    def is_alike(value: str) -> bool:
+        return alphabets(value) == alphabets(text) and not re.match(_ACCESS_KEY, value)
+
+    return permute.of_text(text, alphabets(text), "secret", is_alike)
+
+
+def _access_key(text: str, permute: Permutation) -> str:
+    """The prefix stays, so the pseudonym is still a key of the same service."""
+    prefix = _KEY_PREFIX.match(text)[0]
+    return prefix + permute.of_text(text[len(prefix) :], [digits, ascii_lowercase, ascii_uppercase], f"key {prefix}")
 
 
 # For each kind, in order of precedence: a pattern whose group of that name is the value, and its replacer.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "email": (r"(?P<email>(?u:\w[\w.%+-]{0,63}@[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}\.[^\W\d_]{2,24}))", _email),
+    "access_key": (rf"(?P<access_key>{_ACCESS_KEY})", _access_key),
     "secret": (
-        r"(?i:token|secret|password|key)[\"']? ?[:=] ?[\"']?(?P<secret>(?=[\w-]{0,511}\d)[\w-]{16,512})",
+        rf"(?i:token|secret|password|key)[\"']? ?[:=] ?[\"']?(?!{_ACCESS_KEY})"
+        r"(?P<secret>(?=[\w-]{0,511}\d)[\w-]{16,512})",
         _secret,
     ),
     "iban": (r"(?P<iban>[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?))", _iban),
@@ -153,5 +176,5 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
 IDENTIFIER = re.compile(
     rf"(?<![A-Za-z\d])(?:{'|'.join(pattern for pattern, _ in KINDS.values())})(?:(?![A-Za-z\d])|(?=T\d\d:))", re.ASCII
 )
-# Every identifier holds one of these characters.
-HINT = "[0-9@]"
+# Every identifier holds one of these.
+HINT = f"[0-9@]|{_KEY_PREFIX.pattern}"

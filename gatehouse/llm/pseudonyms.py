@@ -18,9 +18,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the identifiers in each whole ``text``, and count them in ``n_replaced`` and one ``n_<kind>`` each.
 
     Card numbers, IBANs, social security and insurance numbers, phone numbers, IPv4 addresses and dates are validated
-    first, and their pseudonyms are valid too. Mailboxes and assigned secrets keep their shape. Equal values get equal
-    pseudonyms in all documents and different values different ones, with no lookup table and no shuffle. Whoever holds
-    ``key`` can ``restore`` the values, so keep it secret.
+    first, and their pseudonyms are valid too. Mailboxes, access keys and assigned secrets keep their shape. Equal
+    values get equal pseudonyms in all documents and different values different ones, with no lookup table and no
+    shuffle. Whoever holds ``key`` can ``restore`` the values, so keep it secret.
 
     Null and empty texts stay as they are, with counts of 0. Repeated rows stay and change alike. Other columns pass
     through, except that those named like a count are replaced. An empty table stays empty.

@@ -17,6 +17,8 @@ from tests.llm.corpus import documents, text
 
 KEY = b"made-up key"
 CARD = "4111 1111 1111 1111"
+# Made up for the test, like the other access keys below.
+ACCESS_KEY = "AKIA" + "MADEUPFORTHETEST"
 
 
 def hide(value: str, key: bytes = KEY) -> str:
@@ -56,6 +58,11 @@ def test_a_permutation_moves_every_value_and_can_be_undone(size):
         ("email", "Éü@example.com"),
         ("secret", 'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'),
         ("secret", "API_KEY: made_Up-0123456789xyz"),
+        ("secret", f"password={ACCESS_KEY}-and-1-more"),
+        ("access_key", ACCESS_KEY),
+        ("access_key", "ghp_" + "madeUp123" * 4),
+        ("access_key", "sk_test_" + "madeUp12" * 3),
+        ("access_key", "xoxb-" + "-".join(["000madeUp"] * 3)),
     ],
 )
 def test_a_pseudonym_has_the_same_format_is_valid_and_restores(kind, value):
@@ -68,9 +75,18 @@ def test_a_pseudonym_has_the_same_format_is_valid_and_restores(kind, value):
 
 def test_look_alikes_are_left_alone():
     harmless = "4111111111111112, 300.1.1.1, 1.2.3.4.5, 2023-02-29, 666-12-3456, v2.0, 1,250.50, GB00WEST12345698765432"
+    harmless += f", ASIA, {ACCESS_KEY[:-1]}, {ACCESS_KEY}S, X{ACCESS_KEY}, ghp_short"
     assert hide(harmless) == harmless
 
 
+def test_an_access_key_keeps_its_prefix_and_is_linked_with_or_without_a_label(spark):
+    hidden = hide(ACCESS_KEY)
+    assert re.fullmatch("AKIA[A-Z]{16}", hidden) and hidden != ACCESS_KEY
+    numbered = ACCESS_KEY[:-1] + "7"
+    assert hide(f'key = "{numbered}"') == f'key = "{hide(numbered)}"'
+    assert rows_of(pseudonymise(documents(spark, [(1, ACCESS_KEY)]), KEY), "text", "n_access_key") == [(hidden, 1)]
+
+
 def test_equal_values_stay_linked_across_layouts():
     assert hide(CARD).replace(" ", "") == hide(CARD.replace(" ", ""))
     assert re.sub(r"\D", "", hide("+1 (212) 555-0100"))[1:] == re.sub(r"\D", "", hide("212-555-0100"))
