@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.llm import queries
-from gatehouse.llm.fixity import audit_replicas, read_replicas
+from gatehouse.llm.fixity import audit_folders, audit_replicas, read_replicas
 from gatehouse.session import build_session
 
 COMMANDS = (
@@ -33,25 +33,28 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
     audit = subcommands.add_parser(audit_archives.__name__, help=inspect.getdoc(audit_archives))
     audit.add_argument("--replica", dest="input", required=True, action="append", nargs=2, metavar=("NAME", "FOLDER"))
+    audit.add_argument("--split-mb", type=int, help="share large files among tasks, in splits of this size")
     audit.set_defaults(function=audit_archives)
     for command in subcommands.choices.values():
         command.add_argument("--output", required=True, help="the table to write, which must not exist yet")
     return parser
 
 
-def audit_archives(spark: SparkSession, replicas: Sequence[Sequence[str]]) -> DataFrame:
+def audit_archives(spark: SparkSession, replicas: Sequence[Sequence[str]], split_mb: int | None = None) -> DataFrame:
     """Locate the records in which replicas of a folder of WARC files differ."""
     folders = dict(replicas)
     if len(folders) < len(replicas):
         raise ValueError("Each replica needs a name of its own.")
+    if split_mb is not None:
+        return audit_folders(spark, folders, split_mb << 20)
     return audit_replicas(read_replicas(spark, folders), list(folders))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names, and write its result as a new Parquet table."""
-    arguments = build_parser().parse_args(argv)
-    spark = build_session(f"gatehouse {arguments.command}")
-    arguments.function(spark, arguments.input).write.parquet(arguments.output)
+    options = vars(build_parser().parse_args(argv))
+    command, function, source, output = (options.pop(name) for name in ("command", "function", "input", "output"))
+    function(build_session(f"gatehouse {command}"), source, **options).write.parquet(output)
 
 
 if __name__ == "__main__":

@@ -5,23 +5,24 @@ so trees of different replicas line up however one is damaged. The audit compare
 branches. Each byte is read once where it lies, and only digests are shuffled.
 """
 
-import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import starmap
+from itertools import islice, starmap
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gatehouse.llm.warc import split_records
+from gatehouse.llm.warc import PagedFile, Record, split_records
 from gatehouse.sources.storage import qualified, stage
 
 # From the lowest nodes to the root, each level's ranges are two to this power bytes wide.
 RANGE_BITS = (16, 21, 26, 63)
 
+_LEAVES_PER_BATCH = 10_000
 _LEAF = pa.schema(
     {
         "replica": pa.string(),
@@ -38,14 +39,16 @@ _LEAF = pa.schema(
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The WARC files at any depth below each replica's folder, as ``audit_replicas`` takes them.
 
-    A ``file`` is named by its path from that folder. A task holds one file at a time, and Spark refuses one over 2 GB.
+    A ``file`` is named by its path from that folder. This works on any file system that Spark can read, but a task
+    holds one whole file at a time, and Spark refuses one over 2 GB. ``audit_folders`` has neither limit.
     """
 
     def read(replica: str, folder: str) -> DataFrame:
         depth = len(re.findall("[^/]+", qualified(spark, folder)))
         files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         name = F.element_at(F.split("path", "/+", depth + 1), -1)
-        return files.select(F.lit(replica).alias("replica"), name.alias("file"), F.lit(0).alias("offset"), "content")
+        labelled = files.withColumns({"replica": F.lit(replica), "file": name, "offset": F.lit(0)})
+        return labelled.select("replica", "file", "offset", "length", "content")
 
     return reduce(DataFrame.unionByName, starmap(read, folders.items()))
 
@@ -69,7 +72,46 @@ def audit_replicas(archives: DataFrame, replicas: Sequence[str]) -> DataFrame:
     """
     archives = archives.where(F.col("replica").isin(*replicas) & F.col("file").isNotNull())
     pieces = archives.select("replica", "file", F.coalesce("offset", F.lit(0)).alias("offset"), "content")
-    leaves = stage(pieces.mapInArrow(_hash_records, from_arrow_schema(_LEAF)))
+    return _compare_trees(stage(pieces.mapInArrow(_hash_records, from_arrow_schema(_LEAF))), replicas)
+
+
+def audit_folders(spark: SparkSession, folders: Mapping[str, str], split_bytes: int = 128 << 20) -> DataFrame:
+    """Like ``audit_replicas``, for the WARC files below each replica's folder, whatever their size.
+
+    Each file is shared out among tasks in splits of ``split_bytes``, and a task holds only a few pages of it at a time.
+    Tasks read with PyArrow, so the folders must be on a file system that it supports. Empty files hold no records.
+    """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
+    locations = {replica: re.sub("^s3a:", "s3:", qualified(spark, folder)) for replica, folder in folders.items()}
+
+    def hash_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = {replica: FileSystem.from_uri(location) for replica, location in locations.items()}
+        for replica, file, split in (row.values() for batch in batches for row in batch.to_pylist()):
+            store, folder = stores[replica]
+            with store.open_input_file(f"{folder}/{file}") as opened:
+                records = split_records(PagedFile(opened), split, split + split_bytes)
+                for leaves in _as_leaves(records, replica, file, 0):
+                    yield leaves.append_column("split", pa.repeat(split, len(leaves)))
+
+    files = stage(read_replicas(spark, folders).select("replica", "file", "length").where("length > 0"))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    total = files.agg(F.sum("length")).first()[0] or 0
+    found = stage(
+        files.select("replica", "file", F.explode(starts).alias("split"))
+        .repartition(max(total // split_bytes, spark.sparkContext.defaultParallelism))
+        .mapInArrow(hash_splits, from_arrow_schema(_LEAF).add("split", "long"))
+    )
+    # What a split finds inside a record that an earlier split has read to its end only looks like a record.
+    end = F.col("offset") + F.col("length")
+    earlier = Window.partitionBy("replica", "file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    reaches = found.groupBy("replica", "file", "split").agg(F.max(end).alias("reach"))
+    covered = reaches.select("replica", "file", "split", F.zeroifnull(F.max("reach").over(earlier)).alias("covered"))
+    leaves = found.join(covered, ["replica", "file", "split"]).where(end > F.col("covered")).select(_LEAF.names)
+    return _compare_trees(stage(leaves), list(folders))
+
+
+def _compare_trees(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
     levels = build_trees(leaves)
     suspects = _descend(leaves, levels, len(replicas))
     roots = levels[-1].select("file", "replica", F.lower(F.hex("digest")).alias("root"), "n_records", "n_unsound")
@@ -107,12 +149,13 @@ def _hash_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for piece in zip(*batch.columns):
             replica, file, offset, content = (value.as_py() for value in piece)
-            rows = [
-                (replica, file, offset + start, end - start, name, sound, hashlib.sha256(content[start:end]).digest())
-                for start, end, name, sound in split_records(content or b"")
-            ]
-            if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), schema=_LEAF)
+            yield from _as_leaves(split_records(content or b""), replica, file, offset)
+
+
+def _as_leaves(records: Iterator[Record], replica: str, file: str, offset: int) -> Iterator[pa.RecordBatch]:
+    leaves = ((replica, file, offset + at, end - at, name, sound, digest) for at, end, digest, name, sound in records)
+    while rows := list(islice(leaves, _LEAVES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_LEAF)
 
 
 def _descend(leaves: DataFrame, levels: Sequence[DataFrame], copies: int) -> DataFrame:

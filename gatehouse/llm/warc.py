@@ -1,75 +1,131 @@
-"""Finding the records of a WARC file (ISO 28500), plain or gzipped record by record, even if it is damaged."""
+"""Finding the records of a WARC file (ISO 28500), plain or gzipped record by record, even if it is damaged.
+
+Content is only ever read in short slices, so neither a file nor a record has to fit in memory.
+"""
 
 import base64
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
+import pyarrow as pa
+
 _GZIP = b"\x1f\x8b\x08"
 _RECORD_END = b"\r\n\r\n"
 _START = re.compile(rb"WARC/1\.[01]\r\n|" + _GZIP)
+_START_BYTES = len(b"WARC/1.0\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n){1,200})\r\n")
 _FIELD = re.compile(rb"^(content-length|warc-record-id|warc-block-digest):[ \t]*(\S+)", re.I | re.M)
 _DIGESTS = (b"md5", b"sha1", b"sha256", b"sha512")
 # Deflate expands by about a thousand at most, so reading this much at a time bounds memory.
-_INFLATE_BYTES = 16 << 10
+_SLICE_BYTES = 16 << 10
+_MAX_HEADER_BYTES = 4 << 20
+
+
+class PagedFile:
+    """An open file that can be sliced like bytes, while only a few of its pages are in memory."""
+
+    def __init__(self, file: pa.NativeFile, page_bytes: int = 4 << 20):
+        self._size, self._page_bytes = file.size(), page_bytes
+        self._page_at = lru_cache(maxsize=4)(lambda at: file.read_at(page_bytes, at))
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, wanted: slice) -> bytes:
+        start, end, _ = wanted.indices(self._size)
+        pages = range(start - start % self._page_bytes, end, self._page_bytes)
+        return b"".join(self._page_at(at)[max(start - at, 0) : end - at] for at in pages)
+
+
+Content = bytes | PagedFile
 
 
 class Record(NamedTuple):
-    """A stretch of stored bytes. It is ``sound`` if it is well framed and agrees with its own checksum."""
+    """A stretch of stored bytes and their SHA-256. It is ``sound`` if well framed and true to its own checksum."""
 
     start: int
     end: int
+    digest: bytes
     record_id: str | None
     sound: bool
 
 
-def split_records(content: bytes) -> Iterator[Record]:
-    """Cover every byte with records. What cannot be read becomes an unsound record that lasts until the next one."""
-    start = 0
-    while start < len(content):
-        read = _read_gzipped if content.startswith(_GZIP, start) else _read_plain
+def split_records(content: Content, start: int = 0, stop: int | None = None) -> Iterator[Record]:
+    """Cover every byte with records. What cannot be read becomes an unsound record that lasts until the next one.
+
+    A range of the content has the records that open inside it, read to their ends, and whatever unreadable bytes follow
+    them. If it starts in the middle of a record, look-alikes in the rest of that record are yielded too.
+    """
+    stop = len(content) if stop is None else min(stop, len(content))
+    if start > 0 and (start := _next_opening(content, start, stop)) == stop:
+        return
+    while start < stop or (start < len(content) and not _START.match(content[start : start + _START_BYTES])):
+        read = _read_gzipped if _holds(content, start, _GZIP) else _read_plain
         end, fields, sound = read(content, start)
         if end is None:
-            following = _START.search(content, start + 1)
-            end = following.start() if following else len(content)
-        record_id = fields.get(b"warc-record-id")
-        yield Record(start, end, record_id and record_id.decode(errors="replace"), sound)
+            end = _next_opening(content, start + 1, len(content))
+        name = fields.get(b"warc-record-id")
+        yield Record(start, end, _digest(content, start, end, "sha256"), name and name.decode(errors="replace"), sound)
         start = end
 
 
-def _read_header(content: bytes, start: int) -> tuple[dict[bytes, bytes], int]:
-    header = _HEADER.match(content, start)
-    if not header:
-        return {}, start
-    return {name.lower(): value for name, value in _FIELD.findall(header[1])}, header.end()
+def _holds(content: Content, at: int, expected: bytes) -> bool:
+    return content[at : at + len(expected)] == expected
+
+
+def _next_opening(content: Content, start: int, stop: int) -> int:
+    """The first place from ``start`` at which a record seems to open, or else ``stop``."""
+    for at in range(start, stop, _SLICE_BYTES):
+        if found := _START.search(content[at : at + _SLICE_BYTES + _START_BYTES]):
+            return min(at + found.start(), stop)
+    return stop
+
+
+def _digest(content: Content, start: int, end: int, algorithm: str) -> bytes:
+    digest = hashlib.new(algorithm)
+    for at in range(start, end, _SLICE_BYTES):
+        digest.update(content[at : min(at + _SLICE_BYTES, end)])
+    return digest.digest()
+
+
+def _read_header(content: Content, start: int) -> tuple[dict[bytes, bytes], int]:
+    for size in (_SLICE_BYTES, _MAX_HEADER_BYTES):
+        head = content[start : start + size]
+        if header := _HEADER.match(head):
+            return {name.lower(): value for name, value in _FIELD.findall(header[1])}, start + header.end()
+        if _RECORD_END in head:
+            break
+    return {}, start
 
 
-def _read_plain(content: bytes, start: int) -> tuple[int | None, dict[bytes, bytes], bool]:
+def _read_plain(content: Content, start: int) -> tuple[int | None, dict[bytes, bytes], bool]:
     fields, block_start = _read_header(content, start)
     length = fields.get(b"content-length", b"")
-    if not re.fullmatch(rb"\d{1,15}", length) or not content.startswith(_RECORD_END, block_start + int(length)):
+    if not re.fullmatch(rb"\d{1,15}", length) or not _holds(content, block_start + int(length), _RECORD_END):
         return None, fields, False
-    block = memoryview(content)[block_start : block_start + int(length)]
-    return block_start + len(block) + len(_RECORD_END), fields, _agrees(block, fields.get(b"warc-block-digest", b""))
+    block_end = block_start + int(length)
+    sound = _agrees(content, block_start, block_end, fields.get(b"warc-block-digest", b""))
+    return block_end + len(_RECORD_END), fields, sound
 
 
-def _agrees(block: memoryview, stated: bytes) -> bool:
+def _agrees(content: Content, start: int, end: int, stated: bytes) -> bool:
     """Check a block against a digest in base 32 or 16. A missing digest, or one of an unknown kind, raises no doubt."""
     algorithm, _, value = stated.lower().partition(b":")
     if algorithm not in _DIGESTS:
         return True
-    digest = hashlib.new(algorithm.decode(), block).digest()
+    digest = _digest(content, start, end, algorithm.decode())
     return value == digest.hex().encode() or value.rstrip(b"=") == base64.b32encode(digest).lower().rstrip(b"=")
 
 
-def _read_gzipped(content: bytes, start: int) -> tuple[int | None, dict[bytes, bytes], bool]:
+def _read_gzipped(content: Content, start: int) -> tuple[int | None, dict[bytes, bytes], bool]:
     """The member's own CRC is its checksum."""
     member, head, position = zlib.decompressobj(wbits=31), b"", start
     try:
-        while not member.eof and (piece := content[position : position + _INFLATE_BYTES]):
+        while not member.eof and (piece := content[position : position + _SLICE_BYTES]):
             position += len(piece)
             inflated = member.decompress(piece)
             head = head or inflated

@@ -4,12 +4,13 @@ import base64
 import gzip
 import hashlib
 
+import pyarrow as pa
 import pytest
 
 from gatehouse.llm import fixity
 from gatehouse.llm.__main__ import main
-from gatehouse.llm.fixity import audit_replicas, read_replicas
-from gatehouse.llm.warc import split_records
+from gatehouse.llm.fixity import audit_folders, audit_replicas, read_replicas
+from gatehouse.llm.warc import PagedFile, split_records
 from tests.builders import frame, rows_of
 from tests.llm.corpus import text, with_clashes
 
@@ -47,6 +48,31 @@ def test_records_cover_every_byte_and_reading_recovers_after_damage():
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000, 50_000])
+def test_the_splits_of_a_paged_file_find_each_record_once(split_bytes):
+    long_header = record(7).replace(b"Content-Length", b"Note: " + b"x" * 40_000 + b"\r\nContent-Length")
+    parts = [b"junk", record(1, b"a" * 40_000), b"between", record(2)[:200], gzip.compress(record(3)), long_header]
+    content = b"".join([*parts, b"tail"])
+    paged = PagedFile(pa.BufferReader(content), page_bytes=4099)
+    starts = range(0, len(content), split_bytes)
+    found = [each for start in starts for each in split_records(paged, start, start + split_bytes)]
+    assert [each.digest for each in found] == [hashlib.sha256(part).digest() for part in [*parts, b"tail"]]
+    assert [each.record_id for each in found if each.sound] == ["<r1>", "<r3>", "<r7>"]
+
+
+def test_splitting_files_changes_no_root_and_no_fault(spark, tmp_path):
+    nested = record(1, b"".join([record(8), gzip.compress(record(9))] * 5))
+    parts = [nested, record(2), b"junk", gzip.compress(record(3)), record(4), record(5)]
+    folders = {replica: str(tmp_path / replica) for replica in "abc"}
+    for replica, stored in zip("abc", (parts, [*parts[:4], flipped(parts[4]), parts[5]], parts[:5])):
+        (tmp_path / replica).mkdir()
+        (tmp_path / replica / "50% done.warc").write_bytes(b"".join(stored))
+        (tmp_path / replica / "empty.warc").touch()
+    audit = audit_folders(spark, folders, split_bytes=997)
+    assert faults(audit) == [("50% done.warc", "b", "altered", "<r4>"), ("50% done.warc", "c", "missing", "<r5>")]
+    assert rows_of(audit) == rows_of(audit_replicas(read_replicas(spark, folders), "abc"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_every_kind_of_fault_is_located_in_stored_files(spark, tmp_path):
     one, two, three = (record(number) for number in (1, 2, 3))
@@ -81,14 +107,16 @@ def test_every_kind_of_fault_is_located_in_stored_files(spark, tmp_path):
     assert len(set(rows_of(audit.where("file = 'intact.warc'"), "root", "n_records"))) == 1
 
 
-def test_the_command_tells_files_of_one_name_apart_by_their_folders(spark, tmp_path, output_dir):
+@pytest.mark.parametrize("options", [[], ["--split-mb", "1"]])
+def test_the_command_tells_files_of_one_name_apart_by_their_folders(spark, tmp_path, output_dir, options):
     first, second = tmp_path / "crawl", tmp_path / "off site" / "crawl"
     stored = {first: [record(1), record(2)], second: [record(1), flipped(record(2))]}
     for root, contents in stored.items():
         for segment, content in enumerate(contents):
             (root / f"segments/{segment}").mkdir(parents=True)
             (root / f"segments/{segment}/part.warc").write_bytes(content)
-    main(["audit_archives", "--replica", "a", str(first), "--replica", "b", f"{second}/", "--output", output_dir])
+    replicas = ["--replica", "a", str(first), "--replica", "b", f"{second}/"]
+    main(["audit_archives", *replicas, *options, "--output", output_dir])
     assert rows_of(spark.read.parquet(output_dir), "file", "replica", "fault") == [
         ("segments/0/part.warc", "a", None),
         ("segments/0/part.warc", "b", None),
