@@ -2,11 +2,12 @@
 
 Spark may run a task twice, so tasks keep a journal on shared storage. A task claims a few calls there before it makes
 them, and adds their answers afterwards. Whoever finds a claim skips those calls. A claim without an answer is left only
-by a crash, and that call is reported as in doubt.
+by a crash or by two attempts that bid for it at the same moment, and that call is reported as in doubt.
 """
 
 import sys
 import time
+import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -14,7 +15,7 @@ from itertools import groupby, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +138,7 @@ def send_calls(plan: DataFrame, journal: str, transport: Transport | None, max_c
     """
     spark = plan.sparkSession
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
-        raise ValueError("Turn spark.speculation off: two attempts at one task could claim the same calls.")
+        raise ValueError("Turn spark.speculation off: two attempts at one task could send its calls out of order.")
     journal = qualified(spark, journal)
     last_lane, claim_size = plan.agg(F.max("lane"), F.max("claim_size")).first()
 
@@ -187,6 +188,7 @@ class _Journal:
 
     def __init__(self, folder: str):
         self.storage, self.folder = FileSystem.from_uri(folder)
+        self.attempt = uuid.uuid4().hex
         for part in ("claims", "answers"):
             self.storage.create_dir(f"{self.folder}/{part}")
 
@@ -196,9 +198,21 @@ class _Journal:
     def is_claimed(self, first: dict) -> bool:
         return self.storage.get_file_info(self._path("claims", first)).type != FileType.NotFound
 
+    def claim(self, calls: list[dict]) -> bool:
+        """Claim some calls, and say whether this attempt alone may make them.
+
+        An executor that Spark has given up on can still run beside its replacement, and both can find the calls free.
+        So each leaves a bid and then lists the bids. Whichever lists last is sure to see the other's.
+        """
+        self.write("claims", [{**call, "logged_at": datetime.now(timezone.utc)} for call in calls], _CLAIM)
+        bids = self._path("bids", calls[0]).removesuffix(".parquet")
+        self.storage.create_dir(bids)
+        self.storage.open_output_stream(f"{bids}/{self.attempt}").close()
+        return len(self.storage.get_file_info(FileSelector(bids))) == 1
+
     def write(self, part: str, rows: list[dict], schema: pa.Schema) -> None:
         """Readers skip names that start with a dot, so they never see half a file."""
-        unfinished = self._path(part, rows[0], ".")
+        unfinished = self._path(part, rows[0], f".{self.attempt}-")
         pq.write_table(pa.Table.from_pylist(rows, schema), unfinished, filesystem=self.storage)
         self.storage.move(unfinished, self._path(part, rows[0]))
 
@@ -213,7 +227,8 @@ def _send_lane(
         if claims == max_claims:
             return False
         claims += 1
-        journal.write("claims", [{**call, "logged_at": datetime.now(timezone.utc)} for call in calls], _CLAIM)
+        if not journal.claim(calls):
+            raise RuntimeError("Another attempt at this task is sending the same lane.")
         answers = []
         try:
             for call in calls:

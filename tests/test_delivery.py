@@ -2,14 +2,17 @@
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from gatehouse.operators.delivery import _Journal, _send_lane
 from gatehouse.plans.delivery import deliver_outbox
 from gatehouse.plans.gateway import create_accounts, dispatch_requests
 from gatehouse.plans.intake import replay_quarantine
@@ -160,6 +163,29 @@ def test_a_crash_leaves_calls_in_doubt_and_repeats_none(spark, input_dir, output
     assert rows_of(ledger, "request_id", "state") == states
 
 
+def send_one_call(folder: Path, request_id: int, transport) -> bool:
+    call = Call(request_id, "account", "GET", "/account", [], None)._asdict() | {"operation": "query"}
+    return _send_lane(iter([call]), _Journal(folder.as_uri()), transport, claim_size=1, max_claims=None)
+
+
+def test_an_attempt_that_stalled_after_finding_a_call_free_does_not_send_it(tmp_path, provider, monkeypatch):
+    assert send_one_call(tmp_path, 1, provider())
+    monkeypatch.setattr(_Journal, "is_claimed", lambda *_: False)
+    with pytest.raises(RuntimeError, match="Another attempt"):
+        send_one_call(tmp_path, 1, provider())
+    assert provider.calls() == [1]
+
+
+def test_attempts_that_claim_at_the_same_moment_send_nothing_twice(tmp_path, provider, monkeypatch):
+    both_have_looked = Barrier(2, timeout=30)
+    monkeypatch.setattr(_Journal, "is_claimed", lambda *_: both_have_looked.wait() < 0)
+    with ThreadPoolExecutor(2) as pool:
+        attempts = [pool.submit(send_one_call, tmp_path, number // 2, provider()) for number in range(100)]
+    assert {type(attempt.exception()) for attempt in attempts} <= {type(None), RuntimeError}
+    assert len(set(provider.calls())) == len(provider.calls())
+    assert len(list(tmp_path.glob("claims/query-*"))) == 50
+
+
 def test_written_outboxes_and_released_rows_are_delivered(spark, input_dir, output_dir, tmp_path, provider):
     too_long = body({"/nino": nino(2), "/forename": "x" * 27})
     submit(input_dir, [(1, 0, "create", body()), (2, 0, "create", too_long), (3, 0, "create", too_long)], refused=[3])
