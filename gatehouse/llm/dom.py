@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from functools import cache
+from itertools import takewhile
 
 import numpy as np
 
@@ -23,7 +24,12 @@ MARKS = {
     "extras": ("", "share sharing social tags byline meta"),
     "hidden": ("", "hidden"),
 }
-# The other elements that begin a block. Tags listed nowhere are inline.
+# Words that are often written in one with a marking word, before it as in "topnav" or after it as in "cookiebar".
+NAME_PREFIXES = "top bottom left right page site main sub global user reader"
+NAME_SUFFIXES = "bar box list wrap wrapper area block container section slot unit links body text"
+# After one of these, the rest of a name says what an element has or is about, as in "no-ads", and not what it is.
+MODIFIERS = "has with without no not tag category"
+# The other elements that begin a block. Tags listed nowhere are inline, except custom ones with a marking name.
 SHAPES = {
     "box": "div section body center details figure hgroup",
     "paragraph": "p pre blockquote address figcaption summary caption",
@@ -34,6 +40,8 @@ SHAPES = {
 }
 # Elements whose content is never shown as text.
 UNSHOWN = "script style title template noscript svg iframe select textarea canvas video audio object"
+# Inline elements that may wrap hidden text or an advert.
+WRAPPERS = "a span ins small sup sub b i em strong font label"
 # For each start tag, the open elements that it ends. Any block ends a paragraph.
 IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "tr td th"}
 # In pages labelled for training, "1" on an element that holds main text and "0" on an exception inside it.
@@ -43,8 +51,10 @@ CONTENT_MARKS = 0b11
 
 _TAG_MARKS = {tag: 1 << bit for bit, (tags, _) in enumerate(MARKS.values()) for tag in tags.split()}
 _WORD_MARKS = {word: 1 << bit for bit, (_, words) in enumerate(MARKS.values()) for word in words.split()}
+_MUTABLE = frozenset(WRAPPERS.split())
+_MUTING_MARKS = _WORD_MARKS["hidden"] | _WORD_MARKS["advert"]
 _SHAPE_OF = dict.fromkeys(_TAG_MARKS, 0) | {tag: n for n, tags in enumerate(SHAPES.values()) for tag in tags.split()}
-_ENDED_BY = {tag: {"p", *IMPLIED_ENDS.get(tag, "").split()} for tag in _SHAPE_OF}
+_ENDED_BY = {tag: {"p", *ended.split()} for tag, ended in IMPLIED_ENDS.items()}
 _TEXT_SHAPE, _TITLE_SHAPE = len(SHAPES), list(SHAPES).index("title")
 _UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I) for tag in UNSHOWN.split()}
 
@@ -52,17 +62,30 @@ _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAMING = re.compile("class|id|role|style|hidden", re.I)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MARKING_WORD = re.compile(
+    f"(?:{'|'.join(NAME_PREFIXES.split())})?({'|'.join(_WORD_MARKS)})(?:{'|'.join(NAME_SUFFIXES.split())})?"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
+def _read_names(names: str) -> int:
+    """The marks in some names of an element, such as its classes."""
+    marks, modifiers = 0, MODIFIERS.split()
+    for name in names.split():
+        for word in takewhile(lambda word: word not in modifiers, map(str.lower, _NAME_WORD.findall(name))):
+            if marking := _MARKING_WORD.fullmatch(word):
+                marks |= _WORD_MARKS[marking[1]]
+    return marks
+
+
 def _read_attributes(source: str) -> tuple[int, int | None]:
     """The marks that an element's attributes give it, and its label if it has one."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    words = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    marks = _read_names(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        words.append("hidden")
-    marks = sum({_WORD_MARKS.get(word.lower(), 0) for word in words})
+        marks |= _WORD_MARKS["hidden"]
     return marks, {"0": 0, "1": 1}.get(attributes.get(LABEL_ATTRIBUTE))
 
 
@@ -71,12 +94,14 @@ class Blocks:
 
     Every page has a root, which is its own ``parent``. The subtree of node ``n`` is the nodes from ``n`` up to
     ``end[n]``. Only leaves have ``text``. ``label`` is inherited from the nearest labelled element, or else -1.
+
+    An inline element that is hidden or an advert is muted: the run goes on without its text.
     """
 
     def __init__(self, pages: Iterable[str | None]):
         self.text: list[str] = []
         self._rows: list[tuple[int, ...]] = []
-        self._read_attributes = cache(_read_attributes)
+        self._read_attributes, self._read_names = cache(_read_attributes), cache(_read_names)
         for page in pages:
             self._read(page or "")
         table = np.array(self._rows, np.int64).reshape(-1, 7).T
@@ -108,15 +133,16 @@ class Blocks:
         rows.append((len(rows), 0, 0, 0, -1, 0, 0))
         texts.append("")
         pieces, linked, inline_tags, in_link, position = [], 0, 0, False, 0
+        muted: list[str] = []
         while True:
             markup = _MARKUP.search(page, position)
-            if piece := page[position : markup.start() if markup else len(page)]:
+            if not muted and (piece := page[position : markup.start() if markup else len(page)]):
                 pieces.append(html.unescape(piece))
                 linked += in_link * len(piece.strip())
             if markup:
                 position, (closing, tag, attributes) = markup.end(), markup.groups("")
                 tag = tag.lower()
-                if tag not in _SHAPE_OF and tag != "hr":
+                if tag not in _SHAPE_OF and tag != "hr" and not ("-" in tag and self._read_names(tag)):
                     inline_tags += bool(tag)
                     if tag == "a":
                         in_link = not closing
@@ -124,12 +150,14 @@ class Blocks:
                         pieces.append(" ")
                     elif tag in _UNSHOWN_ENDS and not closing and not attributes.endswith("/"):
                         position = _UNSHOWN_ENDS[tag].search(page, position).end()
+                    if tag in _MUTABLE:
+                        self._track_muting(muted, tag, bool(closing), attributes)
                     continue
             if pieces and (text := " ".join("".join(pieces).split())):
                 _, parent, label = stack[-1]
                 rows.append((parent, len(stack), _TEXT_SHAPE, 0, label, min(linked, len(text)), inline_tags))
                 texts.append(text)
-            pieces, linked, inline_tags = [], 0, 0
+            pieces, linked, inline_tags, muted = [], 0, 0, []
             if not markup:
                 return
             if closing and open_tags[tag]:
@@ -137,7 +165,7 @@ class Blocks:
                 while ended != tag:
                     open_tags[ended := stack.pop()[0]] -= 1
             elif not closing and tag != "hr":
-                while stack[-1][0] in _ENDED_BY[tag]:
+                while stack[-1][0] in _ENDED_BY.get(tag, {"p"}):
                     open_tags[stack.pop()[0]] -= 1
                 marks, label = self._read_attributes(attributes)
                 _, parent, inherited = stack[-1]
@@ -145,13 +173,24 @@ class Blocks:
                 stack.append((tag, len(rows), label))
                 open_tags[tag] += 1
                 # The classes of the body describe the page's theme, not its own part in it.
-                marks = 0 if tag == "body" else marks | _TAG_MARKS.get(tag, 0)
-                rows.append((parent, len(stack) - 1, _SHAPE_OF[tag], marks, label, 0, 0))
+                marks = 0 if tag == "body" else marks | (_TAG_MARKS.get(tag) or self._read_names(tag))
+                rows.append((parent, len(stack) - 1, _SHAPE_OF.get(tag, 0), marks, label, 0, 0))
                 texts.append("")
 
+    def _track_muting(self, muted: list[str], tag: str, closing: bool, attributes: str) -> None:
+        """Keep in ``muted`` the open element that began the muting, and those of the same tag inside it."""
+        if muted and tag == muted[0]:
+            if closing:
+                muted.pop()
+            else:
+                muted.append(tag)
+        elif not muted and not closing and _NAMING.search(attributes):
+            if self._read_attributes(attributes)[0] & _MUTING_MARKS:
+                muted.append(tag)
+
 
 def node_features(blocks: Blocks) -> np.ndarray:
-    """One row for each node: its subtree's densities, its place among siblings, and the marks on and above it."""
+    """One row for each node: its subtree's densities, its place in the page, and the marks on and above it."""
     nodes, parent, root = np.arange(len(blocks.text)), blocks.parent, blocks.roots[blocks.page]
     is_text = blocks.shape == _TEXT_SHAPE
     for_content, against = (blocks.marks & CONTENT_MARKS) > 0, blocks.marks > CONTENT_MARKS
@@ -167,7 +206,14 @@ def node_features(blocks: Blocks) -> np.ndarray:
     box = blocks.nearest(blocks.shape == 0)
     # A wrapper around the title or most of the page, such as "layout-with-sidebar", is not what its name suggests.
     aside = blocks.nearest(against & ~has_title)
+    # The core of a page is the element whose own blocks hold the most unlinked text.
+    prose = np.bincount(parent[parent], (blocks.chars - blocks.link_chars) * ~against[aside], len(nodes))
+    is_core = (prose > 0) & (prose == np.maximum.reduceat(prose, blocks.roots)[blocks.page])
+    with_core, with_title = blocks.nearest(blocks.subtree_sum(is_core) > 0), blocks.nearest(has_title)
+    is_titled = np.bincount(parent, blocks.shape == _TITLE_SHAPE, len(nodes)) > 0
     columns = [
+        *(is_core[with_core], blocks.shape[with_core], blocks.depth - blocks.depth[with_core]),
+        *(is_titled[with_title], blocks.shape[with_title], blocks.depth - blocks.depth[with_title]),
         blocks.shape,
         blocks.shape[parent],
         blocks.depth,

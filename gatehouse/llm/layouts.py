@@ -66,6 +66,26 @@ class _Page:
         ]
         return self.maybe(0.3, self.random.choice(rich)) or f"<p>{self.words(self.random.choice([5, 40, 150]))}</p>"
 
+    def table(self, story: str) -> str:
+        def cell() -> str:
+            return f"<td>{self.random.choice([self.links(), self.words(14), self.words(14) + self.links()])}</td>"
+
+        top, bottom = (self.maybe(0.6, f"<tr>{cell()}</tr>") for _ in range(2))
+        middle = f'<td>{self.links()}</td><td {LABEL_ATTRIBUTE}="1">{story}</td>{self.maybe(0.4, cell())}'
+        return f"<table>{top}<tr>{middle}</tr>{bottom}</table>{self.maybe(0.3, f'<p>{self.words(14)}</p>')}"
+
+    def columns(self, title: str, body: str) -> str:
+        story = self.box("article", body, 1)
+        side = f"<div><h4>{self.words(3)}</h4>{self.maybe(0.6, f'<p>{self.words(30)}</p>')}{self.links()}</div>"
+        row = (self.maybe(0.5, f"<div>{story}</div>") or story) + (self.maybe(0.5, side) or self.clutter("sidebar"))
+        return f'<div {LABEL_ATTRIBUTE}="1">{title}<div {LABEL_ATTRIBUTE}="0">{row}</div></div>'
+
+    def flat(self, title: str) -> str:
+        bars = (f'<p {LABEL_ATTRIBUTE}="0">{self.some("<a>{}</a> | ", 8, 2)}</p>' for _ in range(2))
+        top, bottom = (self.maybe(0.7, bar) for bar in bars)
+        story = title + "".join(self.passage() for _ in range(self.random.randint(1, 8)))
+        return f'<body {LABEL_ATTRIBUTE}="1">{top}{story}{bottom}'
+
     def html(self) -> str:
         inside = 0 if self.style == "bare" else 0.03
         title = self.maybe(0.9, f"<h1>{self.words(12)}</h1>")
@@ -77,11 +97,11 @@ class _Page:
         page = self.box(self.random.choice(["article", "article", "main"]), title + body + ending, 1)
         page = self.maybe(0.15, f'<div {LABEL_ATTRIBUTE}="1">{title}{body}</div>') or page
         page = self.clutters("advert sidebar", 0.2) + page + self.clutters("extras comments form sidebar", 0.35)
-        cells = f'<td>{self.links()}</td><td {LABEL_ATTRIBUTE}="1">{title}{body}</td>'
-        page = self.maybe(0.08, f"<table><tr>{cells}</tr><tr><td>{self.links()}</td></tr></table>") or page
+        page = self.maybe(0.12, self.table(title + body)) or self.maybe(0.08, self.columns(title, body)) or page
         page = self.maybe(0.4, self.box("main", page)) or page
         page = self.clutters("notice header menu advert", 0.55) + page + self.clutters("advert footer notice", 0.5)
-        return f"<body>{self.maybe(0.1 * bool(title), self.box(self.random.choice(['form', 'sidebar']), page)) or page}"
+        page = self.maybe(0.1 * bool(title), self.box(self.random.choice(["form", "sidebar"]), page)) or page
+        return self.maybe(0.05, self.flat(title)) or f"<body>{page}"
 
 
 def labelled_layout(seed: int) -> str:

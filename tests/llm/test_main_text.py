@@ -35,6 +35,15 @@ PAGES = {
         <div class="comment-list"><p>{CHATTER}</p><p>{CHATTER}</p></div><footer>Filed under news</footer></article>""",
     "no names": f"<div><div>{MENU}</div><div>{STORY}</div><div><a>Terms</a> | <a>Privacy</a></div></div>",
     "table layout": f"<table><tr><td>{MENU}</td><td>{STORY}</td></tr><tr><td><a>Terms</a></td></tr></table>",
+    "table with plain cells": f"""<table><tr><td>Our site</td></tr><tr><td>{MENU}</td><td>{STORY}</td></tr>
+        <tr><td>All rights reserved by the owner</td></tr></table>""",
+    "bars of links": f"<body><p><a>Home</a> | <a>News</a></p><hr>{STORY}<hr><p><a>Terms</a> | <a>Privacy</a></p>",
+    "modifiers": f'<nav>{MENU}</nav><article>{STORY.replace("<h2>", "<div class=no-ads><h2>")}</div></article>',
+    "names in one word": f"""<div id="topnav">{MENU}</div><div id="maincontent">{STORY}<div class="adbox">Buy now</div>
+        <div class="commentlist"><p>{CHATTER}</p></div></div><div id="pagefooter"><p>Imprint</p></div>""",
+    "custom elements": f"<app-nav>{MENU}</app-nav><main>{STORY}<app-comments><p>{CHATTER}</p></app-comments></main>",
+    "title above columns": f"""<div>{STORY.replace("</h1>", "</h1><div><article>")}</article>
+        <div><h4>About us</h4><p>{text(4, 20)}</p>{MENU}</div></div></div>""",
     "wrapped in a form": f'<form><div class="menu">{MENU}</div><div id="content">{STORY}</div></form>',
     "nothing else": STORY,
 }
@@ -63,6 +72,12 @@ def test_blocks_of_broken_markup():
     assert list(filter(None, Blocks([page]).text)) == ["x < y &éz next line", "1 < 2", "end"]
 
 
+def test_hidden_words_and_adverts_inside_a_block_do_not_split_it():
+    page = """<p>one <span hidden>no <span>no</span> <b>no</b></span>two <ins class=adsbygoogle>no</ins> three
+        <p>four <a class=ad>never closed<p>five <emoji-icon>six</emoji-icon> <span class="not-hidden">seven</span>"""
+    assert list(filter(None, Blocks([page]).text)) == ["one two three", "four", "five six seven"]
+
+
 def test_decoding_finds_the_best_set_in_which_no_node_lacks_its_parent():
     generator = random.Random(1)
     for _ in range(50):
