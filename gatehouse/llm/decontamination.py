@@ -5,6 +5,7 @@ document windows that cannot match, so the corpus is read once and hardly any of
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ WINDOW = 8
 # With fewer fixed words than this, a window would match any table of figures or list of names.
 MIN_FIXED_WORDS = 4
 
-_WINDOWS = "id bigint, length bigint, place bigint, window bigint, literal bigint, slots array<bigint>"
+_WINDOWS = """
+    id bigint, length bigint, verbatim boolean, place bigint, first_word bigint, last_word bigint, window bigint,
+    slots array<bigint>"""
 
 
 def find_contamination(
@@ -30,12 +33,13 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and benchmark item that it holds, verbatim or with other parameters.
 
-    Matching windows at the same offset form an alignment. Its slots are consistent if names, and kinds of unit,
-    correspond one to one; otherwise only its verbatim windows count. An item is held if one alignment covers
-    ``min_tokens`` of its tokens, or all of them together cover the share ``min_coverage``. Returns ``doc_id``,
-    ``item_id``, ``coverage``, and ``reparameterised``, which says whether any slot was filled differently.
+    Matching windows at the same offset form an alignment, either verbatim or of templates. There a name or number is
+    one token however many words it has, and the alignment counts only if names, and kinds of unit, correspond one to
+    one. An item is held if one alignment covers ``min_tokens`` of its tokens, or all of them together cover the share
+    ``min_coverage`` of its words. Returns ``doc_id``, ``item_id``, ``coverage``, and ``reparameterised``, which says
+    whether templates cover more than was copied verbatim.
 
-    Texts are read whole. Null or empty texts, rows without an id and items of fewer than four tokens match nothing.
+    Texts are read whole. Null or empty texts, rows without an id and items of fewer than four words match nothing.
     Repeated rows count once, other columns are ignored, and either table may be empty.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").dropna().distinct()
@@ -53,28 +57,27 @@ def find_contamination(
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
     item = F.col("item")
-    covered = F.sequence(item["place"], item["place"] + F.size("slots") - 1)
     filled = F.zip_with(item["slots"], "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
     alignments = matches.groupBy(
         F.col("id").alias("doc_id"),
         item["id"].alias("item_id"),
         item["length"].alias("length"),
+        "verbatim",
         F.col("place") - item["place"],
     ).agg(
-        union_of(covered).alias("templated"),
-        union_of(F.when(F.col("literal") == item["literal"], covered)).alias("verbatim"),
+        union_of(F.sequence(item["first_word"], item["last_word"])).alias("words"),
+        F.size(union_of(F.sequence(item["place"], item["place"] + F.size("slots") - 1))).alias("tokens"),
         union_of(F.filter(filled, lambda slot: (slot["old"] != 0) & (slot["new"] != 0))).alias("bindings"),
-        F.max(F.col("literal") != item["literal"]).alias("changed"),
     )
     old, new = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("old", "new"))
-    consistent = F.least(old, new) == F.size("bindings")
-    counted = F.when(consistent, F.col("templated")).otherwise(F.col("verbatim"))
+    covered, copied = F.size(union_of(F.col("words"))), F.size(union_of(F.when(F.col("verbatim"), F.col("words"))))
     return (
-        alignments.groupBy("doc_id", "item_id", "length")
+        alignments.where(F.least(old, new) == F.size("bindings"))
+        .groupBy("doc_id", "item_id", "length")
         .agg(
-            (F.size(union_of(counted)) / F.col("length")).alias("coverage"),
-            F.max(F.size(counted)).alias("longest"),
-            F.max(consistent & F.col("changed")).alias("reparameterised"),
+            (covered / F.col("length")).alias("coverage"),
+            F.max("tokens").alias("longest"),
+            (covered > copied).alias("reparameterised"),
         )
         .where((F.col("longest") >= min_tokens) | (F.col("coverage") >= min_coverage))
         .select("doc_id", "item_id", "coverage", "reparameterised")
@@ -88,23 +91,25 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 class _Windows:
-    """All windows of one width in a batch, hashed twice. The literal hash also finds copies in another letter case."""
+    """All windows of one width in one reading of a batch. The verbatim reading also finds copies in another case."""
 
     def __init__(self, ids: pa.Array, tokens: Tokens, width: int):
         self.ids, self.tokens, self.width = ids.to_numpy(), tokens, width
-        self.rows, self.places, self.literal = hash_windows(tokens.literal, tokens.bounds, width)
-        self.template = hash_windows(tokens.template, tokens.bounds, width)[2]
+        self.rows, self.places, self.hashes = hash_windows(tokens.hashes, tokens.bounds, width)
 
-    def select(self, hashes: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
-        rows, places = self.rows[chosen], self.places[chosen]
-        slots = self.tokens.bound[(self.tokens.bounds[rows] + places)[:, None] + np.arange(self.width)]
+    def select(self, chosen: np.ndarray) -> pa.RecordBatch:
+        tokens, rows, places = self.tokens, self.rows[chosen], self.places[chosen]
+        first, text_start = tokens.bounds[rows] + places, tokens.words[tokens.bounds[rows]]
+        slots = tokens.bound[first[:, None] + np.arange(self.width)]
         return pa.record_batch(
             {
                 "id": self.ids[rows],
-                "length": np.diff(self.tokens.bounds)[rows],
+                "length": tokens.words[tokens.bounds[rows + 1]] - text_start,
+                "verbatim": np.full(len(rows), tokens.verbatim),
                 "place": places,
-                "window": hashes[chosen].view(np.int64),
-                "literal": self.literal[chosen].view(np.int64),
+                "first_word": tokens.words[first] - text_start,
+                "last_word": tokens.words[first + self.width] - text_start - 1,
+                "window": self.hashes[chosen].view(np.int64),
                 "slots": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * self.width, slots.ravel().view(np.int64)),
             }
         )
@@ -114,15 +119,11 @@ def _item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """An item shorter than a window is one window of its own width."""
     canonicalise = Canonicaliser()
     for batch in text_batches(batches):
-        tokens = canonicalise(batch["text"])
-        fixed = bounds_of(tokens.literal == tokens.template)
-        for width in range(MIN_FIXED_WORDS, WINDOW + 1):
-            windows = _Windows(batch["id"], tokens, width)
+        for tokens, width in product(canonicalise(batch["text"]), range(MIN_FIXED_WORDS, WINDOW + 1)):
+            windows, fixed = _Windows(batch["id"], tokens, width), bounds_of(tokens.fixed)
             wanted = np.minimum(np.diff(tokens.bounds), WINDOW)[windows.rows] == width
             first = tokens.bounds[windows.rows] + windows.places
-            fixed_words = fixed[first + width] - fixed[first]
-            yield windows.select(windows.literal, wanted)
-            yield windows.select(windows.template, wanted & (fixed_words >= MIN_FIXED_WORDS) & (fixed_words < width))
+            yield windows.select(wanted & (fixed[first + width] - fixed[first] >= MIN_FIXED_WORDS))
 
 
 def _suspect_windows(
@@ -130,9 +131,6 @@ def _suspect_windows(
 ) -> Iterator[pa.RecordBatch]:
     canonicalise = Canonicaliser()
     for batch in text_batches(batches):
-        tokens = canonicalise(batch["text"])
-        for width in widths:
+        for tokens, width in product(canonicalise(batch["text"]), widths):
             windows = _Windows(batch["id"], tokens, width)
-            yield windows.select(windows.literal, known.passing(windows.literal))
-            passed = known.passing(windows.template)
-            yield windows.select(windows.template, passed[windows.template[passed] != windows.literal[passed]])
+            yield windows.select(known.passing(windows.hashes))

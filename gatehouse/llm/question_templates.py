@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gatehouse.llm.arrays import HashIndex, scramble
-from gatehouse.llm.words import alphanumeric, hash_words, is_digit, split_words
+from gatehouse.llm.words import Words, alphanumeric, hash_words, is_digit, split_words
 
 # English words that stand for a number.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -42,15 +42,18 @@ class Kind(IntEnum):
 
 
 class Tokens(NamedTuple):
-    """Hashes for each token of some texts, which ``bounds`` delimits.
+    """One reading of some texts, which ``bounds`` delimits: ``verbatim`` as lowered words, or else as templates.
 
-    ``literal`` is the lowered token, and ``template`` is the same with placeholders in the slots. ``bound`` is the
-    value of a slot that has to be filled consistently: the name, or what the unit measures. It is 0 elsewhere.
+    Token ``t`` stands for the words from ``words[t]`` up to ``words[t + 1]``, and is ``fixed`` unless it is a slot.
+    ``bound`` is the value of a slot that has to be filled consistently: a name of one word, or what a unit measures.
+    It is 0 elsewhere, since a longer name may come back as any of its parts. The two readings share no ``hashes``.
     """
 
+    verbatim: bool
     bounds: np.ndarray
-    literal: np.ndarray
-    template: np.ndarray
+    words: np.ndarray
+    hashes: np.ndarray
+    fixed: np.ndarray
     bound: np.ndarray
 
 
@@ -62,8 +65,19 @@ def _in_token(data: np.ndarray) -> np.ndarray:
     return marked
 
 
+def _token_starts(words: Words, kinds: np.ndarray) -> np.ndarray:
+    """The first word of each template token, and the end of the last. "Mary Ann" and "twenty-five" are one each."""
+    alike = np.flatnonzero((kinds[1:] == kinds[:-1]) & np.isin(kinds[1:], [Kind.NUMBER, Kind.NAME]))
+    gaps = words.ends[alike]
+    joined = (words.starts[alike + 1] == gaps + 1) & np.isin(words.data[gaps], list(b" \n-"))
+    begins = np.ones(len(kinds) + 1, bool)
+    begins[alike[joined] + 1] = False
+    begins[words.bounds] = True
+    return np.flatnonzero(begins)
+
+
 class Canonicaliser:
-    """Types the tokens of texts. Punctuation and spacing are ignored, and letter case only tells names apart."""
+    """Reads texts verbatim and as templates. Punctuation only ends a slot, and letter case only tells names apart."""
 
     def __init__(self) -> None:
         lists = [(OPENERS, Kind.LITERAL), (NUMBER_WORDS, Kind.NUMBER), (PRONOUNS, Kind.PRONOUN)]
@@ -73,7 +87,7 @@ class Canonicaliser:
         self.list_of = np.repeat(np.arange(len(lists)), np.diff(words.bounds))
         self.kind_of = np.array([kind for _, kind in lists], np.uint8)[self.list_of]
 
-    def __call__(self, texts: pa.Array) -> Tokens:
+    def __call__(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
         words = split_words(pc.utf8_lower(texts), _in_token)
         literal = hash_words(words)
         kinds = np.zeros(len(literal), np.uint8)
@@ -84,9 +98,15 @@ class Canonicaliser:
         counted = (kinds[places - 1] == Kind.NUMBER) & ~np.isin(places, words.bounds)
         kinds[places[(kinds[places] == Kind.UNIT) & ~counted]] = Kind.LITERAL
 
-        template, slots = literal.copy(), np.flatnonzero(kinds)
+        template, slots = ~literal, np.flatnonzero(kinds)
         template[slots] = scramble(kinds[slots])
         bound = literal * (kinds == Kind.NAME)
         units = kinds[places] == Kind.UNIT
         bound[places[units]] = self.list_of[entries[units]]
-        return Tokens(words.bounds, literal, template, bound)
+        count, starts = len(literal), _token_starts(words, kinds)
+        bounds, heads = np.searchsorted(starts, words.bounds), starts[:-1]
+        bound = bound[heads] * (np.diff(starts) == 1)
+        return (
+            Tokens(True, words.bounds, np.arange(count + 1), literal, np.ones(count, bool), np.zeros_like(literal)),
+            Tokens(False, bounds, starts, template[heads], kinds[heads] == Kind.LITERAL, bound),
+        )
