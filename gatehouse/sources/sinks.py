@@ -1,6 +1,6 @@
 """Writing a job's own tables so that running it again never duplicates a row.
 
-Every writer returns the table as read back from storage.
+A writer that returns a table reads it back from storage.
 """
 
 from collections.abc import Callable, Sequence
@@ -8,13 +8,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatehouse.sources.storage import empty_table, exists, new_folder
+from gatehouse.functions.times import utc_day
+from gatehouse.sources.storage import empty_table, exists, list_names, new_folder
 
 PARQUET = "parquet"
 JSON_LINES = "json"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -55,6 +58,20 @@ def append_new(
     return _write(gathered, path, partition_by, file_format, "append")
 
 
+def append_new_by_day(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Like ``append_new``, for small batches of a log whose copies share their ``ts``. ``df`` is read twice.
+
+    The table is partitioned by UTC ``day``, and only the days of ``df`` are listed and read, however long it has grown.
+    """
+    spark, dated = df.sparkSession, df.withColumn("day", utc_day("ts"))
+    days = dated.select(F.col("day").cast("string")).distinct().collect()
+    wanted = {f"day={day or _NULL_PARTITION}" for (day,) in days}
+    if folders := [f"{path}/{name}" for name in list_names(spark, path) if name in wanted]:
+        stored = spark.read.schema(df.schema).parquet(*folders)
+        dated = dated.join(stored, list(keys), "left_anti").select(*dated.columns)
+    dated.hint("rebalance", "day").write.parquet(path, "append", "day")
+
+
 def side_by_side(spark: SparkSession, *writes: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent writes at the same time, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(writes)) as pool:

@@ -20,7 +20,7 @@ from gatehouse.operators.skew import lookup
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, SUBMISSIONS, UPDATE_EMAIL, is_operation
 from gatehouse.records.rules import Rule
-from gatehouse.sources.sinks import append_new, read_stored, replace_table, side_by_side
+from gatehouse.sources.sinks import append_new_by_day, read_stored, replace_table, side_by_side
 from gatehouse.sources.storage import pin
 from gatehouse.sources.tables import read_stream, read_table
 from gatehouse.sources.versioned import VersionedTable
@@ -114,7 +114,8 @@ def stream_email_updates(
 
     The registry starts as the input's accounts. Each batch reads only the parts that can hold its
     people, and writes only the accounts it changes. A repeated update changes nothing, so the stream
-    keeps no state. Updates without an account go to ``unmatched_updates``, once each.
+    keeps no state. Updates without an account go to ``unmatched_updates``, once each, of which
+    a batch reads only its own days.
     """
     registry = VersionedTable(spark, f"{output_dir}/registry", STORED_REGISTRY_SCHEMA, ("nino",), bucketed=True)
     registry.replace(with_update_marks(read_table(spark, input_dir, "accounts")), version=0)
@@ -126,7 +127,7 @@ def stream_email_updates(
         side_by_side(
             spark,
             lambda: registry.upsert(matched.where("applied").select(*accounts.columns), version=number + 1),
-            lambda: append_new(unmatched, f"{output_dir}/unmatched_updates", ["request_id"]),
+            lambda: append_new_by_day(unmatched, f"{output_dir}/unmatched_updates", ["request_id"]),
         )
 
     accepted = _screened(spark, input_dir, options, validate, rules, UPDATE_EMAIL).where(is_accepted())

@@ -8,7 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gatehouse.sources.sinks import JSON_LINES, append_new, replace_partitions, replace_table, side_by_side
+from gatehouse.sources.sinks import (
+    JSON_LINES,
+    append_new,
+    append_new_by_day,
+    replace_partitions,
+    replace_table,
+    side_by_side,
+)
 from gatehouse.sources.storage import shared_folder, stage
 from gatehouse.sources.versioned import VersionedTable
 from tests.builders import at, frame, rows_of
@@ -32,6 +39,22 @@ def test_append_skips_stored_keys(spark, output_dir):
     assert rows_of(append_new(frame(spark, SCHEMA, [("a", 2), ("b", 2)]), output_dir, ["key"])) == [("a", 1), ("b", 2)]
 
 
+@pytest.mark.usefixtures("far_from_utc")
+def test_appending_by_day_skips_stored_keys_and_opens_no_other_day(spark, output_dir):
+    def append(*rows):
+        append_new_by_day(frame(spark, "id int, ts timestamp", list(rows)), output_dir, ["id"])
+
+    # Made up for the test: reading this day would fail.
+    unreadable = Path(output_dir, "day=2001-01-01", "part-0.parquet")
+    unreadable.parent.mkdir(parents=True)
+    unreadable.write_text("not a table")
+    append((1, at()), (2, None))
+    append()
+    append((1, at()), (2, None), (3, at()), (4, at(hours=48)))
+    stored = spark.read.schema("id int, day date").parquet(output_dir).where("day IS DISTINCT FROM '2001-01-01'")
+    assert rows_of(stored, "id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_failed_side_write_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: spark.range(1), lambda: 1 / 0)
