@@ -1,4 +1,4 @@
-"""Preparing text for training language models: extraction, filtering, deduplication, pseudonyms and mixing."""
+"""Preparing data for training language models: from extraction, filtering and repair to mixing and tokens."""
 
 import sys
 

@@ -20,6 +20,10 @@ COMMANDS = (
     queries.benchmark_contamination,
     queries.pseudonymised_documents,
     queries.source_mix,
+    queries.repaired_conversations,
+    queries.token_ids,
+    queries.token_round_trips,
+    queries.whitened_embeddings,
 )
 
 
@@ -30,6 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
     for function in COMMANDS:
         command = subcommands.add_parser(function.__name__, help=inspect.getdoc(function).replace("%", "%%"))
         command.add_argument("--input", required=True, help="the folder to read from")
+        if "tokenizer" in inspect.signature(function).parameters:
+            command.add_argument("--tokenizer", metavar="JSON_FILE", help="default: the standard one in TOKENIZER_DIR")
         command.set_defaults(function=function)
     audit = subcommands.add_parser(audit_archives.__name__, help=inspect.getdoc(audit_archives))
     audit.add_argument("--replica", dest="input", required=True, action="append", nargs=2, metavar=("NAME", "FOLDER"))

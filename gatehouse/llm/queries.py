@@ -1,12 +1,18 @@
 """Each operator applied to a whole corpus table, with the settings used in production."""
 
+import hashlib
+import os
 import warnings
 from itertools import cycle
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.llm.bpe import decode_ids, encode_texts
+from gatehouse.llm.byte_vocabulary import load_vocabulary
+from gatehouse.llm.conversations import repair_conversations
 from gatehouse.llm.decontamination import find_contamination
 from gatehouse.llm.main_text import extract_main_text, fit_extractor
 from gatehouse.llm.mixing import Source, mix_sources, share_budget, source_sizes
@@ -17,6 +23,7 @@ from gatehouse.llm.repeated_passages import remove_repeated_passages
 from gatehouse.llm.tables import read_corpus
 from gatehouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from gatehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, label_by_host_words
+from gatehouse.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
 from gatehouse.llm.words import count_words
 from gatehouse.sources.storage import stage
 
@@ -35,6 +42,13 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+# Embeddings are whitened in fixed point: in steps of 1/64, counted from this zero.
+FIXED_POINT_STEPS = 64
+FIXED_POINT_ZERO = 1_000_000
+WHITENED_COMPONENTS = 32
+
 # Spark hides the value of a setting with "secret" in its name from logs.
 KEY_SETTING = "spark.gatehouse.pseudonyms.secret"
 _TRIAL_KEY = "public key for trial runs"
@@ -149,3 +163,74 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_corpus(spark, folder, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation's faults, its cheapest repair, and its messages after that repair."""
+    return repair_conversations(read_corpus(spark, folder, "conversations"))
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The token ids of every document."""
+    vocabulary = load_vocabulary(tokenizer or _standard_tokenizer())
+    return encode_texts(read_corpus(spark, folder, "documents"), vocabulary).select("doc_id", "ids")
+
+
+def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give its number of tokens with digests of the ids and the decoded text."""
+
+    @F.arrow_udf("string")
+    def digest(ids: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
+
+    vocabulary = load_vocabulary(tokenizer or _standard_tokenizer())
+    return decode_ids(encode_texts(read_corpus(spark, folder, "documents"), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _standard_tokenizer() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite embedding's whitened coordinate on each of the 32 leading components, with checks of the fit."""
+
+    def fixed_point(entry: Column) -> Column:
+        steps = entry.cast("double") * FIXED_POINT_STEPS
+        return F.when(F.abs(steps) < 2.0**63, F.try_add(F.floor(steps), F.lit(FIXED_POINT_ZERO)))
+
+    embeddings = read_corpus(spark, folder, "embeddings")
+    vectors = stage(embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("embedding")))
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    fitted = vectors.where(is_finite_vector("embedding") & (F.size("embedding") == len(model.centre.origin)))
+    return (
+        whiten(fitted.withColumn("deviation", _exact_deviation(fitted, model.count)), model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            F.lit(model.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+            F.lit(identity_error(vectors, model)).alias("identity_error"),
+        )
+    )
+
+
+def _exact_deviation(vectors: DataFrame, count: int) -> Column:
+    """An integer vector's squared distance from the mean, times ``count`` squared. Null if a long cannot hold it."""
+    entries = vectors.select(F.posexplode("embedding").alias("dimension", "entry"))
+    sums = [total for _, total in sorted(entries.groupBy("dimension").agg(F.try_sum("entry")).collect())]
+
+    def distance(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(entry, F.lit(count)), total)
+
+    gaps = F.zip_with("embedding", F.lit(sums).cast("array<bigint>"), distance)
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
