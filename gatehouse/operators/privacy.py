@@ -11,8 +11,10 @@ from gatehouse.functions.text import sentence
 from gatehouse.functions.times import MINUTE, shifted
 from gatehouse.operators.ordered import last_before, scan
 from gatehouse.operators.skew import lookup
+from gatehouse.sources.storage import stage
 
 CORRELATION_HEADER = "X-Correlation-ID"
+CREDENTIAL_HEADERS = ("authorization", "proxy-authorization", "cookie")
 
 _LOG_PREFIXES = r"(?s)\A(For NINO \[(.*?)\], )?(for CorrelationId (.*?), )?(.*)"
 
@@ -31,6 +33,13 @@ def attach_correlation_id(df: DataFrame, headers: str = "headers", name: str = C
     return df.withColumn("correlation_id", F.get(F.col(headers)["value"], position - 1))
 
 
+def forwardable(header: str) -> str:
+    """The name of a header that may be passed on to a provider. One that holds the caller's credentials is refused."""
+    if header.strip().lower() in CREDENTIAL_HEADERS:
+        raise ValueError(f"The caller's {header} header is never passed on.")
+    return header
+
+
 def correlation_ids(access_log: DataFrame) -> DataFrame:
     """The ``correlation_id`` of each ``request_id`` that has one."""
     found = attach_correlation_id(access_log).select("request_id", "correlation_id")
@@ -70,7 +79,7 @@ def requests_behind(lines: DataFrame, access_log: DataFrame, within: timedelta =
     requests = attach_correlation_id(access_log).select("correlation_id", "ts", "request_id").distinct()
     timeline = lines.select("correlation_id", "ts", "log_id").unionByName(requests, allowMissingColumns=True)
     request = last_before(F.when(F.isnull("log_id"), F.struct("ts", "request_id")))
-    timeline = timeline.where(F.col("correlation_id") != "")
+    timeline = stage(timeline.where(F.col("correlation_id") != ""))
     # A request has no log id, and nulls sort first, so it precedes the lines of its instant.
     return (
         scan(timeline, ["correlation_id"], ["ts", "log_id", "request_id"], last=request)

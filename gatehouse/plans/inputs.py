@@ -1,6 +1,7 @@
 """The starting points that many plans share."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from gatehouse import __version__
 from gatehouse.functions.json_values import root_string
 from gatehouse.operators.endpoints import Endpoint
 from gatehouse.operators.exchanges import pair_exchanges
+from gatehouse.operators.privacy import attach_correlation_id, forwardable
 from gatehouse.operators.screen import is_accepted, screen_applications
 from gatehouse.operators.skew import fan_out
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS, is_operation
 from gatehouse.records.rules import Rule
-from gatehouse.sources.derived import derive_once
-from gatehouse.sources.tables import read_table, table_path
+from gatehouse.sources.derived import derive_by_file
+from gatehouse.sources.tables import SCHEMAS, read_table, table_path
 
 SCREENED_SETTING = "spark.gatehouse.screened.dir"
 
@@ -35,18 +37,22 @@ def screened_rows(
 ) -> DataFrame:
     """Every application row with its verdict, copies included.
 
-    If the session names a folder in ``SCREENED_SETTING``, each state of the log is screened once and stored there.
-    Later jobs then parse no JSON, and read only the verdicts and fields that they need.
+    If the session names a folder in ``SCREENED_SETTING``, each file of the log is screened once and stored there.
+    Later jobs then parse only the files that have landed since, and read only the verdicts and fields that they need.
     """
-
-    def screen(*chosen: str) -> DataFrame:
-        return screen_applications(raw_applications(spark, input_dir, *chosen), validate=validate, rules=rules)
-
+    screen = partial(screen_applications, validate=validate, rules=rules)
     folder = spark.conf.get(SCREENED_SETTING, None)
     if not folder:
-        return screen(*operations)
-    recipe = repr((__version__, validate, tuple(rules)))
-    stored = derive_once(spark, folder, table_path(input_dir, "applications"), recipe, screen, ["verdict"])
+        return screen(raw_applications(spark, input_dir, *operations))
+    stored = derive_by_file(
+        spark,
+        folder,
+        table_path(input_dir, "applications"),
+        SCHEMAS["applications"],
+        recipe=repr((__version__, validate, tuple(rules))),
+        derive=lambda rows: screen(fan_out(rows)),
+        partition_by=["verdict"],
+    )
     return stored.where(is_operation(*operations)) if operations else stored
 
 
@@ -73,6 +79,11 @@ def accepted_requests(
     return distinct_requests(accepted, "ts", "nino", *(column.alias(name) for name, column in columns.items()))
 
 
+def correlated_access_log(spark: SparkSession, input_dir: str, header: str) -> DataFrame:
+    """The access log, with the value of ``header`` as the ``correlation_id`` that each request passes on."""
+    return attach_correlation_id(read_table(spark, input_dir, "access_log"), name=forwardable(header))
+
+
 def admitted_requests(
     endpoint: Endpoint,
     input_dir: str,

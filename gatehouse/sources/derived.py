@@ -1,42 +1,68 @@
-"""Tables that are costly to derive, stored by the first job that needs one and read by all later ones."""
+"""Tables that are costly to derive from a log, kept up to date file by file and shared by all jobs."""
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.sources.sinks import read_stored
-from gatehouse.sources.storage import exists, list_names
+from gatehouse.sources.manifests import read_manifest, write_manifest
+from gatehouse.sources.storage import empty_table
 
+_FILE = "_file"
+# Spark applies a filter on these fields while it lists a table, and never opens the files that fail it.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
-def derive_once(
+
+def derive_by_file(
     spark: SparkSession,
     folder: str,
     source: str,
+    schema: str,
     recipe: str,
-    derive: Callable[[], DataFrame],
+    derive: Callable[[DataFrame], DataFrame],
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """What ``derive`` makes of the files at ``source``, read from below ``folder`` and stored there first if need be.
+    """What ``derive`` makes of the Parquet table at ``source``, read from below ``folder`` after updating it there.
+
+    ``derive`` must work row by row and keep columns that it does not know. A manifest lists the input files behind each
+    stored part, so only a file that is new or rewritten is derived, and the rows of one that is gone are left out.
+    ``recipe`` must state all else that the result depends on, since another recipe leads to another table.
 
-    ``recipe`` must state all else that the result depends on. Another recipe, or a file that was added, removed or
-    rewritten, leads to a new table. Each attempt writes to a place of its own and counts only once it is complete, so
-    jobs may stop or run side by side. Outdated tables are left for their owner to expire.
+    Each attempt writes a part of its own, which counts once a manifest names it, so jobs may stop or run side by side.
+    Parts that the newest manifest does not name are left for their owner to expire.
     """
-    state = _state_of(spark, source)
-    derived = derive()
-    version = hashlib.sha256(f"{state} {derived.schema.simpleString()} {recipe}".encode()).hexdigest()
-    attempts = (f"{folder}/{version}/{name}" for name in list_names(spark, f"{folder}/{version}"))
-    path = next((attempt for attempt in attempts if exists(spark, f"{attempt}/_SUCCESS")), None)
-    if path is None:
-        path = f"{folder}/{version}/{uuid.uuid4().hex}"
-        derived.write.parquet(path, partitionBy=list(partition_by))
-    return read_stored(spark, path, derived.schema)
-
-
-def _state_of(spark: SparkSession, source: str) -> int | None:
-    """A hash of the paths, sizes and times of some files. Their content is not read."""
-    files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    present = set(_file_ids(spark, source).toArrow()[_FILE].to_pylist())
+    rows = spark.read.schema(schema).parquet(source).withColumn(_FILE, F.expr(_FILE_ID))
+    layout = derive(rows).schema
+    table = f"{folder}/{hashlib.sha256(f'{source} {layout.simpleString()} {recipe}'.encode()).hexdigest()}"
+
+    stored = (read_manifest(spark, table) or {"parts": {}})["parts"]
+    parts = {part: files for part, files in stored.items() if not present.isdisjoint(files)}
+    covered = {file for files in parts.values() for file in files}
+    if new := present - covered:
+        part = f"part={uuid.uuid4().hex}"
+        derive(rows.where(_is_from(new))).write.parquet(f"{table}/{part}", partitionBy=list(partition_by))
+        parts[part] = sorted(new)
+        write_manifest(spark, table, {"parts": parts})
+
+    reader = spark.read.schema(layout).option("basePath", table)
+    derived = reader.parquet(*(f"{table}/{part}" for part in parts)) if parts else empty_table(spark, layout)
+    if gone := covered - present:
+        derived = derived.where(f"NOT {_is_from(gone)}")
+    return derived.select(*layout.names).drop(_FILE)
+
+
+def fingerprint(spark: SparkSession, source: str) -> str:
+    """A name that changes when a file of a table is added, removed or rewritten."""
+    return _file_ids(spark, source).agg(F.hex(F.zeroifnull(F.bit_xor(_FILE)))).first()[0]
+
+
+def _file_ids(spark: SparkSession, source: str) -> DataFrame:
+    """A hash of the path, size and time of each file. Their content is not read."""
+    return spark.read.load(source, "binaryFile", recursiveFileLookup=True).select(F.expr(_FILE_ID).alias(_FILE))
+
+
+def _is_from(files: Collection[int]) -> str:
+    return f"{_FILE} IN ({', '.join(f'{file}L' for file in files)})"

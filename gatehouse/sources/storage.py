@@ -1,7 +1,9 @@
 """Shared storage: listing it, and scratch space that outlives any executor."""
 
+import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The full URI of a path as Spark resolves it, for code that reaches storage by other means."""
+def qualified(spark: SparkSession, path: str, encoded: bool = True) -> str:
+    """The full URI of a path as Spark resolves it. Spark itself takes a path without percent-encoding."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    full = file_system.makeQualified(location)
+    return full.toUri().toASCIIString() if encoded else full.toString()
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which PyArrow, inside a task, reaches what Spark knows by this path."""
+    return re.sub(r"\As3[an]://", "s3://", qualified(spark, path))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -36,6 +44,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest of the file names that a glob matches. The others are never brought into Python."""
+    file_system, location = _locate(spark, pattern)
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    _, unfinished = _locate(spark, f"{location.getParent()}/.{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"Could not put {path} in place.")
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Stand in for a table with nothing stored yet. The limit lets the optimiser see that it is empty."""
     return spark.createDataFrame([], schema).limit(0)

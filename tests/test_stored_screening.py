@@ -1,5 +1,7 @@
 """Reports that share one stored screening. All people are made up."""
 
+import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,8 +12,9 @@ from gatehouse.cli import COMMANDS, build_parser, run_command
 from gatehouse.plans.inputs import SCREENED_SETTING, screened_rows
 from gatehouse.records.rules import FieldRule
 from gatehouse.session import session_settings
-from gatehouse.sources.derived import derive_once
-from gatehouse.sources.tables import read_table
+from gatehouse.sources.derived import derive_by_file
+from gatehouse.sources.sinks import side_by_side
+from gatehouse.sources.tables import SCHEMAS, table_path
 from tests.builders import body, land, nino, rows_of
 
 
@@ -50,15 +53,50 @@ def test_new_files_and_other_settings_are_screened_anew(spark, input_dir, store)
     assert complete_tables(store) == 4
 
 
-def test_an_attempt_that_stopped_is_not_read(spark, input_dir, output_dir):
-    def derived(value):
-        logs = read_table(spark, input_dir, "service_logs")
-        return derive_once(spark, output_dir, input_dir, "ids", lambda: logs.select(value.cast("bigint").alias("id")))
+def test_only_new_and_rewritten_files_are_screened(spark, input_dir, store):
+    def verdicts():
+        return rows_of(screened_rows(spark, input_dir), "request_id", "verdict")
+
+    def landed(request_id: int, text: str) -> Path:
+        before = set(Path(input_dir).glob("applications.parquet/*"))
+        land(input_dir, "applications", [{"request_id": request_id, "body": text}] * 2)
+        [file] = set(Path(input_dir).glob("applications.parquet/*")) - before
+        return file
+
+    kept, rewritten = landed(1, body()), landed(2, "{")
+    assert verdicts() == [(1, "accepted")] * 2 + [(2, "no_json")] * 2
+
+    # Corrupted for the test, under its old size and time: opening this file again would fail.
+    times = kept.stat()
+    kept.write_bytes(b"?" * times.st_size)
+    os.utime(kept, ns=(times.st_atime_ns, times.st_mtime_ns))
+    added = landed(3, "[]")
+    assert verdicts() == [(1, "accepted")] * 2 + [(2, "no_json")] * 2 + [(3, "decode")] * 2
+
+    rewritten.write_bytes(added.read_bytes())
+    assert verdicts() == verdicts() == [(1, "accepted")] * 2 + [(3, "decode")] * 4
+    assert complete_tables(store) == 3
+
+
+def derived_ids(spark, input_dir: str, output_dir: str, value):
+    def derive(rows):
+        return rows.withColumn("id", value.cast("bigint"))
 
+    source = table_path(input_dir, "service_logs")
+    return rows_of(derive_by_file(spark, output_dir, source, SCHEMAS["service_logs"], "ids", derive), "id")
+
+
+def test_an_attempt_that_stopped_is_not_read(spark, input_dir, output_dir):
     land(input_dir, "service_logs", [{"log_id": 1}])
     with pytest.raises(PySparkException):
-        derived(F.raise_error("stopped"))
-    assert rows_of(derived(F.col("log_id"))) == [(1,)]
+        derived_ids(spark, input_dir, output_dir, F.raise_error("stopped"))
+    assert derived_ids(spark, input_dir, output_dir, F.col("log_id")) == [(1,)]
+
+
+def test_jobs_that_store_the_same_file_side_by_side_repeat_no_row(spark, input_dir, output_dir):
+    land(input_dir, "service_logs", [{"log_id": 1}])
+    job = partial(derived_ids, spark, input_dir, output_dir, F.col("log_id"))
+    assert [*side_by_side(spark, job, job, job), job()] == [[(1,)]] * 4
 
 
 def test_a_report_reads_only_the_stored_fields_that_it_needs(spark, input_dir, tmp_path, capsys):
