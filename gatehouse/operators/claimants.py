@@ -8,6 +8,9 @@ from gatehouse.operators.skew import lookup
 
 UUID_SHAPE = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
+# Up to this many NINOs are spelt out in a filter. More would hardly rule out a bucket or a page.
+_FILTERED_NINOS = 256
+
 
 def is_well_formed_check() -> Column:
     """Whether a check names a person and a threshold, and has a UUID as its transaction id."""
@@ -29,3 +32,12 @@ def check_claimants(checks: DataFrame, claimants: DataFrame) -> DataFrame:
         .withColumns({"claimant": F.coalesce("claimant", F.lit("N")), "within_threshold": within})
         .drop("earnings")
     )
+
+
+def claimants_asked_about(checks: DataFrame, claimants: DataFrame) -> DataFrame:
+    """The claimants whom some checks name. A snapshot that is bucketed by NINO is neither shuffled nor sorted."""
+    people = checks.select("nino").distinct()
+    few = [nino for (nino,) in people.take(_FILTERED_NINOS + 1)]
+    if len(few) <= _FILTERED_NINOS:
+        return claimants.where(F.col("nino").isin(few))
+    return claimants.join(people.hint("shuffle_hash"), "nino", "left_semi")
