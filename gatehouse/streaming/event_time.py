@@ -29,6 +29,12 @@ def on_time_rows(stream: DataFrame, row_id: str, allowance: timedelta, output_di
     return rows.unionByName(clock.where(F.isnull("ts")))
 
 
+def check_can_close(options: StreamOptions, close: bool) -> None:
+    """Refuse to close the log of a job that never stops."""
+    if close and options.poll_seconds is not None:
+        raise ValueError("A job that keeps polling cannot also close its log.")
+
+
 def run_to_end(
     spark: SparkSession, output_dir: str, options: StreamOptions, close: bool, **writers: DataStreamWriter
 ) -> None:
@@ -36,8 +42,7 @@ def run_to_end(
 
     Closing is final: rows that land afterwards are behind the watermark.
     """
-    if close and options.poll_seconds is not None:
-        raise ValueError("A job that keeps polling cannot also close its log.")
+    check_can_close(options, close)
     if not close or options.files_per_batch is not None:
         run_queries(spark, output_dir, options, **writers)
     if close:
@@ -47,8 +52,6 @@ def run_to_end(
 
 
 def _end_mark(spark: SparkSession) -> DataFrame:
-    """One row at the end of time. It has a request id, since a join would filter out a null one too early."""
+    """One row at the end of time."""
     end = F.lit(_END_OF_TIME)
-    return spark.range(1, numPartitions=1).select(
-        F.col("id").alias("request_id"), end.alias("ts"), end.alias("logged_at")
-    )
+    return spark.range(1, numPartitions=1).select(end.alias("ts"), end.alias("logged_at"))

@@ -4,84 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.numbers import ratio
-from gatehouse.functions.times import HOUR, MINUTE, interval_text, logged_late, period_number, shifted
-from gatehouse.operators.exchanges import EXCHANGE_COLUMNS, exchange_columns
+from gatehouse.functions.times import HOUR, MINUTE, interval_text
 from gatehouse.operators.metrics import measurements
 from gatehouse.operators.sessions import merge_spans
-from gatehouse.records.exchange import REPLY_TIMEOUT, provider, provider_failed
+from gatehouse.records.exchange import provider, provider_failed
 from gatehouse.sources.sinks import read_stored
 from gatehouse.sources.tables import read_stream
 from gatehouse.sources.versioned import VersionedTable
-from gatehouse.streaming.event_time import on_time_rows, run_to_end
+from gatehouse.streaming.event_time import check_can_close, on_time_rows, run_to_end
+from gatehouse.streaming.pairing import LiveExchanges
 from gatehouse.streaming.runner import CATCH_UP, StreamOptions, append_to, for_each_batch, run_queries, without_copies
 
 EXCHANGE_LATENESS = HOUR
 ALARM_LATENESS = 10 * MINUTE
 INCIDENT_GAP = 15 * MINUTE
 
-_JOIN_SLOT = 10 * MINUTE
 _METRICS_SCHEMA = """
     window_start timestamp, operation string, replies bigint, errors bigint, mean_ns double, max_ns bigint"""
 _INCIDENTS_SCHEMA = "alert string, started_at timestamp, last_at timestamp, alerts bigint"
 
 
 def stream_exchanges(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    *,
-    options: StreamOptions = CATCH_UP,
-    close: bool = False,
-    lanes: int = 4,
+    spark: SparkSession, input_dir: str, output_dir: str, *, options: StreamOptions = CATCH_UP, close: bool = False
 ) -> DataFrame:
     """Pair live calls with live replies, appending each call once to ``exchanges``, as a timeout if need be.
 
-    A call is emitted, and forgotten, once no reply that is on time can still change it. Rows logged
-    over an hour late go to ``too_late``. ``close`` declares both logs complete, which emits the last calls.
-    The replies to one request are spread over ``lanes`` keys, a number that must stay the same for a checkpoint's life.
-    """
-    calls = read_stream(spark, input_dir, "provider_calls", options.files_per_batch)
-    replies = read_stream(spark, input_dir, "provider_replies", options.files_per_batch)
-    statuses = replies.select("reply_id", "request_id", "ts", "logged_at", "upstream_status")
-    exchanges = _pair_streams(
-        on_time_rows(calls.drop("nino"), "request_id", EXCHANGE_LATENESS, output_dir),
-        on_time_rows(statuses, "reply_id", EXCHANGE_LATENESS, output_dir),
-        lanes,
-    )
-    too_late = calls.unionByName(replies, allowMissingColumns=True).where(logged_late(EXCHANGE_LATENESS))
-    run_to_end(
-        spark,
-        output_dir,
-        options,
-        close,
-        exchanges=append_to(exchanges, f"{output_dir}/exchanges"),
-        too_late=append_to(too_late, f"{output_dir}/too_late"),
-    )
-    return read_stored(spark, f"{output_dir}/exchanges", exchanges.schema)
-
-
-def _pair_streams(calls: DataFrame, replies: DataFrame, lanes: int) -> DataFrame:
-    """An outer interval join finds the replies in time, and an aggregation after it keeps the first.
-
-    The join key includes a slot of time and a lane that the reply's id picks, which spreads even a
-    sudden flood of replies to one request. A call waits in every lane of the slots that it spans.
+    A call waits as one row, with only its best reply, and is emitted and forgotten once no reply that is on time can
+    still change it. Rows logged over an hour late go to ``too_late``, as do those that land so far out of order that
+    their hour has been settled. ``close`` declares both logs complete, which emits the last calls.
     """
-    slots = F.sequence(period_number("ts", _JOIN_SLOT), period_number(shifted("ts", REPLY_TIMEOUT), _JOIN_SLOT))
-    sent = calls.drop("logged_at").withColumn("slot", F.explode(slots))
-    sent = sent.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-    heard = replies.drop("logged_at").withColumnsRenamed({"request_id": "answers", "ts": "heard_at"})
-    same_key = (F.col("answers") == F.col("request_id")) & (period_number("heard_at", _JOIN_SLOT) == F.col("slot"))
-    same_key &= F.pmod(F.hash("reply_id"), F.lit(lanes)) == F.col("lane")
-    in_time = F.col("heard_at").between(F.col("ts"), F.col("ts") + F.lit(REPLY_TIMEOUT))
-    reply = F.when(F.isnotnull("heard_at"), F.struct(F.col("heard_at").alias("ts"), "reply_id", "upstream_status"))
-    return (
-        sent.join(heard, same_key & in_time, "left")
-        .select("request_id", "operation", "ts", reply.alias("reply"))
-        .groupBy("request_id", "operation", "ts")
-        .agg(F.min("reply").alias("reply"))
-        .withColumns(exchange_columns())
-        .select(*EXCHANGE_COLUMNS)
+    check_can_close(options, close)
+    exchanges = LiveExchanges(spark, output_dir, EXCHANGE_LATENESS)
+    arrivals = exchanges.arrivals(
+        read_stream(spark, input_dir, "provider_calls", options.files_per_batch),
+        read_stream(spark, input_dir, "provider_replies", options.files_per_batch),
     )
+    run_queries(spark, output_dir, options, exchanges=for_each_batch(arrivals, exchanges.advance))
+    if close:
+        exchanges.close()
+    return exchanges.settled()
 
 
 def stream_metrics(

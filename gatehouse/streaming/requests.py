@@ -1,40 +1,38 @@
 """Handling applications and claimant checks as they arrive. Late rows count, however late."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.claimants import check_claimants, is_well_formed_check
+from gatehouse.operators.claimants import check_claimants, claimants_asked_about, is_well_formed_check
 from gatehouse.operators.outbox import canonical_json
-from gatehouse.operators.outcomes import CREATED
-from gatehouse.operators.registry import (
-    STORED_REGISTRY_SCHEMA,
-    latest_updates,
-    register_accounts,
-    take_newer_email,
-    with_update_marks,
-)
+from gatehouse.operators.outcomes import CONFLICT, CREATED
+from gatehouse.operators.registry import STORED_REGISTRY_SCHEMA, take_newer_email, with_update_marks
 from gatehouse.operators.screen import failure_envelope, is_accepted, screen_applications, submitted_email
-from gatehouse.operators.skew import lookup
+from gatehouse.operators.skew import estimated_bytes, lookup
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, SUBMISSIONS, UPDATE_EMAIL, is_operation
 from gatehouse.records.rules import Rule
-from gatehouse.sources.sinks import append_new_by_day, read_stored, replace_table, side_by_side
-from gatehouse.sources.storage import pin
-from gatehouse.sources.tables import read_stream, read_table
-from gatehouse.sources.versioned import VersionedTable
-from gatehouse.streaming.runner import CATCH_UP, StreamOptions, append_to, for_each_batch, run_queries, without_copies
-
-_DECISIONS_SCHEMA = "request_id bigint, nino string, outcome string, status int, batch bigint"
+from gatehouse.sources.bucketed import BucketedTable, bucket_count, bucketed_copy
+from gatehouse.sources.derived import fingerprint
+from gatehouse.sources.sinks import append_new_by_day, read_stored, side_by_side
+from gatehouse.sources.tables import read_stream, read_table, table_path
+from gatehouse.streaming.runner import CATCH_UP, StreamOptions, for_each_batch, run_queries, write_batch
+from gatehouse.streaming.sightings import bundle, count_sightings, first_arrivals, shared, unbundle
+
+_DECISIONS_SCHEMA = "request_id bigint, nino string, outcome string, status int"
 _ANSWERS_SCHEMA = "request_id bigint, status int, claimant string, within_threshold string"
 
 
-def _screened(
-    spark: SparkSession, input_dir: str, options: StreamOptions, validate: bool, rules: Sequence[Rule], *operations: str
-) -> DataFrame:
-    arriving = read_stream(spark, input_dir, "applications", options.files_per_batch)
-    return screen_applications(arriving.where(is_operation(*operations)), validate=validate, rules=rules)
+def _applications(spark: SparkSession, input_dir: str, options: StreamOptions, *operations: str) -> DataFrame:
+    return read_stream(spark, input_dir, "applications", options.files_per_batch).where(is_operation(*operations))
+
+
+def _opening_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The accounts as a stream, all of which are in a job's first batch. A missing table is an error, not none."""
+    return read_stream(spark, input_dir, "accounts").select(*read_table(spark, input_dir, "accounts").columns)
 
 
 def stream_intake(
@@ -48,11 +46,12 @@ def stream_intake(
 ) -> DataFrame:
     """Screen applications as they arrive, appending each once to the outbox or the quarantine.
 
-    These are ``requests/destination=outbox`` and ``requests/destination=quarantine``, which one
-    sink commits together. Rejects keep their raw body and failure envelope.
+    These are ``requests/destination=outbox`` and ``requests/destination=quarantine``, to which each batch adds a
+    partition in one write. Rejects keep their raw body and failure envelope. The state holds only ids.
     """
     accepted, path = is_accepted(), f"{output_dir}/requests"
-    routed = _screened(spark, input_dir, options, validate, rules, *SUBMISSIONS).select(
+    arriving = _applications(spark, input_dir, options, *SUBMISSIONS)
+    routed = screen_applications(arriving, validate=validate, rules=rules).select(
         "request_id",
         "ts",
         "operation",
@@ -63,8 +62,12 @@ def stream_intake(
         failure_envelope().alias("failure"),
         F.when(~accepted, F.col("body")).alias("raw_body"),
     )
-    sink = append_to(without_copies(routed, "request_id", options), path, partition_by=["destination"])
-    run_queries(spark, output_dir, options, intake=sink)
+
+    def store(batch: DataFrame, number: int) -> None:
+        write_batch(first_arrivals(*unbundle(batch), "request_id"), path, number, ["destination"])
+
+    stream = bundle(requests=routed, sightings=count_sightings(arriving, "request_id", options))
+    run_queries(spark, output_dir, options, intake=for_each_batch(stream, store).outputMode("update"))
     return read_stored(spark, path, routed.schema).drop("ts", "failure", "raw_body")
 
 
@@ -79,26 +82,34 @@ def stream_registrations(
 ) -> DataFrame:
     """Create each person's account only once across batches and restarts, answering later applications with a conflict.
 
-    Each batch adds its own partition to ``decisions``. The table ``holders`` is the job's memory of
-    who has an account, and a batch reads only the parts of it that can hold its own applicants. So
-    the job needs no state for each person, and no task sees all requests of one person.
+    The first batch loads the accounts into keyed state. After that a batch is reduced to one row for each NINO, inside
+    each task first, and looks up only those. So its cost does not grow with the registry, and no task sees all requests
+    of one person. Each batch adds its own partition to ``decisions``.
     """
     path = f"{output_dir}/decisions"
-    holders = VersionedTable(spark, f"{output_dir}/holders", "nino string, batch bigint", ("nino",), bucketed=True)
-    accounts = read_table(spark, input_dir, "accounts")
-    holders.replace(accounts.select("nino", F.lit(-1).cast("bigint").alias("batch")), version=0)
+    arriving = _applications(spark, input_dir, options, CREATE)
+    accepted = screen_applications(arriving, validate=validate, rules=rules).where(is_accepted())
+    accepted = shared(accepted.select("request_id", "ts", "logged_at", "nino"))
+    applicants = (
+        accepted.select("nino", F.struct("logged_at", "ts", "request_id").alias("request"))
+        .unionByName(_opening_accounts(spark, input_dir).select("nino"), allowMissingColumns=True)
+        .groupBy("nino")
+        .agg(F.count("*").alias("sightings"), F.min("request").alias("first"))
+        .where(F.isnotnull("first"))
+    )
 
     def decide(batch: DataFrame, number: int) -> None:
-        known = holders.read(near=batch).where(F.col("batch") < number).withColumn("account_number", F.lit(""))
-        decided = register_accounts(batch, known, order=["logged_at", "ts", "request_id"])
-        decided = decided.select("request_id", "nino", "outcome", "status")
-        created = replace_table(decided, f"{path}/batch={number}", ["outcome"]).where(F.col("outcome") == CREATED)
-        holders.upsert(created.select("nino", F.lit(number).cast("bigint").alias("batch")), version=number + 1)
+        requests, sightings, people = unbundle(batch)
+        # Neither an account nor an earlier batch has named a newcomer, so this batch holds all their sightings.
+        newcomers = people.join(requests.groupBy("nino").agg(F.count("*").alias("sightings")), ["nino", "sightings"])
+        winners = newcomers.select("first.request_id", F.lit(CREATED).alias("outcome"), F.lit(201).alias("status"))
+        asked = first_arrivals(requests.select("request_id", "nino"), sightings, "request_id")
+        decisions = asked.join(winners, "request_id", "left").fillna({"outcome": CONFLICT, "status": 409})
+        write_batch(decisions, path, number)
 
-    accepted = _screened(spark, input_dir, options, validate, rules, CREATE).where(is_accepted())
-    requests = without_copies(accepted.select("request_id", "ts", "logged_at", "nino"), "request_id", options)
-    run_queries(spark, output_dir, options, registrations=for_each_batch(requests, decide))
-    return read_stored(spark, path, _DECISIONS_SCHEMA).drop("batch")
+    stream = bundle(requests=accepted, sightings=count_sightings(arriving, "request_id", options), people=applicants)
+    run_queries(spark, output_dir, options, registrations=for_each_batch(stream, decide).outputMode("update"))
+    return read_stored(spark, path, _DECISIONS_SCHEMA)
 
 
 def stream_email_updates(
@@ -112,46 +123,69 @@ def stream_email_updates(
 ) -> DataFrame:
     """Keep the emails of a stored ``registry`` current, from updates that may come late or twice.
 
-    The registry starts as the input's accounts. Each batch reads only the parts that can hold its
-    people, and writes only the accounts it changes. A repeated update changes nothing, so the stream
-    keeps no state. Updates without an account go to ``unmatched_updates``, once each, of which
-    a batch reads only its own days.
+    Keyed state holds each account and its latest update, so a batch looks up only its own people and never searches the
+    registry. It adds the accounts that it changes to their buckets, which are compacted one by one. Updates without an
+    account go to ``unmatched_updates``, once each, of which a batch reads only its own days.
     """
-    registry = VersionedTable(spark, f"{output_dir}/registry", STORED_REGISTRY_SCHEMA, ("nino",), bucketed=True)
-    registry.replace(with_update_marks(read_table(spark, input_dir, "accounts")), version=0)
+    buckets = bucket_count(spark, estimated_bytes(read_table(spark, input_dir, "accounts")))
+    registry = BucketedTable(spark, f"{output_dir}/registry", STORED_REGISTRY_SCHEMA, ("nino",), buckets)
+    arriving = _applications(spark, input_dir, options, UPDATE_EMAIL)
+    accepted = screen_applications(arriving, validate=validate, rules=rules).where(is_accepted())
+    accepted = shared(accepted.select("request_id", "ts", "nino", submitted_email().alias("email")))
+    opening = with_update_marks(_opening_accounts(spark, input_dir))
+    known = (
+        accepted.select("nino", F.struct("ts", "request_id", "email").alias("latest"))
+        .unionByName(opening.select("nino", F.struct("*").alias("account")), allowMissingColumns=True)
+        .groupBy("nino")
+        .agg(F.max("account").alias("account"), F.max("latest").alias("latest"))
+    )
 
     def upsert(batch: DataFrame, number: int) -> None:
-        accounts = registry.read(near=batch)
-        matched = pin(take_newer_email(accounts.join(latest_updates(batch), "nino")))
-        unmatched = lookup(batch, matched.select("nino"), ["nino"], "left_anti").distinct()
+        updates, people = unbundle(batch)
+        current = take_newer_email(people.where(F.isnotnull("account")).select("account.*", "latest"))
+        # An account whose latest update came in an earlier batch is already stored as it is.
+        updated = current.join(updates.select("request_id").distinct(), "request_id", "left_semi")
+        changed = current.where(F.isnull("latest")).unionByName(updated).select(*opening.columns)
+        unmatched = lookup(updates, people.where(F.isnull("account")).select("nino"), ["nino"], "left_semi").distinct()
         side_by_side(
             spark,
-            lambda: registry.upsert(matched.where("applied").select(*accounts.columns), version=number + 1),
+            lambda: registry.upsert(changed, number),
             lambda: append_new_by_day(unmatched, f"{output_dir}/unmatched_updates", ["request_id"]),
         )
 
-    accepted = _screened(spark, input_dir, options, validate, rules, UPDATE_EMAIL).where(is_accepted())
-    updates = accepted.select("request_id", "ts", "nino", submitted_email().alias("email"))
-    run_queries(spark, output_dir, options, email_updates=for_each_batch(updates, upsert))
+    stream = bundle(updates=accepted, people=known)
+    run_queries(spark, output_dir, options, email_updates=for_each_batch(stream, upsert).outputMode("update"))
     return registry.read().select("nino", "email", "updated_at", "request_id")
 
 
 def stream_claimant_checks(
     spark: SparkSession, input_dir: str, output_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Answer claimant checks from the claimant snapshot as they arrive, in ``answers``. Malformed ones get a 400."""
-    path = f"{output_dir}/answers"
+    """Answer claimant checks from the claimant snapshot as they arrive, in ``answers``. Malformed ones get a 400.
+
+    Each snapshot is copied once into buckets by NINO, below ``claimants``. From then on the checks go to the buckets,
+    the claimants are never shuffled, and a small batch reads only the buckets of its own people.
+    """
+    path, snapshot_path = f"{output_dir}/answers", table_path(input_dir, "claimants")
+
+    @lru_cache(maxsize=1)
+    def bucketed_claimants(version: str) -> DataFrame:
+        snapshot = read_table(spark, input_dir, "claimants")
+        buckets = bucket_count(spark, estimated_bytes(snapshot))
+        return bucketed_copy(snapshot, "nino", buckets, f"{output_dir}/claimants/{version}")
 
     def answer(batch: DataFrame, number: int) -> None:
-        sound = is_well_formed_check()
-        answers = check_claimants(batch, read_table(spark, input_dir, "claimants")).select(
+        arrived, sightings = unbundle(batch)
+        sound, claimants = is_well_formed_check(), bucketed_claimants(fingerprint(spark, snapshot_path))
+        checks = first_arrivals(arrived, sightings, "request_id")
+        answers = check_claimants(checks, claimants_asked_about(arrived.where(sound), claimants)).select(
             "request_id",
             F.when(sound, 200).otherwise(400).alias("status"),
             *(F.when(sound, F.col(name)).alias(name) for name in ("claimant", "within_threshold")),
         )
-        replace_table(answers, f"{path}/batch={number}")
+        write_batch(answers, path, number)
 
-    checks = read_stream(spark, input_dir, "claimant_checks", options.files_per_batch)
-    sink = for_each_batch(without_copies(checks, "request_id", options), answer)
-    run_queries(spark, output_dir, options, claimant_checks=sink)
+    arriving = read_stream(spark, input_dir, "claimant_checks", options.files_per_batch)
+    stream = bundle(checks=arriving, sightings=count_sightings(arriving, "request_id", options))
+    run_queries(spark, output_dir, options, claimant_checks=for_each_batch(stream, answer).outputMode("update"))
     return read_stored(spark, path, _ANSWERS_SCHEMA)

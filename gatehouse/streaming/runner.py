@@ -16,10 +16,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the progress report would cost a lookup on every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A log of changes commits faster, but must be replayed at a restart, back to a snapshot that only a job which keeps
+# running gets to upload. A job that stops once it has caught up uploads RocksDB's new files instead.
+POLLING_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,7 @@ class StreamOptions:
     ``files_per_batch`` bounds a micro-batch, which by default takes everything that has landed.
     With ``poll_seconds`` the job keeps looking for files instead of stopping when it has caught up.
     ``remember_days`` bounds the state kept to spot copies, for a log whose copies are known to
-    arrive within that long of the original. It must stay set, or unset, for a checkpoint's life.
+    arrive within that long of the original. It must stay the same for a checkpoint's life.
     """
 
     files_per_batch: int | None = None
@@ -68,20 +72,29 @@ def without_copies(stream: DataFrame, row_id: str, options: StreamOptions) -> Da
     )
 
 
-def append_to(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table. Spark's log of committed files makes each row appear exactly once."""
-    return stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return stream.writeStream.format("parquet").option("path", path)
+
+
+def write_batch(rows: DataFrame, path: str, number: int, partition_by: Sequence[str] = ()) -> None:
+    """Give a micro-batch its own ``batch`` partitions of a table, which a replay of it replaces."""
+    writer = rows.withColumn("batch", F.lit(number)).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", [*partition_by, "batch"])
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Pass each micro-batch that has rows, with its number, to a handler that must be safe to repeat."""
+    # Spark turns adaptive execution off for a stateful query, but the handler's own plans have no state.
+    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
     def compute_once(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
             # Counting runs every partition, which stateful steps need in order to commit.
             if batch.count():
-                handle(batch, number)
+                with session_settings(batch.sparkSession, adaptive):
+                    handle(batch, number)
         finally:
             batch.unpersist()
 
@@ -92,7 +105,8 @@ def run_queries(spark: SparkSession, output_dir: str, options: StreamOptions, **
     """Run queries together, each with a checkpoint under its name. If one fails, all are stopped."""
     polls = options.poll_seconds is not None
     trigger = {"processingTime": f"{options.poll_seconds} seconds"} if polls else {"availableNow": True}
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings = STATE_SETTINGS | POLLING_SETTINGS if polls else STATE_SETTINGS
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     queries = []
     try:
         with session_settings(spark, unset):

@@ -72,15 +72,6 @@ def test_upserts_write_changes_then_a_snapshot_and_ignore_replays(spark, output_
     assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
 
 
-def test_a_few_keys_read_a_small_part_of_a_bucketed_table(spark, output_dir):
-    table = VersionedTable(spark, output_dir, "id bigint", ("id",), bucketed=True)
-    table.replace(spark.range(3_000_000), 0)
-    near = table.read(near=spark.range(15))
-    assert set(range(15)) <= {row.id for row in near.collect()}
-    scanned = near._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows")
-    assert scanned.value() < 400_000
-
-
 def test_a_write_that_fails_leaves_the_previous_version(spark, output_dir):
     table = VersionedTable(spark, output_dir, SCHEMA, ("key",))
     table.replace(frame(spark, SCHEMA, [("a", 1)]), 1)

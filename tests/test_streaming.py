@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from gatehouse.session import session_settings
 from gatehouse.streaming import replies, requests
-from gatehouse.streaming.runner import STATE_SETTINGS, StreamOptions, for_each_batch, thin_copies
+from gatehouse.streaming.pairing import LiveExchanges
+from gatehouse.streaming.runner import StreamOptions, for_each_batch, thin_copies
 from tests.builders import MISSING, at, body, land, nino, rows_of
 
 
@@ -53,22 +54,14 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     assert thinned == [(-1,)] * 3 + [(number,) for number in range(100)]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_flood_of_replies_to_one_request_is_spread_over_the_state_stores(spark, input_dir, output_dir):
-    land(input_dir, "provider_calls", [{"request_id": 0}])
-    land(input_dir, "provider_replies", [{"reply_id": number} for number in range(2000)])
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "4", **STATE_SETTINGS}):
-        replies.stream_exchanges(spark, input_dir, output_dir, lanes=16)
-        state = spark.read.load(f"{output_dir}/checkpoints/exchanges", "statestore", operatorId=1, joinSide="right")
-        held = [count for _, count in rows_of(state.groupBy("partition_id").count())]
-    assert sum(held) == 2000 and max(held) < 1000
-
-
-def test_intake_routes_each_request_once(spark, input_dir, output_dir):
+@pytest.mark.parametrize("remember_days", [None, 7])
+def test_intake_routes_each_request_once(spark, input_dir, output_dir, crash_before_commit, remember_days):
+    job = partial(requests.stream_intake, options=StreamOptions(remember_days=remember_days))
     land(input_dir, "applications", [creation(1, 1), creation(9, 1, operation="other")])
-    requests.stream_intake(spark, input_dir, output_dir)
+    job(spark, input_dir, output_dir)
     land(input_dir, "applications", [creation(1, 1), {"request_id": 2, "ts": at(days=-400), "body": "{"}])
-    routed = requests.stream_intake(spark, input_dir, output_dir)
+    crash_before_commit(requests, job)
+    routed = job(spark, input_dir, output_dir)
     assert rows_of(routed, "request_id", "destination") == [(1, "outbox"), (2, "quarantine")]
     [(raw, failure)] = rows_of(
         spark.read.parquet(f"{output_dir}/requests").where("request_id = 2"), "raw_body", "failure"
@@ -133,13 +126,17 @@ def test_exchanges_wait_for_late_replies_and_are_then_forgotten(spark, input_dir
     settled = [(1, "replied", 12), (2, "timeout", None), (3, "replied", 31), (8, "replied", 81)]
     assert rows_of(replies.stream_exchanges(spark, input_dir, output_dir), "request_id", "state", "reply_id") == settled
     assert rows_of(spark.read.parquet(f"{output_dir}/too_late"), "request_id") == [(4,)]
-    waiting = spark.read.format("statestore").options(operatorId=1, joinSide="left").load(
-        f"{output_dir}/checkpoints/exchanges"
-    )
-    assert rows_of(waiting, "value.request_id", "value.lane") == [(9, lane) for lane in range(4)]
+    waiting = LiveExchanges(spark, output_dir, replies.EXCHANGE_LATENESS).open_rows
+    assert rows_of(waiting(), "request_id", "reply.reply_id") == [(9, None), (77, 99)]
 
     closed = replies.stream_exchanges(spark, input_dir, output_dir, close=True)
     assert rows_of(closed, "request_id", "state", "reply_id") == [*settled, (9, "timeout", None)]
+    assert waiting().isEmpty()
+
+    land(input_dir, "provider_calls", [{"request_id": 9, "ts": at(hours=5)}])
+    assert replies.stream_exchanges(spark, input_dir, output_dir, close=True).count() == 5
+    set_aside = rows_of(spark.read.parquet(f"{output_dir}/too_late"), "request_id", "reason")
+    assert set_aside == [(4, "logged_late"), (9, "out_of_order")]
 
 
 @pytest.mark.parametrize("remember_days", [None, 7])
