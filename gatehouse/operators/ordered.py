@@ -1,8 +1,8 @@
 """Running totals and neighbouring values along each key's timeline, however long that is.
 
-A plain window sorts all rows of a key in one task. Here a sample shows which keys are hot, and where
-to cut their timelines into evenly sized runs. Windows work within a run, after one shuffle, and a
-small side table carries each run's result into the runs beyond it.
+A plain window sorts all rows of a key in one task. Here a sample of keys and times shows which keys
+are hot, and where to cut their timelines into evenly sized runs. Windows work within a run, after one
+shuffle, and a small side table carries each run's result into the runs beyond it.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.sources.storage import pin
+from gatehouse.operators.skew import fits_broadcast
 
 _KEY = "_key"
 _RUN = "_run"
@@ -68,15 +68,23 @@ def first_after(value: Column) -> Measure:
     return Measure(value, adds_up=False, looks_ahead=True)
 
 
-def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add a column for each measure. ``order`` must tell apart the rows of a key."""
-    values = pin(df.withColumns({name: measure.value for name, measure in measures.items()}))
-    keyed, moment = values.withColumn(_KEY, F.struct(*keys)), F.struct(*order)
-    cuts = _cut_points(keyed, moment)
-    if not cuts.num_rows:
+def scan(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
+    """Add a column for each measure. ``order`` must tell apart the rows of a key.
+
+    Nothing is stored. Only keys and ``order`` are sampled, and if some key is hot, the measured values are read twice.
+    So ``df`` must give the same rows each time, and is worth staging if it is costly. Any cuts give the same result,
+    so the sample may come from a cheaper table that is spread ``like`` this one, such as the log behind it. Timelines
+    that together are small enough to broadcast are not cut at all.
+    """
+    values = df.withColumns({name: measure.value for name, measure in measures.items()})
+    moment = F.struct(*order)
+    timelines = (df if like is None else like).select(F.struct(*keys).alias(_KEY), moment.alias("moment"))
+    if fits_broadcast(timelines) or not (cuts := _cut_points(timelines)).num_rows:
         whole = {name: kind.combine(kind.beyond(name, keys, order), F.lit(None)) for name, kind in measures.items()}
         return values.withColumns(whole)
-    runs = _number_runs(keyed, moment, cuts)
+    runs = _number_runs(values.withColumn(_KEY, F.struct(*keys)), moment, cuts)
     inherited = (kind.beyond(name, [_KEY], [_RUN]).alias(_carried(name)) for name, kind in measures.items())
     # This side table has at most two rows for each cut.
     carried = (
@@ -99,12 +107,11 @@ def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _cut_points(keyed: DataFrame, moment: Column) -> pa.Table:
+def _cut_points(timelines: DataFrame) -> pa.Table:
     """For each hot key, the sorted moments at which a new run begins. There are a few for each shuffle partition."""
-    samples = _SAMPLES_PER_RUN * _RUNS_PER_PARTITION * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = _RUNS_PER_PARTITION * int(timelines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        keyed.sample(min(1.0, samples / max(keyed.count(), 1)), seed=0)
-        .select(_KEY, moment.alias("moment"))
+        timelines.sample(min(1.0, _SAMPLES_PER_RUN * runs / max(timelines.count(), 1)), seed=0)
         .withColumn("rank", F.row_number().over(Window.partitionBy(_KEY).orderBy("moment")))
         .where(F.col("rank") % _SAMPLES_PER_RUN == 0)
         .groupBy(_KEY)
@@ -122,10 +129,13 @@ def _number_runs(keyed: DataFrame, moment: Column, cuts: pa.Table) -> DataFrame:
     return runs
 
 
-def count_overlaps(df: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
+def count_overlaps(
+    df: DataFrame, keys: Sequence[str], start: Column, end: Column, like: DataFrame | None = None
+) -> DataFrame:
     """Count a key's open intervals at each instant where one starts. An interval excludes its ``end``.
 
     Returns the keys, the instant ``at``, the intervals ``started`` at it and those ``open`` at it.
+    ``like`` is as for ``scan``, and needs only the keys and ``start``.
     """
     edges = F.array(
         F.struct(start.alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step"))
@@ -135,8 +145,9 @@ def count_overlaps(df: DataFrame, keys: Sequence[str], start: Column, end: Colum
         .groupBy(*keys, "at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("started"))
     )
+    starts = (df if like is None else like).select(*keys, start.alias("at"))
     return (
-        scan(instants, keys, ["at"], already_open=total_before(F.col("change")))
+        scan(instants, keys, ["at"], starts, already_open=total_before(F.col("change")))
         .where(F.col("started") > 0)
         .select(*keys, "at", "started", (F.col("already_open") + F.col("change")).alias("open"))
     )

@@ -143,6 +143,7 @@ def _ledger_as_of(queries: DataFrame, transactions: DataFrame) -> DataFrame:
         queries.unionByName(entries, allowMissingColumns=True),
         ["nino"],
         ["ts", "request_id", "entry_id"],
+        like=queries.unionByName(ledger, allowMissingColumns=True),
         entries=total_before(F.isnotnull("entry_id").cast("long")),
         balance=total_before(F.col("amount")),
         last_entry_id=last_before(F.col("entry_id")),

@@ -16,7 +16,7 @@ from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE, SUBMISSIONS, UPDATE_EMAIL, is_operation
 from gatehouse.records.rules import Rule
 from gatehouse.sources.sinks import job_folder, replace_table
-from gatehouse.sources.storage import pin
+from gatehouse.sources.storage import pin, stage
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.versioned import VersionedTable
 
@@ -70,7 +70,7 @@ def email_history(
     order = ["ts", "request_id"]
     address = F.struct("email")
     compared = scan(timeline, ["nino"], order, previous=last_before(address))
-    changes = compared.where(~address.eqNullSafe(F.col("previous"))).drop("previous")
+    changes = stage(compared.where(~address.eqNullSafe(F.col("previous"))).drop("previous"))
     versions = scan(changes, ["nino"], order, older=total_before(F.lit(1)), valid_to=first_after(F.col("ts")))
     history = versions.select(
         "nino",

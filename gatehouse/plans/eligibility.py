@@ -14,6 +14,7 @@ from gatehouse.plans.inputs import accepted_requests, distinct_replies, distinct
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CREATE
 from gatehouse.records.rules import Rule
+from gatehouse.sources.storage import stage
 from gatehouse.sources.tables import read_table
 
 
@@ -59,7 +60,7 @@ def eligibility_at_application(
     answers = distinct_replies(named, "nino", "ts", "claimant", "within_threshold")
     answer = F.when(F.isnotnull("reply_id"), F.struct("ts", "reply_id", "claimant", "within_threshold"))
     accepted = accepted_requests(spark, input_dir, CREATE, validate=validate, rules=rules)
-    timeline = accepted.unionByName(answers, allowMissingColumns=True)
+    timeline = stage(accepted.unionByName(answers, allowMissingColumns=True))
     # An answer has no request id here, and nulls sort first, so it precedes an application of the same instant.
     return (
         scan(timeline, ["nino"], ["ts", "request_id", "reply_id"], known=last_before(answer))

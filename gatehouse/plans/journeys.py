@@ -17,7 +17,7 @@ from gatehouse.records.application import APPLICATION, FIELD_RULES
 from gatehouse.records.exchange import CREATE, QUERY
 from gatehouse.records.rules import Rule
 from gatehouse.records.shape import leaf_texts
-from gatehouse.sources.storage import pin
+from gatehouse.sources.storage import pin, stage
 from gatehouse.sources.tables import read_table
 
 # These describe the sending system and not the person.
@@ -31,12 +31,12 @@ def resubmission_outcomes(
     """Follow each rejected application to the person's next accepted one: how long it took, and how many tries."""
     person = person_key(sent_string("nino")).alias("person")
     screened = screened_rows(spark, input_dir, validate=validate, rules=rules)
-    attempts = distinct_requests(screened, "ts", "operation", "verdict", person)
+    attempts = stage(distinct_requests(screened, "ts", "operation", "verdict", person).where(F.col("person") != ""))
     keys = ["person", "operation"]
-    numbered = scan(attempts.where(F.col("person") != ""), keys, _REQUEST_ORDER, number=total_before(F.lit(1)))
+    numbered = scan(attempts, keys, _REQUEST_ORDER, number=total_before(F.lit(1)))
     success = F.when(is_accepted(), F.struct("request_id", "ts", "number"))
     return (
-        scan(numbered, keys, _REQUEST_ORDER, fix=first_after(success))
+        scan(numbered, keys, _REQUEST_ORDER, like=attempts, fix=first_after(success))
         .where(~is_accepted())
         .select(
             "request_id",
@@ -63,7 +63,7 @@ def application_changes(
         F.col("details").alias("new_value"),
     )
     return (
-        scan(records, ["nino"], _REQUEST_ORDER, previous=last_before(F.struct("request_id", "details")))
+        scan(stage(records), ["nino"], _REQUEST_ORDER, previous=last_before(F.struct("request_id", "details")))
         .where(F.col("details") != F.col("previous.details"))
         .select("request_id", "nino", F.col("previous.request_id").alias("previous_id"), F.inline(compared))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -152,7 +152,8 @@ def rolling_availability(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def peak_concurrency(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the most calls in flight at once, for each operation and day, to size connection pools."""
-    in_flight = count_overlaps(exchanges(spark, input_dir), ["operation"], F.col("ts"), F.col("settled_at"))
+    calls = read_table(spark, input_dir, "provider_calls")
+    in_flight = count_overlaps(exchanges(spark, input_dir), ["operation"], F.col("ts"), F.col("settled_at"), like=calls)
     return peak_overlap(in_flight, [utc_day("at").alias("day"), "operation"]).withColumnRenamed("started", "calls")
 
 

@@ -83,6 +83,14 @@ def test_scan_equals_plain_windows_and_spreads_a_hot_key(skewed):
     assert largest_partition_share(scanned) < 0.15
 
 
+def test_scan_gives_the_same_result_wherever_it_cuts(spark, skewed):
+    def totals(like):
+        return rows_of(scan(skewed, ["key"], ["id"], like, before=total_before(F.col("value"))))
+
+    unlike = spark.range(-5000, 5000).withColumn("key", F.when(F.col("id") % 3 > 0, 499 + F.col("id") % 3))
+    assert totals(unlike) == totals(unlike.limit(0))
+
+
 def test_salted_and_scanned_results_survive_lost_shuffle_output(spark, skewed):
     table = spark.range(1000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
     result = lookup(scan(skewed, ["key"], ["id"], before=total_before(F.col("value"))), table, ["key"])

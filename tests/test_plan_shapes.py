@@ -46,6 +46,12 @@ def test_a_scan_shuffles_its_rows_once(spark, plan_of):
     assert sum("payload" in columns for columns in shuffled) == 1
 
 
+def test_a_scan_stores_nothing_and_finds_its_cuts_from_keys_and_times_alone(spark, plan_of):
+    rows = spark.range(5000).withColumns({"key": F.col("id") % 2, "payload": F.raise_error("read").cast("long")})
+    plan = plan_of(scan(rows, ["key"], ["id"], sum=total_before(F.col("payload"))))
+    assert "_cuts" in plan and "ExistingRDD" not in plan
+
+
 @pytest.mark.parametrize("name", ["count_errors", "fit_latency_model", "top_provider_errors"])
 def test_reply_bodies_stay_out_of_shuffles(spark, sample_dir, plan_of, name):
     shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(COMMANDS[name](spark, sample_dir)))
