@@ -31,9 +31,12 @@ def classify_access(access_log: DataFrame, providers: Sequence[str] = TRUSTED_PR
     return access_log.withColumns({"allowed": allowed, "status": status.otherwise(500)})
 
 
-def authorise(requests: DataFrame, access_log: DataFrame) -> DataFrame:
-    """Add ``refusal`` to distinct requests: null when allowed, else a status. An unlogged sign-in is 401."""
-    sign_ins = classify_access(access_log).select("request_id", "allowed", F.col("status").alias("refusal"))
+def authorise(requests: DataFrame, access_log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Add ``refusal`` to distinct requests: null when allowed, else a status. An unlogged sign-in is 401.
+
+    The access log's columns in ``carry`` are added too.
+    """
+    sign_ins = classify_access(access_log).select("request_id", "allowed", F.col("status").alias("refusal"), *carry)
     return (
         requests.join(sign_ins.dropDuplicates(["request_id"]), "request_id", "left")
         .withColumn("refusal", F.when(F.isnull("allowed"), 401).otherwise(F.col("refusal")))

@@ -1,21 +1,19 @@
 """Sending outbox rows to the providers from Spark tasks, at most once each.
 
 Spark may run a task twice, so tasks keep a journal on shared storage. A task claims a few calls there before it makes
-them, and adds their answers afterwards. Whoever finds a claim skips those calls. A claim without an answer is left only
-by a crash or by two attempts that bid for it at the same moment, and that call is reported as in doubt.
+them, and adds their answers afterwards. A later attempt starts after the last claim. A claim without an answer is left
+only by a crash or by an attempt that another one replaced, and that call is reported as in doubt.
 """
 
 import sys
 import time
-import uuid
-from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable, Iterable, Iterator
+from datetime import timedelta
 from functools import reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatehouse.functions.times import shifted
 from gatehouse.operators.exchanges import REPLIED, TIMEOUT, attach_first_reply
+from gatehouse.operators.journal import ENTRY, IN_DOUBT, LaneJournal
 from gatehouse.operators.ordered import scan, total_before
 from gatehouse.operators.outbox import CLAIMANT_PATH
 from gatehouse.operators.outcomes import TRANSPORT_ERROR
+from gatehouse.operators.privacy import CORRELATION_HEADER, forwardable
 from gatehouse.operators.skew import lookup
 from gatehouse.records.exchange import (
     CLAIMANT_CHECK,
@@ -38,31 +38,17 @@ from gatehouse.records.exchange import (
     provider,
 )
 from gatehouse.sources.sinks import read_stored
-from gatehouse.sources.storage import qualified
+from gatehouse.sources.storage import arrow_uri, stage
 from gatehouse.sources.transport import Call, Transport
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-IN_DOUBT = "in_doubt"
 CALL_KEY = ["operation", "request_id"]
 PLAN_SCHEMA = """
-    request_id bigint, ts timestamp, operation string, nino string, method string, path string,
+    request_id bigint, ts timestamp, operation string, nino string, method string, path string, correlation_id string,
     query array<struct<name: string, value: string>>, body string, turn bigint, lane int, claim_size int"""
 
-_CLAIM = pa.schema({"operation": pa.string(), "request_id": pa.int64(), "logged_at": pa.timestamp("us", "UTC")})
-_ANSWER = pa.schema(
-    {
-        "operation": pa.string(),
-        "request_id": pa.int64(),
-        "state": pa.string(),
-        "waited_us": pa.int64(),
-        "upstream_status": pa.int32(),
-        "response_body": pa.string(),
-        "transport_error": pa.string(),
-        "elapsed_ns": pa.int64(),
-    }
-)
 _REPLY_FIELDS = ["upstream_status", "response_body", "transport_error", "elapsed_ns"]
 
 
@@ -73,7 +59,8 @@ def address_calls(submissions: DataFrame, queries: DataFrame, checks: DataFrame)
         return F.struct(F.lit(name).alias("name"), value.alias("value"))
 
     def calls(outbox: DataFrame, **columns: Column | str) -> DataFrame:
-        return outbox.select("request_id", "ts", *(F.lit(value).alias(name) for name, value in columns.items()))
+        addressed = (F.lit(value).alias(name) for name, value in columns.items())
+        return outbox.select("request_id", "ts", "correlation_id", *addressed)
 
     checked = {"systemId": "system_id", "thresholdAmount": "threshold_amount", "transactionId": "transaction_id"}
     kinds = [
@@ -111,7 +98,7 @@ def plan_calls(calls: DataFrame, planned: DataFrame, lanes: int, claim_size: int
     A person's submissions share a ``lane``, and ``turn`` numbers them. Queries and checks are spread by request, since
     one person may be the subject of very many.
     """
-    owed = calls.join(planned, CALL_KEY, "left_anti")
+    owed = stage(calls.join(planned, CALL_KEY, "left_anti"))
     submitted = is_operation(*SUBMISSIONS)
     earlier = planned.where(submitted).groupBy("nino").agg(F.count("*").alias("earlier"))
     numbered = scan(owed.where(submitted), ["nino"], ["ts", "request_id"], turn=total_before(F.lit(1)))
@@ -131,23 +118,34 @@ def with_recorded_replies(plan: DataFrame, replies: DataFrame) -> DataFrame:
     return attach_first_reply(calls, replies, _REPLY_FIELDS).withColumn("request_id", F.col("request_id.request_id"))
 
 
-def send_calls(plan: DataFrame, journal: str, transport: Transport | None, max_claims: int | None = None) -> bool:
-    """Make the calls of a plan that nobody has claimed, and say whether none is left.
+def send_calls(
+    plan: DataFrame,
+    journal: str,
+    transport: Transport | None,
+    max_claims: int | None = None,
+    correlation_header: str = CORRELATION_HEADER,
+) -> bool:
+    """Make the calls of a plan that its ``journal`` has no claim for, and say whether none is left.
 
-    Each lane stops after ``max_claims`` claims. Without a transport, a call is answered by its recorded ``reply``.
+    Each lane stops after ``max_claims`` claims. A call that has a correlation id carries it in ``correlation_header``.
+    Without a transport, a call is answered by its recorded ``reply``.
     """
     spark = plan.sparkSession
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise ValueError("Turn spark.speculation off: two attempts at one task could send its calls out of order.")
-    journal = qualified(spark, journal)
+    header, journal = forwardable(correlation_header), arrow_uri(spark, journal)
     last_lane, claim_size = plan.agg(F.max("lane"), F.max("claim_size")).first()
 
+    def answer(call: dict) -> dict:
+        return _recorded_answer(call) if transport is None else _live_answer(call, transport, header)
+
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, folder = FileSystem.from_uri(journal)
         rows = (row for batch in batches for row in batch.to_pylist())
         try:
-            for _, lane in groupby(rows, lambda row: row["lane"]):
-                finished = _send_lane(lane, _Journal(journal), transport, claim_size, max_claims)
-                yield pa.record_batch({"finished": [finished]})
+            for lane, calls in groupby(rows, lambda row: row["lane"]):
+                lane_journal = LaneJournal(storage, f"{folder}/lane={lane}")
+                yield pa.record_batch({"finished": [_send_lane(calls, lane_journal, answer, claim_size, max_claims)]})
         finally:
             if transport is not None:
                 transport.close()
@@ -157,85 +155,51 @@ def send_calls(plan: DataFrame, journal: str, transport: Transport | None, max_c
     return outcomes.where(~F.col("finished")).count() == 0
 
 
-def ledger(spark: SparkSession, planned: DataFrame, journal: str) -> DataFrame:
+def ledger(spark: SparkSession, planned: DataFrame, journals: str) -> DataFrame:
     """One row for each claimed call, in the layout of the reply log, with its ``turn``, ``sends`` and ``state``.
 
-    ``ts`` is on the request's clock: its time plus the wait for the reply. ``logged_at`` is when it really went out.
+    ``ts`` is on the request's clock: its time plus the wait for the reply. ``logged_at`` is when it really went out,
+    and ``correlation_id`` what it went out with.
     """
-    claims = read_stored(spark, f"{journal}/claims", from_arrow_schema(_CLAIM))
-    answers = read_stored(spark, f"{journal}/answers", from_arrow_schema(_ANSWER))
-    sends = claims.groupBy(*CALL_KEY).agg(F.count("*").alias("sends"), F.min("logged_at").alias("logged_at"))
+    entries = read_stored(spark, journals, from_arrow_schema(ENTRY))
+    answered = F.col("state") != IN_DOUBT
+    outcomes = entries.groupBy(*CALL_KEY).agg(
+        F.max_by(F.struct(*entries.drop(*CALL_KEY).columns), answered).alias("entry"),
+        F.greatest(F.size(F.collect_set(F.when(answered, F.col("attempt")))), F.lit(1)).cast("bigint").alias("sends"),
+    )
     heard_at = F.timestamp_micros(F.unix_micros("ts") + F.col("waited_us"))
     return (
-        planned.join(sends, CALL_KEY)
-        .join(answers, CALL_KEY, "left")
+        planned.drop("correlation_id")
+        .join(outcomes.select(*CALL_KEY, "sends", "entry.*"), CALL_KEY)
         .select(
             F.xxhash64(*CALL_KEY).alias("reply_id"),
             F.coalesce(heard_at, shifted("ts", REPLY_TIMEOUT)).alias("ts"),
             "logged_at",
             *CALL_KEY,
+            "correlation_id",
             "nino",
             "turn",
             "sends",
-            F.coalesce("state", F.lit(IN_DOUBT)).alias("state"),
+            "state",
             *_REPLY_FIELDS,
         )
     )
 
 
-class _Journal:
-    """One Parquet file for each claim and one for its answers, both named after the first call."""
-
-    def __init__(self, folder: str):
-        self.storage, self.folder = FileSystem.from_uri(folder)
-        self.attempt = uuid.uuid4().hex
-        for part in ("claims", "answers"):
-            self.storage.create_dir(f"{self.folder}/{part}")
-
-    def _path(self, part: str, first: dict, prefix: str = "") -> str:
-        return f"{self.folder}/{part}/{prefix}{first['operation']}-{first['request_id']}.parquet"
-
-    def is_claimed(self, first: dict) -> bool:
-        return self.storage.get_file_info(self._path("claims", first)).type != FileType.NotFound
-
-    def claim(self, calls: list[dict]) -> bool:
-        """Claim some calls, and say whether this attempt alone may make them.
-
-        An executor that Spark has given up on can still run beside its replacement, and both can find the calls free.
-        So each leaves a bid and then lists the bids. Whichever lists last is sure to see the other's.
-        """
-        self.write("claims", [{**call, "logged_at": datetime.now(timezone.utc)} for call in calls], _CLAIM)
-        bids = self._path("bids", calls[0]).removesuffix(".parquet")
-        self.storage.create_dir(bids)
-        self.storage.open_output_stream(f"{bids}/{self.attempt}").close()
-        return len(self.storage.get_file_info(FileSelector(bids))) == 1
-
-    def write(self, part: str, rows: list[dict], schema: pa.Schema) -> None:
-        """Readers skip names that start with a dot, so they never see half a file."""
-        unfinished = self._path(part, rows[0], f".{self.attempt}-")
-        pq.write_table(pa.Table.from_pylist(rows, schema), unfinished, filesystem=self.storage)
-        self.storage.move(unfinished, self._path(part, rows[0]))
-
-
 def _send_lane(
-    rows: Iterator[dict], journal: _Journal, transport: Transport | None, claim_size: int, max_claims: int | None
+    rows: Iterator[dict], journal: LaneJournal, answer: Callable[[dict], dict], claim_size: int, max_claims: int | None
 ) -> bool:
-    claims = 0
-    while calls := list(islice(rows, claim_size)):
-        if journal.is_claimed(calls[0]):
-            continue
-        if claims == max_claims:
-            return False
-        claims += 1
-        if not journal.claim(calls):
-            raise RuntimeError("Another attempt at this task is sending the same lane.")
-        answers = []
-        try:
-            for call in calls:
-                answers.append(call | (_recorded_answer(call) if transport is None else _live_answer(call, transport)))
-        finally:
-            if answers:
-                journal.write("answers", answers, _ANSWER)
+    owed, claims = islice(rows, journal.mark, None), 0
+    try:
+        while calls := list(islice(owed, claim_size)):
+            if claims == max_claims:
+                return False
+            claims += 1
+            entries = journal.claim([{name: call[name] for name in (*CALL_KEY, "correlation_id")} for call in calls])
+            for call, entry in zip(calls, entries):
+                entry.update(answer(call))
+    finally:
+        journal.compact()
     return True
 
 
@@ -246,11 +210,13 @@ def _recorded_answer(call: dict) -> dict:
     return {**reply, "state": state, "waited_us": (reply["ts"] - call["ts"]) // timedelta(microseconds=1)}
 
 
-def _live_answer(call: dict, transport: Transport) -> dict:
+def _live_answer(call: dict, transport: Transport, header: str) -> dict:
     query = [(pair["name"], pair["value"] or "") for pair in call["query"] or ()]
+    headers = () if call["correlation_id"] is None else ((header, call["correlation_id"]),)
+    request = Call(call["request_id"], call["provider"], call["method"], call["path"], query, call["body"], headers)
     started = time.perf_counter_ns()
     try:
-        status, body = transport.send(Call(**{name: call[name] for name in Call._fields} | {"query": query}))
+        status, body = transport.send(request)
         answer = {"state": REPLIED, "upstream_status": status, "response_body": body}
     except TimeoutError:
         return {"state": TIMEOUT}

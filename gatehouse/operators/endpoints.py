@@ -1,8 +1,9 @@
 """The gateway's four endpoints, each as three steps over a table of requests.
 
 ``admit`` gives each distinct request a ``stop``: the response with which the gateway itself ends
-it, or null when it goes on to a provider. ``outbox`` shapes the requests that go on. ``respond``
-finds their replies and gives every request its ``outcome``, ``status`` and response ``body``.
+it, or null when it goes on to a provider. ``outbox`` shapes the requests that go on, each with
+its ``correlation_id``. ``respond`` finds their replies and gives every request its ``outcome``,
+``status`` and response ``body``.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,8 @@ from gatehouse.operators import outcomes
 from gatehouse.operators.access import authorise
 from gatehouse.operators.claimants import is_well_formed_check
 from gatehouse.operators.exchanges import attach_first_reply
-from gatehouse.operators.outbox import canonical_json, export_claimant_checks, query_pairs, submission_method
+from gatehouse.operators.outbox import canonical_json, claimant_request, query_pairs, submission_method
+from gatehouse.operators.privacy import attach_correlation_id
 from gatehouse.operators.screen import failure_envelope, is_accepted, submitted_email
 from gatehouse.records.exchange import CLAIMANT_CHECK, CREATE, QUERY, UPDATE_EMAIL, is_operation
 
@@ -41,6 +43,13 @@ def _stop_if_refused() -> Column:
     return F.when(F.isnotnull("refusal"), _stop(REFUSED, F.col("refusal")))
 
 
+def signed_in(requests: DataFrame, access_log: DataFrame) -> DataFrame:
+    """Add ``refusal`` and ``correlation_id``. Unless the log has that column, it comes from the standard header."""
+    if "correlation_id" not in access_log.columns:
+        access_log = attach_correlation_id(access_log)
+    return authorise(requests, access_log, ["correlation_id"])
+
+
 def admit_submissions(screened: DataFrame, access_log: DataFrame) -> DataFrame:
     """Stop screened applications at sign-in, or else at their verdict."""
     accepted = is_accepted()
@@ -64,7 +73,7 @@ def admit_submissions(screened: DataFrame, access_log: DataFrame) -> DataFrame:
         error_detail=F.col("error_detail"),
     )
     return (
-        authorise(requests, access_log)
+        signed_in(requests, access_log)
         .withColumns(
             {"stop": F.coalesce(_stop_if_refused(), F.when(~accepted, rejection)), "failure": failure_envelope()}
         )
@@ -74,28 +83,32 @@ def admit_submissions(screened: DataFrame, access_log: DataFrame) -> DataFrame:
 
 def admit_queries(queries: DataFrame, access_log: DataFrame) -> DataFrame:
     """Stop account queries at sign-in. Neither resource nor parameters are looked at."""
-    return authorise(queries.dropDuplicates(["request_id"]), access_log).withColumn("stop", _stop_if_refused())
+    return signed_in(queries.dropDuplicates(["request_id"]), access_log).withColumn("stop", _stop_if_refused())
 
 
 def admit_claimant_checks(checks: DataFrame, access_log: DataFrame) -> DataFrame:
     """Stop claimant checks for malformed parameters, or else at sign-in."""
     stop = F.when(~is_well_formed_check(), _stop("invalid", 400)).otherwise(_stop_if_refused())
-    return authorise(checks.dropDuplicates(["request_id"]), access_log).withColumn("stop", stop)
+    return signed_in(checks.dropDuplicates(["request_id"]), access_log).withColumn("stop", stop)
+
+
+def _forwarded(admitted: DataFrame, **sent: Column) -> DataFrame:
+    return admitted.where(goes_on()).withColumns(sent).select("request_id", "ts", *sent, "correlation_id")
 
 
 def submission_outbox(admitted: DataFrame) -> DataFrame:
     """The forwarded applications, as canonical JSON."""
-    return admitted.where(goes_on()).select("request_id", "ts", submission_method().alias("method"), "payload")
+    return _forwarded(admitted, method=submission_method(), payload=F.col("payload"))
 
 
 def query_outbox(admitted: DataFrame) -> DataFrame:
     """The forwarded queries, each with all of its name and value pairs."""
-    return admitted.where(goes_on()).select("request_id", "ts", "resource", query_pairs(F.col("params")).alias("pairs"))
+    return _forwarded(admitted, resource=F.col("resource"), pairs=query_pairs(F.col("params")))
 
 
 def claimant_outbox(admitted: DataFrame) -> DataFrame:
     """The forwarded claimant checks, addressed to their provider."""
-    return export_claimant_checks(admitted.where(goes_on()))
+    return _forwarded(admitted, **claimant_request())
 
 
 def quarantined(admitted: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from gatehouse.operators.endpoints import (
     submission_outbox,
 )
 from gatehouse.operators.outcomes import CREATED, UPDATED
+from gatehouse.operators.privacy import CORRELATION_HEADER
 from gatehouse.operators.registry import merge_confirmed, with_update_marks
-from gatehouse.plans.inputs import screened_rows
+from gatehouse.plans.inputs import correlated_access_log, screened_rows
 from gatehouse.records.application import APPLICATION, FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS, is_operation
 from gatehouse.records.rules import Rule, json_schema, rules_from_json_schema
@@ -33,6 +34,7 @@ def run_intake(
     *,
     validate: bool = True,
     rules: Sequence[Rule] = FIELD_RULES,
+    correlation_header: str = CORRELATION_HEADER,
 ) -> DataFrame:
     """Screen all submissions once, and write the ``outbox``, ``quarantine``, ``responses`` and merged ``registry``.
 
@@ -42,7 +44,7 @@ def run_intake(
     """
     folder = job_folder(spark, output_dir, "intake")
     screened = screened_rows(spark, input_dir, *SUBMISSIONS, validate=validate, rules=rules)
-    admitted = pin(admit_submissions(screened, read_table(spark, input_dir, "access_log")))
+    admitted = pin(admit_submissions(screened, correlated_access_log(spark, input_dir, correlation_header)))
     replies = read_table(spark, input_dir, "provider_replies")
     creations, updates = (
         endpoint.respond(admitted.where(is_operation(endpoint.operation)), replies).select(

@@ -5,7 +5,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.operators.access import authorise
 from gatehouse.operators.delivery import (
     PLAN_SCHEMA,
     address_calls,
@@ -14,13 +13,14 @@ from gatehouse.operators.delivery import (
     send_calls,
     with_recorded_replies,
 )
-from gatehouse.operators.endpoints import ENDPOINTS, Endpoint
-from gatehouse.plans.inputs import admitted_requests
+from gatehouse.operators.endpoints import ENDPOINTS, Endpoint, signed_in
+from gatehouse.operators.privacy import CORRELATION_HEADER
+from gatehouse.plans.inputs import admitted_requests, correlated_access_log
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import CLAIMANT_CHECK, QUERY, SUBMISSIONS
 from gatehouse.records.rules import Rule
 from gatehouse.sources.sinks import JSON_LINES, job_folder, read_stored, replace_table, side_by_side
-from gatehouse.sources.storage import empty_table, exists
+from gatehouse.sources.storage import empty_table, exists, write_text
 from gatehouse.sources.tables import read_table, table_path
 from gatehouse.sources.transport import Transport
 
@@ -43,6 +43,7 @@ def deliver_outbox(
     max_claims: int | None = None,
     validate: bool = True,
     rules: Sequence[Rule] = FIELD_RULES,
+    correlation_header: str = CORRELATION_HEADER,
 ) -> DataFrame:
     """Send each outbox row to its provider once, and record every reply or failure in a ledger.
 
@@ -54,10 +55,12 @@ def deliver_outbox(
     A person's submissions go out one after the other, in order of time. Each of the ``connections`` claims
     ``claim_size`` calls at a time, which is the most that its crash can leave ``in_doubt``, and stops after
     ``max_claims``. Running the job again resumes it. The ledger is ``provider_replies.parquet``, which the endpoint
-    jobs can read as their replies.
+    jobs can read as their replies. Of a request's headers only ``correlation_header`` is passed on.
     """
     folder = job_folder(spark, output_dir, "delivery")
-    journal, plans = f"{folder}/journal", []
+    if exists(spark, f"{folder}/journal/claims"):
+        raise ValueError(f"The journal in {folder} has no high-water marks, so resuming it would repeat its calls.")
+    journals, plans = f"{folder}/journal", []
     while exists(spark, f"{folder}/plans/{len(plans)}/_SUCCESS"):
         plans.append(f"{folder}/plans/{len(plans)}")
 
@@ -65,42 +68,76 @@ def deliver_outbox(
         return spark.read.schema(PLAN_SCHEMA).parquet(*paths) if paths else empty_table(spark, PLAN_SCHEMA)
 
     def send_last_plan() -> bool:
+        if exists(spark, f"{plans[-1]}/_SENT"):
+            return True
         plan = read_plans(plans[-1])
         if transport is None:
             plan = with_recorded_replies(plan, read_table(spark, input_dir, "provider_replies"))
-        return send_calls(plan, journal, transport, max_claims)
+        finished = send_calls(plan, f"{journals}/plan={len(plans) - 1}", transport, max_claims, correlation_header)
+        if finished:
+            write_text(spark, f"{plans[-1]}/_SENT", "")
+        return finished
 
     # New rows wait until the last plan is through, so that they cannot overtake a person's earlier submissions.
     if not plans or send_last_plan():
         if dispatch_dir is None:
-            _write_outboxes(spark, input_dir, folder, validate, rules)
-        calls = _read_outboxes(spark, input_dir, dispatch_dir or folder, replay_dir)
+            _write_outboxes(spark, input_dir, folder, validate, rules, correlation_header)
+        calls = _read_outboxes(spark, input_dir, dispatch_dir or folder, replay_dir, correlation_header)
         plan = plan_calls(calls, read_plans(*plans), connections or spark.sparkContext.defaultParallelism, claim_size)
         plans.append(f"{folder}/plans/{len(plans)}")
         plan.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(plans[-1], "overwrite")
         send_last_plan()
-    stored = replace_table(ledger(spark, read_plans(*plans), journal), table_path(folder, "provider_replies"))
-    return stored.drop("reply_id", "ts", "logged_at", "elapsed_ns")
+    stored = replace_table(ledger(spark, read_plans(*plans), journals), table_path(folder, "provider_replies"))
+    return stored.drop("reply_id", "ts", "logged_at", "correlation_id", "elapsed_ns")
 
 
-def _write_outboxes(spark: SparkSession, input_dir: str, folder: str, validate: bool, rules: Sequence[Rule]) -> None:
+def trace_forwarded_calls(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    transport: Transport | None = None,
+    dispatch_dir: str | None = None,
+    max_claims: int | None = None,
+    correlation_header: str = CORRELATION_HEADER,
+) -> DataFrame:
+    """Deliver the outboxes as ``deliver_outbox`` does, and tie every call to its visit by the id that it went out with.
+
+    The id is that of the request's own first ``correlation_header``, unchanged and even if empty. It is stored in the
+    outbox row, so with a ``dispatch_dir`` no access log is needed. Given the folder of a finished delivery, this sends
+    nothing again.
+    """
+    folder = job_folder(spark, output_dir, "delivery")
+    options = {"transport": transport, "dispatch_dir": dispatch_dir, "max_claims": max_claims}
+    deliver_outbox(spark, input_dir, folder, correlation_header=correlation_header, **options)
+    schema = "operation string, request_id bigint, correlation_id string, state string"
+    return read_stored(spark, table_path(folder, "provider_replies"), schema)
+
+
+def _write_outboxes(
+    spark: SparkSession, input_dir: str, folder: str, validate: bool, rules: Sequence[Rule], header: str
+) -> None:
+    access_log = correlated_access_log(spark, input_dir, header)
+
     def write(endpoint: Endpoint) -> DataFrame:
-        admitted = admitted_requests(endpoint, input_dir, read_table(spark, input_dir, "access_log"), validate, rules)
+        admitted = admitted_requests(endpoint, input_dir, access_log, validate, rules)
         return replace_table(endpoint.outbox(admitted), f"{folder}/outbox/{endpoint.operation}", file_format=JSON_LINES)
 
     side_by_side(spark, *(partial(write, endpoint) for endpoint in ENDPOINTS))
 
 
-def _read_outboxes(spark: SparkSession, input_dir: str, dispatch_dir: str, replay_dir: str | None) -> DataFrame:
+def _read_outboxes(
+    spark: SparkSession, input_dir: str, dispatch_dir: str, replay_dir: str | None, header: str
+) -> DataFrame:
     def outbox(path: str, schema: str) -> DataFrame:
         if not exists(spark, path):
             raise FileNotFoundError(f"There is no outbox at {path}")
-        return read_stored(spark, path, schema, JSON_LINES)
+        return read_stored(spark, path, f"{schema}, correlation_id string", JSON_LINES)
 
     submissions = [outbox(f"{dispatch_dir}/outbox/{operation}", _SUBMISSION_OUTBOX) for operation in SUBMISSIONS]
     if replay_dir is not None:
         released = outbox(f"{replay_dir}/outbox", _SUBMISSION_OUTBOX)
-        released = authorise(released, read_table(spark, input_dir, "access_log"))
+        released = signed_in(released.drop("correlation_id"), correlated_access_log(spark, input_dir, header))
         submissions.append(released.where("refusal IS NULL").drop("refusal"))
     return address_calls(
         reduce(DataFrame.unionByName, submissions),

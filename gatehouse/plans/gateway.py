@@ -2,6 +2,7 @@
 
 Each job writes ``outbox``, the requests it forwards, in JSON Lines, and ``responses``, which also
 keeps the ``body`` that each caller gets. Those that take applications also write ``quarantine``.
+An outbox row keeps the value of its request's ``correlation_header``, and no other header.
 Tables are replaced whole, so after a stop the same job is simply run again.
 """
 
@@ -24,7 +25,8 @@ from gatehouse.operators.endpoints import (
     route,
 )
 from gatehouse.operators.exchanges import attach_first_reply
-from gatehouse.plans.inputs import admitted_requests, distinct_requests
+from gatehouse.operators.privacy import CORRELATION_HEADER
+from gatehouse.plans.inputs import admitted_requests, correlated_access_log, distinct_requests
 from gatehouse.records.application import FIELD_RULES
 from gatehouse.records.exchange import SUBMISSIONS, is_operation
 from gatehouse.records.rules import Rule
@@ -43,10 +45,10 @@ def _side_writes(
 
 
 def _run_endpoint(
-    spark: SparkSession, input_dir: str, output_dir: str | None, endpoint: Endpoint, **screening
+    spark: SparkSession, input_dir: str, output_dir: str | None, endpoint: Endpoint, header: str, *screening
 ) -> DataFrame:
     folder = job_folder(spark, output_dir, endpoint.operation)
-    admitted = pin(admitted_requests(endpoint, input_dir, read_table(spark, input_dir, "access_log"), **screening))
+    admitted = pin(admitted_requests(endpoint, input_dir, correlated_access_log(spark, input_dir, header), *screening))
     responses = endpoint.respond(admitted, read_table(spark, input_dir, "provider_replies"))
     stored, *_ = side_by_side(
         spark,
@@ -63,9 +65,10 @@ def create_accounts(
     *,
     validate: bool = True,
     rules: Sequence[Rule] = FIELD_RULES,
+    correlation_header: str = CORRELATION_HEADER,
 ) -> DataFrame:
     """Handle account applications: authorise, screen, submit, and classify the provider's reply."""
-    responses = _run_endpoint(spark, input_dir, output_dir, CREATE_ACCOUNT, validate=validate, rules=rules)
+    responses = _run_endpoint(spark, input_dir, output_dir, CREATE_ACCOUNT, correlation_header, validate, rules)
     return responses.drop("body")
 
 
@@ -76,20 +79,25 @@ def update_emails(
     *,
     validate: bool = True,
     rules: Sequence[Rule] = FIELD_RULES,
+    correlation_header: str = CORRELATION_HEADER,
 ) -> DataFrame:
     """Handle email updates: authorise, screen the whole record, submit, and classify the provider's reply."""
-    responses = _run_endpoint(spark, input_dir, output_dir, UPDATE_ACCOUNT_EMAIL, validate=validate, rules=rules)
+    responses = _run_endpoint(spark, input_dir, output_dir, UPDATE_ACCOUNT_EMAIL, correlation_header, validate, rules)
     return responses.drop("body")
 
 
-def query_resources(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def query_resources(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, correlation_header: str = CORRELATION_HEADER
+) -> DataFrame:
     """Handle account queries: authorise, forward the parameters, and pass the answer back or report its failure."""
-    return _run_endpoint(spark, input_dir, output_dir, QUERY_ACCOUNT)
+    return _run_endpoint(spark, input_dir, output_dir, QUERY_ACCOUNT, correlation_header)
 
 
-def answer_claimant_checks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def answer_claimant_checks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, correlation_header: str = CORRELATION_HEADER
+) -> DataFrame:
     """Handle claimant checks: check the parameters, authorise, forward, and classify the provider's answer."""
-    return _run_endpoint(spark, input_dir, output_dir, CHECK_CLAIMANT).drop("body")
+    return _run_endpoint(spark, input_dir, output_dir, CHECK_CLAIMANT, correlation_header).drop("body")
 
 
 def dispatch_requests(
@@ -99,6 +107,7 @@ def dispatch_requests(
     *,
     validate: bool = True,
     rules: Sequence[Rule] = FIELD_RULES,
+    correlation_header: str = CORRELATION_HEADER,
 ) -> DataFrame:
     """Run the whole gateway: route every logged request to its endpoint, and record the response it gets.
 
@@ -106,8 +115,9 @@ def dispatch_requests(
     A request that matches no route is ``not_found``, and one whose payload is missing ``payload_lost``.
     """
     folder = job_folder(spark, output_dir, "gateway")
-    access_log, replies = (read_table(spark, input_dir, name) for name in ("access_log", "provider_replies"))
-    routed = pin(distinct_requests(access_log, route().alias("endpoint"), "auth_provider", "auth_reason"))
+    access_log = correlated_access_log(spark, input_dir, correlation_header).withColumn("endpoint", route())
+    routed = pin(distinct_requests(access_log, "endpoint", "auth_provider", "auth_reason", "correlation_id"))
+    replies = read_table(spark, input_dir, "provider_replies")
 
     def admit(endpoint: Endpoint) -> DataFrame:
         name = endpoint.operation

@@ -16,11 +16,12 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TRANSPORT_FAILURES = (OSError, HTTPException)
+# A header that HTTP cannot carry raises ValueError halfway through a request, which spoils the connection too.
+TRANSPORT_FAILURES = (OSError, HTTPException, ValueError)
 
 
 class Call(NamedTuple):
-    """An outbox row on its way out. ``path`` and ``query`` are not yet encoded."""
+    """An outbox row on its way out. ``path``, ``query`` and ``headers`` are not yet encoded."""
 
     request_id: int
     provider: str
@@ -28,6 +29,7 @@ class Call(NamedTuple):
     path: str
     query: list[tuple[str, str]]
     body: str | None
+    headers: tuple[tuple[str, str], ...] = ()
 
 
 class Transport(Protocol):
@@ -57,7 +59,7 @@ class HttpTransport:
 
     def send(self, call: Call) -> tuple[int, str]:
         """Make the call, with its request id as the idempotency key."""
-        headers = {"Idempotency-Key": str(call.request_id)}
+        headers = {name: value.encode() for name, value in call.headers} | {"Idempotency-Key": str(call.request_id)}
         if call.body is not None:
             headers["Content-Type"] = "application/json"
         if call.provider in self.authorization_variables:

@@ -1,19 +1,26 @@
 """Delivery, with stand-ins for the network. Hosts, credentials and replies are made up."""
 
 import json
+import math
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PySparkException
 
-from gatehouse.operators.delivery import _Journal, _send_lane
-from gatehouse.plans.delivery import deliver_outbox
+from gatehouse.operators import journal
+from gatehouse.operators.delivery import _send_lane
+from gatehouse.operators.journal import LaneJournal
+from gatehouse.plans.delivery import deliver_outbox, trace_forwarded_calls
 from gatehouse.plans.gateway import create_accounts, dispatch_requests
 from gatehouse.plans.intake import replay_quarantine
 from gatehouse.sources.transport import Call, HttpTransport
@@ -163,27 +170,108 @@ def test_a_crash_leaves_calls_in_doubt_and_repeats_none(spark, input_dir, output
     assert rows_of(ledger, "request_id", "state") == states
 
 
-def send_one_call(folder: Path, request_id: int, transport) -> bool:
-    call = Call(request_id, "account", "GET", "/account", [], None)._asdict() | {"operation": "query"}
-    return _send_lane(iter([call]), _Journal(folder.as_uri()), transport, claim_size=1, max_claims=None)
+def send_lane(folder: Path, count: int, sent: list, storage=LocalFileSystem(), max_claims=None) -> bool:
+    """Make one attempt at a lane of calls, two to a claim, and note in ``sent`` the ids that go out."""
+    calls = ({"operation": "query", "request_id": number, "correlation_id": None} for number in range(count))
+    lane = LaneJournal(storage, str(folder))
+    return _send_lane(calls, lane, lambda call: sent.append(call["request_id"]) or {"state": "replied"}, 2, max_claims)
 
 
-def test_an_attempt_that_stalled_after_finding_a_call_free_does_not_send_it(tmp_path, provider, monkeypatch):
-    assert send_one_call(tmp_path, 1, provider())
-    monkeypatch.setattr(_Journal, "is_claimed", lambda *_: False)
+def journal_entries(folder: Path) -> set[tuple]:
+    return {(entry["request_id"], entry["state"]) for entry in pq.read_table(folder).to_pylist()}
+
+
+def test_an_attempt_that_stalled_after_finding_a_call_free_does_not_send_it(tmp_path):
+    stalled, sent = LaneJournal(LocalFileSystem(), str(tmp_path)), []
+    assert send_lane(tmp_path, 1, sent)
+    call = {"operation": "query", "request_id": 0, "correlation_id": None}
     with pytest.raises(RuntimeError, match="Another attempt"):
-        send_one_call(tmp_path, 1, provider())
-    assert provider.calls() == [1]
-
-
-def test_attempts_that_claim_at_the_same_moment_send_nothing_twice(tmp_path, provider, monkeypatch):
-    both_have_looked = Barrier(2, timeout=30)
-    monkeypatch.setattr(_Journal, "is_claimed", lambda *_: both_have_looked.wait() < 0)
-    with ThreadPoolExecutor(2) as pool:
-        attempts = [pool.submit(send_one_call, tmp_path, number // 2, provider()) for number in range(100)]
-    assert {type(attempt.exception()) for attempt in attempts} <= {type(None), RuntimeError}
-    assert len(set(provider.calls())) == len(provider.calls())
-    assert len(list(tmp_path.glob("claims/query-*"))) == 50
+        _send_lane(iter([call]), stalled, sent.append, 2, None)
+    assert sent == [0]
+
+
+def test_attempts_that_claim_at_the_same_moment_send_nothing_twice(tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "CLAIMS_PER_SEGMENT", 2)
+    for lane in range(40):
+        folder, sent, together = tmp_path / str(lane), [], Barrier(3, timeout=30)
+
+        def attempt(delay: float) -> bool:
+            together.wait()
+            time.sleep(delay)
+            return send_lane(folder, 30, sent)
+
+        with ThreadPoolExecutor(3) as pool:
+            attempts = [pool.submit(attempt, lane % 10 * place / 1000) for place in range(3)]
+        assert {type(one.exception()) for one in attempts} - {RuntimeError} == {type(None)}
+        entries = journal_entries(folder)
+        assert sorted(sent) == sorted(number for number, state in entries if state == "replied")
+        assert {number for number, _ in entries} == set(range(30))
+
+
+@pytest.mark.parametrize("claims", [1, 1000])
+def test_a_resume_makes_the_same_few_file_calls_however_many_claims_came_before(tmp_path, claims):
+    sent = []
+    assert not send_lane(tmp_path, 2 * claims + 1, sent, max_claims=claims)
+    assert len(list(tmp_path.glob("*.parquet"))) == math.ceil(claims / journal.CLAIMS_PER_SEGMENT)
+    watched = Mock(wraps=LocalFileSystem())
+    assert not send_lane(tmp_path, 2 * claims + 1, sent, watched, max_claims=0)
+    assert len(watched.method_calls) == 4
+    assert send_lane(tmp_path, 2 * claims + 1, sent)
+    assert [(number, "replied") for number in sent] == sorted(journal_entries(tmp_path))
+
+
+def test_a_journal_without_marks_is_not_resumed(spark, input_dir, output_dir):
+    Path(output_dir, "journal/claims").mkdir(parents=True)
+    with pytest.raises(ValueError, match="repeat its calls"):
+        deliver_outbox(spark, input_dir, output_dir)
+
+
+def test_each_call_carries_its_own_correlation_id_and_no_other_header(spark, input_dir, output_dir, tmp_path):
+    class EchoingProvider:
+        def send(self, call):
+            if call.request_id == 2:
+                raise TimeoutError
+            return 200, json.dumps(dict(call.headers))
+
+        def close(self):
+            pass
+
+    def visit(request_id: int, method: str, path: str, *headers: tuple) -> dict:
+        sent = [{"name": name, "value": value} for name, value in [("Authorization", "Bearer made-up"), *headers]]
+        return {"request_id": request_id, "method": method, "path": path, "headers": sent}
+
+    visits = [
+        visit(1, "POST", "/create-account", ("X-Visit", " Ab "), ("X-Visit", "second")),
+        visit(2, "PUT", "/update-email", ("X-Visit", " Ab ")),
+        visit(3, "GET", "/account-services/account", ("x-visit", "other case"), ("X-Correlation-ID", "other name")),
+        visit(4, "GET", "/claimant-check", ("X-Visit", "")),
+    ]
+    land(input_dir, "access_log", visits * 2)
+    land(input_dir, "applications", [{"request_id": 1, "body": body()}])
+    land(input_dir, "applications", [{"request_id": 2, "operation": "update_email", "body": body()}])
+    land(input_dir, "account_queries", [{"request_id": 3, "params": {"X-Visit": ["parameter"]}}])
+    land(input_dir, "claimant_checks", [{"request_id": 4, "nino": "a"}])
+    land(input_dir, "provider_replies", [])
+    options = {"dispatch_dir": str(tmp_path / "dispatch"), "correlation_header": "X-Visit"}
+    dispatch_requests(spark, input_dir, options["dispatch_dir"], correlation_header="X-Visit")
+
+    traced = trace_forwarded_calls(spark, str(tmp_path / "no logs"), output_dir, transport=EchoingProvider(), **options)
+    assert rows_of(traced, "request_id", "correlation_id", "state") == [
+        (1, " Ab ", "replied"),
+        (2, " Ab ", "timeout"),
+        (3, None, "replied"),
+        (4, "", "replied"),
+    ]
+    echoes = rows_of(spark.read.parquet(f"{output_dir}/provider_replies.parquet"), "request_id", "response_body")
+    assert echoes == [(1, '{"X-Visit": " Ab "}'), (2, None), (3, "{}"), (4, '{"X-Visit": ""}')]
+    with pytest.raises(ValueError, match="never passed on"):
+        trace_forwarded_calls(spark, input_dir, correlation_header="authorization")
+
+
+def test_http_calls_carry_their_headers_as_they_are(connections):
+    call = Call(1, "account", "GET", "/account", [], None, (("X-Correlation-ID", " ü "),))
+    HttpTransport({"account": "https://provider.example"}).send(call)
+    assert connections[0].requests[0][-1] == {"X-Correlation-ID": " ü ".encode(), "Idempotency-Key": "1"}
 
 
 def test_written_outboxes_and_released_rows_are_delivered(spark, input_dir, output_dir, tmp_path, provider):
