@@ -16,6 +16,7 @@ from gatehouse.plans import (
     configured,
     delivery,
     eligibility,
+    erasure,
     fraud,
     gateway,
     intake,
@@ -48,6 +49,7 @@ _MODULES = (
     eligibility,
     journeys,
     privacy,
+    erasure,
     metrics,
     reliability,
     fraud,
