@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from contextlib import closing
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path in its terms."""
@@ -100,11 +103,25 @@ def pin(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame) -> DataFrame:
     """Like ``pin``, but as a scratch table, so that later joins are planned from its true size.
 
-    The table is removed when the application ends.
+    The table is removed by ``discard``, or else when the application ends.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "stage")
-    df.write.parquet(folder)
-    file_system, location = _locate(spark, folder)
+    table, folder = store(df, shared_folder(df.sparkSession), "stage")
+    file_system, location = _locate(df.sparkSession, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(folder)
+    return table
+
+
+def store(df: DataFrame, parent: str, label: str) -> tuple[DataFrame, str]:
+    """Write a table into a new folder of its own below ``parent``. Returns it as read back, and that folder."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _OWN_FOLDERS[table] = folder
+    return table, folder
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``stage`` or ``store`` returned in this run. Any other DataFrame is left alone."""
+    if folder := _OWN_FOLDERS.pop(table, None):
+        file_system, location = _locate(table.sparkSession, folder)
+        file_system.delete(location, True)

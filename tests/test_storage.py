@@ -16,7 +16,7 @@ from gatehouse.sources.sinks import (
     replace_table,
     side_by_side,
 )
-from gatehouse.sources.storage import shared_folder, stage
+from gatehouse.sources.storage import discard, shared_folder, stage, store
 from gatehouse.sources.versioned import VersionedTable
 from tests.builders import at, frame, rows_of
 
@@ -88,6 +88,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(urlsplit(file).path.startswith(urlsplit(shared_folder(spark)).path) for file in files)
 
 
+def test_only_a_table_that_this_run_made_can_be_discarded(spark, output_dir):
+    made, folder = store(spark.range(3), output_dir, "numbers")
+    for other in (spark.read.parquet(folder), made.limit(1)):
+        discard(other)
+    assert made.count() == 3
+    discard(made)
+    assert list(Path(output_dir).iterdir()) == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
