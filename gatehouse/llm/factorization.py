@@ -1,31 +1,67 @@
-"""A second-order factorization machine with logistic loss (Rendle, 2010)."""
+"""A second-order factorization machine with logistic loss (Rendle, 2010), for very many sparse features.
 
+Lasso penalties on each weight and on each feature's factors leave nearly all of them at exactly zero. So the fit
+alternates between a working set, on which steps are cheap, and a pass over all features that finds those which would
+now pay their penalty, alone or in pairs.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from gatehouse.llm.arrays import sigmoid
+from gatehouse.llm.arrays import bounds_of, run_heads, sigmoid
+
+_ENTRIES_PER_SLICE = 1 << 18
+_POWER_STEPS = 8
+_ADAM_STEPS = 60
+# The first step sizes of weights and of factors.
+_RATES = (1.0, 0.3)
+# The working set grows by the worst offenders first, because they explain most of the others away.
+_FIRST_ENTRANTS = 64
+# The fit has settled when a pass lowers the residuals by less than this share.
+_SETTLED = 0.02
+# These keep penalties from vanishing where the fit is nearly perfect, and where a feature is very rare.
+_LEAST_NOISE = 0.06
+_RARITY = 0.5
+_TINY = 1e-30
 
 
 class SparseRows(NamedTuple):
-    """``count`` rows of features, as their non-zero entries."""
+    """Rows of features. Row ``r`` has the non-zero entries from ``bounds[r]`` up to ``bounds[r + 1]``."""
 
-    count: int
-    rows: np.ndarray
+    bounds: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        """The product of each row with one weight for each feature."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.count)
-
-    def transposed_dot(self, weights: np.ndarray, features: int) -> np.ndarray:
-        """The product of each feature with one weight for each row."""
-        return np.bincount(self.columns, self.values * weights[self.rows], features)
-
-    def squared(self) -> "SparseRows":
-        """The same rows with every entry squared."""
-        return self._replace(values=self.values**2)
+    def dot(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
+        """The product of each row, its entries raised to ``power``, with one weight for each feature."""
+        products = np.zeros(len(self.bounds) - 1)
+        for rows, entries, sizes in self._slices():
+            terms = self.values[entries] ** power * weights.take(self.columns[entries])
+            products[rows][sizes > 0] = np.add.reduceat(terms, bounds_of(sizes)[:-1][sizes > 0])
+        return products
+
+    def transposed_dot(self, weights: np.ndarray, features: int, power: int = 1) -> np.ndarray:
+        """The product of each feature, its entries raised to ``power``, with one weight for each row."""
+        products = np.zeros(features)
+        for rows, entries, sizes in self._slices():
+            np.add.at(products, self.columns[entries], self.values[entries] ** power * weights[rows].repeat(sizes))
+        return products
+
+    def of_features(self, chosen: np.ndarray, features: int) -> "SparseRows":
+        """The same rows with only the chosen features, numbered in that order."""
+        numbers = np.full(features, -1, np.int32)
+        numbers[chosen] = np.arange(len(chosen))
+        kept = np.flatnonzero((numbers >= 0)[self.columns])
+        return SparseRows(np.searchsorted(kept, self.bounds), numbers[self.columns[kept]], self.values[kept])
+
+    def _slices(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Runs of rows with their entries and sizes, which keep temporary arrays small."""
+        cuts = [*np.flatnonzero(run_heads(self.bounds[:-1] // _ENTRIES_PER_SLICE)), len(self.bounds) - 1]
+        for start, end in pairwise(cuts):
+            yield slice(start, end), slice(self.bounds[start], self.bounds[end]), np.diff(self.bounds[start : end + 1])
 
 
 class FactorizationMachine(NamedTuple):
@@ -37,14 +73,14 @@ class FactorizationMachine(NamedTuple):
 
     def probabilities(self, features: SparseRows) -> np.ndarray:
         """The chance of label 1 for each row."""
-        return _forward(self, features)[0]
+        return sigmoid(_forward(self, features)[0])
 
 
 def _forward(model: FactorizationMachine, features: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sum over all pairs in linear time, as half the square of the sum less the sum of the squares."""
+    """Log odds, summed over all pairs in linear time as half the square of the sum less the sum of the squares."""
     sums = [features.dot(factor) for factor in model.factors]
-    pairs = sum(total**2 for total in sums) - features.squared().dot((model.factors**2).sum(axis=0))
-    return sigmoid(model.bias + features.dot(model.weights) + pairs / 2), sums
+    pairs = sum(total**2 for total in sums) - features.dot((model.factors**2).sum(axis=0), power=2)
+    return model.bias + features.dot(model.weights) + pairs / 2, sums
 
 
 def fit_factorization_machine(
@@ -52,37 +88,111 @@ def fit_factorization_machine(
     labels: np.ndarray,
     n_features: int,
     rank: int = 4,
-    weight_penalty: float = 0.1,
-    factor_penalty: float = 1.0,
-    steps: int = 120,
-    rate: float = 0.2,
-) -> FactorizationMachine:
-    """Minimise the summed log loss plus squared penalties, by full-batch Adam from a fixed random start.
-
-    With ``rank`` 0 this is logistic regression. Without rows of label 1 the model gives every row a low chance.
+    weight_penalty: float = 1.5,
+    factor_penalty: float = 0.9,
+    mislabelled: float = 0.02,
+) -> tuple[np.ndarray, FactorizationMachine]:
+    """Minimise log loss plus penalties. Returns the features that are not all zero, and the machine over those.
+
+    A weight's penalty is ``weight_penalty`` standard deviations of the gradient that noise of the residuals' size would
+    give it, so it falls as the fit improves (Sun and Zhang, 2012). Factors join in once weights alone have settled, and
+    with ``rank`` 0 this is logistic regression. The share ``mislabelled`` of all rows may have label 1 for no reason in
+    their features, which are then not blamed. Without rows of label 1 the model gives every row a low chance.
+    """
+
+    def residuals_of(chances: np.ndarray) -> np.ndarray:
+        return labels * chances / (chances + mislabelled * (1 - chances) + _TINY) - chances
+
+    generator = np.random.default_rng(0)
+    lengths = _column_lengths(features, np.ones(len(labels)), n_features)
+    # Row 0 holds the weights of the working set, and the others its factors.
+    working, parameters = np.empty(0, np.int64), np.empty((1, 0))
+    bias = float(np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1)))
+    residuals, noise = residuals_of(sigmoid(bias)), np.inf
+    while 0 < labels.sum() < len(labels):
+        previous, noise = noise, np.hypot(residuals.std(), _LEAST_NOISE)
+        if noise >= (1 - _SETTLED) * previous:
+            if len(parameters) > rank:
+                break
+            parameters = np.pad(parameters, ((0, rank), (0, 0)))
+        pulls = [np.abs(features.transposed_dot(residuals, n_features)) / lengths]
+        if len(parameters) > 1:
+            trials = _trial_factors(features, residuals, working, n_features, generator)
+            pulls += [_pull_of_pairs(features, residuals, factor) for factor in trials]
+        entrants = np.unique(np.hstack([_worst_offenders(pull, weight_penalty * noise, working) for pull in pulls]))
+        working = np.append(working, entrants)
+        parameters = np.pad(parameters, ((0, 0), (0, len(entrants))))
+        parameters[1:] += generator.normal(0, 0.1, parameters[1:].shape)
+
+        narrow, penalties = features.of_features(working, n_features), weight_penalty * noise * lengths[working]
+        bias, parameters = _descend(narrow, residuals_of, bias, parameters, penalties, factor_penalty)
+        residuals = residuals_of(FactorizationMachine(bias, parameters[0], parameters[1:]).probabilities(narrow))
+        working, parameters = working[parameters.any(axis=0)], parameters[:, parameters.any(axis=0)]
+    return working, FactorizationMachine(bias, parameters[0], parameters[1:])
+
+
+def _column_lengths(features: SparseRows, scales: np.ndarray, n_features: int) -> np.ndarray:
+    return _RARITY + np.sqrt(features.transposed_dot(scales**2, n_features, power=2))
+
+
+def _worst_offenders(pulls: np.ndarray, penalty: float, working: np.ndarray) -> np.ndarray:
+    """Features outside the working set whose pull exceeds the penalty: the strongest, enough to double the set."""
+    offenders = np.setdiff1d(np.flatnonzero(pulls > penalty), working)
+    return offenders[np.argsort(-pulls[offenders], kind="stable")[: max(len(working), _FIRST_ENTRANTS)]]
+
+
+def _trial_factors(
+    features: SparseRows, residuals: np.ndarray, working: np.ndarray, size: int, generator: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Factors that are all zero have no gradient, so partners are sought for two trial factors.
+
+    One lies on the working set. The other lowers the loss fastest from zero: it is the leading eigenvector of the
+    matrix that sums residuals by pair of features, which power iteration finds without forming any pair.
+    """
+    yield np.bincount(working, generator.choice([-1.0, 1.0], len(working)), size).astype(float)
+    diagonal = features.transposed_dot(residuals, size, power=2)
+    factor = generator.standard_normal(size) * features.transposed_dot(np.abs(residuals), size)
+    for _ in range(_POWER_STEPS):
+        factor = features.transposed_dot(residuals * features.dot(factor), size) - diagonal * factor
+        factor /= np.abs(factor).max(initial=_TINY)
+    yield factor
+
+
+def _pull_of_pairs(features: SparseRows, residuals: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    sums, size = features.dot(factor), len(factor)
+    return np.abs(features.transposed_dot(residuals * sums, size)) / _column_lengths(features, sums, size)
+
+
+def _descend(
+    features: SparseRows,
+    residuals_of: Callable[[np.ndarray], np.ndarray],
+    bias: float,
+    parameters: np.ndarray,
+    weight_penalties: np.ndarray,
+    factor_penalty: float,
+) -> tuple[float, np.ndarray]:
+    """Full-batch Adam, with a shrinkage after each step that applies the penalties. The bias is a last column.
+
+    The factors' penalty sets in gradually, because small factors have too small a gradient to outgrow it.
     """
-    # Row 0 holds the weights and the others the factors. The last column holds the bias.
-    parameters = np.random.default_rng(0).normal(0, 0.05, (rank + 1, n_features + 1))
-    parameters[0] = 0
-    parameters[0, -1] = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1))
-    penalty = np.array([[weight_penalty], *[[factor_penalty]] * rank])
-    squares = features.squared()
-    momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
-
-    def current() -> FactorizationMachine:
-        return FactorizationMachine(float(parameters[0, -1]), parameters[0, :-1], parameters[1:, :-1])
-
-    for step in range(1, steps + 1):
-        model = current()
-        chances, sums = _forward(model, features)
-        errors = chances - labels
+    size = parameters.shape[1]
+    parameters, weight_penalties = np.pad(parameters, ((0, 0), (0, 1))), np.append(weight_penalties, 0)
+    parameters[0, -1] = bias
+    momentum, spreads = np.zeros_like(parameters), np.zeros((2, size + 1))
+    for progress in np.arange(1, _ADAM_STEPS + 1) / (_ADAM_STEPS + 1):
+        model = FactorizationMachine(parameters[0, -1], parameters[0, :-1], parameters[1:, :-1])
+        log_odds, sums = _forward(model, features)
+        errors = -residuals_of(sigmoid(log_odds))
         gradient = np.zeros_like(parameters)
         gradient[0, -1] = errors.sum()
-        gradient[:, :-1] = [features.transposed_dot(errors * total, n_features) for total in (1, *sums)]
-        gradient[1:, :-1] -= model.factors * squares.transposed_dot(errors, n_features)
-        gradient[:, :-1] += penalty * parameters[:, :-1]
-        momentum += 0.1 * (gradient - momentum)
-        spread += 0.05 * (gradient**2 - spread)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-8)
-        parameters -= rate * (1 - step / (steps + 1)) * direction
-    return current()
+        gradient[:, :-1] = [features.transposed_dot(errors * total, size) for total in (1, *sums)]
+        gradient[1:, :-1] -= model.factors * features.transposed_dot(errors, size, power=2)
+        momentum += 0.2 * (gradient - momentum)
+        penalties = weight_penalties, factor_penalty * min(3 * progress, 1) ** 2
+        for rows, rate, penalty, spread in zip((slice(0, 1), slice(1, None)), _RATES, penalties, spreads):
+            spread += 0.2 * ((gradient[rows] ** 2).sum(axis=0) - spread)
+            rates = rate * (1 - progress) / (np.sqrt(spread) + 1e-8)
+            moved = parameters[rows] - rates * momentum[rows]
+            lengths = np.linalg.norm(moved, axis=0)
+            parameters[rows] = moved * np.maximum(lengths - rates * penalty, 0) / (lengths + _TINY)
+    return float(parameters[0, -1]), parameters[:, :-1]

@@ -2,6 +2,7 @@
 
 Besides a weight for each term, the machine learns how terms act in pairs: an insult beside the name of a group can
 score high although neither does alone. Terms are lowered words and their stems, which carry over to inflected forms.
+Every term is hashed into one fixed table, and the penalties of the fit alone decide which of its slots stay zero.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,92 +11,95 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.arrays import HashIndex, bounds_of, enumerate_groups, run_heads, text_batches, text_slices
+from gatehouse.llm.arrays import HashIndex, binary_rows, bounds_of, enumerate_groups, text_batches, text_slices
 from gatehouse.llm.factorization import FactorizationMachine, SparseRows, fit_factorization_machine
 from gatehouse.llm.sampling import bounded_sample
 from gatehouse.llm.shingles import least_shingles
 from gatehouse.llm.words import alphanumeric, hash_stems, hash_words, split_words
-from gatehouse.sources.storage import stage
 
 STEM_BYTES = (4, 6, 8)
-# The G statistic that chance alone gives one term in a thousand.
-MIN_EVIDENCE = 10.83
+TABLE_BITS = 24
+# Passages have this many words, and overlap by half.
+PASSAGE_WORDS = 200
 
 _PADDING_WORDS = 100
 _SHINGLE_WORDS = 5
-# A term's hash leaves this many low bits free for the number of a row in its batch.
-_ROW_BITS = 20
 
 
-class Vocabulary(NamedTuple):
-    """The hashed ``terms`` that a model reads, and how strongly each sets the two labels apart."""
+class Terms(NamedTuple):
+    """For each occurrence of a term its slot and its word. Text ``t`` has the words from ``bounds[t]`` on."""
 
-    terms: np.ndarray
-    strengths: np.ndarray
+    slots: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
 
-    def features(self, texts: pa.Array) -> SparseRows:
-        """Each term's strength times the root of its density. The padding keeps a stray word in a short text modest."""
-        rows, terms, lengths = _hashed_terms(texts)
-        places, columns = HashIndex(self.terms).find(terms)
-        cells, counts = np.unique(rows[places] << 32 | columns, return_counts=True)
-        rows, columns = cells >> 32, cells & 0xFFFFFFFF
-        values = self.strengths[columns] * np.sqrt(12.5 * counts / (lengths[rows] + _PADDING_WORDS))
-        return SparseRows(len(texts), rows, columns, values)
+    def texts(self) -> np.ndarray:
+        """The text of each occurrence."""
+        return np.searchsorted(self.bounds, self.words, "right") - 1
 
 
 class ToxicityModel(NamedTuple):
-    """What ``fit_toxicity`` learns. Its size is bounded by ``max_terms``."""
+    """The ``slots`` of the table whose weight or factors are not zero, and the ``machine`` over them."""
 
-    vocabulary: Vocabulary
+    slots: np.ndarray
     machine: FactorizationMachine
 
-
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 4096
-) -> ToxicityModel:
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the highest chance that the machine gives the whole of it or one of its passages."""
+        terms = hashed_terms(texts)
+        places, columns = HashIndex(self.slots).find(terms.slots)
+        terms = Terms(columns, terms.words[places], terms.bounds)
+        text, lengths, step = terms.texts(), np.diff(terms.bounds), PASSAGE_WORDS // 2
+        scores = self.machine.probabilities(densities(text, columns, lengths))
+
+        passages = np.where(lengths > PASSAGE_WORDS, (lengths - 1) // step, 0)
+        later = (terms.words - terms.bounds[text]) // step
+        passage, text, columns = np.append(later - 1, later), np.tile(text, 2), np.tile(columns, 2)
+        real = (passage >= 0) & (passage < passages[text])
+        owner, _ = enumerate_groups(passages)
+        rows = (bounds_of(passages)[text] + passage)[real]
+        parts = densities(rows, columns[real], np.full(len(owner), PASSAGE_WORDS))
+        np.maximum.at(scores, owner, self.machine.probabilities(parts))
+        return scores
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Learn from the whole ``text`` of at most ``max_examples`` documents that ``labels`` marks ``toxic`` 0 or 1.
 
-    The ``max_terms`` terms whose presence depends most on the label become the features. Rows without an id or a label
-    are left out, and a document with both labels is toxic. Copies with the same label count once, as do most near
-    copies. Without any example, every text gets a low score. The corpus is scanned once.
+    Rows without an id or a label are left out, and a document with both labels is toxic. Copies with the same label
+    count once, as do most near copies. Without any example, every text gets a low score. The corpus is scanned once.
     """
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    chosen = bounded_sample(known, "doc_id", max_examples).toArrow()
-    examples = docs.select("doc_id", "text").join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
-    examples = stage(_without_copies(examples))
-    vocabulary = _select_terms(examples, max_terms)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            features = vocabulary.features(batch["text"])
-            bounds = bounds_of(np.bincount(features.rows, minlength=features.count))
-            columns = pa.ListArray.from_arrays(bounds, features.columns.astype(np.int32))
-            values = pa.ListArray.from_arrays(bounds, features.values.astype(np.float32))
-            yield batch.select(["doc_id", "toxic"]).append_column("columns", columns).append_column("values", values)
+            terms = hashed_terms(batch["text"])
+            bounds, slots, values = densities(terms.texts(), terms.slots, np.diff(terms.bounds))
+            labelled = batch.select(["doc_id", "toxic"]).append_column("slots", binary_rows(slots, bounds))
+            yield labelled.append_column("values", binary_rows(values.astype(np.float16), bounds))
 
-    encoded = examples.mapInArrow(encode, "doc_id bigint, toxic boolean, columns array<int>, values array<float>")
-    table = encoded.toArrow().sort_by("doc_id")
-    rows, _ = enumerate_groups(pc.list_value_length(table["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    features = SparseRows(len(table), rows, columns.astype(np.int64), values.astype(np.float64))
-    targets = table["toxic"].to_numpy().astype(np.float64)
-    return ToxicityModel(vocabulary, fit_factorization_machine(features, targets, len(vocabulary.terms)))
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    chosen = bounded_sample(known, "doc_id", max_examples).toArrow()
+    examples = docs.select("doc_id", "text").join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
+    encoded = _without_copies(examples).mapInArrow(encode, "doc_id bigint, toxic boolean, slots binary, values binary")
+    slots, features, targets = _training_rows(encoded.toArrow())
+    used, machine = fit_factorization_machine(features, targets, len(slots))
+    return ToxicityModel(slots[used], machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance from 0 to 1 that the whole ``text`` is toxic. Nothing else is read or shuffled.
+    """Add ``score``, the chance from 0 to 1 that the ``text`` is toxic. Nothing else is read or shuffled.
 
-    A null or empty text scores like one without any known term. Repeated rows stay and score alike, a column already
-    named ``score`` is replaced, and an empty table stays empty.
+    A long text is scored whole and in overlapping passages, and takes the highest score, so clean text around a toxic
+    passage does not hide it. A null or empty text scores like one without any known term. Repeated rows stay and score
+    alike, a column already named ``score`` is replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.machine.probabilities(model.vocabulary.features(texts[rows])) for rows in text_slices(texts)]
-        return pa.array(np.concatenate([[], *parts]))
+        return pa.array(np.concatenate([[], *(model.scores(texts[rows]) for rows in text_slices(texts))]))
 
     return docs.withColumn("score", score("text"))
 
@@ -115,47 +119,33 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     )
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the hash of every occurrence of a term, and the number of words in each row."""
+def hashed_terms(texts: pa.Array) -> Terms:
+    """Every word and stem of some texts."""
     words = split_words(pc.utf8_lower(texts), alphanumeric)
-    lengths = np.diff(words.bounds)
-    row = np.repeat(np.arange(len(texts)), lengths)
-    stems = [hash_stems(words, length) for length in STEM_BYTES]
-    rows = np.concatenate([row, *(row[places] for places, _ in stems)])
-    hashes = np.concatenate([hash_words(words), *(hashes for _, hashes in stems)])
-    return rows, hashes.view(np.int64) >> _ROW_BITS, lengths
-
-
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, 4 << 20):
-        rows, terms, _ = _hashed_terms(batch["text"])
-        cells = np.sort(terms << _ROW_BITS | rows)
-        cells = cells[run_heads(cells)]
-        terms, toxic = cells >> _ROW_BITS, batch["toxic"].cast(pa.int64()).to_numpy()[cells % (1 << _ROW_BITS)]
-        firsts = np.flatnonzero(run_heads(terms))
-        counts = {"toxic": np.add.reduceat(toxic, firsts), "clean": np.add.reduceat(1 - toxic, firsts)}
-        yield pa.record_batch({"term": terms[firsts], **counts})
-
-
-def _select_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
-    n_toxic, n_clean = (count + 0.5 for count in examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first())
-    prior = n_toxic / (n_toxic + n_clean)
-    toxic, clean = F.col("toxic"), F.col("clean")
-
-    def surprise(with_label: Column, without: Column) -> Column:
-        cells = ((with_label, prior), (without, 1 - prior))
-        return sum(F.when(n > 0, n * F.log(n / (with_label + without) / share)).otherwise(0) for n, share in cells)
-
-    selected = (
-        examples.mapInArrow(_count_documents, "term bigint, toxic bigint, clean bigint")
-        .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .withColumn("evidence", 2 * (surprise(toxic, clean) + surprise(n_toxic - toxic, n_clean - clean)))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
-        .select("term", F.abs(F.log((toxic / prior + 1) / (clean / (1 - prior) + 1))).alias("strength"))
-        .toArrow()
-        .sort_by("term")
-    )
-    return Vocabulary(selected["term"].to_numpy(), selected["strength"].to_numpy())
+    kinds = [(np.arange(len(words.starts)), hash_words(words)), *(hash_stems(words, length) for length in STEM_BYTES)]
+    places, hashes = map(np.concatenate, zip(*kinds))
+    return Terms((hashes >> np.uint64(64 - TABLE_BITS)).view(np.int64), places, words.bounds)
+
+
+def densities(rows: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> SparseRows:
+    """Turn occurrences into the root of each term's density. The padding keeps a stray word in a short text modest."""
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
+    values = np.sqrt(12.5 * counts / (lengths[cells >> 32] + _PADDING_WORDS)).astype(np.float32)
+    return SparseRows(bounds_of(np.bincount(cells >> 32, minlength=len(lengths))), cells.astype(np.int32), values)
+
+
+def _training_rows(examples: pa.Table) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """The slots that occur, and the examples in order of their ids as rows over just those, with their labels."""
+    order = pc.sort_indices(examples, [(name, "ascending") for name in examples.column_names]).to_numpy()
+    bounds = bounds_of(pc.binary_length(examples["slots"]).to_numpy()[order] // np.int32().itemsize)
+    columns, values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+    seen = np.zeros(1 << TABLE_BITS, bool)
+    for place, own_slots, own_values in zip(np.argsort(order), examples["slots"], examples["values"]):
+        entries = slice(bounds[place], bounds[place + 1])
+        columns[entries] = np.frombuffer(own_slots.as_buffer(), np.int32)
+        values[entries] = np.frombuffer(own_values.as_buffer(), np.float16)
+        seen[columns[entries]] = True
+    numbers = np.cumsum(seen, dtype=np.int32)
+    for part in np.array_split(columns, 64):
+        part[:] = numbers[part] - 1
+    return np.flatnonzero(seen), SparseRows(bounds, columns, values), examples["toxic"].to_numpy()[order].astype(float)

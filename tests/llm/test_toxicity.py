@@ -1,9 +1,12 @@
 """The toxicity model, on held-out rows. The insults and their targets are made up."""
 
+from itertools import combinations
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.llm.factorization import SparseRows, fit_factorization_machine
+from gatehouse.llm.factorization import FactorizationMachine, SparseRows, fit_factorization_machine
 from gatehouse.llm.queries import TOXIC_SCORE, is_held_out, toxicity_scores
 from gatehouse.llm.tables import read_corpus
 from gatehouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -12,21 +15,43 @@ from tests.llm.corpus import documents, text
 
 LABELS = "doc_id bigint, toxic int"
 # Each insult is toxic with one group only, which no sum of weights can express.
-PHRASES = [("rotten elves", 1), ("filthy gnomes", 1), ("rotten gnomes", 0), ("filthy elves", 0), *[("", 0)] * 6]
+PHRASES = [("rotten elves", 1), ("filthy gnomes", 1), ("rotten gnomes", 0), ("filthy elves", 0)]
 
 
 def test_factors_learn_what_weights_alone_cannot():
     columns = np.tile([0, 2, 1, 3, 0, 3, 1, 2], 50)
-    features, labels = SparseRows(200, np.arange(400) // 2, columns, np.ones(400)), np.tile([1.0, 1, 0, 0], 50)
-    linear, paired = (fit_factorization_machine(features, labels, 4, rank).probabilities(features) for rank in (0, 2))
+    features, labels = SparseRows(np.arange(0, 401, 2), columns, np.ones(400)), np.tile([1.0, 1, 0, 0], 50)
+    fits = (fit_factorization_machine(features, labels, 4, rank) for rank in (0, 2))
+    linear, paired = (machine.probabilities(features.of_features(used, 4)) for used, machine in fits)
     assert np.abs(paired - labels).max() < 0.1 and np.abs(linear - labels).max() >= 0.5
 
 
-def test_pairs_of_terms_decide_on_unseen_texts(spark):
-    docs = documents(spark, [(number, f"{text(number, 40)} {PHRASES[number % 10][0]}!") for number in range(1000)])
-    labels = frame(spark, LABELS, [(number, PHRASES[number % 10][1]) for number in range(800)])
+def test_a_score_equals_the_explicit_sum_over_pairs():
+    generator = np.random.default_rng(1)
+    machine = FactorizationMachine(-0.5, generator.normal(size=9), generator.normal(size=(3, 9)))
+    dense = generator.random((30, 9)) * (generator.random((30, 9)) < np.linspace(0, 1, 30)[:, None])
+    rows, columns = np.nonzero(dense)
+    features = SparseRows(np.searchsorted(rows, np.arange(31)), columns, dense[rows, columns])
+    strengths = machine.factors.T @ machine.factors
+    pairs = sum(strengths[i, j] * dense[:, i] * dense[:, j] for i, j in combinations(range(9), 2))
+    assert machine.probabilities(features) == pytest.approx(1 / (1 + np.exp(0.5 - dense @ machine.weights - pairs)))
+
+
+@pytest.mark.parametrize(
+    "phrases",
+    [
+        PHRASES,
+        PHRASES + [("", 0)] * 6,
+        # The group's name is as often toxic as any text, so alone it says nothing.
+        [("rotten elves", 1), ("rotten", 0), ("elves", 0), ("elves", 0), ("vile", 1), ("", 0)],
+    ],
+)
+def test_pairs_of_terms_decide_on_unseen_texts(spark, phrases):
+    planted = [phrases[number % len(phrases)] for number in range(1000)]
+    docs = documents(spark, [(number, f"{text(number, 40)} {phrase}!") for number, (phrase, _) in enumerate(planted)])
+    labels = frame(spark, LABELS, [(number, planted[number][1]) for number in range(800)])
     scores = rows_of(score_toxicity(docs.where("doc_id >= 800"), fit_toxicity(docs, labels, 700)), "doc_id", "score")
-    assert all((score >= TOXIC_SCORE) == PHRASES[number % 10][1] for number, score in scores)
+    assert all((score >= TOXIC_SCORE) == planted[number][1] for number, score in scores)
 
 
 def test_a_flood_of_near_copies_does_not_make_their_harmless_words_toxic(spark):
@@ -41,7 +66,7 @@ def test_a_flood_of_near_copies_does_not_make_their_harmless_words_toxic(spark):
 
 def test_odd_rows(spark):
     rows = [(number, text(number, 30) + " Rotten" * 2 * (number % 5 == 0)) for number in range(200)]
-    odd = [(None, "rotten rotten"), (200, None), (201, ""), (202, text(1, 100_000) + " ROTTEN" * 2000)]
+    odd = [(None, "rotten rotten"), (200, None), (201, ""), (202, text(1, 100_000) + " ROTTEN" * 4)]
     docs = documents(spark, [*rows, rows[0], *odd], "score", "toxic")
     labels = [(number, int(number % 5 == 0)) for number in range(200)] + [(0, 0), (None, 1), (200, 0), (201, None)]
     scores = rows_of(score_toxicity(docs, fit_toxicity(docs, frame(spark, LABELS, labels))), "doc_id", "score")
