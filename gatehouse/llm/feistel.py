@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Callable, Sequence
 
 ROUNDS = 10
+BLOCK_SYMBOLS = 512
 
 
 class Permutation:
@@ -22,7 +23,19 @@ class Permutation:
         return _walk(keyed, (rank + self.step) % size, size, range(ROUNDS)[::-1])
 
     def of_symbols(self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
-        """Map a sequence, as a whole, to another with each symbol from the same alphabet."""
+        """Map a sequence to another with each symbol from the same alphabet.
+
+        One that is longer than a block is mapped block by block, each under a tweak of the pseudonym before it, which
+        keeps the cost linear.
+        """
+        mapped, chained = [], tweak
+        for start in range(0, len(alphabets), BLOCK_SYMBOLS):
+            block = slice(start, start + BLOCK_SYMBOLS)
+            mapped += self._of_block(symbols[block], alphabets[block], chained)
+            chained = f"{tweak} {start} {list((mapped if self.step > 0 else symbols)[block])}"
+        return mapped
+
+    def _of_block(self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
         value, size = 0, 1
         for symbol, alphabet in zip(symbols, alphabets):
             value, size = value + size * alphabet.index(symbol), size * len(alphabet)

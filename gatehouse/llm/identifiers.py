@@ -4,8 +4,9 @@ A replacer returns ``None`` for a look-alike that fails validation. Its output p
 """
 
 import re
-from collections.abc import Callable, Iterable
-from datetime import date, timedelta
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from gatehouse.llm.feistel import Permutation
@@ -26,14 +27,36 @@ ACCESS_KEYS = {
     "gh[oprsu]_": r"[A-Za-z\d]{36}",
     "github_pat_": r"\w{82}",
     "glpat-": r"[\w-]{20}",
-    "[rs]k_(?:live|test)_": r"[A-Za-z\d]{24,247}",
-    "xox[abprs]-": r"[A-Za-z\d-]{20,250}",
+    "[rs]k_(?:live|test)_": r"[A-Za-z\d]{24,}",
+    "xox[abprs]-": r"[A-Za-z\d-]{20,}",
+}
+# The countries whose IBANs have each length. That of another country may have any.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW MU",
+    31: "MT",
 }
 
 _KEY_PREFIX = re.compile("|".join(ACCESS_KEYS))
 _ACCESS_KEY = rf"(?:{'|'.join(prefix + rest for prefix, rest in ACCESS_KEYS.items())})(?![\w-])"
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# A day or month stays within its class, so it keeps its width, and a date that reads only one way still does.
+_DAY_CLASSES, _MONTH_CLASSES = (range(1, 10), range(10, 13), range(13, 32)), (range(1, 10), range(10, 13))
+_IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 _VALID_SSN = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}")
 _LOWER = str.maketrans("".join(LETTERS).upper(), "".join(LETTERS))
 _HEX_ALPHABETS = (digits + "abcdef", digits + "ABCDEF")
@@ -55,11 +78,16 @@ def luhn_digit(body: str) -> str:
 
 
 def _card(text: str, permute: Permutation) -> str | None:
+    """Each four digits keep their part of the checksum, so no new card number forms with a figure next to them."""
     number = _digits_of(text)
     if luhn_digit(number[:-1]) != number[-1]:
         return None
-    body = permute.of_text(number[:-1], [digits], "card")
-    return _with_digits(text, body + luhn_digit(body))
+    groups = [number[max(end - 4, 0) : end] for end in reversed(range(len(number), 0, -4))]
+    excesses = [(int(group[-1]) - int(luhn_digit(group[:-1]))) % 10 for group in groups]
+    supply = iter(permute.of_text("".join(group[:-1] for group in groups), [digits], f"card {excesses}"))
+    bodies = ["".join(next(supply) for _ in group[:-1]) for group in groups]
+    checked = (f"{body}{(int(luhn_digit(body)) + excess) % 10}" for body, excess in zip(bodies, excesses))
+    return _with_digits(text, "".join(checked))
 
 
 def iban_check(iban: str) -> str:
@@ -69,7 +97,8 @@ def iban_check(iban: str) -> str:
 
 
 def _iban(text: str, permute: Permutation) -> str | None:
-    if iban_check(text) != text[2:4]:
+    length = len(text.replace(" ", ""))
+    if length != _IBAN_LENGTHS.get(text[:2], length) or iban_check(text) != text[2:4]:
         return None
     account = permute.of_text(text[4:], [digits], "iban")
     return text[:2] + iban_check(text[:4] + account) + account
@@ -80,7 +109,7 @@ def _ssn(text: str, permute: Permutation) -> str | None:
 
 
 def _nino(text: str, permute: Permutation) -> str:
-    return permute.of_text(text, [digits], f"nino {text[:2]}")
+    return permute.of_text(text, [digits], f"nino {text[:2].upper()}")
 
 
 def _phone(text: str, permute: Permutation) -> str | None:
@@ -92,7 +121,27 @@ def _phone(text: str, permute: Permutation) -> str | None:
     return _with_digits(text, number[:kept] + permute.of_text(number[kept:], [digits], "phone"))
 
 
+def _ipv6_address(text: str, permute: Permutation) -> str | None:
+    """The first group, leading zeros and letter case stay, so all spellings of an address are linked."""
+    try:
+        first, *groups = IPv6Address(text).exploded.split(":")
+    except ValueError:
+        return None
+    significant = [group.lstrip("0") for group in groups]
+    alphabets = [
+        "abcdef" if char.isalpha() else digits[at == 0 :] for group in significant for at, char in enumerate(group)
+    ]
+    supply = iter(permute.of_symbols("".join(significant), alphabets, f"ip {first} {list(map(len, significant))}"))
+
+    def respell(found: re.Match) -> str:
+        return "".join(next(supply).upper() if char.isupper() else next(supply) for char in found[0])
+
+    return text[:4] + re.sub("[^:0][^:]*", respell, text[4:]) if alphabets else None
+
+
 def _ip_address(text: str, permute: Permutation) -> str | None:
+    if ":" in text:
+        return _ipv6_address(text, permute)
     octets = [int(part) for part in text.split(".")]
     ranges = [_OCTETS_BY_WIDTH[len(part)] for part in text.split(".")]
     if not all(octet in allowed for octet, allowed in zip(octets, ranges)):
@@ -100,26 +149,34 @@ def _ip_address(text: str, permute: Permutation) -> str | None:
     return ".".join(map(str, permute.of_symbols(octets, ranges, "ip")))
 
 
+def _is_date(year: int, month: int, day: int) -> bool:
+    try:
+        return FIRST_DAY <= date(year, month, day) <= LAST_DAY
+    except ValueError:
+        return False
+
+
 def _date(text: str, permute: Permutation) -> str | None:
     """A day gets the same pseudonym in every layout. Figures are read day first wherever that is possible."""
     parts = re.findall(r"\w+", text)
-    named = any(part in MONTHS for part in parts)
     numbers = [MONTHS.index(part) + 1 if part in MONTHS else int(part) for part in parts]
     layout = "ymd" if len(parts[2]) < 4 else "mdy" if parts[0] in MONTHS or numbers[1] > 12 else "dmy"
-    try:
-        day = date(*(numbers[layout.index(field)] for field in "ymd"))
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    fields = _, month, day = [numbers[layout.index(field)] for field in "ymd"]
+    if not _is_date(*fields):
         return None
-    while True:
-        day = FIRST_DAY + timedelta(permute.of_number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
-        # Figures that could only be read month first have to stay that way.
-        if named or layout != "mdy" or day.day > 12:
-            break
-    written = {"m": MONTHS[day.month - 1], "d": str(day.day)} if named else {"m": f"{day:%m}", "d": f"{day:%d}"}
-    supply = (written.get(field, str(day.year)) for field in layout)
-    return re.sub(r"\w+", lambda _: next(supply), text)
+    classes = [
+        range(FIRST_DAY.year, LAST_DAY.year + 1),
+        next(months for months in _MONTH_CLASSES if month in months),
+        next(days for days in _DAY_CLASSES if day in days),
+    ]
+    while not _is_date(*(fields := permute.of_symbols(fields, classes, f"date {classes}"))):
+        pass
+    supply = (fields["ymd".index(field)] for field in layout)
+
+    def respell(part: re.Match) -> str:
+        return MONTHS[next(supply) - 1] if part[0] in MONTHS else str(next(supply)).zfill(len(part[0]))
+
+    return re.sub(r"\w+", respell, text)
 
 
 def _email(text: str, permute: Permutation) -> str:
@@ -148,33 +205,63 @@ def _access_key(text: str, permute: Permutation) -> str:
 
 # For each kind, in order of precedence: a pattern whose group of that name is the value, and its replacer.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "email": (r"(?P<email>(?u:\w[\w.%+-]{0,63}@[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}\.[^\W\d_]{2,24}))", _email),
+    "email": (r"(?u:(?<![\w.%+-])[.%+-]*(?P<email>\w[\w.%+-]*@(?:[\w-]+\.)+[^\W\d_]{2,}))", _email),
     "access_key": (rf"(?P<access_key>{_ACCESS_KEY})", _access_key),
     "secret": (
-        rf"(?i:token|secret|password|key)[\"']? ?[:=] ?[\"']?(?!{_ACCESS_KEY})"
-        r"(?P<secret>(?=[\w-]{0,511}\d)[\w-]{16,512})",
+        rf"(?i:token|secret|password|key)[\"']? ?[:=] ?[\"']?(?!{_ACCESS_KEY})(?P<secret>(?=[\w-]*\d)[\w-]{{16,}})",
         _secret,
     ),
-    "iban": (r"(?P<iban>[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?))", _iban),
-    "nino": (r"(?P<nino>[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z](?:\d{6}| \d\d \d\d \d\d )[A-D])", _nino),
+    "iban": (r"(?P<iban>[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?))", _iban),
+    "nino": (r"(?P<nino>(?i:[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z](?:\d{6}| \d\d \d\d \d\d )[A-D]))", _nino),
     "card": (r"(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})", _card),
-    "ip_address": (r"(?<!\d\.)(?P<ip_address>\d{1,3}(?:\.\d{1,3}){3})(?!\.\d)", _ip_address),
+    "ip_address": (
+        r"(?<!\d\.)(?P<ip_address>\d{1,3}(?:\.\d{1,3}){3}"
+        r"|(?i:(?<![\da-f:]:)(?:[23][\da-f]{3}|f[c-e][\da-f]{2})(?::[\da-f]{0,4}){2,7}))(?!\.\d)",
+        _ip_address,
+    ),
     "ssn": (r"(?P<ssn>\d{3}-\d{2}-\d{4})", _ssn),
     "phone": (
-        r"(?P<phone>(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+[1-9](?:[ -]?\d){8,14}(?![./-]\d)|0\d{2,4} \d{3,4} ?\d{3,4})",
+        r"(?P<phone>(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        r"|\+[1-9](?:[ -]?\d){8,14}(?![./-]\d)|(?!\d{4}(?: \d{4}){4})0\d{2,4} \d{3,4} ?\d{3,4})",
         _phone,
     ),
     "date": (
-        r"(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}"
-        rf"|[1-9]\d? {_MONTH} \d{{4}}|{_MONTH} [1-9]\d?, \d{{4}})",
+        r"(?P<date>\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d\.\d\d\.\d{4}"
+        rf"|\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?, \d{{4}})",
         _date,
     ),
 }
-
-# A value stands apart from letters and digits, except that a time may follow a date.
-IDENTIFIER = re.compile(
-    rf"(?<![A-Za-z\d])(?:{'|'.join(pattern for pattern, _ in KINDS.values())})(?:(?![A-Za-z\d])|(?=T\d\d:))", re.ASCII
-)
 # Every identifier holds one of these.
-HINT = f"[0-9@]|{_KEY_PREFIX.pattern}"
+HINT = f"[0-9@]|:[a-fA-F:]|{_KEY_PREFIX.pattern}"
+
+
+def _standing_apart(pattern: str) -> re.Pattern:
+    """A value stands apart from letters and digits, except that a time may follow a date."""
+    return re.compile(rf"(?<![A-Za-z\d])(?:{pattern})(?:(?![A-Za-z\d])|(?=T\d\d:))", re.ASCII)
+
+
+_ANY_KIND = _standing_apart("|".join(pattern for pattern, _ in KINDS.values()))
+_EACH_KIND = {kind: _standing_apart(pattern) for kind, (pattern, _) in KINDS.items()}
+
+
+def find_pseudonyms(text: str, permute: Permutation) -> Iterator[tuple[str, int, int, str]]:
+    """The kind, start, end and pseudonym of each valid identifier, from left to right.
+
+    A look-alike hides nothing. After one, its shorter ends are tried, then the other kinds, and then the next place.
+    """
+    position = 0
+    while suspect := _ANY_KIND.search(text, position):
+        position = suspect.start() + 1
+        for kind, found in _readings(text, suspect.start()):
+            if (pseudonym := KINDS[kind][1](found[kind], permute)) is not None:
+                yield kind, *found.span(kind), pseudonym
+                position = found.end()
+                break
+
+
+def _readings(text: str, start: int) -> Iterator[tuple[str, re.Match]]:
+    for kind, pattern in _EACH_KIND.items():
+        end = len(text)
+        while end > start and (found := pattern.match(text, start, end)):
+            yield kind, found
+            end = max(text.rfind(separator, start, found.end()) for separator in " :")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.feistel import Permutation
-from gatehouse.llm.identifiers import HINT, IDENTIFIER, KINDS
+from gatehouse.llm.identifiers import HINT, KINDS, find_pseudonyms
 
 COUNTS = ["n_replaced", *(f"n_{kind}" for kind in KINDS)]
 
@@ -17,10 +17,10 @@ COUNTS = ["n_replaced", *(f"n_{kind}" for kind in KINDS)]
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the identifiers in each whole ``text``, and count them in ``n_replaced`` and one ``n_<kind>`` each.
 
-    Card numbers, IBANs, social security and insurance numbers, phone numbers, IPv4 addresses and dates are validated
-    first, and their pseudonyms are valid too. Mailboxes, access keys and assigned secrets keep their shape. Equal
-    values get equal pseudonyms in all documents and different values different ones, with no lookup table and no
-    shuffle. Whoever holds ``key`` can ``restore`` the values, so keep it secret.
+    Card numbers, IBANs, social security and insurance numbers, phone numbers, IP addresses and dates are validated
+    first, and their pseudonyms are valid too. Mailboxes, access keys and assigned secrets keep their shape, however
+    long. Equal values get equal pseudonyms in all documents and layouts, and different values different ones, with no
+    lookup table and no shuffle. Whoever holds ``key`` can ``restore`` the values, so keep it secret.
 
     Null and empty texts stay as they are, with counts of 0. Repeated rows stay and change alike. Other columns pass
     through, except that those named like a count are replaced. An empty table stays empty.
@@ -36,16 +36,12 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
 def replace_identifiers(text: str, permute: Permutation) -> tuple[str, Counter]:
     """Rewrite one text, and count what was replaced by kind."""
     replaced: Counter = Counter()
-
-    def replace(match) -> str:
-        kind = match.lastgroup
-        pseudonym = KINDS[kind][1](match[kind], permute)
-        if pseudonym is None:
-            return match[0]
+    pieces, position = [], 0
+    for kind, start, end, pseudonym in find_pseudonyms(text, permute):
         replaced[kind] += 1
-        return text[match.start() : match.start(kind)] + pseudonym
-
-    return IDENTIFIER.sub(replace, text), replaced
+        pieces += [text[position:start], pseudonym]
+        position = end
+    return "".join([*pieces, text[position:]]), replaced
 
 
 def _rewrite(docs: DataFrame, permute: Permutation) -> DataFrame:

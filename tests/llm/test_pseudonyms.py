@@ -1,13 +1,16 @@
 """Format-preserving pseudonyms. Every identifier, credential and key here is made up."""
 
+import random
 import re
+from datetime import date
+from ipaddress import ip_address
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from gatehouse.llm.feistel import Permutation
-from gatehouse.llm.identifiers import FIRST_DAY, LAST_DAY
+from gatehouse.llm.identifiers import FIRST_DAY, LAST_DAY, iban_check, luhn_digit
 from gatehouse.llm.pseudonyms import pseudonymise, replace_identifiers, restore
 from gatehouse.llm.queries import KEY_SETTING, pseudonym_key, pseudonymised_documents
 from gatehouse.llm.tables import read_corpus
@@ -45,10 +48,14 @@ def test_a_permutation_moves_every_value_and_can_be_undone(size):
         ("iban", "DE89370400440532013000"),
         ("ssn", "123-45-6789"),
         ("nino", "AB123456C"),
+        ("nino", "ab123456c"),
+        ("phone", "415 555 2671"),
         ("phone", "+1 (017) 555-7713"),
         ("phone", "+44 7700 900123"),
         ("phone", "07700 900123"),
         ("ip_address", "192.0.2.17"),
+        ("ip_address", "2001:DB8::8a2e:0370:7334"),
+        ("date", "3/4/1990"),
         ("date", "1999-12-31"),
         ("date", "29.02.2000"),
         ("date", "12/25/1980"),
@@ -59,6 +66,9 @@ def test_a_permutation_moves_every_value_and_can_be_undone(size):
         ("secret", 'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'),
         ("secret", "API_KEY: made_Up-0123456789xyz"),
         ("secret", f"password={ACCESS_KEY}-and-1-more"),
+        pytest.param("secret", "token=" + "madeUp12" * 2500, id="long secret"),
+        pytest.param("email", "made.up" * 300 + "@example.com", id="long mailbox"),
+        pytest.param("access_key", "sk_test_" + "madeUp12" * 250, id="long key"),
         ("access_key", ACCESS_KEY),
         ("access_key", "ghp_" + "madeUp123" * 4),
         ("access_key", "sk_test_" + "madeUp12" * 3),
@@ -92,6 +102,34 @@ def test_equal_values_stay_linked_across_layouts():
     assert re.sub(r"\D", "", hide("+1 (212) 555-0100"))[1:] == re.sub(r"\D", "", hide("212-555-0100"))
     assert hide("1990-03-04").split("-") == hide("04/03/1990").split("/")[::-1]
     assert hide("ROBIN@EXAMPLE.COM") == hide("robin@example.com").upper()
+    assert hide("ab123456c") == hide("AB 12 34 56 C").replace(" ", "").lower()
+    assert ip_address(hide("2001:0DB8:0:0:0:0:0:A1")) == ip_address(hide("2001:db8::a1"))
+
+
+def test_every_day_has_one_pseudonym_of_its_own_in_all_layouts_that_read_one_way():
+    def layouts(day: date) -> str:
+        month_first = [f"{day:%m/%d/%Y}", f"{day.month}/{day.day}/{day.year}"] * (day.day > 12)
+        return "; ".join([str(day), f"{day:%d.%m.%Y}", f"{day.day} {day:%B %Y}", *month_first])
+
+    days = [date.fromordinal(number) for number in range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)]
+    pseudonyms = [date.fromisoformat(hide(str(day))) for day in days]
+    assert sorted(pseudonyms) == days
+    assert all(hide(layouts(day)) == layouts(pseudonym) for day, pseudonym in list(zip(days, pseudonyms))[::17])
+
+
+def test_no_valid_number_hides_beside_other_figures():
+    generator = random.Random(1)
+    for _ in range(500):
+        body, account, figure = (str(generator.randrange(10**width)).zfill(width) for width in (15, 12, 4))
+        numbers = body + luhn_digit(body), f"BE{iban_check(f'BE00{account}')}{account}"
+        card, iban = (" ".join(re.findall("....", number)) for number in numbers)
+        sentence = f"ref {figure} {card} {figure}, {iban} {figure}"
+        assert card not in hide(sentence) and hide(iban) in hide(sentence) and reveal(hide(sentence)) == sentence
+
+
+def test_long_runs_without_an_identifier_take_linear_time():
+    harmless = "a." * 200_000 + " 1 " + "key=" * 100_000
+    assert hide(harmless) == harmless
 
 
 def test_neighbouring_values_are_told_apart():
