@@ -3,9 +3,11 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
-from itertools import takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter, or_
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +26,10 @@ MARKS = {
     "extras": ("", "share sharing social tags byline meta"),
     "hidden": ("", "hidden"),
 }
+# Marking words that also name topics, as in "related-work" or "side-effects".
+EVERYDAY_WORDS = """alert banner consent cookie cookies copyright dialog discussion foot form hidden legal logo menu
+    meta navigation notice popular rail recommended related reply responses search share sharing side skip social
+    sponsor"""
 # Words that are often written in one with a marking word, before it as in "topnav" or after it as in "cookiebar".
 NAME_PREFIXES = "top bottom left right page site main sub global user reader"
 NAME_SUFFIXES = "bar box list wrap wrapper area block container section slot unit links body text"
@@ -40,7 +46,7 @@ SHAPES = {
 }
 # Elements whose content is never shown as text.
 UNSHOWN = "script style title template noscript svg iframe select textarea canvas video audio object"
-# Inline elements that may wrap hidden text or an advert.
+# Inline elements that become nodes of their own if they have a marking name.
 WRAPPERS = "a span ins small sup sub b i em strong font label"
 # For each start tag, the open elements that it ends. Any block ends a paragraph.
 IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "tr td th"}
@@ -49,13 +55,16 @@ LABEL_ATTRIBUTE = "data-main"
 
 CONTENT_MARKS = 0b11
 
+# Set among an element's hints if its id gives one.
+_BY_ID = 1 << len(MARKS)
 _TAG_MARKS = {tag: 1 << bit for bit, (tags, _) in enumerate(MARKS.values()) for tag in tags.split()}
 _WORD_MARKS = {word: 1 << bit for bit, (_, words) in enumerate(MARKS.values()) for word in words.split()}
-_MUTABLE = frozenset(WRAPPERS.split())
-_MUTING_MARKS = _WORD_MARKS["hidden"] | _WORD_MARKS["advert"]
+_WRAPPERS, _EVERYDAY = frozenset(WRAPPERS.split()), frozenset(EVERYDAY_WORDS.split())
+_LAYOUT_WORDS = frozenset([*NAME_PREFIXES.split(), *NAME_SUFFIXES.split()])
 _SHAPE_OF = dict.fromkeys(_TAG_MARKS, 0) | {tag: n for n, tags in enumerate(SHAPES.values()) for tag in tags.split()}
 _ENDED_BY = {tag: {"p", *ended.split()} for tag, ended in IMPLIED_ENDS.items()}
-_TEXT_SHAPE, _TITLE_SHAPE = len(SHAPES), list(SHAPES).index("title")
+_TEXT_SHAPE, _INLINE_SHAPE = len(SHAPES), len(SHAPES) + 1
+_PARAGRAPH_SHAPE, _TITLE_SHAPE, _HEADING_SHAPE = map(list(SHAPES).index, ("paragraph", "title", "heading"))
 _UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I) for tag in UNSHOWN.split()}
 
 _MARKUP = re.compile(
@@ -70,43 +79,71 @@ _MARKING_WORD = re.compile(
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
-def _read_names(names: str) -> int:
-    """The marks in some names of an element, such as its classes."""
-    marks, modifiers = 0, MODIFIERS.split()
+def _read_names(names: str, is_id: bool = False) -> tuple[int, int]:
+    """The marks in some names of an element, such as its classes, and the hints: those that may be about its topic.
+
+    A word only hints if it is an everyday one, or part of an id, and stands among words that have nothing to do with
+    layout. Ids are often made from headings, so an everyday word only ever hints there.
+    """
+    marks, hints, modifiers = 0, 0, MODIFIERS.split()
     for name in names.split():
-        for word in takewhile(lambda word: word not in modifiers, map(str.lower, _NAME_WORD.findall(name))):
-            if marking := _MARKING_WORD.fullmatch(word):
-                marks |= _WORD_MARKS[marking[1]]
-    return marks
+        words = list(takewhile(lambda word: word not in modifiers, map(str.lower, _NAME_WORD.findall(name))))
+        markings = [_MARKING_WORD.fullmatch(word) for word in words]
+        has_topic = any(not marking and word not in _LAYOUT_WORDS for word, marking in zip(words, markings))
+        for marking in filter(None, markings):
+            mark = _WORD_MARKS[marking[1]]
+            if mark > CONTENT_MARKS and has_topic + is_id + (marking[0] in _EVERYDAY) >= 2:
+                hints |= mark
+            else:
+                marks |= mark
+    return marks, hints
 
 
-def _read_attributes(source: str) -> tuple[int, int | None]:
-    """The marks that an element's attributes give it, and its label if it has one."""
+def _read_attributes(source: str) -> tuple[int, int, int | None]:
+    """The marks and hints that an element's attributes give it, and its label if it has one."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    marks = _read_names(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    marks, hints = _read_names(" ".join(attributes.get(name, "") for name in ("class", "role", "itemprop")))
+    id_marks, id_hints = _read_names(attributes.get("id", ""), is_id=True)
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         marks |= _WORD_MARKS["hidden"]
-    return marks, {"0": 0, "1": 1}.get(attributes.get(LABEL_ATTRIBUTE))
+    label = {"0": 0, "1": 1}.get(attributes.get(LABEL_ATTRIBUTE))
+    return marks | id_marks, hints | id_hints | _BY_ID * bool(id_hints), label
+
+
+def _tidy(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
+class _Inline(NamedTuple):
+    """An inline element with a marking name. Its ``place`` in the page tells it from others like it."""
+
+    place: int
+    tag: str
+    marks: int
+    hints: int
+    label: int | None
 
 
 class Blocks:
     """The block elements and runs of text of some pages, in page order, as one array for each property.
 
     Every page has a root, which is its own ``parent``. The subtree of node ``n`` is the nodes from ``n`` up to
-    ``end[n]``. Only leaves have ``text``. ``label`` is inherited from the nearest labelled element, or else -1.
+    ``end[n]``. Only runs have ``text``. ``label`` is inherited from the nearest labelled element, or else -1.
 
-    An inline element that is hidden or an advert is muted: the run goes on without its text.
+    An inline element with a marking name is a child of its run, and has the ``chars`` of its part of that text. Its
+    ``in_sentence`` is 1 if a sentence goes on around it, and 2 if it is a link as well.
     """
 
     def __init__(self, pages: Iterable[str | None]):
         self.text: list[str] = []
         self._rows: list[tuple[int, ...]] = []
+        self._parts: dict[int, list[tuple[int, str]]] = {}
         self._read_attributes, self._read_names = cache(_read_attributes), cache(_read_names)
         for page in pages:
             self._read(page or "")
-        table = np.array(self._rows, np.int64).reshape(-1, 7).T
-        self.parent, self.depth, self.shape, self.marks, self.label, self.link_chars, self.inline_tags = table.copy()
-        self.chars = np.fromiter(map(len, self.text), np.int64, len(self.text))
+        table = np.array(self._rows, np.int64).reshape(-1, 10).T.copy()
+        self.parent, self.depth, self.shape, self.marks, self.hints, self.label = table[:6]
+        self.chars, self.link_chars, self.inline_tags, self.in_sentence = table[6:]
         self.roots = np.flatnonzero(self.depth == 0)
         self.page = np.cumsum(self.depth == 0) - 1
         end = list(range(1, len(self.text) + 1))
@@ -115,6 +152,13 @@ class Blocks:
                 end[parent] = end[node]
         self.end = np.array(end, np.int64)
 
+    def kept_texts(self, kept: Sequence[bool]) -> list[str]:
+        """Each page's kept runs, joined by empty lines. A run closes up around an inline element that is dropped."""
+        runs = [text if keep else "" for text, keep in zip(self.text, kept)]
+        for run, parts in self._parts.items():
+            runs[run] = _tidy(part for node, part in parts if kept[node])
+        return ["\n\n".join(filter(None, runs[root : self.end[root]])) for root in self.roots]
+
     def subtree_sum(self, values: np.ndarray) -> np.ndarray:
         """Sum a property over each node and all below it."""
         running = np.append(0, np.cumsum(values))
@@ -130,34 +174,31 @@ class Blocks:
     def _read(self, page: str) -> None:
         rows, texts = self._rows, self.text
         stack, open_tags = [("", len(rows), -1)], Counter()
-        rows.append((len(rows), 0, 0, 0, -1, 0, 0))
+        rows.append((len(rows), 0, 0, 0, 0, -1, 0, 0, 0, 0))
         texts.append("")
-        pieces, linked, inline_tags, in_link, position = [], 0, 0, False, 0
-        muted: list[str] = []
+        pieces, inline_tags, in_link, position = [], 0, False, 0
+        named: list[_Inline] = []
         while True:
             markup = _MARKUP.search(page, position)
-            if not muted and (piece := page[position : markup.start() if markup else len(page)]):
-                pieces.append(html.unescape(piece))
-                linked += in_link * len(piece.strip())
+            if piece := page[position : markup.start() if markup else len(page)]:
+                pieces.append((named[-1] if named else None, html.unescape(piece), in_link))
             if markup:
                 position, (closing, tag, attributes) = markup.end(), markup.groups("")
                 tag = tag.lower()
-                if tag not in _SHAPE_OF and tag != "hr" and not ("-" in tag and self._read_names(tag)):
+                if tag not in _SHAPE_OF and tag != "hr" and not ("-" in tag and any(self._read_names(tag))):
                     inline_tags += bool(tag)
                     if tag == "a":
                         in_link = not closing
                     elif tag == "br":
-                        pieces.append(" ")
-                    elif tag in _UNSHOWN_ENDS and not closing and not attributes.endswith("/"):
+                        pieces.append((None, " ", False))
+                    elif tag in _UNSHOWN_ENDS and not closing and not (tag == "svg" and attributes.endswith("/")):
                         position = _UNSHOWN_ENDS[tag].search(page, position).end()
-                    if tag in _MUTABLE:
-                        self._track_muting(muted, tag, bool(closing), attributes)
+                    if tag in _WRAPPERS:
+                        self._track_names(named, position, tag, bool(closing), attributes)
                     continue
-            if pieces and (text := " ".join("".join(pieces).split())):
-                _, parent, label = stack[-1]
-                rows.append((parent, len(stack), _TEXT_SHAPE, 0, label, min(linked, len(text)), inline_tags))
-                texts.append(text)
-            pieces, linked, inline_tags, muted = [], 0, 0, []
+            if pieces:
+                self._add_run(pieces, *stack[-1][1:], len(stack), inline_tags)
+            pieces, inline_tags, named = [], 0, []
             if not markup:
                 return
             if closing and open_tags[tag]:
@@ -167,26 +208,49 @@ class Blocks:
             elif not closing and tag != "hr":
                 while stack[-1][0] in _ENDED_BY.get(tag, {"p"}):
                     open_tags[stack.pop()[0]] -= 1
-                marks, label = self._read_attributes(attributes)
+                marks, hints, label = self._read_attributes(attributes)
                 _, parent, inherited = stack[-1]
                 label = inherited if label is None else label
                 stack.append((tag, len(rows), label))
                 open_tags[tag] += 1
+                marks |= _TAG_MARKS.get(tag) or or_(*self._read_names(tag))
                 # The classes of the body describe the page's theme, not its own part in it.
-                marks = 0 if tag == "body" else marks | (_TAG_MARKS.get(tag) or self._read_names(tag))
-                rows.append((parent, len(stack) - 1, _SHAPE_OF.get(tag, 0), marks, label, 0, 0))
+                names = (0, 0) if tag == "body" else (marks, hints)
+                rows.append((parent, len(stack) - 1, _SHAPE_OF.get(tag, 0), *names, label, 0, 0, 0, 0))
                 texts.append("")
 
-    def _track_muting(self, muted: list[str], tag: str, closing: bool, attributes: str) -> None:
-        """Keep in ``muted`` the open element that began the muting, and those of the same tag inside it."""
-        if muted and tag == muted[0]:
-            if closing:
-                muted.pop()
+    def _track_names(self, named: list[_Inline], place: int, tag: str, closing: bool, attributes: str) -> None:
+        """Keep in ``named`` the open inline elements with a marking name, once more for each plain one of their tag."""
+        inside_alike = bool(named) and named[-1].tag == tag
+        if closing:
+            del named[len(named) - inside_alike :]
+        elif _NAMING.search(attributes) and max((read := self._read_attributes(attributes))[:2]) > CONTENT_MARKS:
+            named.append(_Inline(place, tag, *read))
+        elif inside_alike:
+            named.append(named[-1])
+
+    def _add_run(self, pieces: list[tuple], parent: int, label: int, depth: int, inline_tags: int) -> None:
+        """Add a run and its named inline elements, given pieces of text with their element and whether they link."""
+        if not (text := _tidy(piece for _, piece, _ in pieces)):
+            return
+        run, parts, children = len(self._rows), [], []
+        groups = [(inline, *list(zip(*group))[1:]) for inline, group in groupby(pieces, itemgetter(0))]
+        spans = ["", *("".join(texts) for _, texts, _ in groups), ""]
+        for (inline, _, links), before, part, after in zip(groups, spans, spans[1:], spans[2:]):
+            if inline and (chars := len(_tidy(part))):
+                own_label = label if inline.label is None else inline.label
+                in_sentence = before.rstrip()[-1:] not in ".!?" and after.strip() != "" or after.lstrip()[:1].islower()
+                sizes = chars, 0, 0, in_sentence * (1 + any(links))
+                children.append((run, depth + 1, _INLINE_SHAPE, inline.marks, inline.hints, own_label, *sizes))
+                parts.append((run + len(children), part))
             else:
-                muted.append(tag)
-        elif not muted and not closing and _NAMING.search(attributes):
-            if self._read_attributes(attributes)[0] & _MUTING_MARKS:
-                muted.append(tag)
+                parts.append((run, part))
+        if children:
+            self._parts[run] = parts
+        chars = len(_tidy(part for node, part in parts if node == run)) if children else len(text)
+        linked = sum(len(piece.strip()) for inline, piece, links in pieces if links and not inline)
+        self._rows += [(parent, depth, _TEXT_SHAPE, 0, 0, label, chars, min(linked, chars), inline_tags, 0), *children]
+        self.text += [text, *[""] * len(children)]
 
 
 def node_features(blocks: Blocks) -> np.ndarray:
@@ -200,7 +264,7 @@ def node_features(blocks: Blocks) -> np.ndarray:
     text_density = chars / blocks.subtree_sum(blocks.inline_tags + 1)
     has_title = blocks.subtree_sum(blocks.shape == _TITLE_SHAPE) > 0
     siblings = np.bincount(parent, minlength=len(nodes))[parent]
-    alike = parent * (_TEXT_SHAPE + 1) + blocks.shape
+    alike = parent * (_INLINE_SHAPE + 1) + blocks.shape
     chars_before = np.cumsum(blocks.chars) - blocks.chars
     content, boilerplate = blocks.nearest(for_content & ~against), blocks.nearest(against)
     box = blocks.nearest(blocks.shape == 0)
@@ -211,7 +275,21 @@ def node_features(blocks: Blocks) -> np.ndarray:
     is_core = (prose > 0) & (prose == np.maximum.reduceat(prose, blocks.roots)[blocks.page])
     with_core, with_title = blocks.nearest(blocks.subtree_sum(is_core) > 0), blocks.nearest(has_title)
     is_titled = np.bincount(parent, blocks.shape == _TITLE_SHAPE, len(nodes)) > 0
+    hinted = blocks.nearest(blocks.hints > 0)
+    # A section of an article has a heading, stands beside other prose, and is often named by an id for links to it.
+    has_paragraphs = np.bincount(parent, blocks.shape == _PARAGRAPH_SHAPE, len(nodes)) > 0
+    is_section = (blocks.subtree_sum(blocks.shape == _HEADING_SHAPE) > 0) & (is_titled | has_paragraphs)[parent]
+    is_anchor = is_section * (1 + (blocks.hints >= _BY_ID))
+    # The passage of a node is its ancestor that stands right in the core, or beside the way down to it.
+    passage = blocks.nearest((with_core[parent] == parent) & (with_core != nodes))
+    unlinked = np.append(0, np.cumsum((blocks.chars - blocks.link_chars) * ~against[aside]))
+    holder, after = parent[passage], unlinked[blocks.end]
+    enclosed = np.minimum(unlinked[passage] - unlinked[holder], after[holder] - after[passage])
     columns = [
+        np.where(is_core[holder] & ~against[aside], enclosed, -1),
+        np.where(blocks.shape == _INLINE_SHAPE, blocks.in_sentence, -1),
+        np.where(blocks.shape == _INLINE_SHAPE, blocks.marks, -1),
+        *(np.where(blocks.hints[hinted] > 0, trait[hinted], -1) for trait in (is_anchor, link_density, blocks.shape)),
         *(is_core[with_core], blocks.shape[with_core], blocks.depth - blocks.depth[with_core]),
         *(is_titled[with_title], blocks.shape[with_title], blocks.depth - blocks.depth[with_title]),
         blocks.shape,

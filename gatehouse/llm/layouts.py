@@ -2,7 +2,7 @@
 
 import random
 
-from gatehouse.llm.dom import LABEL_ATTRIBUTE, MARKS
+from gatehouse.llm.dom import EVERYDAY_WORDS, LABEL_ATTRIBUTE, MARKS
 
 # How a page names its parts: by HTML5 elements, by classes, or not at all.
 STYLES = ("elements", "elements", "classes", "classes", "bare")
@@ -26,14 +26,17 @@ class _Page:
         listed = "<ul>" + self.some("<li><a>{}</a></li>", 8, self.random.choice([2, 8])) + "</ul>"
         return self.random.choice([listed, listed, self.some("<a>{}</a> ", 6, 2)])
 
-    def box(self, mark: str, inner: str, label: int | None = None) -> str:
+    def box(self, mark: str, inner: str, label: int | None = None, vague: bool = False) -> str:
+        """An element that is named as the page's style has it. A ``vague`` name may be one that only hints."""
         tags, words = MARKS[mark]
         tag = tags.split()[0] if tags and self.style == "elements" and self.random.random() < 0.85 else "div"
-        attributes = f' class="{self.random.choice(words.split())}"' if tag == "div" and self.style != "bare" else ""
+        name = self.random.choice(words.split()) + self.maybe(0.25 * vague, "-lorem")
+        attribute = self.maybe(0.2 * vague, "id") or "class"
+        attributes = f' {attribute}="{name}"' if tag == "div" and self.style != "bare" else ""
         attributes += "" if label is None else f' {LABEL_ATTRIBUTE}="{label}"'
         return f"<{tag}{attributes}>{self.random.choice(['{}', '{}', '<div>{}</div>']).format(inner)}</{tag}>"
 
-    def clutter(self, mark: str) -> str:
+    def clutter(self, mark: str, in_article: bool = False) -> str:
         prose = self.random.choice([self.words(25), self.some("<p>{}</p>", 3, 50)])
         heading = self.maybe(0.4, f"<h3>{self.words(3)}</h3>")
         if mark == "comments":
@@ -49,12 +52,44 @@ class _Page:
             heading, inner = self.maybe(0.3, f"<h1>{self.words(3)}</h1>"), self.words(6) + self.maybe(0.6, self.links())
         else:
             inner = prose + self.maybe(0.3, self.links()) + self.maybe(0.3, f"<button>{self.words(2)}</button>")
-        return self.box(mark, heading + inner, 0)
-
-    def clutters(self, marks: str, chance: float) -> str:
-        return "".join(self.clutter(mark) for mark in marks.split() if self.random.random() < chance)
+        # Plain prose inside an article is main text, unless its name leaves no doubt.
+        return self.box(mark, heading + inner, 0, vague=not in_article or "<a>" in inner)
+
+    def clutters(self, marks: str, chance: float, in_article: bool = False) -> str:
+        return "".join(self.clutter(mark, in_article) for mark in marks.split() if self.random.random() < chance)
+
+    def topic_name(self) -> str:
+        word = self.random.choice(EVERYDAY_WORDS.split())
+        return self.random.choice([f'id="{word}"', f'id="{word}-lorem"', f'class="{word}-lorem"'])
+
+    def section(self, name: str) -> str:
+        tag, prose = self.random.choice(["section", "div"]), self.some("<p>{}</p>", 3, self.random.choice([15, 150]))
+        return f"<{tag} {name}><h2>{self.words(4)}</h2>{prose}</{tag}>"
+
+    def misleading(self) -> str:
+        """Main text under a name that sounds like clutter, or with an inline element that may be clutter."""
+        name = self.topic_name()
+        marking = self.random.choice(MARKS[self.random.choice(["advert", "advert", "extras", "footer"])][1].split())
+        advert = self.random.choice(MARKS["advert"][1].split())
+        lead, rest = (self.words(self.random.choice([2, 20, 40])) for _ in range(2))
+        choices = [
+            self.section(name),
+            f"<h2 {name}>{self.words(5)}</h2>",
+            f"<h2><span {name}>{self.words(5)}</span></h2>",
+            f"<p {name}>{self.words(80)}</p>",
+            f"<p>{lead} <span {name}>{self.words(4)}</span> {rest}</p>",
+            f'<p>{lead} <a class="{marking}">{self.words(4)}</a> {rest}</p>',
+            f'<p>{lead}. <a class="{advert}" {LABEL_ATTRIBUTE}="0">{self.words(6)}</a> {rest.title()}</p>',
+            f'<p>{lead} <a class="{advert}" {LABEL_ATTRIBUTE}="0">{self.words(6)}</a></p>',
+            f'<p>{lead} <ins class="{advert}" {LABEL_ATTRIBUTE}="0">{self.words(6)}</ins> {rest}</p>',
+            f'<p>{lead}{self.maybe(0.5, ".")} <span hidden {LABEL_ATTRIBUTE}="0">{self.words(6)}</span> {rest}</p>',
+            f"<p>{self.words(60)}</p>{self.links()}<p>{self.words(60)}</p>",
+        ]
+        return self.random.choice(choices)
 
     def passage(self) -> str:
+        if self.random.random() < 0.2:
+            return self.misleading()
         rich = [
             f"<h2>{self.words(8)}</h2>",
             "<ul>" + self.some("<li>{}</li>", 5, 15) + "</ul>",
@@ -91,9 +126,12 @@ class _Page:
         title = self.maybe(0.9, f"<h1>{self.words(12)}</h1>")
         title = self.maybe(0.2, self.box("header", title)) or title
         passages = range(self.random.choice([1, 2, 4, 8, 16]))
-        body = "".join(self.passage() + self.clutters("advert sidebar form notice hidden", inside) for _ in passages)
+        between = (self.clutters("advert sidebar form notice hidden", inside, in_article=True) for _ in passages)
+        body = "".join(self.passage() + clutter for clutter in between)
+        sections = "".join(self.section(self.maybe(0.5, self.topic_name())) for _ in passages[:4])
+        body = self.maybe(0.15 * bool(title), self.maybe(0.5, f"<p>{self.words(90)}</p>") + sections) or body
         body = self.maybe(0.3, self.box("main", body)) or body
-        ending = self.clutters("extras menu footer comments", 5 * inside)
+        ending = self.clutters("extras menu footer comments", 5 * inside, in_article=True)
         page = self.box(self.random.choice(["article", "article", "main"]), title + body + ending, 1)
         page = self.maybe(0.15, f'<div {LABEL_ATTRIBUTE}="1">{title}{body}</div>') or page
         page = self.clutters("advert sidebar", 0.2) + page + self.clutters("extras comments form sidebar", 0.35)

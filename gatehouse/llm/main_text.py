@@ -61,8 +61,7 @@ def main_texts(pages: Sequence[str | None], model: BoostedTrees) -> list[str]:
     """The main text of each of a few pages."""
     blocks = Blocks(pages)
     kept = decode_hierarchy(blocks.parent.tolist(), model.log_odds(node_features(blocks)).tolist())
-    texts = [text if keep else "" for text, keep in zip(blocks.text, kept)]
-    return ["\n\n".join(filter(None, texts[root : blocks.end[root]])) for root in blocks.roots]
+    return blocks.kept_texts(kept)
 
 
 def decode_hierarchy(parents: list[int], log_odds: list[float]) -> list[bool]:
@@ -86,8 +85,11 @@ def _examples(pages: Sequence[str], max_nodes: int) -> np.ndarray:
     inside = blocks.depth[blocks.nearest((blocks.marks & CONTENT_MARKS) > 0)] > 0
     set_aside = blocks.depth[blocks.nearest(blocks.marks > CONTENT_MARKS)] > 0
     root = blocks.roots[blocks.page]
-    is_main = np.where(blocks.subtree_sum(blocks.label >= 0)[root] > 0, blocks.label == 1, inside & ~set_aside)
+    labelled = blocks.subtree_sum(blocks.label >= 0)[root] > 0
+    is_main = np.where(labelled, blocks.label == 1, inside & ~set_aside)
+    # Markup cannot say what a name means that may be about the topic, or that stands in the middle of a sentence.
+    known = labelled | (blocks.depth[blocks.nearest((blocks.hints > 0) | (blocks.in_sentence > 0))] == 0)
     labels = blocks.subtree_sum(blocks.chars * is_main) > 0
-    nodes = np.flatnonzero(labels[root] & (blocks.depth > 0) & (blocks.subtree_sum(blocks.chars) > 0))
+    nodes = np.flatnonzero(labels[root] & known & (blocks.depth > 0) & (blocks.subtree_sum(blocks.chars) > 0))
     nodes = nodes[np.argsort(scramble(nodes))[:max_nodes]]
     return np.column_stack([labels, node_features(blocks)])[nodes].astype(np.float32)

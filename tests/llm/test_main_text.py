@@ -61,8 +61,8 @@ def test_hand_written_layouts(model, layout):
 
 def test_held_out_layouts(model):
     pages = [labelled_layout(seed) for seed in range(10_000, 10_200)]
-    labelled = (zip(blocks.text, blocks.label) for blocks in (Blocks([page]) for page in pages))
-    expected = ["\n\n".join(run for run, label in runs if run and label == 1) for runs in labelled]
+    blocks = Blocks(pages)
+    expected = blocks.kept_texts(blocks.label == 1)
     assert np.mean([found == wanted for found, wanted in zip(main_texts(pages, model), expected)]) > 0.85
 
 
@@ -72,10 +72,26 @@ def test_blocks_of_broken_markup():
     assert list(filter(None, Blocks([page]).text)) == ["x < y &éz next line", "1 < 2", "end"]
 
 
-def test_hidden_words_and_adverts_inside_a_block_do_not_split_it():
-    page = """<p>one <span hidden>no <span>no</span> <b>no</b></span>two <ins class=adsbygoogle>no</ins> three
-        <p>four <a class=ad>never closed<p>five <emoji-icon>six</emoji-icon> <span class="not-hidden">seven</span>"""
-    assert list(filter(None, Blocks([page]).text)) == ["one two three", "four", "five six seven"]
+@pytest.mark.parametrize(
+    ("markup", "expected"),
+    [
+        ("<p>one <span hidden>no <span>no</span> <b>no</b></span>two", "one two"),
+        ("<p>two <ins class=adsbygoogle>no</ins> three", "two three"),
+        ("<p>four <a class=ad>never closed", "four"),
+        ('<p>five <emoji-icon>six</emoji-icon> <span class="not-hidden">seven</span>', "five six seven"),
+        ('<p>The bill by <a class="sponsor">Senator Lee</a> passed</p>', "The bill by Senator Lee passed"),
+        (f'<section id="related-work"><h2>Related work</h2><p>{CHATTER}</p></section>', f"Related work\n\n{CHATTER}"),
+        (f'<section id="social-impact"><h2>Effects</h2><p>{text(5, 25)}</p></section>', f"Effects\n\n{text(5, 25)}"),
+        ('<h2 id="side-effects">Side effects</h2>', "Side effects"),
+        ('<h2><span id="Banner_of_arms">Banner of arms</span></h2>', "Banner of arms"),
+        ("<ul><li><a href=/1>First source</a><li><a href=/2>Second source</a></ul>", "First source\n\nSecond source"),
+        ("<p>a<script src=//x.example/a/>var leak = 1;</script> b<svg/> c</p>", "a b c"),
+    ],
+    ids=lambda value: value[:24],
+)
+def test_only_clutter_is_dropped_inside_an_article_and_it_splits_no_block(model, markup, expected):
+    page = f"<nav>{MENU}</nav><article><h1>The title</h1><p>{FIRST}</p>{markup}<p>{SECOND}</p></article>"
+    assert main_texts([page], model) == [f"The title\n\n{FIRST}\n\n{expected}\n\n{SECOND}"]
 
 
 def test_decoding_finds_the_best_set_in_which_no_node_lacks_its_parent():
