@@ -9,7 +9,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import bounds_of, text_batches
@@ -24,12 +24,12 @@ WINDOW = 8
 MIN_FIXED_WORDS = 4
 
 _WINDOWS = """
-    id bigint, length bigint, verbatim boolean, place bigint, first_word bigint, last_word bigint, window bigint,
-    slots array<bigint>"""
+    id bigint, length bigint, weight double, verbatim boolean, place bigint, first_word bigint, last_word bigint,
+    window bigint, slots array<bigint>"""
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13, min_coverage: float = 0.6
+    docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13, min_coverage: float = 0.6, max_sharers: int = 3
 ) -> DataFrame:
     """One row for each document and benchmark item that it holds, verbatim or with other parameters.
 
@@ -39,51 +39,107 @@ def find_contamination(
     ``min_coverage`` of its words. Returns ``doc_id``, ``item_id``, ``coverage``, and ``reparameterised``, which says
     whether templates cover more than was copied verbatim.
 
-    Texts are read whole. Null or empty texts, rows without an id and items of fewer than four words match nothing.
-    Repeated rows count once, other columns are ignored, and either table may be empty.
+    Wording that more than ``max_sharers`` different items have in common, such as an instruction, is no evidence for
+    any of them. Such an item's own tokens and words have to meet these bounds, and one without any is held only whole.
+    In scripts without spaces, each character is a word that counts as part of a token.
+
+    Texts are read whole. An item of fewer than four words is held only by a text that has no other word. Null or empty
+    texts and rows without an id match nothing. Repeated rows count once, other columns are ignored, and either table
+    may be empty.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").dropna().distinct()
-    items = stage(items.mapInArrow(_item_windows, _WINDOWS))
-    widths = items.agg(F.collect_set(F.size("slots"))).first()[0]
-    known = BloomFilter(items.select("window"), bits_per_key=256)
-    suspects = (
+    members, windows = _forms(stage(items.mapInArrow(_item_windows, _WINDOWS)), max_sharers)
+    widths, all_seed = windows.agg(F.collect_set(F.size("slots")), F.bool_and("seeds")).first()
+    known = BloomFilter(windows.select("window"), bits_per_key=256)
+    suspects = stage(
         docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
         .dropna()
         .mapInArrow(lambda batches: _suspect_windows(batches, widths, known), _WINDOWS)
+        .select(F.col("id").alias("doc_id"), "place", "window", "slots")
     )
-    matches = lookup(stage(suspects), items.select("window", F.struct("*").alias("item")), ["window"], "inner")
-
-    def union_of(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
+    targets = windows.select("form", "window", "seeds", F.struct("*").alias("item"))
+    matches = lookup(suspects, targets.where("seeds"), ["window"], "inner")
+    if not all_seed:
+        matches = _extend(stage(matches), targets.where(~F.col("seeds")), suspects)
 
-    item = F.col("item")
-    filled = F.zip_with(item["slots"], "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
-    alignments = matches.groupBy(
-        F.col("id").alias("doc_id"),
-        item["id"].alias("item_id"),
-        item["length"].alias("length"),
-        "verbatim",
-        F.col("place") - item["place"],
-    ).agg(
-        union_of(F.sequence(item["first_word"], item["last_word"])).alias("words"),
-        F.size(union_of(F.sequence(item["place"], item["place"] + F.size("slots") - 1))).alias("tokens"),
-        union_of(F.filter(filled, lambda slot: (slot["old"] != 0) & (slot["new"] != 0))).alias("bindings"),
-    )
-    old, new = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("old", "new"))
-    covered, copied = F.size(union_of(F.col("words"))), F.size(union_of(F.when(F.col("verbatim"), F.col("words"))))
+    covered, copied = F.size(_union_of(F.col("words"))), F.size(_union_of(F.when(F.col("verbatim"), F.col("words"))))
     return (
-        alignments.where(F.least(old, new) == F.size("bindings"))
-        .groupBy("doc_id", "item_id", "length")
+        lookup(stage(_held_forms(matches, windows, min_tokens, min_coverage)), members, ["form"], "inner")
+        .groupBy("doc_id", F.col("id").alias("item_id"), "length")
         .agg(
             (covered / F.col("length")).alias("coverage"),
-            F.max("tokens").alias("longest"),
+            F.bool_or("long").alias("long"),
             (covered > copied).alias("reparameterised"),
         )
-        .where((F.col("longest") >= min_tokens) | (F.col("coverage") >= min_coverage))
+        .where(F.col("long") | (F.col("coverage") >= min_coverage))
         .select("doc_id", "item_id", "coverage", "reparameterised")
     )
 
 
+def _union_of(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def _words_of(window: Column) -> Column:
+    return F.sequence(window["first_word"], window["last_word"])
+
+
+def _tokens_of(window: Column) -> Column:
+    return F.sequence(window["place"], window["place"] + F.size(window["slots"]) - 1)
+
+
+def _forms(windows: DataFrame, max_sharers: int) -> tuple[DataFrame, DataFrame]:
+    """Items that read alike share a ``form``. Returns each item's two forms, and the windows of each form once.
+
+    A window is ``common`` if too many items have it. All others are ``seeds``, or else the rarest one of a form is.
+    """
+    content = F.xxhash64(*windows.drop("id").columns)
+    members = stage(windows.groupBy("id", "verbatim", "length").agg(F.bit_xor(content).alias("form")))
+    forms = members.groupBy("form", "verbatim").agg(F.min("id").alias("id"))
+    different_items = windows.join(forms.where("verbatim"), "id", "left_semi")
+    sharers = stage(different_items.groupBy("window").agg(F.count_distinct("id").alias("sharers")))
+    common = F.col("sharers") > max_sharers
+    is_rarest = F.row_number().over(Window.partitionBy("form").orderBy("sharers", F.desc("place"))) == 1
+    once = lookup(windows.join(forms, ["id", "verbatim"]), sharers, ["window"], "inner")
+    return members, stage(once.withColumns({"common": common, "seeds": ~common | is_rarest}))
+
+
+def _extend(seeded: DataFrame, others: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Add the common windows to the alignments that seeds began, by looking for each at its own place only."""
+    begun = seeded.select("doc_id", "form", (F.col("place") - F.col("item.place")).alias("offset")).distinct()
+    expected = lookup(begun, others, ["form"], "inner").withColumn("place", F.col("offset") + F.col("item.place"))
+    return seeded.unionByName(expected.drop("offset").join(suspects, ["doc_id", "place", "window"]))
+
+
+def _held_forms(matches: DataFrame, windows: DataFrame, min_tokens: int, min_coverage: float) -> DataFrame:
+    """For each document and form, the ``words`` that consistent alignments cover, and whether one is ``long``."""
+    window, item, common = F.struct(*windows.columns), F.col("item"), F.col("common")
+    profiles = windows.groupBy("form", "weight").agg(
+        F.size(_union_of(_words_of(window))).alias("n_words"),
+        _union_of(F.when(common, _words_of(window))).alias("common_words"),
+        _union_of(F.when(common, _tokens_of(window))).alias("common_tokens"),
+    )
+    filled = F.zip_with(item["slots"], "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    alignments = matches.groupBy("doc_id", "form", F.col("place") - item["place"]).agg(
+        _union_of(_words_of(item)).alias("words"),
+        _union_of(_tokens_of(item)).alias("tokens"),
+        _union_of(F.filter(filled, lambda slot: (slot["old"] != 0) & (slot["new"] != 0))).alias("bindings"),
+    )
+    old, new = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("old", "new"))
+    consistent = alignments.where(F.least(old, new) == F.size("bindings")).select("doc_id", "form", "words", "tokens")
+
+    is_long = F.size(F.array_except("tokens", "common_tokens")) * F.col("weight") >= min_tokens
+    own_share = F.try_divide(F.size(F.array_except("words", "common_words")), F.col("n_words") - F.size("common_words"))
+    is_telling = F.coalesce(own_share >= min_coverage, F.size("words") == F.col("n_words"))
+    return (
+        lookup(stage(consistent), profiles, ["form"], "inner")
+        .groupBy("doc_id", "form", "n_words", "common_words")
+        .agg(_union_of(F.col("words")).alias("words"), F.bool_or(is_long).alias("long"))
+        .where((F.size("common_words") == 0) | F.col("long") | is_telling)
+        .select("doc_id", "form", "words", "long")
+    )
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
     contaminated = stage(find_contamination(docs, benchmark).select("doc_id").distinct())
@@ -96,15 +152,20 @@ class _Windows:
     def __init__(self, ids: pa.Array, tokens: Tokens, width: int):
         self.ids, self.tokens, self.width = ids.to_numpy(), tokens, width
         self.rows, self.places, self.hashes = hash_windows(tokens.hashes, tokens.bounds, width)
+        if width < MIN_FIXED_WORDS:
+            whole = np.diff(tokens.bounds)[self.rows] == width
+            self.rows, self.places, self.hashes = self.rows[whole], self.places[whole], self.hashes[whole]
 
     def select(self, chosen: np.ndarray) -> pa.RecordBatch:
         tokens, rows, places = self.tokens, self.rows[chosen], self.places[chosen]
         first, text_start = tokens.bounds[rows] + places, tokens.words[tokens.bounds[rows]]
         slots = tokens.bound[first[:, None] + np.arange(self.width)]
+        weights = np.add.reduceat(np.append(tokens.weight, np.float32(0)), tokens.bounds)[rows]
         return pa.record_batch(
             {
                 "id": self.ids[rows],
                 "length": tokens.words[tokens.bounds[rows + 1]] - text_start,
+                "weight": weights / np.diff(tokens.bounds)[rows],
                 "verbatim": np.full(len(rows), tokens.verbatim),
                 "place": places,
                 "first_word": tokens.words[first] - text_start,
@@ -119,11 +180,22 @@ def _item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """An item shorter than a window is one window of its own width."""
     canonicalise = Canonicaliser()
     for batch in text_batches(batches):
-        for tokens, width in product(canonicalise(batch["text"]), range(MIN_FIXED_WORDS, WINDOW + 1)):
+        for tokens, width in product(map(_number_slots, canonicalise(batch["text"])), range(1, WINDOW + 1)):
             windows, fixed = _Windows(batch["id"], tokens, width), bounds_of(tokens.fixed)
             wanted = np.minimum(np.diff(tokens.bounds), WINDOW)[windows.rows] == width
             first = tokens.bounds[windows.rows] + windows.places
-            yield windows.select(wanted & (fixed[first + width] - fixed[first] >= MIN_FIXED_WORDS))
+            yield windows.select(wanted & (tokens.verbatim | (fixed[first + width] - fixed[first] >= MIN_FIXED_WORDS)))
+
+
+def _number_slots(tokens: Tokens) -> Tokens:
+    """Name each bound value after its first place in its text. Items that differ only in parameters then read alike."""
+    slots = np.flatnonzero(tokens.bound)
+    starts = tokens.bounds[np.searchsorted(tokens.bounds, slots, "right") - 1]
+    values = np.column_stack([starts, tokens.bound[slots].view(np.int64)])
+    _, first, same = np.unique(values, axis=0, return_index=True, return_inverse=True)
+    bound = np.zeros_like(tokens.bound)
+    bound[slots] = 1 + (slots - starts)[first][same.ravel()]
+    return tokens._replace(bound=bound)
 
 
 def _suspect_windows(

@@ -29,6 +29,10 @@ PRONOUNS = "he she they him her them his hers their himself herself themselves"
 # Words that often open a sentence, and are not names although capitalised.
 OPENERS = """a after all an and as at before but by calculate does each every find for from given how i if in is it on
     so suppose that the then there these this to we what when where which who why with you"""
+# Scripts that are written without spaces. Each of their characters is read as a word.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+# Their punctuation, and the full-width forms of ours.
+WIDE_PUNCTUATION = r"\x{3000}-\x{3004}\x{3008}-\x{301F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}"
 
 
 class Kind(IntEnum):
@@ -47,6 +51,7 @@ class Tokens(NamedTuple):
     Token ``t`` stands for the words from ``words[t]`` up to ``words[t + 1]``, and is ``fixed`` unless it is a slot.
     ``bound`` is the value of a slot that has to be filled consistently: a name of one word, or what a unit measures.
     It is 0 elsewhere, since a longer name may come back as any of its parts. The two readings share no ``hashes``.
+    A token's ``weight`` is 1, but a half for an ideograph or kana, and a quarter for a letter of an unspaced alphabet.
     """
 
     verbatim: bool
@@ -55,6 +60,7 @@ class Tokens(NamedTuple):
     hashes: np.ndarray
     fixed: np.ndarray
     bound: np.ndarray
+    weight: np.ndarray
 
 
 def _in_token(data: np.ndarray) -> np.ndarray:
@@ -65,6 +71,22 @@ def _in_token(data: np.ndarray) -> np.ndarray:
     return marked
 
 
+def _spaced_out(texts: pa.Array) -> pa.Array:
+    """Put spaces around the characters of unspaced scripts, all of which have at least three bytes."""
+    if np.frombuffer(texts.buffers()[2] or b"", np.uint8).max(initial=0) < 0xE0:
+        return texts
+    texts = pc.replace_substring_regex(texts, f"[{WIDE_PUNCTUATION}]", ", ")
+    return pc.replace_substring_regex(texts, f"[{UNSPACED}]", r" \0 ")
+
+
+def _weights(words: Words) -> np.ndarray:
+    weights = np.ones(len(words.starts), np.float32)
+    short = np.flatnonzero(words.ends - words.starts == 3)
+    lead = words.data[words.starts[short]]
+    weights[short] = np.select([lead > 0xE1, lead >= 0xE0], [0.5, 0.25], 1)
+    return weights
+
+
 def _token_starts(words: Words, kinds: np.ndarray) -> np.ndarray:
     """The first word of each template token, and the end of the last. "Mary Ann" and "twenty-five" are one each."""
     alike = np.flatnonzero((kinds[1:] == kinds[:-1]) & np.isin(kinds[1:], [Kind.NUMBER, Kind.NAME]))
@@ -88,8 +110,9 @@ class Canonicaliser:
         self.kind_of = np.array([kind for _, kind in lists], np.uint8)[self.list_of]
 
     def __call__(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
+        texts = _spaced_out(pa.concat_arrays([texts]))
         words = split_words(pc.utf8_lower(texts), _in_token)
-        literal = hash_words(words)
+        literal, weight = hash_words(words), _weights(words)
         kinds = np.zeros(len(literal), np.uint8)
         kinds[hash_words(split_words(texts, _in_token)) != literal] = Kind.NAME
         kinds[is_digit(words.data[words.starts])] = Kind.NUMBER
@@ -106,7 +129,8 @@ class Canonicaliser:
         count, starts = len(literal), _token_starts(words, kinds)
         bounds, heads = np.searchsorted(starts, words.bounds), starts[:-1]
         bound = bound[heads] * (np.diff(starts) == 1)
+        all_fixed, unbound = np.ones(count, bool), np.zeros_like(literal)
         return (
-            Tokens(True, words.bounds, np.arange(count + 1), literal, np.ones(count, bool), np.zeros_like(literal)),
-            Tokens(False, bounds, starts, template[heads], kinds[heads] == Kind.LITERAL, bound),
+            Tokens(True, words.bounds, np.arange(count + 1), literal, all_fixed, unbound, weight),
+            Tokens(False, bounds, starts, template[heads], kinds[heads] == Kind.LITERAL, bound, weight[heads]),
         )
