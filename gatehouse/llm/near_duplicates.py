@@ -4,13 +4,16 @@ Each tree is one sorted order of a slice of the MinHash signatures. Documents th
 form a region. A region with more than ``LEAF_SIZE`` documents is crowded, and is searched at a greater depth, until
 only a few neighbours share the longer prefix. Neighbours are candidates, and are confirmed on their full sets.
 
-Going deeper skips pairs, so an exact filter then looks for the links that crowded documents still lack. The orders are
-range-partitioned and a document has a bounded number of neighbours, so a huge group of copies stays spread out.
+Going deeper skips pairs, so a second search looks for the links that crowded documents still lack: through their rare
+shingles if they have any, and else in a deeper forest with more trees. The orders are range-partitioned and a document
+has a bounded number of neighbours, so a huge group of copies stays spread out.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import binary_values, run_heads
 from gatehouse.llm.bloom import thin_to
-from gatehouse.llm.shingles import PARITY_WORDS, minhash_sketches, shingle_sets
+from gatehouse.llm.shingles import PARITY_WORDS, deep_paths, minhash_sketches, shingle_sets
 from gatehouse.operators.graph import components_of_edges
 from gatehouse.operators.skew import lookup, salt_hot_keys
 from gatehouse.sources.storage import stage
@@ -29,6 +32,9 @@ MAX_DEPTH = 10
 LEAF_SIZE = 4
 
 _FIRST_TRIES = 2
+_DEPTH_STEP = 8
+# A path in one more tree costs a document about as much as meeting this many others.
+_MEETINGS_PER_TREE = 16
 
 
 def group_near_duplicates(
@@ -46,7 +52,7 @@ def group_near_duplicates(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    trees = 1 if threshold == 1 else math.ceil(math.log(miss_rate) / math.log1p(-(threshold**MIN_DEPTH)))
+    trees = _trees_needed(threshold, MIN_DEPTH, miss_rate)
     similarity = Fraction(threshold).limit_denominator(10_000)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
 
@@ -60,9 +66,10 @@ def group_near_duplicates(
     sets = stage(shingle_sets(docs, involved, shingle_words).withColumnRenamed("doc_id", "node"))
     groups = components_of_edges(_confirm(_candidates(neighbours), sets, similarity))
 
-    crowd = thin_to(sets, "node", neighbours.where("crowded").select("node")).dropDuplicates(["node"])
+    crowded = stage(neighbours.where("crowded").select("node").distinct())
+    crowd = thin_to(sets, "node", crowded).join(crowded, "node", "left_semi").dropDuplicates(["node"])
     crowd = stage(crowd.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    late_links = _confirm(_pairs_across_components(crowd, similarity), crowd, similarity)
+    late_links = _confirm(_pairs_across_components(crowd, similarity, miss_rate), crowd, similarity)
     if not late_links.isEmpty():
         groups = components_of_edges(late_links.unionByName(groups.withColumnRenamed("component", "other")))
 
@@ -79,6 +86,11 @@ def group_near_duplicates(
     )
 
 
+def _trees_needed(threshold: float, depth: int, miss_rate: float) -> int:
+    """How many trees it takes until a pair at the threshold almost surely shares a path of this depth in one."""
+    return 1 if threshold == 1 else math.ceil(math.log(miss_rate) / math.log1p(-(threshold**depth)))
+
+
 def _search_forest(signatures: DataFrame, trees: int, similarity: Fraction) -> DataFrame:
     """Pairs of ``node`` and ``other``, with the lengths of their common prefixes summed over the trees as ``shared``.
 
@@ -169,41 +181,81 @@ def _largest_total(common: Column, similarity: Fraction) -> Column:
     return F.floor(common * (similarity.numerator + similarity.denominator) / similarity.numerator)
 
 
-def _pairs_across_components(crowd: DataFrame, similarity: Fraction) -> DataFrame:
-    """A superset of the links between different components, by prefix and position filtering (Xiao et al., 2008).
+def _pairs_across_components(crowd: DataFrame, similarity: Fraction, miss_rate: float) -> DataFrame:
+    """Candidates for the links between different components, with a bounded number of meetings for each document.
+
+    Documents meet on keys, at first their rare shingles. Those that would meet too many others, as filled-in forms do,
+    are ``dense``. They still meet all the rest, but meet each other only on the paths of a deeper forest, which gets as
+    many more trees as ``miss_rate`` takes. That repeats until no two components have dense documents.
+    """
+    postings, found = _rare_shingles(crowd, similarity), []
+    for depth in count(MIN_DEPTH + _DEPTH_STEP, _DEPTH_STEP):
+        trees = _trees_needed(float(similarity), depth, miss_rate)
+        viable = _contested(postings, crowd, trees * _MEETINGS_PER_TREE)
+        found.append(_plausible(_meetings(viable), similarity))
+        dense = viable.where("dense")
+        if not dense.agg(F.min("component") < F.max("component")).first()[0]:
+            return reduce(DataFrame.union, found).distinct()
+        deeper = crowd.join(dense.select("node").distinct(), "node", "left_semi")
+        largest_partner = _largest_total(F.col("size"), similarity) - F.col("size")
+        paths = deep_paths(deeper.select("node", "component", "size", "shingles"), depth, trees)
+        postings = stage(paths.withColumn("reach", largest_partner))
+
+
+def _rare_shingles(crowd: DataFrame, similarity: Fraction) -> DataFrame:
+    """Keys of which any two linked sets share one, by prefix and position filtering (Xiao et al., 2008).
 
     With shingles ordered rarest first, the place of the first one that two sets share bounds their overlap. That
     gives each shingle of a set a ``reach``: the size of the largest partner that could first be met there.
     """
-    held = crowd.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    common = stage(held.groupBy("shingle").count().where(F.col("count") > 1))
-    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
-    postings = stage(
-        lookup(held, common, ["shingle"], "inner")
+    held = crowd.select("node", "component", "size", F.explode("shingles").alias("key"))
+    common = stage(held.groupBy("key").count().where(F.col("count") > 1))
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("key")))
+    return stage(
+        lookup(held, common, ["key"], "inner")
         .withColumn("reach", _largest_total(remaining.cast("bigint"), similarity) - F.col("size"))
         .where(F.col("reach") * similarity.denominator >= F.col("size") * similarity.numerator)
         .drop("count")
     )
-    # The smaller set of a pair reaches its own size. Pairs inside the leading component of a shingle are never formed.
+
+
+def _contested(postings: DataFrame, crowd: DataFrame, max_meetings: int) -> DataFrame:
+    """The postings of keys that several components have, with each key's ``leader``, and who is ``dense``."""
+    # The smaller set of a pair reaches its own size. Pairs inside the leading component of a key are never formed.
     contested = stage(
-        postings.groupBy("shingle", "component")
-        .agg(F.count("*").alias("count"), F.min(F.when(F.col("reach") >= F.col("size"), F.col("size"))).alias("least"))
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component")).alias("top"), F.min("least").alias("least"), F.count("*").alias("n"))
-        .where((F.col("n") > 1) & F.col("least").isNotNull())
-        .select("shingle", "least", F.col("top.component").alias("leader"))
+        postings.groupBy("key", "component")
+        .agg(F.count("*").alias("n"), F.min(F.when(F.col("reach") >= F.col("size"), F.col("size"))).alias("least"))
+        .groupBy("key")
+        .agg(F.max(F.struct("n", "component")).alias("top"), F.min("least").alias("least"), F.sum("n").alias("n"))
+        .where((F.col("n") > F.col("top.n")) & F.col("least").isNotNull())
     )
-    viable = lookup(postings, contested, ["shingle"], "inner").where(F.col("reach") >= F.col("least"))
-    viable = stage(viable.join(crowd.select("node", "parity"), "node"))
-    outsiders = viable.where(F.col("component") != F.col("leader")).select("shingle", F.struct("*").alias("outsider"))
-    members, outsiders, on = salt_hot_keys(viable, outsiders, ["shingle"], spread_by=["node"])
+    leader = F.col("top.component")
+    meetings = F.col("n") - F.when(F.col("component") == leader, F.col("top.n")).otherwise(0)
+    dense = F.sum(meetings).over(Window.partitionBy("node")) > max_meetings
+    return stage(
+        lookup(postings, contested, ["key"], "inner")
+        .where(F.col("reach") >= F.col("least"))
+        .select(*postings.columns, leader.alias("leader"), dense.alias("dense"))
+        .join(crowd.select("node", "parity"), "node")
+    )
+
+
+def _meetings(viable: DataFrame) -> DataFrame:
+    """Each posting with every ``outsider`` of its key. Two dense documents differ in the join key, and never meet."""
+    meets = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("dense")))).alias("dense")
+    outsiders = viable.where(F.col("component") != F.col("leader"))
+    outsiders = outsiders.select("key", meets, F.struct("*").alias("outsider"))
+    members, outsiders, on = salt_hot_keys(viable, outsiders, ["key", "dense"], spread_by=["node"])
+    return members.join(outsiders, on)
+
+
+def _plausible(meetings: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs of different components whose sizes and parity bitmaps allow a link."""
     outsider, total = F.col("outsider"), F.col("size") + F.col("outsider.size")
     differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(outsider["parity"][i])) for i in range(PARITY_WORDS))
     return (
-        members.join(outsiders, on)
-        .where((F.col("component") == F.col("leader")) | (F.col("component") < outsider["component"]))
+        meetings.where((F.col("component") == F.col("leader")) | (F.col("component") < outsider["component"]))
         .where((F.col("reach") >= outsider["size"]) & (outsider["reach"] >= F.col("size")))
         .where(_largest_total(F.floor((total - differing) / 2), similarity) >= total)
         .select(outsider["node"].alias("node"), F.col("node").alias("other"))
-        .distinct()
     )

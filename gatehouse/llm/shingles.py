@@ -67,6 +67,24 @@ def minhash_sketches(docs: DataFrame, width: int, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def deep_paths(sets: DataFrame, depth: int, trees: int) -> DataFrame:
+    """Turn each row's ``shingles``, of which it must have some, into one row for each tree.
+
+    Its ``key`` is a hash of ``depth`` MinHashes, which two sets share with their similarity to that power.
+    """
+    multipliers = (scramble((depth << 40) + np.arange(trees * depth)) | np.uint64(1)).reshape(trees, depth)
+
+    def paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = batch["shingles"].flatten().to_numpy().view(np.uint64)
+            firsts = bounds_of(pc.list_value_length(batch["shingles"]).to_numpy())[:-1]
+            for tree in multipliers:
+                keys = sum(scramble(np.minimum.reduceat(shingles * factor, firsts)) for factor in tree)
+                yield batch.drop_columns("shingles").append_column("key", pa.array(keys.view(np.int64)))
+
+    return sets.mapInArrow(paths, f"{sets.drop('shingles').schema.toDDL()}, key bigint")
+
+
 def least_shingles(texts: pa.Array, width: int) -> np.ndarray:
     """A single MinHash of each text, which two texts share with the chance of their similarity. Without words, 0."""
     shingles, sizes = _distinct_shingles(texts, width)

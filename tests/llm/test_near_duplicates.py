@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gatehouse.llm import near_duplicates
 from gatehouse.llm.near_duplicates import LEAF_SIZE, MAX_DEPTH, _prefix_neighbours, group_near_duplicates
 from gatehouse.llm.queries import near_duplicate_groups
 from gatehouse.llm.tables import read_corpus
@@ -50,6 +51,24 @@ def test_crowds_and_chains_lose_no_link(spark):
         assert rows_of(group_near_duplicates(documents(spark, rows), 0.85)) == brute_force(rows, 85)
 
 
+def filled_forms(count: int) -> list[tuple[int, str]]:
+    """One form with twenty fields of four values each. Every tenth differs from the one before in one to four."""
+    generator, form, rows = random.Random(3), prose(1, 200), []
+    for number in range(count):
+        for field in generator.sample(range(20), generator.randint(1, 4) if number % 10 == 9 else 20):
+            form[10 * field + 5] = f"value{generator.randrange(4)}"
+        rows.append((number, " ".join(form)))
+    return rows
+
+
+def test_filled_in_forms_lose_no_link_and_meet_few_others(spark, monkeypatch):
+    met, plausible = [], near_duplicates._plausible
+    monkeypatch.setattr(near_duplicates, "_plausible", lambda *given: met.append(given[0].count()) or plausible(*given))
+    rows = filled_forms(1500)
+    assert rows_of(group_near_duplicates(documents(spark, rows), 0.85)) == brute_force(rows, 85)
+    assert len(met) > 1 and sum(met) < 100 * len(rows)
+
+
 def test_the_threshold_itself_and_odd_rows(spark):
     long = text(9, 100_000)
     rows = [(1, text(1, 24)), (2, text(1, 21)), (3, text(2, 104)), (4, text(2, 88)), (5, "One TWO"), (6, "one\ntwo ")]
