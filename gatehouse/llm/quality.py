@@ -80,7 +80,8 @@ def judge_quality(
     by: Sequence[str] = ("lang", "source"),
     confidence: float = 0.9999,
     support: float = 0.75,
-    min_spread: float = 0.1,
+    tied_spread: float = 0.1,
+    steady_words: int = 600,
     min_group: int = 50,
 ) -> DataFrame:
     """Judge each document by base rules, and then by its robust Mahalanobis distance within its group.
@@ -88,8 +89,9 @@ def judge_quality(
     Returns one row for each input row: ``doc_id``, the ``by`` columns, the ``text_statistics``, ``base_failed`` (too
     short or too repetitive), ``distance`` (null if so) and ``kept``. The others are compared with the tightest share
     ``support`` of their group, and rejected beyond the distance that holds the share ``confidence`` of normal data.
-    ``min_spread`` is the variation of each statistic that is always allowed for. A group of fewer than ``min_group``
-    different documents is judged with the next wider one: all of its language, and then the whole corpus.
+    The statistics of a text of under ``steady_words`` are noisier, so its squared distance shrinks with its length.
+    ``tied_spread`` is the variation allowed for in a statistic that is the same for a whole group. A group of fewer
+    than ``min_group`` different documents is judged with the next wider one: all of its language, and then the corpus.
 
     A null or empty text fails the base rules, and a long one is read whole. A null language or source is a group like
     any other. Copies get the same verdict and count once in the estimates, so a flood of them cannot become the norm.
@@ -112,8 +114,9 @@ def judge_quality(
 
     points = different.select(point, F.explode(F.array(*groups)).alias("group"))
     points = stage(lookup(points, judged_with.select("group"), ["group"], "left_semi"))
-    estimates = stage(judged_with.join(fit_robust_covariance(points, _DIMENSIONS, support, min_spread), "group"))
-    distance = F.when(~F.col("base_failed"), F.round(F.sqrt(squared_distance(_DIMENSIONS)), 6))
+    estimates = stage(judged_with.join(fit_robust_covariance(points, _DIMENSIONS, support, tied_spread), "group"))
+    steadiness = F.least(F.col("n_words") / steady_words, F.lit(1.0))
+    distance = F.when(~F.col("base_failed"), F.round(F.sqrt(steadiness * squared_distance(_DIMENSIONS)), 6))
     limit = chi_squared_quantile(confidence, _DIMENSIONS) ** 0.5
     return (
         lookup(measured.select("*", point, groups[0].alias("own")), estimates, ["own"])

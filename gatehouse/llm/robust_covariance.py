@@ -6,18 +6,23 @@ finding the nearest ones needs no sort, and a group of any size shrinks to a few
 """
 
 import math
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.skew import lookup
-from gatehouse.sources.storage import stage
+from gatehouse.sources.storage import discard, stage
 
-MAX_STEPS = 30
+# After the search, the estimate is made again from all points within the distance that holds this share.
+REWEIGHTED_SHARE = 0.975
 
 _BANDS_PER_DOUBLING = 32
 _SETTLED = 0.01
+_RIDGE = 0.01
+_NORMAL_QUARTILE_RANGE = 1.349
+_SEARCH = ("group", "start", "ridge", "log_determinant")
 
 
 def chi_squared_cdf(value: float, degrees: int) -> float:
@@ -43,60 +48,93 @@ def squared_distance(dimensions: int) -> Column:
     return F.greatest(F.expr(" + ".join(f"{gap} * ({row})" for gap, row in zip(gaps, rows))), F.lit(0.0))
 
 
-def fit_robust_covariance(points: DataFrame, dimensions: int, support: float, min_spread: float) -> DataFrame:
+def fit_robust_covariance(
+    points: DataFrame, dimensions: int, support: float, tied_spread: float, reweight: bool = True
+) -> DataFrame:
     """For each ``group`` of ``point`` arrays, the ``centre`` and ``precision`` of its tightest share ``support``.
 
-    The search starts twice, around the mean and around the median, and the smaller determinant wins. The square of
-    ``min_spread`` is added to every variance, so a coordinate that is constant for most points does not make the
-    estimate singular. Coordinates should be rounded to a grid, which bounds the memory that the median needs.
+    The search starts twice, around the mean and around the median, with each axis scaled by its quartiles. It goes on
+    until the determinant has settled, and the smaller one wins. With ``reweight``, all points near that estimate then
+    make the final one.
+
+    Each variance gets a ridge of a hundredth of itself. An axis on which many points tie, such as a count that is
+    mostly zero, would still make the estimate singular, so it gets ``tied_spread`` times the share of those points.
+    Coordinates must be finite, and should be rounded to a grid, which bounds the memory that the quartiles need.
     """
+    estimates = stage(_starts(points, dimensions, tied_spread))
+    # The ridge bounds a determinant from below, so it cannot keep falling by this much.
+    while not (moving := estimates.where(F.col("gain") > _SETTLED)).isEmpty():
+        settled, previous = estimates.where(F.col("gain") <= _SETTLED), estimates
+        estimates = stage(settled.unionByName(_concentrate(points, moving, dimensions, support)))
+        discard(previous)
+    best = F.min_by(F.struct(*estimates.columns), F.struct("log_determinant", "start"))
+    estimates = stage(estimates.groupBy("group").agg(best.alias("best")).select("best.*"))
+    if reweight:
+        is_near = squared_distance(dimensions) <= chi_squared_quantile(REWEIGHTED_SHARE, dimensions)
+        near = _sums(lookup(points, estimates, ["group"], "inner").where(is_near), dimensions)
+        estimates = stage(_estimate(near.withColumn("weight", F.lit(1)), dimensions, REWEIGHTED_SHARE))
+    return estimates.select("group", "centre", "precision")
+
+
+def _starts(points: DataFrame, dimensions: int, tied_spread: float) -> DataFrame:
     axes = range(dimensions)
-    centres = [F.array(*(average(F.col("point")[i]) for i in axes)) for average in (F.avg, F.median)]
-    estimates = stage(
-        points.groupBy("group")
-        .agg(F.array(*centres).alias("centres"))
-        .select("group", F.posexplode("centres").alias("start", "centre"))
-        .withColumn("precision", F.lit([(i == j) / min_spread**2 for i in axes for j in axes]))
-        .withColumn("log_determinant", F.lit(math.inf))
+    means = F.array(*(F.avg(F.col("point")[i]) for i in axes)).alias("means")
+    quartiles = F.array(*(F.percentile(F.col("point")[i], [0.25, 0.5, 0.75]) for i in axes)).alias("quartiles")
+    summaries = stage(points.groupBy("group").agg(means, quartiles))
+    medians = [F.col("quartiles")[i][1] for i in axes]
+    tied = F.array(*(F.avg((F.col("point")[i] == medians[i]).cast("int")) for i in axes)).alias("tied")
+    variances = [((F.col("quartiles")[i][2] - F.col("quartiles")[i][0]) / _NORMAL_QUARTILE_RANGE) ** 2 for i in axes]
+    ridge = [_RIDGE * variances[i] + (tied_spread * F.col("tied")[i]) ** 2 for i in axes]
+    return (
+        lookup(points, summaries, ["group"], "inner")
+        .groupBy(*summaries.columns)
+        .agg(tied)
+        .select(
+            "group",
+            F.posexplode(F.array("means", F.array(*medians))).alias("start", "centre"),
+            F.array(*(int(i == j) / (variances[i] + ridge[i]) for i in axes for j in axes)).alias("precision"),
+            F.array(*ridge).alias("ridge"),
+            *(F.lit(math.inf).alias(name) for name in ("log_determinant", "gain")),
+        )
     )
-    for _ in range(MAX_STEPS):
-        estimates = stage(_concentrate(points, estimates, dimensions, support, min_spread))
-        if estimates.where(F.col("gain") > _SETTLED).isEmpty():
-            break
-    best = F.min(F.struct("log_determinant", "start", "centre", "precision"))
-    return stage(estimates.groupBy("group").agg(best.alias("best")).select("group", "best.centre", "best.precision"))
 
 
-def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, support: float, spread: float) -> DataFrame:
+def _sums(points: DataFrame, dimensions: int, by: Sequence[Column] = ()) -> DataFrame:
+    """The count, sums and sums of products of each search's points."""
     axes = range(dimensions)
     moments = {"n": "1", **{f"s{i}": f"point[{i}]" for i in axes}}
     moments |= {f"s{i}_{j}": f"point[{i}] * point[{j}]" for i, j in combinations_with_replacement(axes, 2)}
-    keys = ["group", "start", "log_determinant"]
-    bands = (
-        lookup(points, estimates, ["group"], "inner")
-        .groupBy(*keys, F.floor(F.log2(1 + squared_distance(dimensions)) * _BANDS_PER_DOUBLING).alias("band"))
-        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in moments.items()))
-    )
-    search = Window.partitionBy(*keys)
+    return points.groupBy(*_SEARCH, *by).agg(*(F.expr(f"sum({value}) AS {name}") for name, value in moments.items()))
+
+
+def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, support: float) -> DataFrame:
+    band = F.floor(F.log2(1 + squared_distance(dimensions)) * _BANDS_PER_DOUBLING).alias("band")
+    bands = _sums(lookup(points, estimates, ["group"], "inner"), dimensions, [band])
+    search = Window.partitionBy("group", "start")
     room = support * F.sum("n").over(search) - F.sum("n").over(search.orderBy("band")) + F.col("n")
-    means = (
-        bands.withColumn("weight", F.greatest(F.lit(0.0), F.least(F.lit(1.0), room / F.col("n"))))
-        .groupBy(*keys)
-        .agg(*(F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in moments if name != "n"))
-    )
+    nearest = bands.withColumn("weight", F.greatest(F.lit(0.0), F.least(F.lit(1.0), room / F.col("n"))))
+    return _estimate(nearest.drop("band"), dimensions, support)
+
+
+def _estimate(sums: DataFrame, dimensions: int, share: float) -> DataFrame:
+    """Turn weighted sums over the nearest ``share`` of each search's points into its next estimate."""
+    axes = range(dimensions)
+    names = sums.drop(*_SEARCH, "n", "weight").columns
+    means = sums.groupBy(*_SEARCH).agg(*(F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in names))
     # The nearest points of a normal sample vary less than all of them, by this factor.
-    widen = support / chi_squared_cdf(chi_squared_quantile(support, dimensions), dimensions + 2)
+    widen = share / chi_squared_cdf(chi_squared_quantile(share, dimensions), dimensions + 2)
     cells = [
-        f"{widen}D * (s{min(i, j)}_{max(i, j)} - s{i} * s{j}) + {spread**2 * (i == j)}D" for i in axes for j in axes
+        f"{widen}D * (s{min(i, j)}_{max(i, j)} - s{i} * s{j})" + f" + ridge[{i}]" * (i == j) for i in axes for j in axes
     ]
     swept = F.col("swept")
     return means.withColumn("swept", _sweep(f"array({', '.join(cells)})", dimensions)).select(
         "group",
         "start",
+        "ridge",
         F.array(*(f"s{i}" for i in axes)).alias("centre"),
         F.transform(swept["cells"], lambda cell: -cell).alias("precision"),
         swept["log_determinant"].alias("log_determinant"),
-        (F.col("log_determinant") - swept["log_determinant"]).alias("gain"),
+        F.nanvl(F.col("log_determinant") - swept["log_determinant"], F.lit(0.0)).alias("gain"),
     )
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -53,6 +54,27 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     assert constant == (2, [7, 7], pytest.approx([10_000, 0, 0, 10_000]))
 
 
+def test_the_estimate_is_that_of_an_exhaustive_search_on_a_small_group(spark):
+    generator = np.random.default_rng(1)
+    clean = generator.multivariate_normal([0, 0], [[4, 1.5], [1.5, 1]], 12)
+    points = np.vstack([clean, generator.normal([-2, 4], 1, (4, 2))])
+    best = min(map(np.array, combinations(points, 12)), key=lambda subset: np.linalg.det(np.cov(subset.T)))
+    rows = frame(spark, "group bigint, point array<double>", [(1, point) for point in points.tolist()])
+    [(_, centre, precision)] = rows_of(fit_robust_covariance(rows, 2, 0.75, 0.01, reweight=False))
+    ratios = np.linalg.inv(np.reshape(precision, (2, 2))) / np.cov(best.T)
+    assert centre == pytest.approx(best.mean(axis=0)) and ratios == pytest.approx(ratios[0, 1], rel=0.05)
+
+
+def test_a_document_that_breaks_only_its_groups_correlation_is_rejected(spark):
+    def catalogue(seed: int, capitals: int, figures: int) -> str:
+        words = enumerate(prose(seed, 600))
+        return " ".join((word.title() if at < capitals else word) + "1" * (at < figures) for at, word in words)
+
+    usual = [catalogue(seed, 100 + 3 * seed, 100 + 3 * seed) for seed in range(100)]
+    rows = [(number, value, "en", "shop") for number, value in enumerate([*usual, catalogue(1, 330, 170)])]
+    assert rows_of(judge_quality(frame(spark, SCHEMA, rows)).where("NOT kept"), "doc_id") == [(100,)]
+
+
 def test_what_is_normal_depends_on_the_group_and_odd_rows_have_a_verdict(spark):
     def table(seed):
         return " | ".join(prose(seed, 60 + seed))
