@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatehouse.llm.warc import PagedFile, Record, split_records
-from gatehouse.sources.storage import qualified, stage
+from gatehouse.sources.storage import arrow_uri, qualified, stage
 
 # From the lowest nodes to the root, each level's ranges are two to this power bytes wide.
 RANGE_BITS = (16, 21, 26, 63)
@@ -67,8 +67,9 @@ def audit_replicas(archives: DataFrame, replicas: Sequence[str]) -> DataFrame:
     - ``stray``: bytes that the others do not have.
     - ``disputed``: versions tie, so none is trusted.
 
-    Null or empty content holds no records, and a null offset is 0. Rows without a file, or of a replica that is not
-    named, are ignored, as are other columns. Repeated rows count once, and an empty table gives an empty result.
+    Damage that all replicas share is counted but not located. Null or empty content holds no records, so a file that
+    is empty everywhere has no row. A null offset is 0. Rows without a file, or of a replica that is not named, are
+    ignored, as are other columns. Repeated rows count once, and an empty table gives an empty result.
     """
     archives = archives.where(F.col("replica").isin(*replicas) & F.col("file").isNotNull())
     pieces = archives.select("replica", "file", F.coalesce("offset", F.lit(0)).alias("offset"), "content")
@@ -83,7 +84,7 @@ def audit_folders(spark: SparkSession, folders: Mapping[str, str], split_bytes:
     """
     if split_bytes < 1:
         raise ValueError("split_bytes must be positive")
-    locations = {replica: re.sub("^s3a:", "s3:", qualified(spark, folder)) for replica, folder in folders.items()}
+    locations = {replica: arrow_uri(spark, folder) for replica, folder in folders.items()}
 
     def hash_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = {replica: FileSystem.from_uri(location) for replica, location in locations.items()}

@@ -7,7 +7,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,12 +18,13 @@ _GZIP = b"\x1f\x8b\x08"
 _RECORD_END = b"\r\n\r\n"
 _START = re.compile(rb"WARC/1\.[01]\r\n|" + _GZIP)
 _START_BYTES = len(b"WARC/1.0\r\n")
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n){1,200})\r\n")
-_FIELD = re.compile(rb"^(content-length|warc-record-id|warc-block-digest):[ \t]*(\S+)", re.I | re.M)
+_VERSIONS = (b"WARC/1.0\r", b"WARC/1.1\r")
+_FIELD = re.compile(rb"(content-length|warc-record-id|warc-block-digest):[ \t]*(\S+)", re.I)
 _DIGESTS = (b"md5", b"sha1", b"sha256", b"sha512")
 # Deflate expands by about a thousand at most, so reading this much at a time bounds memory.
 _SLICE_BYTES = 16 << 10
-_MAX_HEADER_BYTES = 4 << 20
+# Most headers fit in the first piece, and splitting it into lines should not touch much of the block.
+_HEADER_PIECE_BYTES = 1 << 10
 
 
 class PagedFile:
@@ -92,19 +94,36 @@ def _digest(content: Content, start: int, end: int, algorithm: str) -> bytes:
     return digest.digest()
 
 
-def _read_header(content: Content, start: int) -> tuple[dict[bytes, bytes], int]:
-    for size in (_SLICE_BYTES, _MAX_HEADER_BYTES):
-        head = content[start : start + size]
-        if header := _HEADER.match(head):
-            return {name.lower(): value for name, value in _FIELD.findall(header[1])}, start + header.end()
-        if _RECORD_END in head:
+def _read_header(pieces: Iterable[bytes]) -> tuple[dict[bytes, bytes], int]:
+    """The fields that matter of a header of any length, and that length. A broken header has no fields."""
+    fields, size = {}, 0
+    for number, (line, length) in enumerate(_lines(pieces)):
+        size += length
+        if not line.endswith(b"\r") or (line in _VERSIONS) != (number == 0):
             break
-    return {}, start
+        if line == b"\r":
+            return fields, size
+        if field := _FIELD.match(line):
+            fields[field[1].lower()] = field[2]
+    return {}, 0
+
+
+def _lines(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
+    """Each line and its stored length. The middle of a long one is not held, unless it is a field that matters."""
+    begun, skipped = b"", 0
+    for piece in pieces:
+        *lines, begun = (begun + piece).split(b"\n")
+        for line in lines:
+            yield line, skipped + len(line) + 1
+            skipped = 0
+        if len(begun) > _SLICE_BYTES and not _FIELD.match(begun):
+            begun, skipped = begun[:_START_BYTES] + begun[-1:], skipped + len(begun) - _START_BYTES - 1
 
 
 def _read_plain(content: Content, start: int) -> tuple[int | None, dict[bytes, bytes], bool]:
-    fields, block_start = _read_header(content, start)
-    length = fields.get(b"content-length", b"")
+    pieces = (content[at : at + _HEADER_PIECE_BYTES] for at in range(start, len(content), _HEADER_PIECE_BYTES))
+    fields, header_bytes = _read_header(pieces)
+    block_start, length = start + header_bytes, fields.get(b"content-length", b"")
     if not re.fullmatch(rb"\d{1,15}", length) or not _holds(content, block_start + int(length), _RECORD_END):
         return None, fields, False
     block_end = block_start + int(length)
@@ -123,13 +142,17 @@ def _agrees(content: Content, start: int, end: int, stated: bytes) -> bool:
 
 def _read_gzipped(content: Content, start: int) -> tuple[int | None, dict[bytes, bytes], bool]:
     """The member's own CRC is its checksum."""
-    member, head, position = zlib.decompressobj(wbits=31), b"", start
-    try:
+    member, position, fields = zlib.decompressobj(wbits=31), start, {}
+
+    def inflate() -> Iterator[bytes]:
+        nonlocal position
         while not member.eof and (piece := content[position : position + _SLICE_BYTES]):
             position += len(piece)
-            inflated = member.decompress(piece)
-            head = head or inflated
+            yield member.decompress(piece)
+
+    try:
+        fields, _ = _read_header(inflate())
+        deque(inflate(), maxlen=0)
     except zlib.error:
-        return None, _read_header(head, 0)[0], False
-    fields, _ = _read_header(head, 0)
+        return None, fields, False
     return (position - len(member.unused_data), fields, bool(fields)) if member.eof else (None, fields, False)

@@ -48,6 +48,13 @@ def test_records_cover_every_byte_and_reading_recovers_after_damage():
     ]
 
 
+def test_a_header_may_have_any_number_and_length_of_lines():
+    notes = b"".join(f"Note-{number}: {text(number, 30)}\r\n".encode() for number in range(1000))
+    wordy = record(1).replace(b"Content-Length", notes + b"Long: " + b"x" * 5_000_000 + b"\r\nContent-Length")
+    found = split_records(wordy + gzip.compress(wordy) + record(2)[:40] + b"\r\n" + record(3))
+    assert [each[3:] for each in found] == [("<r1>", True), ("<r1>", True), (None, False), ("<r3>", True)]
+
+
 @pytest.mark.parametrize("split_bytes", [1, 7, 1000, 50_000])
 def test_the_splits_of_a_paged_file_find_each_record_once(split_bytes):
     long_header = record(7).replace(b"Content-Length", b"Note: " + b"x" * 40_000 + b"\r\nContent-Length")
