@@ -22,10 +22,11 @@ from gatehouse.llm.quality import judge_quality
 from gatehouse.llm.repeated_passages import remove_repeated_passages
 from gatehouse.llm.tables import read_corpus
 from gatehouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from gatehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, label_by_host_words
+from gatehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, label_by_content
 from gatehouse.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
 from gatehouse.llm.words import count_words
-from gatehouse.sources.storage import stage
+from gatehouse.sources.storage import exists, stage
+from gatehouse.sources.tables import table_path
 
 # Sources take these weights in turn, in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -79,7 +80,10 @@ def word_targets(sizes: dict[Source, int]) -> dict[Source, float]:
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """Mix documents by words, and give for each how many the mix has ``taken`` and the ``pieces`` that it reads."""
+    """Mix documents by words, and give for each how many the mix has ``taken`` and the ``pieces`` that it reads.
+
+    Rows that agree in id and source, also in having none, are mixed as documents of their own but reported as one.
+    """
     sized = stage(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")))
     sizes = source_sizes(sized)
     targets = word_targets(sizes)
@@ -120,7 +124,7 @@ def repeated_passage_removals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a benchmark item, how many, and the best covered one."""
+    """Whether each document holds a benchmark item, how many, and the best covered one: of equals, the first."""
     docs = read_corpus(spark, folder, "documents")
     best = F.max_by(F.struct("item_id", "coverage", "reparameterised"), F.struct("coverage", -F.col("item_id")))
     found = find_contamination(docs, read_corpus(spark, folder, "benchmark"))
@@ -140,9 +144,11 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page's URL. The model that backs the rules learns from suspect words in host names."""
+    """Allow or block every page's URL. The model learns from a table ``url_labels``, or else from the pages' text."""
     pages = read_corpus(spark, folder, "pages")
-    judged = filter_urls(pages, fit_url_model(label_by_host_words(pages)), URL_RULES)
+    reviewed = exists(spark, table_path(folder, "url_labels"))
+    labelled = read_corpus(spark, folder, "url_labels") if reviewed else label_by_content(pages)
+    judged = filter_urls(pages, fit_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 

@@ -18,7 +18,7 @@ from gatehouse.sources.storage import stage
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words in a host name that suggest gambling, adult content, pills, advertising or spam.
+# Words that suggest gambling, adult content, pills, advertising or spam.
 SUSPECT_WORDS = """ads adserver adult bet bets betting casino escort gambling lottery malware payday phishing pills
     poker porn slots spam tracker viagra warez xxx""".split()
 
@@ -53,10 +53,20 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def label_by_host_words(urls: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
-    """Weak labels, for want of reviewed ones: a ``url`` is ``blocked`` if its host has one of ``words``."""
-    host_words = F.split(host_of(F.col("url")), "[^a-z]+")
-    return urls.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
+def label_by_content(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS, min_mentions: int = 5) -> DataFrame:
+    """Weak labels, for want of reviewed ones, from what each page shows and never from its ``url``.
+
+    A page is ``blocked`` if its site describes itself by one of ``words``, in the title, header or footer, or if its
+    text has them ``min_mentions`` times. A page without ``html`` has no label.
+    """
+
+    def mentions(markup: Column) -> Column:
+        return F.regexp_count(F.regexp_replace(markup, "<[^<>]*>", " "), F.lit(rf"(?i)\b(?:{'|'.join(words)})\b"))
+
+    shown = F.regexp_replace("html", r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)", "<")
+    about = F.regexp_extract_all(shown, F.lit(r"(?is)<(title|header|footer)\b.*?(?:</\1>|\z)"), 0)
+    blocked = (mentions(F.array_join(about, " ")) > 0) | (mentions(shown) >= min_mentions)
+    return pages.select("url", blocked.alias("blocked"))
 
 
 def fit_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel:
@@ -65,8 +75,8 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel:
     Rows with a null are left out. A repeated URL counts once, as blocked if any of its rows says so. A model that saw
     no rows allows everything.
     """
-    known = labelled.select("url", F.col("blocked").cast("int")).dropna()
-    known = stage(_with_parts(known.groupBy("url").agg(F.max("blocked").alias("blocked"))))
+    known = labelled.groupBy("url").agg(F.max(F.col("blocked").cast("int")).alias("blocked"))
+    known = stage(_with_parts(known.dropna()))
     share = known.agg(F.avg("blocked")).first()[0] or 0.0
     tables = [stage(_suffix_statistics(known, suffix, share)) for suffix in _suffixes()]
     sample = _with_features(stage(bounded_sample(known, "url", max_examples)), tables, share)
@@ -104,12 +114,12 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), t
 
 
 def _with_parts(urls: DataFrame) -> DataFrame:
-    url = F.col("url")
-    return urls.withColumns({"host": host_of(url), "path": path_of(url), "fold": F.pmod(F.hash(url), F.lit(_FOLDS))})
+    host = host_of(F.col("url"))
+    return urls.withColumns({"host": host, "path": path_of(F.col("url")), "fold": F.pmod(F.hash(host), F.lit(_FOLDS))})
 
 
 def _suffix_statistics(known: DataFrame, suffix: Column, blocked_share: float) -> DataFrame:
-    """For each fold, a suffix's rate of blocking and count in the other folds. So no URL's features hold its label."""
+    """For each fold, a suffix's blocking rate and count in the other folds. So no host's features hold its labels."""
 
     def without(fold: int) -> Column:
         others = F.col("fold") != fold

@@ -71,7 +71,8 @@ def test_every_character_is_split_as_the_library_splits_it(vocabulary, library):
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     generator = random.Random(2)
-    lists = [generator.choices([*range(90, 256), 50256, 60000, 262, 447], k=generator.randrange(9)) for _ in range(3000)]
+    ids = [*range(90, 256), 50256, 60000, 262, 447]
+    lists = [generator.choices(ids, k=generator.randrange(9)) for _ in range(3000)]
     odd = [(-3, None), (-2, [None, 64, -5]), (-1, list(range(50257)))]
     decoded = decode_ids(frame(spark, "id int, ids array<int>", [*odd, *enumerate(lists)]), vocabulary)
     expected = ["", "a", *library.decode_batch([odd[-1][1], *lists], skip_special_tokens=False)]

@@ -66,7 +66,8 @@ def test_the_mixed_texts_hold_each_target_exactly(spark):
         cut[source] += value != rows[doc_id][1]
     assert words == targets and max(cut.values()) == 1
     assert len({(slot, offset) for *_, slot, offset, _ in mixed}) == len(mixed)
-    assert {(source, epoch) for _, _, source, epoch, *_ in mixed} == {("a", 0), ("a", 1), ("b", 0), (None, 0), (None, 1)}
+    readings = {(source, epoch) for _, _, source, epoch, *_ in mixed}
+    assert readings == {("a", 0), ("a", 1), ("b", 0), (None, 0), (None, 1)}
 
 
 def test_odd_texts_in_a_mix(spark):

@@ -1,11 +1,14 @@
 """URL rules, and the model behind them. All addresses are made up."""
 
 import random
+from itertools import product
 
 import pytest
 
 from gatehouse.llm.queries import URL_RULES, url_verdicts
-from gatehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, label_by_host_words
+from gatehouse.llm.tables import SCHEMAS
+from gatehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, label_by_content
+from gatehouse.sources.tables import table_path
 from tests.builders import frame, rows_of
 from tests.llm.corpus import prose, with_clashes
 
@@ -67,9 +70,35 @@ def test_held_out_accuracy(spark):
     assert sum((verdict == BLOCK) == blocked for (_, verdict), (_, blocked) in zip(verdicts, held_out)) >= 294
 
 
-def test_weak_labels_need_a_whole_word_of_the_host(spark):
-    urls = ["http://Free-Bets9.example/", "http://alphabets.example/casino"]
-    assert rows_of(label_by_host_words(pages(spark, urls))) == [(urls[0], True), (urls[1], False)]
+def test_weak_labels_come_from_what_a_page_shows(spark):
+    expected = {
+        "<title>Free-Bets</title><p>Welcome": True,
+        "<p>" + "Poker and <b>slots</b>. " * 3: True,
+        "<title>Alphabets</title><p>A casino closed.<footer class=ads>Imprint</footer>": False,
+        "<script>" + "ads " * 9 + "</script><!-- " + "ads " * 9 + "--><p>News": False,
+        None: None,
+    }
+    rows = [(f"http://casino.example/{number}", html) for number, html in enumerate(expected)]
+    labelled = label_by_content(frame(spark, "url string, html string", rows))
+    assert [blocked for _, blocked in rows_of(labelled)] == list(expected.values())
+
+
+def test_rules_equal_trying_each_one_and_reviewed_labels_decide_the_rest(spark, tmp_path):
+    hosts = ["org", "example.org", "a.example.org", "anexample.org", "com", "x.com", "xcom", "x.net", "com.net"]
+    parts = list(product(hosts, ["", "/", "/es/", "/es", "/en/1", "/en/2", "/fr/de/", "/de/x"]))
+    urls = [f"http://{host.upper()}{path}?/es/" for host, path in parts]
+    endings = ("net", "org", "com")
+    tables = {
+        "pages": [(number, url, "<title>Casino</title>") for number, url in enumerate(urls)],
+        "url_labels": [(f"http://{name}.{end}/", end == "net") for name, end in product(prose(1, 50), endings)],
+    }
+    for name, rows in tables.items():
+        frame(spark, SCHEMAS[name], rows).write.parquet(table_path(str(tmp_path), name))
+    for (host, path), (_, *found, verdict, _) in zip(parts, rows_of(url_verdicts(spark, str(tmp_path))), strict=True):
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        assert found == [host, path, rule and rule.host + rule.path]
+        assert verdict == (rule.verdict if rule else BLOCK if host.endswith(".net") else ALLOW)
 
 
 def test_the_sample_pages(spark, sample_dir):
