@@ -10,13 +10,21 @@ from gatehouse.llm.pseudonyms import pseudonymise
 from gatehouse.llm.queries import TOXIC_SCORE, pseudonym_key, toxicity_model, word_targets
 from gatehouse.llm.tables import read_corpus
 from gatehouse.llm.toxicity import score_toxicity
-from gatehouse.sources.storage import new_folder, stage
+from gatehouse.sources.derived import fingerprint
+from gatehouse.sources.manifests import read_manifest, write_manifest
+from gatehouse.sources.sinks import job_folder
+from gatehouse.sources.storage import discard, stage, store
+from gatehouse.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+INPUT_TABLES = ["documents", "labels", "benchmark"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the folder's labels finds toxic. Null and empty texts stay."""
+    """Drop the documents that a model fitted on the folder's labels finds toxic.
+
+    A long text goes if any passage of it is toxic. Null and empty texts stay, and repeated rows stay or go together.
+    """
     scored = score_toxicity(docs.select(COLUMNS), toxicity_model(spark, sf_dir))
     return scored.where((F.col("score") < TOXIC_SCORE) | (F.coalesce("text", F.lit("")) == "")).select(COLUMNS)
 
@@ -37,12 +45,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Those without a text or an id stay."""
+    """Drop the documents that hold an item of the folder's benchmark anywhere in their text, however long.
+
+    Those without a text or an id stay, and rows that share an id stay or go together.
+    """
     return remove_contaminated(docs.select(COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal identifiers. Every row stays, and ``n_chars`` follows a changed text."""
+    """Put pseudonyms in place of personal identifiers, in texts of any length.
+
+    Every row stays, null and empty texts and repeated rows too, and ``n_chars`` follows a changed text.
+    """
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return pseudonymise(docs.select(COLUMNS), pseudonym_key(spark)).withColumn("n_chars", n_chars).select(COLUMNS)
 
@@ -66,14 +80,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each writes a table in the shared folder, which the next one reads.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each writes a table, which the next one reads and then removes.
+
+    The tables go to ``output_dir``, or else to a new folder in the cluster's shared one, and only the mix stays. Given
+    the ``output_dir`` of a run that stopped, this resumes after its last finished stage, unless the input has changed.
+    That stage's table is left for its owner to remove, and may hold text from before the pseudonyms.
 
     Stages ignore columns beyond those of ``documents``, and turn an empty table into an empty one.
     """
-    folder, docs = new_folder(spark, "corpus"), read_corpus(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    folder, docs = job_folder(spark, output_dir, "corpus"), read_corpus(spark, sf_dir, "documents")
+    inputs = output_dir and [fingerprint(spark, table_path(sf_dir, table)) for table in INPUT_TABLES]
+    progress, finished = read_manifest(spark, folder), 0
+    if progress and progress["inputs"] == inputs:
+        docs, finished = spark.read.parquet(progress["table"]), progress["stages"]
+    for number, (name, apply) in enumerate(STAGES[finished:], finished + 1):
+        result, table = store(apply(spark, docs, sf_dir), folder, name)
+        write_manifest(spark, folder, {"inputs": inputs, "stages": number, "table": table})
+        discard(docs)
+        docs = result
     return docs
