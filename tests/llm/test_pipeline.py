@@ -1,7 +1,10 @@
 """The pipeline from end to end, on a made-up corpus with one planted case for each stage."""
 
+from pathlib import Path
+
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES, drop_near_duplicates, mix, run
 from gatehouse.llm.queries import KEY_SETTING
 from gatehouse.llm.tables import SCHEMAS
@@ -71,6 +74,28 @@ def test_different_texts_under_one_id_are_not_taken_for_repeated_rows(spark):
     assert rows_of(drop_near_duplicates(spark, docs, ""), "doc_id", "text") == sorted(rows[1:3])
 
 
+def test_a_run_resumes_after_its_last_finished_stage_and_removes_its_own_copies(spark, folder, output_dir, monkeypatch):
+    applied = []
+
+    def drop_first(spark, docs, sf_dir):
+        applied.append(docs.count())
+        assert len(applied) != 3, "stopped"
+        return docs.where(docs["doc_id"] > len(DOCUMENTS) - applied[-1])
+
+    def tables() -> list[str]:
+        return sorted(table.name[0] for table in Path(output_dir).glob("?-*"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_first) for name in "abcd"])
+    with pytest.raises(AssertionError, match="stopped"):
+        run(spark, folder, output_dir)
+    assert tables() == ["b"]
+    assert run(spark, folder, output_dir).count() == run(spark, folder, output_dir).count() == len(DOCUMENTS) - 4
+    assert [len(DOCUMENTS) - count for count in applied] == [0, 1, 2, 2, 3] and tables() == ["b", "d"]
+
+    frame(spark, SCHEMAS["documents"], []).write.mode("overwrite").parquet(table_path(folder, "documents"))
+    assert run(spark, folder, output_dir).isEmpty()
+
+
 def test_an_empty_corpus(spark, folder):
     frame(spark, SCHEMAS["documents"], []).write.mode("overwrite").parquet(table_path(folder, "documents"))
     assert rows_of(run(spark, folder)) == []
