@@ -84,7 +84,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
     chosen = bounded_sample(known, "doc_id", max_examples).toArrow()
     examples = docs.select("doc_id", "text").join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
     encoded = _without_copies(examples).mapInArrow(encode, "doc_id bigint, toxic boolean, slots binary, values binary")
-    slots, features, targets = _training_rows(encoded.toArrow())
+    features, targets = _training_rows(encoded.toArrow())
+    pa.default_memory_pool().release_unused()
+    slots, features = _over_used_slots(features)
     used, machine = fit_factorization_machine(features, targets, len(slots))
     return ToxicityModel(slots[used], machine)
 
@@ -134,18 +136,25 @@ def densities(rows: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> Spa
     return SparseRows(bounds_of(np.bincount(cells >> 32, minlength=len(lengths))), cells.astype(np.int32), values)
 
 
-def _training_rows(examples: pa.Table) -> tuple[np.ndarray, SparseRows, np.ndarray]:
-    """The slots that occur, and the examples in order of their ids as rows over just those, with their labels."""
+def _training_rows(examples: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    """The examples in order of their ids, and their labels. Each is copied just once, straight to its place."""
     order = pc.sort_indices(examples, [(name, "ascending") for name in examples.column_names]).to_numpy()
     bounds = bounds_of(pc.binary_length(examples["slots"]).to_numpy()[order] // np.int32().itemsize)
-    columns, values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
-    seen = np.zeros(1 << TABLE_BITS, bool)
+    columns, values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float16)
     for place, own_slots, own_values in zip(np.argsort(order), examples["slots"], examples["values"]):
         entries = slice(bounds[place], bounds[place + 1])
         columns[entries] = np.frombuffer(own_slots.as_buffer(), np.int32)
         values[entries] = np.frombuffer(own_values.as_buffer(), np.float16)
-        seen[columns[entries]] = True
-    numbers = np.cumsum(seen, dtype=np.int32)
-    for part in np.array_split(columns, 64):
-        part[:] = numbers[part] - 1
-    return np.flatnonzero(seen), SparseRows(bounds, columns, values), examples["toxic"].to_numpy()[order].astype(float)
+    return SparseRows(bounds, columns, values), examples["toxic"].to_numpy()[order].astype(float)
+
+
+def _over_used_slots(features: SparseRows) -> tuple[np.ndarray, SparseRows]:
+    """The slots that occur, and the rows with their columns renumbered, in place, to count only those."""
+    used, parts = np.zeros(1 << TABLE_BITS, bool), np.array_split(features.columns, 64)
+    for part in parts:
+        used[part] = True
+    slots, numbers = np.flatnonzero(used), np.zeros(len(used), np.int32)
+    numbers[slots] = np.arange(len(slots))
+    for part in parts:
+        part[:] = numbers[part]
+    return slots, features._replace(values=features.values.astype(np.float32))
