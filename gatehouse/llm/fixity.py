@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatehouse.llm.warc import PagedFile, Record, split_records
-from gatehouse.sources.storage import arrow_uri, qualified, stage
+from gatehouse.session import session_settings
+from gatehouse.sources.storage import arrow_uri, discard, qualified, stage
 
 # From the lowest nodes to the root, each level's ranges are two to this power bytes wide.
 RANGE_BITS = (16, 21, 26, 63)
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LEAVES_PER_BATCH = 10_000
 _LEAF = pa.schema(
     {
@@ -109,7 +111,11 @@ def audit_folders(spark: SparkSession, folders: Mapping[str, str], split_bytes:
     reaches = found.groupBy("replica", "file", "split").agg(F.max(end).alias("reach"))
     covered = reaches.select("replica", "file", "split", F.zeroifnull(F.max("reach").over(earlier)).alias("covered"))
     leaves = found.join(covered, ["replica", "file", "split"]).where(end > F.col("covered")).select(_LEAF.names)
-    return _compare_trees(stage(leaves), list(folders))
+    # Every step from here ends in a stored table, after which its shuffle is never read again.
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        leaves = stage(leaves)
+        discard(found)
+        return _compare_trees(leaves, list(folders))
 
 
 def _compare_trees(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
