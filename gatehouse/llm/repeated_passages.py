@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.arrays import binary_rows, binary_values, run_heads, scramble, text_batches
+from gatehouse.llm.arrays import run_heads, text_batches
+from gatehouse.llm.packets import FAN_OUT, Fields, Router, by_bucket, unpack
 from gatehouse.llm.words import hash_windows, hash_words, split_words
 from gatehouse.session import session_settings
 from gatehouse.sources.storage import stage
@@ -29,24 +30,23 @@ _AUTOMATON_BYTES = 1 << 20
 _WINDOWS_PER_PASSAGE = 512
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# Windows and links are shuffled in packets: one row for each destination, with a binary array for each field.
+# Windows and links are shuffled in packets.
 _WINDOW = {"fingerprint": "<u8", "doc": "<i8", "place": "<i4"}
 _LINK = {"copy": "<i8", "owner": "<i8", "shift": "<i4", "start": "<i4"}
-_PACKET = "key bigint, " + ", ".join(f"{field} binary" for field in _WINDOW | _LINK)
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
 
-Fields = dict[str, np.ndarray]
 
-
-def remove_repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Remove each word inside ``window`` consecutive words that also stand in a document with a smaller ``doc_id``.
 
     Returns one row for each input row: ``doc_id``, ``text`` (the kept words, joined by one space), ``n_words``,
     ``n_removed``, and the ``removed`` spans as word positions from 0, end excluded. Words are runs of anything but
-    ASCII white space, and are compared unchanged. ``shard_bytes`` is how much text a task handles at once, and has no
-    effect on the result.
+    ASCII white space, and are compared unchanged. ``shard_bytes`` is how much text a task handles at once, and so sets
+    the number of tasks. With over ``fan_out`` shards, windows are shuffled in two hops. Neither affects the result.
 
     A null or empty text has no words, and a long one is read whole. A row without an id neither loses words nor takes
     them from others. An id must stand for one text: repeated rows get the same answer and are not earlier than each
@@ -55,51 +55,51 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(total_bytes // shard_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = max(total_bytes // shard_bytes + 1, spark.sparkContext.defaultParallelism)
+    router = Router((_WINDOW, _LINK), shards, fan_out)
     with session_settings(spark, _FREE_SHUFFLE_FILES):
-        recurring = stage(_recurring_passages(docs.dropna(subset="doc_id"), window, shards, shard_bytes))
+        recurring = stage(_recurring_passages(docs.dropna(subset="doc_id"), window, router, shard_bytes))
 
     def shard_of(*columns):
-        return F.pmod(F.xxhash64(*columns), F.lit(shards))
+        return F.pmod(F.xxhash64(*columns), F.lit(shards)).cast("int")
+
+    def by_shard(rows):
+        return by_bucket(rows, "shard", shards)
 
     def sharded_docs():
         without_id = F.when(F.col("doc_id").isNull(), F.col("text"))
-        return docs.toDF("doc_id", "text").withColumn("shard", shard_of("doc_id", without_id)).groupBy("shard")
+        return by_shard(docs.toDF("doc_id", "text").withColumn("shard", shard_of("doc_id", without_id)))
 
     # A passage is cut out once, however many shards want it, and the join that hands it out can be split.
     wanted = recurring.select("owner", "start", "length", shard_of("copy").alias("shard")).distinct()
     places = recurring.select("owner", "start", "length").distinct().withColumn("shard", shard_of("owner"))
     passages = (
         sharded_docs()
-        .cogroup(places.groupBy("shard"))
+        .cogroup(by_shard(places))
         .applyInArrow(_cut_passages, "owner bigint, start int, length int, passage binary")
     )
     patterns = wanted.join(passages, ["owner", "start", "length"]).select("shard", "owner", "passage")
-    return sharded_docs().cogroup(patterns.groupBy("shard")).applyInArrow(_clean_shard, _RESULT)
+    return sharded_docs().cogroup(by_shard(patterns)).applyInArrow(_clean_shard, _RESULT)
 
 
-def _recurring_passages(docs: DataFrame, window: int, buckets: int, batch_bytes: int) -> DataFrame:
+def _recurring_passages(docs: DataFrame, window: int, router: Router, batch_bytes: int) -> DataFrame:
     """Rows saying that document ``copy`` holds the ``length`` words from ``start`` of the earlier ``owner``."""
 
     def link_bucket(packets: pa.Table) -> pa.Table:
-        found, _ = _link_to_earliest(_unpack(packets, _WINDOW))
-        links = {field: np.concatenate([found[field], sent]) for field, sent in _unpack(packets, _LINK).items()}
-        return pa.Table.from_batches([_pack(links, links["copy"], buckets)])
+        found, _ = _link_to_earliest(unpack(packets, _WINDOW))
+        links = {field: np.concatenate([found[field], sent]) for field, sent in unpack(packets, _LINK).items()}
+        return pa.Table.from_batches([router.pack(links, links["copy"])])
 
     def merge_links(packets: pa.Table) -> pa.Table:
-        return _merge_links(_unpack(packets, _LINK), window)
-
-    return (
-        docs.mapInArrow(partial(_window_packets, window=window, buckets=buckets, batch_bytes=batch_bytes), _PACKET)
-        .groupBy("key")
-        .applyInArrow(link_bucket, _PACKET)
-        .groupBy("key")
-        .applyInArrow(merge_links, "copy bigint, owner bigint, start int, length int")
-    )
+        return _merge_links(unpack(packets, _LINK), window)
+
+    fingerprint = partial(_window_packets, window=window, router=router, batch_bytes=batch_bytes)
+    linked = router.deliver(docs.mapInArrow(fingerprint, router.schema), link_bucket, router.schema)
+    return router.deliver(linked, merge_links, "copy bigint, owner bigint, start int, length int")
 
 
 def _window_packets(
-    batches: Iterable[pa.RecordBatch], window: int, buckets: int, batch_bytes: int
+    batches: Iterable[pa.RecordBatch], window: int, router: Router, batch_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Link what repeats inside a batch at once, so that even the commonest window leaves it from one document only."""
     for batch in text_batches(batches, batch_bytes):
@@ -111,8 +111,8 @@ def _window_packets(
         # Routing by a second hash keeps the chance of a collision inside a bucket the same for any corpus size.
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
         first = (words.bounds[row] + place)[earliest]
-        yield _pack(_take(windows, earliest), sums[first + window] - sums[first], buckets)
-        yield _pack(links, links["copy"], buckets)
+        yield router.pack(_take(windows, earliest), sums[first + window] - sums[first])
+        yield router.pack(links, links["copy"])
 
 
 def _link_to_earliest(windows: Fields) -> tuple[Fields, np.ndarray]:
@@ -146,23 +146,6 @@ def _take(fields: Fields, rows: np.ndarray) -> Fields:
     return {field: values[rows] for field, values in fields.items()}
 
 
-def _pack(fields: Fields, route: np.ndarray, buckets: int) -> pa.RecordBatch:
-    keys = (scramble(route) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(run_heads(keys[order]))
-    packets = {"key": keys[order[firsts]].astype(np.int64)}
-    for field, dtype in (_WINDOW | _LINK).items():
-        if field in fields:
-            packets[field] = binary_rows(fields[field].astype(dtype, copy=False)[order], np.append(firsts, len(order)))
-        else:
-            packets[field] = pa.nulls(len(firsts), pa.binary())
-    return pa.record_batch(packets)
-
-
-def _unpack(packets: pa.Table, layout: dict[str, str]) -> Fields:
-    return {field: binary_values(packets[field], dtype) for field, dtype in layout.items()}
-
-
 def _encoded_texts(docs: pa.Table) -> Iterator[tuple[int | None, bytes]]:
     return zip(docs["doc_id"].to_pylist(), docs["text"].cast(pa.large_binary()).fill_null(b"").to_pylist())
 

@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
 from gatehouse.llm.queries import repeated_passage_removals
 from gatehouse.llm.repeated_passages import remove_repeated_passages
 from gatehouse.llm.tables import read_corpus
+from gatehouse.sources.storage import stage
 from tests.builders import rows_of
 from tests.llm.corpus import documents, prose, text, words_of
 
@@ -52,6 +54,24 @@ def test_tangled_repeats_in_any_number_of_shards(spark, shard_bytes):
     assert_like_brute_force(spark, rows, 6, shard_bytes=shard_bytes)
 
 
+def test_tangled_repeats_shuffled_in_two_hops(spark):
+    rows = [(doc_id, " ".join(prose(doc_id, doc_id % 60, vocabulary=4))) for doc_id in range(-70, 70)]
+    assert_like_brute_force(spark, [*rows, (99, None), (None, rows[0][1])], 6, shard_bytes=1000, fan_out=2)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_are_shuffled_once_and_tasks_follow_their_size(spark):
+    rows = [(doc_id, text(doc_id % 50, 40)) for doc_id in range(200)]
+    shards = spark.sparkContext.defaultParallelism + 3
+    shard_bytes = sum(len(value.encode()) for _, value in rows) // shards + 1
+    cleaned = remove_repeated_passages(stage(documents(spark, rows)), shard_bytes=shard_bytes)
+    assert sum(row.n_removed for row in cleaned.collect()) == 150 * 40
+    final_plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", final_plan)
+    assert "hashpartitioning(shard" not in final_plan
+    assert cleaned.rdd.getNumPartitions() == shards
+
+
 def test_nulls_repeated_rows_and_texts_longer_than_an_automaton(spark):
     long, shared = text(1, 200_000), text(2, 13)
     rows = [(1, None), (2, ""), (3, " \n"), (None, shared), (4, shared), (4, shared), (5, shared), (5, shared)]
