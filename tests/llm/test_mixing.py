@@ -1,6 +1,9 @@
 """Sharing a budget among sources, and laying out the mix."""
 
+import random
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +18,58 @@ SCHEMA = "doc_id bigint, source string, size bigint"
 TEXTS = "doc_id bigint, text string, source string"
 
 
+def reshared(sizes, weights, budget, max_epochs):
+    """Share exactly, fill the sources that are over, and start again."""
+    full = {}
+    while rest := sizes.keys() - full.keys():
+        unit = Fraction(budget - sum(full.values()), sum(weights[source] for source in rest))
+        shares = {source: unit * weights[source] for source in rest}
+        over = {source: max_epochs * sizes[source] for source in rest if shares[source] > max_epochs * sizes[source]}
+        if not over:
+            return full | shares
+        full |= over
+    return full
+
+
+def token_by_token(readings, targets, block_tokens):
+    """The pieces of a mix, from ``readings`` of source, epoch, id and size in their shuffled order."""
+    blocks = {}
+    for source, target in targets.items():
+        own = [reading for reading in readings if reading[0] == source]
+        tokens = [(source, epoch, doc_id, place) for _, epoch, doc_id, size in own for place in range(size)][:target]
+        blocks[source] = [tokens[start : start + block_tokens] for start in range(0, target, block_tokens)]
+    owners = [source for source in blocks for _ in blocks[source]]
+    fibonacci = [1, 1]
+    while fibonacci[-1] < len(owners):
+        fibonacci.append(sum(fibonacci[-2:]))
+    *_, stride, slots = fibonacci
+    for slot in range(slots):
+        *_, source = (owner for at, owner in enumerate(owners) if at * slots // len(owners) <= slot * stride % slots)
+        block = blocks[source].pop(0) if blocks[source] else []
+        for _, piece in groupby(enumerate(block), key=lambda token: token[1][:3]):
+            (offset, first), *others = piece
+            yield slot, offset, *first, 1 + len(others)
+
+
+def test_targets_equal_resharing_step_by_step():
+    generator = random.Random(1)
+    for _ in range(500):
+        sizes = {source: generator.choice([0, 1, 10, 10, 35, 900]) for source in "abcdef"[: generator.randint(1, 6)]}
+        weights, budget = {source: generator.choice([5, 2, 1]) for source in sizes}, generator.randrange(2000)
+        expected = {source: float(share) for source, share in reshared(sizes, weights, budget, 2).items()}
+        assert share_budget(sizes, weights, budget, 2) == pytest.approx(expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("block_tokens", [7, 64])
+def test_the_mix_equals_dealing_it_token_by_token(spark, block_tokens):
+    rows = [(number, ["a", "a", "b", None][number % 4], number * 37 % 90) for number in range(120)]
+    docs, targets = frame(spark, SCHEMA, rows), {"a": 4001, "b": 448, None: 1500}
+    shuffled = docs.withColumn("epoch", F.explode(F.lit([0, 1]))).orderBy("epoch", F.expr("xxhash64(doc_id, epoch, 3)"))
+    expected = token_by_token(shuffled.select("source", "epoch", "doc_id", "size").collect(), targets, block_tokens)
+    assert rows_of(mix_sources(docs, targets, block_tokens, seed=3)) == list(expected)
+
+
 def test_the_excess_of_full_sources_is_shared_again_until_none_is_over():
     sizes, weights = {"a": 10, "b": 40, None: 200, "unweighted": 5}, {"a": 5, "b": 2, None: 1}
     assert share_budget(sizes, weights, 24, 2) == {"a": 15, "b": 6, None: 3, "unweighted": 0}
@@ -95,6 +150,12 @@ def test_weights_go_by_code_point_with_null_last(spark):
     ]
 
 
+def test_rows_with_one_id_and_source_are_reported_together(spark):
+    rows = [(1, "x y", "a"), (1, "x y", "a"), (None, "x", "a"), (None, "x y z", "a"), (None, "x " * 100, "b")]
+    taken = words_taken(frame(spark, TEXTS, rows))
+    assert rows_of(taken, "doc_id", "size", "taken") == [(None, 4, 8), (None, 100, 146), (1, 4, 8)]
+
+
 def test_an_empty_table(spark):
     assert rows_of(mix_sources(frame(spark, SCHEMA, []), {"a": 5})) == []
     assert rows_of(mix_documents(frame(spark, TEXTS, []), dict)) == []
