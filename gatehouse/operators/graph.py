@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.skew import lookup
-from gatehouse.sources.storage import stage
+from gatehouse.sources.storage import discard, leaves_only_result, stage
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,14 +27,18 @@ ROWS_PER_TASK = 1_000_000
 
 def connected_components(members: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label every node that has a neighbour with its ``component``, which is one of the nodes in it."""
-    return components_of_edges(_star_edges(members), rows_per_task)
+    edges = _star_edges(members)
+    components = components_of_edges(edges, rows_per_task)
+    discard(edges)
+    return components
 
 
+@leaves_only_result
 def _star_edges(members: DataFrame) -> DataFrame:
     """An edge from each member of a shared link to its smallest member."""
     hubs = members.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("last"))
     shared = hubs.where(F.col("other") != F.col("last")).select("link", "other")
-    return stage(lookup(members, shared, ["link"], "inner").select("node", "other"))
+    return lookup(members, shared, ["link"], "inner").select("node", "other")
 
 
 def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -43,9 +47,9 @@ def components_of_edges(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     In each pass, tasks merge the nodes that their own share of the edges connects, and the edges
     left between the merged nodes go to the next pass. A node's edges travel together, and the
     survivor of a merge is chosen by a fresh hash, so a pass removes a constant share of the nodes.
-    The number of passes is logarithmic even for one long chain.
+    The number of passes is logarithmic even for one long chain. Only the labels stay in scratch space.
     """
-    return reduce(_hand_down, reversed(_merge_in_passes(edges, rows_per_task))).drop("place")
+    return reduce(_hand_down, reversed(_merge_in_passes(edges, rows_per_task))).select("node", "component")
 
 
 def _merge_in_passes(edges: DataFrame, rows_per_task: int) -> list[DataFrame]:
@@ -53,23 +57,36 @@ def _merge_in_passes(edges: DataFrame, rows_per_task: int) -> list[DataFrame]:
     parents_by_pass = []
     for number in count():
         merged = stage(_merge_within_tasks(edges, number, rows_per_task))
+        # The first pass reads the caller's edges.
+        if number > 0:
+            discard(edges)
         first = F.min(F.struct(F.col("root").alias("component"), "place")).alias("first")
         parents = merged.groupBy("node").agg(first, F.max("root").alias("last"))
         parents = stage(parents.select("node", "first.*", "last"))
-        parents_by_pass.append(parents.drop("last"))
+        parents_by_pass.append(parents)
         split = parents.where(F.col("component") != F.col("last"))
         if split.isEmpty():
+            discard(merged)
             return parents_by_pass
-        joined = lookup(merged, split, ["node"], "inner")
-        edges = stage(joined.select(F.col("root").alias("node"), F.col("component").alias("other")).distinct())
+        edges = _edges_between_roots(merged, split)
+        discard(merged)
 
 
+@leaves_only_result
+def _edges_between_roots(merged: DataFrame, split: DataFrame) -> DataFrame:
+    """Connect the roots that different tasks gave to one node."""
+    joined = lookup(merged, split, ["node"], "inner")
+    return joined.select(F.col("root").alias("node"), F.col("component").alias("other")).distinct()
+
+
+@leaves_only_result
 def _hand_down(labels: DataFrame, parents: DataFrame) -> DataFrame:
-    """Give the nodes of an earlier pass the labels that their parents got in later ones."""
+    """Give the nodes of an earlier pass the labels that their parents got in later ones. This uses both tables up."""
     later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-    return stage(
-        lookup(parents, later, ["component"]).select("node", F.coalesce("final", "component").alias("component"))
-    )
+    found = lookup(parents.select("node", "component"), later, ["component"])
+    handed_down = stage(found.select("node", F.coalesce("final", "component").alias("component")))
+    discard(labels, parents)
+    return handed_down
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int, rows_per_task: int) -> DataFrame:
@@ -123,6 +140,7 @@ def _roots(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "root": nodes[root], "place": np.argsort(order)})
 
 
+@leaves_only_result
 def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """For each ``node`` that can reach one of ``sources``: the fewest ``hops``, and the smallest such ``source``.
 
@@ -130,7 +148,7 @@ def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int =
     spread distances through whole shares, and only the labels of vertices on a border between shares are exchanged.
     So a path costs a pass for each border that it crosses, however many hops lie between.
     """
-    shares = stage(_cut_into_shares(members, rows_per_task))
+    shares = _cut_into_shares(members, rows_per_task)
     seeds = stage(sources.select(_vertex("node"), F.lit(0), "node").toDF("vertex", "steps", "source"))
     homes = shares.select("share", F.explode(F.array("node", "link")).alias("vertex")).distinct()
     borders = stage(homes.groupBy("vertex").count().where(F.col("count") > 1).select("vertex"))
@@ -149,7 +167,8 @@ def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int =
     while not (borders.isEmpty() or improved.isEmpty()):
         active = stage(entrances.join(improved, "vertex", "left_semi").select("share").distinct())
         found = spread(shares.join(active, "share", "left_semi"), labels).join(borders, "vertex", "left_semi")
-        labels = stage(best_of(labels, found))
+        outdated, labels = labels, stage(best_of(labels, found))
+        discard(outdated, active)
         improved = labels.where("improved")
     nodes = best_of(labels, spread(shares, labels)).where(F.col("vertex").startswith("n"))
     node = F.substr("vertex", F.lit(2)).cast(sources.schema["node"].dataType)
@@ -161,6 +180,7 @@ def _vertex(end: str) -> Column:
     return F.concat(F.lit(end[0]), F.col(end).cast("string")).alias(end)
 
 
+@leaves_only_result
 def _cut_into_shares(members: DataFrame, rows_per_task: int) -> DataFrame:
     """Sort nodes by the chain of merges that made their component, which keeps each merged piece in one stretch."""
     last, *earlier = reversed(_merge_in_passes(_star_edges(members), rows_per_task))

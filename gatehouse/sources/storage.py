@@ -3,7 +3,11 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import closing
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +17,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STAGED_BY_JOB: ContextVar[list[DataFrame]] = ContextVar("staged_by_job")
+
+Arguments = ParamSpec("Arguments")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -103,11 +110,12 @@ def pin(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame) -> DataFrame:
     """Like ``pin``, but as a scratch table, so that later joins are planned from its true size.
 
-    The table is removed by ``discard``, or else when the application ends.
+    The table is removed by ``discard`` or ``leaves_only_result``, or else when the application ends.
     """
     table, folder = store(df, shared_folder(df.sparkSession), "stage")
     file_system, location = _locate(df.sparkSession, folder)
     file_system.deleteOnExit(location)
+    _STAGED_BY_JOB.get([]).append(table)
     return table
 
 
@@ -120,8 +128,33 @@ def store(df: DataFrame, parent: str, label: str) -> tuple[DataFrame, str]:
     return table, folder
 
 
-def discard(table: DataFrame) -> None:
-    """Remove a table that ``stage`` or ``store`` returned in this run. Any other DataFrame is left alone."""
-    if folder := _OWN_FOLDERS.pop(table, None):
-        file_system, location = _locate(table.sparkSession, folder)
-        file_system.delete(location, True)
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` or ``store`` returned in this run. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _OWN_FOLDERS.pop(table, None):
+            file_system, location = _locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+
+
+def leaves_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job stage its result and remove every other table that it staged, also when it fails.
+
+    Tables that its caller or another thread staged are left alone. Such jobs may call each other.
+    """
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        staged_by_caller, staged = _STAGED_BY_JOB.get([]), []
+        scope = _STAGED_BY_JOB.set(staged)
+        try:
+            result = job(*args, **kwargs)
+            if result not in staged:
+                result = stage(result)
+            staged.remove(result)
+            staged_by_caller.append(result)
+            return result
+        finally:
+            _STAGED_BY_JOB.reset(scope)
+            discard(*staged)
+
+    return run

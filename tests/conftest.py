@@ -5,6 +5,7 @@ import pytest
 
 from gatehouse.cli import COMMANDS
 from gatehouse.session import build_session, session_settings
+from gatehouse.sources import storage
 from tests.awkward import write_awkward_tables
 from tests.builders import land, rows_of
 from tests.settings import AS_IF_LARGE, FAR_FROM_UTC
@@ -67,6 +68,13 @@ def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def scratch_tables(tmp_path, monkeypatch):
+    """Stage the test's tables in a folder that no other application shares, and count those that are there."""
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(tmp_path))
+    return lambda: len(list(tmp_path.glob("stage-*")))
+
+
 @pytest.fixture
 def report(spark, input_dir):
     """Run a command on some tables, with every row of a log delivered twice, and give its sorted rows."""

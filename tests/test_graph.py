@@ -8,8 +8,9 @@ from itertools import combinations
 import pytest
 
 from gatehouse.operators import graph
-from gatehouse.operators.graph import connected_components, nearest_sources
+from gatehouse.operators.graph import components_of_edges, connected_components, nearest_sources
 from gatehouse.operators.similarity import similar_pairs
+from gatehouse.sources.storage import stage
 from tests.builders import frame, rows_of
 
 
@@ -40,7 +41,7 @@ def distances_from(start: int, memberships) -> dict[int, int]:
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_components_across_tasks(spark, memberships):
+def test_components_across_tasks(spark, memberships, scratch_tables):
     components = defaultdict(set)
     members = frame(spark, "node bigint, link string", memberships)
     for node, label in rows_of(connected_components(members, rows_per_task=200)):
@@ -48,6 +49,17 @@ def test_components_across_tasks(spark, memberships):
     assert all(nodes == set(distances_from(label, memberships)) for label, nodes in components.items())
     unlabelled = {node for node, _ in memberships}.difference(*components.values())
     assert all(len(distances_from(node, memberships)) == 1 for node in unlabelled)
+    assert scratch_tables() == 1
+
+
+def test_passes_free_their_own_tables_and_not_their_input(spark, scratch_tables):
+    edges = stage(spark.range(60).selectExpr("id AS node", "id + 1 AS other"))
+    assert components_of_edges(edges, rows_per_task=30).select("component").distinct().count() == 1
+    assert edges.count() == 60 and scratch_tables() == 2
+
+    members = frame(spark, "node bigint, link string", chain(list(range(30)), "link"))
+    distances = nearest_sources(members, frame(spark, "node bigint", [(0,)]), rows_per_task=30)
+    assert rows_of(distances) == [(node, node, 0) for node in range(30)] and scratch_tables() == 3
 
 
 @pytest.mark.parametrize(

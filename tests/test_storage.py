@@ -16,7 +16,7 @@ from gatehouse.sources.sinks import (
     replace_table,
     side_by_side,
 )
-from gatehouse.sources.storage import discard, shared_folder, stage, store
+from gatehouse.sources.storage import discard, leaves_only_result, shared_folder, stage, store
 from gatehouse.sources.versioned import VersionedTable
 from tests.builders import at, frame, rows_of
 
@@ -101,3 +101,30 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_nested_jobs_leave_their_result_and_the_tables_of_their_caller(spark, scratch_tables):
+    @leaves_only_result
+    def doubled(numbers):
+        return stage(numbers).selectExpr("2 * id AS id")
+
+    @leaves_only_result
+    def quadrupled(numbers):
+        return doubled(doubled(numbers))
+
+    numbers = stage(spark.range(3))
+    result = quadrupled(numbers)
+    assert rows_of(result) == [(0,), (4,), (8,)] and scratch_tables() == 2
+    discard(result, leaves_only_result(lambda given: given)(numbers))
+    assert rows_of(numbers) == [(0,), (1,), (2,)] and scratch_tables() == 1
+
+
+def test_a_failed_job_leaves_no_scratch_table(spark, scratch_tables):
+    @leaves_only_result
+    def stopped():
+        stage(spark.range(3))
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        stopped()
+    assert scratch_tables() == 0
