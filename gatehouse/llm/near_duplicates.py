@@ -25,7 +25,7 @@ from gatehouse.llm.bloom import thin_to
 from gatehouse.llm.shingles import PARITY_WORDS, deep_paths, minhash_sketches, shingle_sets
 from gatehouse.operators.graph import components_of_edges
 from gatehouse.operators.skew import lookup, salt_hot_keys
-from gatehouse.sources.storage import stage
+from gatehouse.sources.storage import discard, leaves_only_result, stage
 
 MIN_DEPTH = 4
 MAX_DEPTH = 10
@@ -37,6 +37,7 @@ _DEPTH_STEP = 8
 _MEETINGS_PER_TREE = 16
 
 
+@leaves_only_result
 def group_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = 1e-6
 ) -> DataFrame:
@@ -49,6 +50,7 @@ def group_near_duplicates(
     A text of fewer than ``shingle_words`` words is one shingle, and a long one is read whole. A null or empty text is
     linked with nothing and is kept. So is a row without an id, whose component is null. An id must stand for one text:
     repeated rows get the same answer. Other columns are ignored, and an empty table gives an empty result.
+    Sketches and shingle sets are removed from scratch space before this returns.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -69,7 +71,9 @@ def group_near_duplicates(
     crowded = stage(neighbours.where("crowded").select("node").distinct())
     crowd = thin_to(sets, "node", crowded).join(crowded, "node", "left_semi").dropDuplicates(["node"])
     crowd = stage(crowd.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    discard(neighbours, sets, crowded)
     late_links = _confirm(_pairs_across_components(crowd, similarity, miss_rate), crowd, similarity)
+    discard(crowd)
     if not late_links.isEmpty():
         groups = components_of_edges(late_links.unionByName(groups.withColumnRenamed("component", "other")))
 
@@ -162,13 +166,14 @@ def _candidates(neighbours: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_result
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs whose full sets are similar enough. One ``other`` may be in a large share of the pairs."""
     sets = sets.select("node", "shingles").dropDuplicates(["node"])
     theirs = sets.select(F.col("node").alias("other"), F.col("shingles").alias("their_shingles"))
     pairs, theirs, on = salt_hot_keys(stage(pairs), theirs, ["other"], spread_by=["node"])
     common = F.size(F.array_intersect("shingles", "their_shingles")).cast("bigint")
-    return stage(
+    return (
         pairs.join(sets, "node")
         .join(theirs, on)
         .where(_largest_total(common, similarity) >= F.size("shingles") + F.size("their_shingles"))
@@ -192,6 +197,7 @@ def _pairs_across_components(crowd: DataFrame, similarity: Fraction, miss_rate:
     for depth in count(MIN_DEPTH + _DEPTH_STEP, _DEPTH_STEP):
         trees = _trees_needed(float(similarity), depth, miss_rate)
         viable = _contested(postings, crowd, trees * _MEETINGS_PER_TREE)
+        discard(postings)
         found.append(_plausible(_meetings(viable), similarity))
         dense = viable.where("dense")
         if not dense.agg(F.min("component") < F.max("component")).first()[0]:
@@ -202,6 +208,7 @@ def _pairs_across_components(crowd: DataFrame, similarity: Fraction, miss_rate:
         postings = stage(paths.withColumn("reach", largest_partner))
 
 
+@leaves_only_result
 def _rare_shingles(crowd: DataFrame, similarity: Fraction) -> DataFrame:
     """Keys of which any two linked sets share one, by prefix and position filtering (Xiao et al., 2008).
 
@@ -211,7 +218,7 @@ def _rare_shingles(crowd: DataFrame, similarity: Fraction) -> DataFrame:
     held = crowd.select("node", "component", "size", F.explode("shingles").alias("key"))
     common = stage(held.groupBy("key").count().where(F.col("count") > 1))
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("key")))
-    return stage(
+    return (
         lookup(held, common, ["key"], "inner")
         .withColumn("reach", _largest_total(remaining.cast("bigint"), similarity) - F.col("size"))
         .where(F.col("reach") * similarity.denominator >= F.col("size") * similarity.numerator)
@@ -219,6 +226,7 @@ def _rare_shingles(crowd: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
+@leaves_only_result
 def _contested(postings: DataFrame, crowd: DataFrame, max_meetings: int) -> DataFrame:
     """The postings of keys that several components have, with each key's ``leader``, and who is ``dense``."""
     # The smaller set of a pair reaches its own size. Pairs inside the leading component of a key are never formed.
@@ -232,7 +240,7 @@ def _contested(postings: DataFrame, crowd: DataFrame, max_meetings: int) -> Data
     leader = F.col("top.component")
     meetings = F.col("n") - F.when(F.col("component") == leader, F.col("top.n")).otherwise(0)
     dense = F.sum(meetings).over(Window.partitionBy("node")) > max_meetings
-    return stage(
+    return (
         lookup(postings, contested, ["key"], "inner")
         .where(F.col("reach") >= F.col("least"))
         .select(*postings.columns, leader.alias("leader"), dense.alias("dense"))

@@ -61,12 +61,19 @@ def filled_forms(count: int) -> list[tuple[int, str]]:
     return rows
 
 
-def test_filled_in_forms_lose_no_link_and_meet_few_others(spark, monkeypatch):
+@pytest.fixture
+def met(monkeypatch) -> list[int]:
+    """How many rows each search among crowded documents has joined."""
     met, plausible = [], near_duplicates._plausible
     monkeypatch.setattr(near_duplicates, "_plausible", lambda *given: met.append(given[0].count()) or plausible(*given))
+    return met
+
+
+def test_filled_in_forms_lose_no_link_and_meet_few_others(spark, met, scratch_tables):
     rows = filled_forms(1500)
     assert rows_of(group_near_duplicates(documents(spark, rows), 0.85)) == brute_force(rows, 85)
     assert len(met) > 1 and sum(met) < 100 * len(rows)
+    assert scratch_tables() == 1
 
 
 def test_the_threshold_itself_and_odd_rows(spark):
