@@ -6,7 +6,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.skew import lookup
+from gatehouse.operators.skew import lookup, salt_hot_keys
 from gatehouse.sources.storage import pin
 
 # With more segments, compared names share more of their text, and each has more signatures.
@@ -21,7 +21,8 @@ def similar_pairs(people: DataFrame, block: Sequence[str], max_distance: int) ->
     Equal names are searched once. Names are cut into segments, and two are compared only when they
     agree outside ``max_distance`` of those, as every true match does. That is two thirds of their
     text, so a common forename is not enough, and a name has as many signatures however long it is.
-    The work then follows the number of near matches and not the square of the block.
+    The work then follows the number of near matches and not the square of the block. Where many
+    names do share that much, their comparisons are spread over several tasks.
     """
     people = pin(people.select(F.struct(*block).alias("block"), "name", "id"))
     names = people.groupBy("block", "name").agg(F.count("*").alias("bearers"))
@@ -64,9 +65,10 @@ def _near_names(names: DataFrame, max_distance: int) -> DataFrame:
         cuts = rivals.withColumn("blanks", F.explode(F.lit(choices))).withColumn("growth", F.explode(F.lit(tried)))
         return cuts.select("block", F.col("name").alias(alias), F.xxhash64(length, "blanks", rest).alias("signature"))
 
+    longer, shorter = signatures(growths, "name"), signatures([[0] * max_distance], "other")
+    longer, shorter, on = salt_hot_keys(longer, shorter, ["block", "signature"], spread_by=["name"])
     return (
-        signatures(growths, "name")
-        .join(signatures([[0] * max_distance], "other"), ["block", "signature"])
+        longer.join(shorter, on)
         .withColumn("distance", F.levenshtein("name", "other", max_distance))
         .where((F.col("name") != F.col("other")) & (F.col("distance") > 0))
         .select("block", F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other"), "distance")

@@ -4,7 +4,7 @@ import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ _VERSION = "_version"
 # Each part of a bucket is over this many times as large as the next newer one.
 _PART_RATIO = 2
 
+AnyPart = TypeVar("AnyPart")
+
 
 def bucket_count(spark: SparkSession, stored_bytes: int) -> int:
     """Enough buckets to keep each within ``BUCKET_BYTES``, and to give every core one."""
@@ -89,7 +91,7 @@ class BucketedTable:
             return
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
         arriving = _sizes(rows, bucket)
-        folded = {number: _take_small_parts(parts.setdefault(number, []), size) for number, size in arriving.items()}
+        folded = {number: take_small_parts(parts.setdefault(number, []), size) for number, size in arriving.items()}
 
         merged = self._read_parts(folded).unionByName(rows.withColumn(_VERSION, F.lit(version).cast("bigint")))
         merged = merged.withColumn(_BUCKET, bucket).repartitionById(buckets, _BUCKET)
@@ -124,9 +126,9 @@ def _sizes(rows: DataFrame, bucket: Column) -> dict[int, int]:
     return dict(rows.groupBy(bucket).count().collect())
 
 
-def _take_small_parts(stack: list[Part], arriving: int) -> list[Part]:
-    """Remove and return the newest parts of a bucket, as many as are worth merging with the arriving rows."""
-    taken: list[Part] = []
+def take_small_parts(stack: list[AnyPart], arriving: int) -> list[AnyPart]:
+    """Remove and return the newest parts, as many as by their ``rows`` are worth merging with the arriving ones."""
+    taken: list[AnyPart] = []
     while stack and stack[-1].rows <= _PART_RATIO * (arriving + sum(part.rows for part in taken)):
         taken.append(stack.pop())
     return taken

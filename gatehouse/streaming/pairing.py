@@ -4,36 +4,41 @@ A join of two streams stores every reply, and does so in the partition of its re
 flood of replies matters, so here the calls go to the replies, and each task keeps just the best one.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.times import MICROSECOND, logged_late, shifted
 from gatehouse.operators.exchanges import EXCHANGE_COLUMNS, exchange_columns
 from gatehouse.operators.skew import lookup
 from gatehouse.records.exchange import REPLY_TIMEOUT
+from gatehouse.sources.backlog import DONE, DUE, Backlog, Part
 from gatehouse.sources.manifests import read_manifest, write_manifest
-from gatehouse.sources.sinks import read_stored, replace_table, side_by_side
-from gatehouse.sources.storage import empty_table
+from gatehouse.sources.sinks import read_stored, side_by_side
+from gatehouse.sources.storage import discard, stage
 from gatehouse.streaming.runner import write_batch
 from gatehouse.streaming.sightings import bundle, unbundle
 
-# A call has a ``ts``, and the best ``reply`` so far. A reply whose call has not come has only the latter.
+# With more replies than this in one batch, a request's call is looked up at once instead of when it is due.
+FLOOD_REPLIES = 8
+
+# A call has a ``ts``, and the best ``reply`` so far. A reply that has not met its call has only the latter.
 _OPEN_SCHEMA = """
     request_id bigint, operation string, ts timestamp,
-    reply struct<ts: timestamp, reply_id: bigint, upstream_status: int>, settled int"""
+    reply struct<ts: timestamp, reply_id: bigint, upstream_status: int>"""
 _BEFORE_ALL, _AFTER_ALL = -(2**62), 2**62
 _CLOSING_BATCH = -1
 
 
 @dataclass(frozen=True)
 class _Progress:
-    """The last finished batch, which of two folders holds what it left open, and each log's latest ``logged_at``."""
+    """The last finished batch, the parts that hold what it left open, and each log's latest ``logged_at``."""
 
     batch: int = -1
-    side: int | None = None
+    parts: Sequence[Part] = ()
     calls_clock: int = _BEFORE_ALL
     replies_clock: int = _BEFORE_ALL
 
@@ -42,9 +47,10 @@ class _Progress:
 class LiveExchanges:
     """Pairs two logs that advance in order of ``logged_at``, keeping its tables in ``folder``.
 
-    ``open`` has one row for each unsettled call, however many replies it got. A reply that precedes its call waits
-    there too, one for each request and instant, until no call that is on time could claim it. Batches overwrite its two
-    folders in turn, so a replayed batch finds the one that it started from.
+    Unsettled calls wait in the backlog ``open``, which a batch adds to but does not rewrite. A reply waits there too,
+    one for each request and instant, until it meets its call or no call that is on time could claim it. They meet when
+    their parts are merged, or else when they are due. A flood of replies fetches a copy of its call, so that it leaves
+    one row.
     """
 
     spark: SparkSession
@@ -62,75 +68,93 @@ class LiveExchanges:
         before = self._progress()
         if number <= before.batch:
             return
-        calls_clock, replies_clock = batch.agg(
+        size, calls_clock, replies_clock = batch.agg(
+            F.count("*"),
             F.greatest(F.max(F.unix_micros("calls.logged_at")), F.lit(before.calls_clock)),
             F.greatest(F.max(F.unix_micros("replies.logged_at")), F.lit(before.replies_clock)),
         ).first()
-        reason = F.when(logged_late(self.lateness), "logged_late").when(self._is_past("ts", before), "out_of_order")
+        after = replace(before, batch=number, calls_clock=calls_clock, replies_clock=replies_clock)
+        overtaken = F.unix_micros("ts") < self._horizon(before)
+        reason = F.when(logged_late(self.lateness), "logged_late").when(overtaken, "out_of_order")
         calls, replies = (log.withColumn("reason", reason) for log in unbundle(batch))
         set_aside = calls.unionByName(replies, allowMissingColumns=True).where(F.isnotnull("reason"))
 
         reply = F.struct("ts", "reply_id", "upstream_status").alias("reply")
         sent = calls.where(F.isnull("reason")).select("request_id", "operation", "ts")
         heard = replies.where(F.isnull("reason")).select("request_id", reply)
-        waiting = self._open_rows(before)
-        rows = _best_replies(
-            waiting.where(F.isnotnull("ts")).unionByName(sent, allowMissingColumns=True),
-            waiting.where(F.isnull("ts")).select(*heard.columns).union(heard),
-        )
-        after = replace(before, batch=number, calls_clock=calls_clock, replies_clock=replies_clock)
-        side, _ = side_by_side(
+        parts, _ = side_by_side(
             self.spark,
-            lambda: self._settle(rows, after, number),
+            lambda: self._pair(sent, heard, size, after),
             lambda: write_batch(set_aside, f"{self.folder}/too_late", number),
         )
-        self._commit(replace(after, side=side))
+        self._commit(replace(after, parts=parts))
 
     def close(self) -> None:
         """Declare both logs complete, and settle every open call. Rows that land afterwards are out of order."""
         before = self._progress()
         if before.calls_clock != _AFTER_ALL:
             after = replace(before, calls_clock=_AFTER_ALL, replies_clock=_AFTER_ALL)
-            self._commit(replace(after, side=self._settle(self._open_rows(before), after, _CLOSING_BATCH)))
+            waiting = self._backlog.read(before.parts)
+            paired = _best_replies(waiting) if len(before.parts) > 1 else waiting
+            self._commit(replace(after, parts=self._settle(paired, after, _CLOSING_BATCH)))
 
     def open_rows(self) -> DataFrame:
-        """The calls and replies that are waiting."""
-        return self._open_rows(self._progress())
+        """The calls and replies that are waiting, as they are stored."""
+        return self._backlog.read(self._progress().parts)
 
     def settled(self) -> DataFrame:
         """The exchanges that have been emitted."""
-        return read_stored(self.spark, f"{self.folder}/exchanges", _described(self._open_rows(_Progress())).schema)
-
-    def _settle(self, rows: DataFrame, progress: _Progress, number: int) -> int:
-        """Emit the calls that no reply can reach any more, store what still waits, and say on which side."""
-        side = 1 if progress.side == 0 else 0
-        final = F.when(self._is_past(shifted("ts", REPLY_TIMEOUT), progress), 1).otherwise(0)
-        kept = rows.where(F.isnotnull("ts") | ~self._is_past("reply.ts", progress)).withColumn("settled", final)
-        stored = replace_table(kept, f"{self.folder}/open/{side}", ["settled"])
-        write_batch(_described(stored.where(F.col("settled") == 1)), f"{self.folder}/exchanges", number)
-        return side
-
-    def _is_past(self, ts: Column | str, progress: _Progress) -> Column:
-        """Whether every row that is still to come on time lies after this instant."""
-        return F.unix_micros(ts) < min(progress.calls_clock, progress.replies_clock) - self.lateness // MICROSECOND
-
-    def _open_rows(self, progress: _Progress) -> DataFrame:
-        if progress.side is None:
-            return empty_table(self.spark, _OPEN_SCHEMA).drop("settled")
-        stored = read_stored(self.spark, f"{self.folder}/open/{progress.side}", _OPEN_SCHEMA)
-        return stored.where(F.col("settled") == 0).drop("settled")
+        return read_stored(self.spark, f"{self.folder}/exchanges", _described(self._backlog.read([])).schema)
+
+    @property
+    def _backlog(self) -> Backlog:
+        return Backlog(self.spark, f"{self.folder}/open", _OPEN_SCHEMA)
+
+    def _pair(self, sent: DataFrame, heard: DataFrame, size: int, progress: _Progress) -> list[Part]:
+        """Pair a batch with its share of the backlog, settle what is final, and give the parts that stay open."""
+        taken, left = self._backlog.take(progress.parts, size, self._horizon(progress))
+        rows = taken.unionByName(sent, allowMissingColumns=True).unionByName(heard, allowMissingColumns=True)
+        flooded = heard.groupBy("request_id").count().where(F.col("count") > FLOOD_REPLIES).select("request_id")
+        try:
+            if left and not flooded.isEmpty():
+                flooded = stage(flooded)
+                calls = self._backlog.read(left).where(F.isnotnull("ts"))
+                rows = rows.unionByName(lookup(calls, flooded, ["request_id"], "left_semi"))
+            return left + self._settle(_best_replies(rows), progress, progress.batch)
+        finally:
+            discard(flooded)
+
+    def _settle(self, rows: DataFrame, progress: _Progress, number: int) -> list[Part]:
+        """Emit the calls that no reply can reach any more, and store what still waits as a new part, if anything."""
+        horizon, is_call = self._horizon(progress), F.isnotnull("ts")
+        due = F.unix_micros(F.coalesce("ts", "reply.ts"))
+        final = is_call & (due + REPLY_TIMEOUT // MICROSECOND < horizon)
+        kept = rows.where(is_call | (due >= horizon)).withColumns({DUE: due, DONE: final})
+        done, folder = self._backlog.write(kept, progress.parts)
+        parts, _ = side_by_side(
+            self.spark,
+            lambda: self._backlog.parts_in(folder),
+            lambda: write_batch(_described(done), f"{self.folder}/exchanges", number),
+        )
+        return parts
+
+    def _horizon(self, progress: _Progress) -> int:
+        """The microsecond before which no row that is still to come on time can lie."""
+        return min(progress.calls_clock, progress.replies_clock) - self.lateness // MICROSECOND
 
     def _progress(self) -> _Progress:
-        return _Progress(**read_manifest(self.spark, f"{self.folder}/open") or {})
+        stored = _Progress(**read_manifest(self.spark, f"{self.folder}/open") or {})
+        return replace(stored, parts=[Part(*part) for part in stored.parts])
 
     def _commit(self, progress: _Progress) -> None:
         write_manifest(self.spark, f"{self.folder}/open", asdict(progress))
 
 
-def _best_replies(calls: DataFrame, replies: DataFrame) -> DataFrame:
+def _best_replies(rows: DataFrame) -> DataFrame:
     """One row for each call, with its earliest reply in time, and one for each instant of a reply without a call."""
-    timed = lookup(replies, calls.select("request_id", "ts").distinct(), ["request_id"])
     unclaimed = F.isnull("ts")
+    calls, replies = rows.where(~unclaimed), rows.where(unclaimed).select("request_id", "reply")
+    timed = lookup(replies, calls.select("request_id", "ts").distinct(), ["request_id"])
     useful = timed.where(unclaimed | F.col("reply.ts").between(F.col("ts"), shifted("ts", REPLY_TIMEOUT)))
     return (
         calls.unionByName(useful, allowMissingColumns=True)

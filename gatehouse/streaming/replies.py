@@ -29,9 +29,10 @@ def stream_exchanges(
 ) -> DataFrame:
     """Pair live calls with live replies, appending each call once to ``exchanges``, as a timeout if need be.
 
-    A call waits as one row, with only its best reply, and is emitted and forgotten once no reply that is on time can
-    still change it. Rows logged over an hour late go to ``too_late``, as do those that land so far out of order that
-    their hour has been settled. ``close`` declares both logs complete, which emits the last calls.
+    A call is emitted and forgotten once no reply that is on time can still change it. A batch costs what it brings and
+    what it settles, however many calls are waiting. Rows logged over an hour late go to ``too_late``, as do those that
+    land so far out of order that their hour has been settled. ``close`` declares both logs complete, which emits the
+    last calls.
     """
     check_can_close(options, close)
     exchanges = LiveExchanges(spark, output_dir, EXCHANGE_LATENESS)

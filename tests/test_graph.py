@@ -1,6 +1,7 @@
 """Components, distances and near-identical names, against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from functools import cache
 from itertools import combinations
@@ -10,6 +11,8 @@ import pytest
 from gatehouse.operators import graph
 from gatehouse.operators.graph import components_of_edges, connected_components, nearest_sources
 from gatehouse.operators.similarity import similar_pairs
+from gatehouse.operators.skew import SALT
+from gatehouse.session import session_settings
 from gatehouse.sources.storage import stage
 from tests.builders import frame, rows_of
 
@@ -104,6 +107,19 @@ def test_a_crowded_block_of_long_names_with_one_forename(spark):
     assert rows_of(similar_pairs(people, ["area"], 2)) == [(0, 3000, 2), (1, 3001, 1)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_names_that_share_most_of_their_text_are_compared_in_several_tasks(spark, capsys):
+    generator = random.Random(7)
+    endings = ["".join(generator.choices("abcdefgh", k=5)) for _ in range(2000)]
+    rows = [(number, 0, f"robin lee {ending}") for number, ending in enumerate(endings)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = similar_pairs(frame(spark, "id int, area int, name string", rows), ["area"], 1)
+    pairs.explain()
+    assert re.search(rf"hashpartitioning\(.*signature#\d+L, {SALT}", capsys.readouterr().out)
+    distances = ((a, b, sum(map(str.__ne__, endings[a], endings[b]))) for a, b in combinations(range(2000), 2))
+    assert rows_of(pairs) == [pair for pair in distances if pair[2] <= 1]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("max_distance", [1, 2])
 def test_similar_pairs_in_crowded_and_small_blocks(spark, max_distance):
