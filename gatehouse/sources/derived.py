@@ -2,7 +2,7 @@
 
 import hashlib
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from gatehouse.sources.manifests import read_manifest, write_manifest
 from gatehouse.sources.storage import empty_table
 
+# A part that was derived from less input than this is small.
+SMALL_PART_BYTES = 256 << 20
+MAX_SMALL_PARTS = 16
+
 _FILE = "_file"
 # Spark applies a filter on these fields while it lists a table, and never opens the files that fail it.
 _FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
+# The input files behind each stored part.
+Parts = Mapping[str, Sequence[int]]
+
 
 def derive_by_file(
     spark: SparkSession,
@@ -30,38 +37,59 @@ def derive_by_file(
     stored part, so only a file that is new or rewritten is derived, and the rows of one that is gone are left out.
     ``recipe`` must state all else that the result depends on, since another recipe leads to another table.
 
+    Once there are many small parts, their stored rows are copied into one. So are those of a part that has lost most of
+    its files. Readers then open few files and skip few rows, however often input has landed or expired.
+
     Each attempt writes a part of its own, which counts once a manifest names it, so jobs may stop or run side by side.
     Parts that the newest manifest does not name are left for their owner to expire.
     """
-    present = set(_file_ids(spark, source).toArrow()[_FILE].to_pylist())
+    sizes = dict(zip(*_listing(spark, source).toArrow().to_pydict().values()))
+    present = set(sizes)
     rows = spark.read.schema(schema).parquet(source).withColumn(_FILE, F.expr(_FILE_ID))
     layout = derive(rows).schema
     table = f"{folder}/{hashlib.sha256(f'{source} {layout.simpleString()} {recipe}'.encode()).hexdigest()}"
 
+    def read(parts: Parts) -> DataFrame:
+        reader = spark.read.schema(layout).option("basePath", table)
+        derived = reader.parquet(*(f"{table}/{part}" for part in parts)) if parts else empty_table(spark, layout)
+        if gone := _files_of(parts) - present:
+            derived = derived.where(f"NOT {_is_from(gone)}")
+        return derived.select(*layout.names)
+
     stored = (read_manifest(spark, table) or {"parts": {}})["parts"]
     parts = {part: files for part, files in stored.items() if not present.isdisjoint(files)}
-    covered = {file for files in parts.values() for file in files}
-    if new := present - covered:
+    new = present - _files_of(parts)
+    merged = {part: parts.pop(part) for part in _worth_merging(parts, sizes)}
+    if new or merged:
         part = f"part={uuid.uuid4().hex}"
-        derive(rows.where(_is_from(new))).write.parquet(f"{table}/{part}", partitionBy=list(partition_by))
-        parts[part] = sorted(new)
+        content = read(merged).unionByName(derive(rows.where(_is_from(new)))) if new else read(merged)
+        content.write.parquet(f"{table}/{part}", partitionBy=list(partition_by))
+        parts[part] = sorted(new | (_files_of(merged) & present))
         write_manifest(spark, table, {"parts": parts})
-
-    reader = spark.read.schema(layout).option("basePath", table)
-    derived = reader.parquet(*(f"{table}/{part}" for part in parts)) if parts else empty_table(spark, layout)
-    if gone := covered - present:
-        derived = derived.where(f"NOT {_is_from(gone)}")
-    return derived.select(*layout.names).drop(_FILE)
+    return read(parts).drop(_FILE)
 
 
 def fingerprint(spark: SparkSession, source: str) -> str:
     """A name that changes when a file of a table is added, removed or rewritten."""
-    return _file_ids(spark, source).agg(F.hex(F.zeroifnull(F.bit_xor(_FILE)))).first()[0]
+    return _listing(spark, source).agg(F.hex(F.zeroifnull(F.bit_xor(_FILE)))).first()[0]
+
+
+def _listing(spark: SparkSession, source: str) -> DataFrame:
+    """For each file, a hash of its path, size and time, and its length. Their content is not read."""
+    files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.expr(_FILE_ID).alias(_FILE), "length")
+
+
+def _files_of(parts: Parts) -> set[int]:
+    return {file for files in parts.values() for file in files}
 
 
-def _file_ids(spark: SparkSession, source: str) -> DataFrame:
-    """A hash of the path, size and time of each file. Their content is not read."""
-    return spark.read.load(source, "binaryFile", recursiveFileLookup=True).select(F.expr(_FILE_ID).alias(_FILE))
+def _worth_merging(parts: Parts, sizes: Mapping[int, int]) -> set[str]:
+    """The parts that have lost over half of their files, and all small ones if there are too many of them."""
+    left = {part: [sizes[file] for file in files if file in sizes] for part, files in parts.items()}
+    small = {part for part in parts if sum(left[part]) < SMALL_PART_BYTES}
+    depleted = {part for part in parts if 2 * len(left[part]) < len(parts[part])}
+    return depleted | small if len(small) > MAX_SMALL_PARTS else depleted
 
 
 def _is_from(files: Collection[int]) -> str:

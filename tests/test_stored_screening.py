@@ -3,6 +3,7 @@
 import os
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from gatehouse.cli import COMMANDS, build_parser, run_command
 from gatehouse.plans.inputs import SCREENED_SETTING, screened_rows
 from gatehouse.records.rules import FieldRule
 from gatehouse.session import session_settings
+from gatehouse.sources import derived
 from gatehouse.sources.derived import derive_by_file
 from gatehouse.sources.sinks import side_by_side
 from gatehouse.sources.tables import SCHEMAS, table_path
@@ -28,6 +30,13 @@ def complete_tables(folder: Path) -> int:
     return len(list(folder.glob("*/*/_SUCCESS")))
 
 
+def corrupt(file: Path) -> None:
+    """Corrupt a file for the test, under its old size and time: opening it again would fail."""
+    times = file.stat()
+    file.write_bytes(b"?" * times.st_size)
+    os.utime(file, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+
 @pytest.mark.usefixtures("far_from_utc")
 def test_stored_rows_equal_freshly_screened_ones(spark, awkward_dir, tmp_path):
     def screened(*operations):
@@ -66,10 +75,7 @@ def test_only_new_and_rewritten_files_are_screened(spark, input_dir, store):
     kept, rewritten = landed(1, body()), landed(2, "{")
     assert verdicts() == [(1, "accepted")] * 2 + [(2, "no_json")] * 2
 
-    # Corrupted for the test, under its old size and time: opening this file again would fail.
-    times = kept.stat()
-    kept.write_bytes(b"?" * times.st_size)
-    os.utime(kept, ns=(times.st_atime_ns, times.st_mtime_ns))
+    corrupt(kept)
     added = landed(3, "[]")
     assert verdicts() == [(1, "accepted")] * 2 + [(2, "no_json")] * 2 + [(3, "decode")] * 2
 
@@ -78,6 +84,36 @@ def test_only_new_and_rewritten_files_are_screened(spark, input_dir, store):
     assert complete_tables(store) == 3
 
 
+def stored_parts(rows) -> set[Path]:
+    return {Path(urlsplit(file).path).parents[1] for file in rows.inputFiles()}
+
+
+def test_many_small_parts_become_one_without_being_screened_again(spark, input_dir, store, monkeypatch):
+    monkeypatch.setattr(derived, "MAX_SMALL_PARTS", 2)
+    part_counts = []
+    for request_id, text in enumerate([body(), "{", "[]", body()]):
+        for file in Path(input_dir).glob("applications.parquet/*"):
+            corrupt(file)
+        land(input_dir, "applications", [{"request_id": request_id, "body": text}])
+        screened = screened_rows(spark, input_dir)
+        part_counts.append(len(stored_parts(screened)))
+    assert part_counts == [1, 2, 3, 1]
+    assert rows_of(screened, "request_id", "verdict") == list(enumerate(["accepted", "no_json", "decode", "accepted"]))
+
+
+def test_rows_of_expired_files_leave_a_part_once_they_are_most_of_it(spark, input_dir, store):
+    for request_id in range(4):
+        land(input_dir, "applications", [{"request_id": request_id, "body": body()}])
+    screened_rows(spark, input_dir)
+    counts = []
+    for file in sorted(Path(input_dir).glob("applications.parquet/*"))[:3]:
+        file.unlink()
+        screened = screened_rows(spark, input_dir)
+        [part] = stored_parts(screened)
+        counts.append((screened.count(), spark.read.parquet(str(part)).count()))
+    assert counts == [(3, 4), (2, 4), (1, 1)]
+
+
 def derived_ids(spark, input_dir: str, output_dir: str, value):
     def derive(rows):
         return rows.withColumn("id", value.cast("bigint"))
