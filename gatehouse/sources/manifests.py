@@ -7,19 +7,39 @@ from pyspark.sql import SparkSession
 
 from gatehouse.sources.storage import last_name, read_text, write_text
 
+# A stream publishes a manifest in every batch. On shelves of this many, two short listings find the newest.
+MANIFESTS_PER_SHELF = 1000
+
 
 def read_manifest(spark: SparkSession, table: str) -> dict | None:
     """The newest manifest in a table's folder, if it has one. Older ones are safe to expire."""
     newest = _newest(spark, table)
-    return newest and json.loads(read_text(spark, f"{table}/_manifests/{newest}"))
+    return newest and json.loads(read_text(spark, _path(table, newest)))
 
 
 def write_manifest(spark: SparkSession, table: str, content: dict) -> None:
     """Publish a manifest. Of two that are published at the same moment, one counts, and it counts whole."""
     newest = _newest(spark, table)
-    number = int(newest.split("-")[0]) + 1 if newest else 0
-    write_text(spark, f"{table}/_manifests/{number:010d}-{uuid.uuid4().hex}.json", json.dumps(content))
+    number = _number(newest) + 1 if newest else 0
+    write_text(spark, _path(table, f"{number:010d}-{uuid.uuid4().hex}.json"), json.dumps(content))
 
 
 def _newest(spark: SparkSession, table: str) -> str | None:
-    return last_name(spark, f"{table}/_manifests/[0-9]*.json")
+    def newest_on(shelf: int) -> str | None:
+        return last_name(spark, f"{_shelf(table, shelf)}/[0-9]*.json")
+
+    last = last_name(spark, f"{table}/_manifests/[0-9]*")
+    # A writer that stopped may have opened a shelf without putting anything on it.
+    return last and (newest_on(int(last)) or newest_on(int(last) - 1))
+
+
+def _number(name: str) -> int:
+    return int(name.split("-")[0])
+
+
+def _path(table: str, name: str) -> str:
+    return f"{_shelf(table, _number(name) // MANIFESTS_PER_SHELF)}/{name}"
+
+
+def _shelf(table: str, shelf: int) -> str:
+    return f"{table}/_manifests/{shelf:07d}"

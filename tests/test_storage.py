@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gatehouse.sources import manifests
 from gatehouse.sources.sinks import (
     JSON_LINES,
     append_new,
@@ -82,6 +83,18 @@ def test_a_write_that_fails_leaves_the_previous_version(spark, output_dir):
     assert rows_of(table.read()) == [("a", 2)]
 
 
+def test_the_newest_manifest_is_found_across_shelves_also_after_a_stop(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(manifests, "MANIFESTS_PER_SHELF", 3)
+    for number in range(7):
+        # A writer that stops before its manifest is in place leaves only the shelf.
+        Path(output_dir, f"_manifests/{number // 3:07d}").mkdir(parents=True, exist_ok=True)
+        assert manifests.read_manifest(spark, output_dir) == ({"number": number - 1} if number else None)
+        manifests.write_manifest(spark, output_dir, {"number": number})
+    shelves = sorted(Path(output_dir, "_manifests").iterdir())
+    assert [len(list(shelf.glob("[0-9]*.json"))) for shelf in shelves] == [3, 3, 1]
+    assert manifests.read_manifest(spark, output_dir) == {"number": 6}
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files
