@@ -21,8 +21,10 @@ COMMANDS = (
     queries.pseudonymised_documents,
     queries.source_mix,
     queries.repaired_conversations,
+    queries.repaired_turns,
     queries.token_ids,
     queries.token_round_trips,
+    queries.whitened_vectors,
     queries.whitened_embeddings,
 )
 
@@ -34,8 +36,13 @@ def build_parser() -> argparse.ArgumentParser:
     for function in COMMANDS:
         command = subcommands.add_parser(function.__name__, help=inspect.getdoc(function).replace("%", "%%"))
         command.add_argument("--input", required=True, help="the folder to read from")
-        if "tokenizer" in inspect.signature(function).parameters:
-            command.add_argument("--tokenizer", metavar="JSON_FILE", help="default: the standard one in TOKENIZER_DIR")
+        parameters = inspect.signature(function).parameters
+        if "tokenizer" in parameters:
+            command.add_argument("--tokenizer", metavar="FILE", help=".json or .tiktoken; default: from TOKENIZER_DIR")
+        if "components" in parameters:
+            command.add_argument("--components", type=int, default=parameters["components"].default)
+        if "model_dir" in parameters:
+            command.add_argument("--model-dir", metavar="FOLDER", help="where the first fit is kept for later runs")
         command.set_defaults(function=function)
     audit = subcommands.add_parser(audit_archives.__name__, help=inspect.getdoc(audit_archives))
     audit.add_argument("--replica", dest="input", required=True, action="append", nargs=2, metavar=("NAME", "FOLDER"))

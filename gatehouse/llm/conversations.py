@@ -189,6 +189,21 @@ def _edit(pieces: DataFrame, costs: EditCosts) -> DataFrame:
     )
 
 
+def as_turns(pieces: DataFrame) -> DataFrame:
+    """Lay repaired pieces out like the input again: ``conv_id``, ``turn`` from 0 without gaps, ``role`` and ``text``.
+
+    A conversation whose turns were all deleted has no row. Only the pieces of long conversations are shuffled.
+    """
+    stored = stage(pieces.select("conv_id", "piece", "last", "messages"))
+    whole = (F.col("piece") == 0) & F.col("last")
+    cut = scan(stored.where(~whole), ["conv_id"], ["piece"], earlier=total_before(F.size("messages")))
+    return (
+        cut.unionByName(stored.where(whole).withColumn("earlier", F.lit(0)))
+        .select("conv_id", "earlier", F.posexplode("messages").alias("place", "message"))
+        .select("conv_id", (F.col("earlier") + F.col("place")).alias("turn"), "message.*")
+    )
+
+
 def summarise_repairs(pieces: DataFrame) -> DataFrame:
     """One row for each repaired conversation: its counts, its whole ``audit`` and ``repaired_sha256``.
 

@@ -11,19 +11,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.bpe import decode_ids, encode_texts
-from gatehouse.llm.byte_vocabulary import load_vocabulary
-from gatehouse.llm.conversations import repair_conversations
+from gatehouse.llm.byte_vocabulary import Vocabulary, load_vocabulary
+from gatehouse.llm.conversations import as_turns, repair_conversations
 from gatehouse.llm.decontamination import find_contamination
 from gatehouse.llm.main_text import extract_main_text, fit_extractor
 from gatehouse.llm.mixing import Source, mix_sources, share_budget, source_sizes
 from gatehouse.llm.near_duplicates import group_near_duplicates
 from gatehouse.llm.pseudonyms import pseudonymise
 from gatehouse.llm.quality import judge_quality
+from gatehouse.llm.rank_files import RANK_FILE_SUFFIX, load_rank_file
 from gatehouse.llm.repeated_passages import remove_repeated_passages
 from gatehouse.llm.tables import read_corpus
 from gatehouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from gatehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, label_by_content
-from gatehouse.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
+from gatehouse.llm.whitening import (
+    fit_whitening,
+    identity_error,
+    is_finite_vector,
+    load_whitening,
+    save_whitening,
+    whiten,
+)
 from gatehouse.llm.words import count_words
 from gatehouse.sources.storage import exists, stage
 from gatehouse.sources.tables import table_path
@@ -176,10 +184,14 @@ def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return repair_conversations(read_corpus(spark, folder, "conversations"))
 
 
+def repaired_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations after their cheapest repair, as a table of turns like the input."""
+    return as_turns(repaired_conversations(spark, folder))
+
+
 def token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """The token ids of every document."""
-    vocabulary = load_vocabulary(tokenizer or _standard_tokenizer())
-    return encode_texts(read_corpus(spark, folder, "documents"), vocabulary).select("doc_id", "ids")
+    return encode_texts(read_corpus(spark, folder, "documents"), _vocabulary(tokenizer)).select("doc_id", "ids")
 
 
 def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
@@ -189,7 +201,7 @@ def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None =
     def digest(ids: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
 
-    vocabulary = load_vocabulary(tokenizer or _standard_tokenizer())
+    vocabulary = _vocabulary(tokenizer)
     return decode_ids(encode_texts(read_corpus(spark, folder, "documents"), vocabulary), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -198,12 +210,30 @@ def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None =
     )
 
 
+def _vocabulary(tokenizer: str | None) -> Vocabulary:
+    file = Path(tokenizer or _standard_tokenizer())
+    return load_rank_file(file) if file.suffix == RANK_FILE_SUFFIX else load_vocabulary(file)
+
+
 def _standard_tokenizer() -> Path:
     if "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
     return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def whitened_vectors(
+    spark: SparkSession, folder: str, components: int = WHITENED_COMPONENTS, model_dir: str | None = None
+) -> DataFrame:
+    """Every embedding as one whitened vector, or null if unusable. A stored model is used as it is, without a fit."""
+    embeddings = read_corpus(spark, folder, "embeddings")
+    model = load_whitening(spark, model_dir) if model_dir else None
+    if model is None:
+        model = fit_whitening(embeddings, components)
+        if model_dir and len(model.variances):
+            save_whitening(spark, model, model_dir)
+    return whiten(embeddings, model).select("vec_id", "whitened")
+
+
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every finite embedding's whitened coordinate on each of the 32 leading components, with checks of the fit."""
 

@@ -10,11 +10,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import bounds_of
 from gatehouse.llm.jacobi_davidson import largest_eigenpairs
+from gatehouse.sources.manifests import read_manifest, write_manifest
 
 # A variance below this share of the largest is mostly rounding, and dividing by its root would only magnify that.
 SMALLEST_VARIANCE = 1e-11
@@ -142,6 +143,22 @@ def identity_error(embeddings: DataFrame, model: Whitening, column: str = "embed
     return float(np.abs(covariance - np.eye(width)).max())
 
 
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Store a model, to the last bit, so that later vectors can be brought into the same space."""
+    arrays = {**vars(model.centre), "components": model.components.ravel(), "variances": model.variances}
+    content = {name: values.tolist() for name, values in arrays.items()}
+    write_manifest(spark, folder, {"count": model.count, "total_variance": model.total_variance, **content})
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening | None:
+    """The model that was stored last in a folder, if there is one."""
+    if (stored := read_manifest(spark, folder)) is None:
+        return None
+    centre, variances = Centre(np.array(stored["origin"]), np.array(stored["offset"])), np.array(stored["variances"])
+    components = np.reshape(stored["components"], (len(centre.origin), len(variances)))
+    return Whitening(stored["count"], centre, components, variances, stored["total_variance"])
+
+
 def _total(vectors: DataFrame, centre: Centre, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The flattened sum of ``term`` over all slices of centred vectors. Only the sum itself reaches the driver."""
 

@@ -1,11 +1,12 @@
 """Conversation repair. Every chat turn here is made up for the test."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.llm.conversations import repair_conversations, summarise_repairs
+from gatehouse.llm.conversations import as_turns, repair_conversations, summarise_repairs
 from gatehouse.llm.derivations import DONE, START, EditCosts, Prefix, as_one_part, derive, lightest_steps, turn_steps
 from tests.builders import frame, rows_of
 from tests.llm.chats import expected_summaries
@@ -104,3 +105,20 @@ def test_costs_that_would_break_the_agendas_order_are_refused():
     for wrong in ({"insert": 0}, {"delete": -1}):
         with pytest.raises(ValueError, match="cost"):
             EditCosts(**wrong)
+
+
+def test_repaired_turns_are_numbered_through_all_pieces(spark):
+    generator = random.Random(5)
+    turns = [(None, number, generator.choice(ROLES), f"Line {number}.") for number in range(7)]
+    turns += [(-1, 0, "user", " "), *random_turns(5, {number: 1 + number % 7 for number in range(40)})]
+    repaired = as_turns(repair_conversations(frame(spark, SCHEMA, turns), piece_rows=3))
+    assert repaired.dtypes == frame(spark, SCHEMA, []).dtypes
+
+    rows = rows_of(repaired)
+    assert sum(conv_id is None for conv_id, *_ in rows) > 3
+    for conv_id, summary in expected_summaries(turns, EditCosts()).items():
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        assert [turn for turn, _, _ in own] == list(range(len(own)))
+        lines = "\n".join(f"{role}:{text}" for _, role, text in own)
+        assert hashlib.sha256(lines.encode()).hexdigest() == summary[-1]
+    assert as_turns(repair_conversations(frame(spark, SCHEMA, []))).isEmpty()
