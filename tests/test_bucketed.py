@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.sources import bucketed
-from gatehouse.sources.bucketed import BucketedTable, Part, _take_small_parts, bucketed_copy
+from gatehouse.sources.bucketed import BucketedTable, Part, bucketed_copy, take_small_parts
 from tests.builders import frame, rows_of
 
 SCHEMA = "key bigint, value int"
@@ -61,7 +61,7 @@ def test_an_upsert_neither_reads_nor_rewrites_other_buckets_or_the_bulk_of_its_o
 def test_a_bucket_keeps_few_parts_and_rewrites_each_row_few_times():
     stack, written, batches = [Part(0, 10_000_000)], 0, 10_000
     for version in range(1, batches + 1):
-        merged = 100 + sum(part.rows for part in _take_small_parts(stack, 100))
+        merged = 100 + sum(part.rows for part in take_small_parts(stack, 100))
         stack.append(Part(version, merged))
         written += merged
         assert len(stack) <= 2 + math.log2(batches)
