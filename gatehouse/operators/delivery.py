@@ -8,18 +8,18 @@ only by a crash or by an attempt that another one replaced, and that call is rep
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator
-from datetime import timedelta
 from functools import reduce
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gatehouse.functions.times import shifted
+from gatehouse.functions.times import micros_between, shifted
 from gatehouse.operators.exchanges import REPLIED, TIMEOUT, attach_first_reply
 from gatehouse.operators.journal import ENTRY, IN_DOUBT, LaneJournal
 from gatehouse.operators.ordered import scan, total_before
@@ -32,7 +32,6 @@ from gatehouse.records.exchange import (
     CREATE,
     QUERY,
     REPLY_TIMEOUT,
-    SUBMISSIONS,
     UPDATE_EMAIL,
     is_operation,
     provider,
@@ -49,6 +48,8 @@ PLAN_SCHEMA = """
     request_id bigint, ts timestamp, operation string, nino string, method string, path string, correlation_id string,
     query array<struct<name: string, value: string>>, body string, turn bigint, lane int, claim_size int"""
 
+# Spark sorts quickly only when the first column tells most rows apart, so joins and groups put the id first.
+_BY_CALL = ["request_id", "operation"]
 _REPLY_FIELDS = ["upstream_status", "response_body", "transport_error", "elapsed_ns"]
 
 
@@ -89,7 +90,9 @@ def address_calls(submissions: DataFrame, queries: DataFrame, checks: DataFrame)
             query=F.array(*(pair(name, F.col(column)) for name, column in checked.items())),
         ),
     ]
-    return reduce(lambda left, right: left.unionByName(right, True), kinds).dropDuplicates(CALL_KEY)
+    # Outboxes hold few copies, so thinning them ahead of the shuffle would sort every payload once more for nothing.
+    addressed = reduce(lambda left, right: left.unionByName(right, True), kinds).repartition(*_BY_CALL)
+    return addressed.dropDuplicates(_BY_CALL)
 
 
 def plan_calls(calls: DataFrame, planned: DataFrame, lanes: int, claim_size: int) -> DataFrame:
@@ -98,10 +101,11 @@ def plan_calls(calls: DataFrame, planned: DataFrame, lanes: int, claim_size: int
     A person's submissions share a ``lane``, and ``turn`` numbers them. Queries and checks are spread by request, since
     one person may be the subject of very many.
     """
-    owed = stage(calls.join(planned, CALL_KEY, "left_anti"))
-    submitted = is_operation(*SUBMISSIONS)
+    owed = calls.join(planned, _BY_CALL, "left_anti")
+    # Given one test for each operation, the optimiser leaves out the outboxes that cannot match.
+    submitted = is_operation(CREATE) | is_operation(UPDATE_EMAIL)
     earlier = planned.where(submitted).groupBy("nino").agg(F.count("*").alias("earlier"))
-    numbered = scan(owed.where(submitted), ["nino"], ["ts", "request_id"], turn=total_before(F.lit(1)))
+    numbered = scan(stage(owed.where(submitted)), ["nino"], ["ts", "request_id"], turn=total_before(F.lit(1)))
     numbered = lookup(numbered, earlier, ["nino"]).withColumn("turn", F.col("turn") + F.zeroifnull("earlier") + 1)
     lane = F.pmod(F.when(submitted, F.hash("nino")).otherwise(F.hash("request_id")), F.lit(lanes))
     return (
@@ -112,10 +116,14 @@ def plan_calls(calls: DataFrame, planned: DataFrame, lanes: int, claim_size: int
 
 
 def with_recorded_replies(plan: DataFrame, replies: DataFrame) -> DataFrame:
-    """Give each call the logged ``reply`` that settled it, for a rehearsal of the delivery."""
-    # Pairing goes by request id, which here has to include the operation.
-    calls, replies = (side.withColumn("request_id", F.struct(*CALL_KEY)) for side in (plan, replies))
-    return attach_first_reply(calls, replies, _REPLY_FIELDS).withColumn("request_id", F.col("request_id.request_id"))
+    """Give each call the logged ``reply`` that settled it, with its ``waited_us``, for a rehearsal of the delivery.
+
+    Only keys and times are paired, so a payload is not repeated for each of its call's replies.
+    """
+    paired = attach_first_reply(plan.select(*_BY_CALL, "ts"), replies, _REPLY_FIELDS, key=_BY_CALL)
+    fields = (F.col("reply")[name].alias(name) for name in _REPLY_FIELDS)
+    reply = F.when(F.isnotnull("reply"), F.struct(*fields, micros_between("ts", "reply.ts").alias("waited_us")))
+    return plan.join(paired.select(*_BY_CALL, reply.alias("reply")), _BY_CALL, "left")
 
 
 def send_calls(
@@ -141,18 +149,19 @@ def send_calls(
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, folder = FileSystem.from_uri(journal)
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in batches for row in _python_values(batch.to_struct_array()))
         try:
-            for lane, calls in groupby(rows, lambda row: row["lane"]):
+            for lane, calls in groupby(rows, itemgetter("lane")):
                 lane_journal = LaneJournal(storage, f"{folder}/lane={lane}")
                 yield pa.record_batch({"finished": [_send_lane(calls, lane_journal, answer, claim_size, max_claims)]})
         finally:
             if transport is not None:
                 transport.close()
 
-    lanes = plan.withColumn("provider", provider()).repartitionById((last_lane or 0) + 1, "lane")
-    outcomes = lanes.sortWithinPartitions("lane", "ts", "request_id", "operation").mapInArrow(send, "finished boolean")
-    return outcomes.where(~F.col("finished")).count() == 0
+    # Each lane is a partition of its own.
+    lanes = plan.repartitionById((last_lane or 0) + 1, "lane").sortWithinPartitions("ts", "request_id", "operation")
+    calls = lanes.drop("ts", "nino", "turn", "claim_size").withColumn("provider", provider())
+    return calls.mapInArrow(send, "finished boolean").where(~F.col("finished")).count() == 0
 
 
 def ledger(spark: SparkSession, planned: DataFrame, journals: str) -> DataFrame:
@@ -163,14 +172,19 @@ def ledger(spark: SparkSession, planned: DataFrame, journals: str) -> DataFrame:
     """
     entries = read_stored(spark, journals, from_arrow_schema(ENTRY))
     answered = F.col("state") != IN_DOUBT
-    outcomes = entries.groupBy(*CALL_KEY).agg(
-        F.max_by(F.struct(*entries.drop(*CALL_KEY).columns), answered).alias("entry"),
-        F.greatest(F.size(F.collect_set(F.when(answered, F.col("attempt")))), F.lit(1)).cast("bigint").alias("sends"),
+    # An attempt leaves at most three entries for a call: its claim, its answer, and that answer in a segment.
+    answers_first = Window.partitionBy(*_BY_CALL).orderBy(F.desc("answered_by"))
+    whole_call = answers_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sends = F.greatest(F.size(F.collect_set("answered_by").over(whole_call)), F.lit(1)).cast("bigint")
+    outcomes = (
+        entries.withColumn("answered_by", F.when(answered, F.col("attempt")))
+        .withColumns({"place": F.row_number().over(answers_first), "sends": sends})
+        .where(F.col("place") == 1)
     )
     heard_at = F.timestamp_micros(F.unix_micros("ts") + F.col("waited_us"))
     return (
         planned.drop("correlation_id")
-        .join(outcomes.select(*CALL_KEY, "sends", "entry.*"), CALL_KEY)
+        .join(outcomes, _BY_CALL)
         .select(
             F.xxhash64(*CALL_KEY).alias("reply_id"),
             F.coalesce(heard_at, shifted("ts", REPLY_TIMEOUT)).alias("ts"),
@@ -186,6 +200,25 @@ def ledger(spark: SparkSession, planned: DataFrame, journals: str) -> DataFrame:
     )
 
 
+def _python_values(column: pa.Array) -> list:
+    """What ``to_pylist`` gives, without the Arrow scalar that it makes of every value on the way."""
+    if pa.types.is_struct(column.type):
+        names = [field.name for field in column.type]
+        values = [dict(zip(names, row)) for row in zip(*map(_python_values, column.flatten()))]
+    elif pa.types.is_list(column.type):
+        items = _python_values(column.values)
+        values = [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
+    elif pa.types.is_integer(column.type):
+        values = column.fill_null(0).to_numpy().tolist()
+    elif pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    else:
+        return column.to_pylist()
+    for missing in column.is_null().to_numpy(zero_copy_only=False).nonzero()[0].tolist():
+        values[missing] = None
+    return values
+
+
 def _send_lane(
     rows: Iterator[dict], journal: LaneJournal, answer: Callable[[dict], dict], claim_size: int, max_claims: int | None
 ) -> bool:
@@ -207,7 +240,7 @@ def _recorded_answer(call: dict) -> dict:
     if (reply := call["reply"]) is None:
         return {"state": TIMEOUT}
     state = TRANSPORT_ERROR if reply["upstream_status"] is None else REPLIED
-    return {**reply, "state": state, "waited_us": (reply["ts"] - call["ts"]) // timedelta(microseconds=1)}
+    return {**reply, "state": state}
 
 
 def _live_answer(call: dict, transport: Transport, header: str) -> dict:

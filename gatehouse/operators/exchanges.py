@@ -23,26 +23,25 @@ def attach_first_reply(
     fields: Sequence[str],
     timeout: timedelta | None = REPLY_TIMEOUT,
     same: Sequence[str] = (),
+    key: Sequence[str] = ("request_id",),
 ) -> DataFrame:
     """Give distinct requests ``reply``: the earliest one from the request's ``ts`` up to the timeout, if any.
 
     It is a struct of ``ts``, ``reply_id`` and ``fields``, or null when nothing came in time. Both
     ends of the wait count, and a tie goes to the lowest id. Copies among the replies do no harm.
     A reply counts only if it agrees with the request in the columns named in ``same``.
+    ``key`` names the columns that tell requests apart, on both sides.
     """
-    heard = replies.select("request_id", F.struct("ts", "reply_id", *fields, *same).alias("reply"))
-    heard, asked, keys = salt_hot_keys(heard, requests, ["request_id"])
+    heard = replies.select(*key, F.struct("ts", "reply_id", *fields, *same).alias("reply"))
+    heard, asked, keys = salt_hot_keys(heard, requests, key)
     in_time = F.col("reply.ts") >= F.col("ts")
     if timeout is not None:
         in_time &= F.col("reply.ts") <= shifted("ts", timeout)
     for name in same:
         in_time &= F.col("reply")[name] == F.col(name)
-    kept = (F.first(name).alias(name) for name in requests.columns if name != "request_id")
-    return (
-        asked.join(heard, keys, "left")
-        .groupBy("request_id")
-        .agg(*kept, F.min(F.when(in_time, F.col("reply"))).alias("reply"))
-    )
+    kept = (F.first(name).alias(name) for name in requests.columns if name not in key)
+    earliest = F.min(F.when(in_time, F.col("reply")))
+    return asked.join(heard, keys, "left").groupBy(*key).agg(*kept, earliest.alias("reply"))
 
 
 def exchange_columns() -> dict[str, Column]:

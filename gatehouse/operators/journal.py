@@ -7,8 +7,8 @@ is noticed in time or finds the claim, which holds on any storage that lists new
 """
 
 import sys
+import time
 import uuid
-from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -39,6 +39,11 @@ ENTRY = pa.schema(
 CLAIMS_PER_SEGMENT = 256
 SEGMENT_BYTES = 32 << 20
 
+_ENTRY_STRUCT = pa.struct(ENTRY)
+_WRITE_BUFFER_BYTES = 64 << 10
+# A claim file is small and soon replaced, so packing it would cost more than it saves.
+_UNPACKED = {"compression": "none", "use_dictionary": False, "write_statistics": False, "store_schema": False}
+
 
 class LaneJournal:
     """One attempt's hold on the journal of one lane.
@@ -53,18 +58,26 @@ class LaneJournal:
         self.attempt = f"{len(self._names(self.owners)):06d}{uuid.uuid4().hex}"
         storage.open_output_stream(f"{self.owners}/{self.attempt}").close()
         self.mark = max((int(name.split("-")[0]) for name in self._names(folder) if name[0].isdigit()), default=0)
-        self._claims: dict[str, list[dict]] = {}
+        self._claims: list[str] = []
+        self._settled: list[pa.RecordBatch] = []
+        self._open: list[dict] = []
         self._held_bytes = 0
 
     def claim(self, calls: list[dict]) -> list[dict]:
-        """Claim the calls that follow the mark. Returns an entry for each, in doubt until the caller updates it."""
+        """Claim the calls that follow the mark. Returns an entry for each, in doubt until the caller updates it.
+
+        Updates count until the next claim or compaction.
+        """
         if len(self._claims) >= CLAIMS_PER_SEGMENT or self._held_bytes >= SEGMENT_BYTES:
             self.compact()
-        claimed = {"attempt": self.attempt, "logged_at": datetime.now(timezone.utc), "state": IN_DOUBT}
+        claimed = {"attempt": self.attempt, "logged_at": time.time_ns() // 1000, "state": IN_DOUBT}
         entries = [call | claimed for call in calls]
-        answered = next(reversed(self._claims.values()), [])
+        batch = _as_batch(self._open + entries)
         self.mark += len(calls)
-        self._claims[self._write("claim", answered + entries)] = entries
+        self._claims.append(self._write("claim", [batch], **_UNPACKED))
+        self._settled.append(batch.slice(0, len(self._open)))
+        self._open = entries
+        self._held_bytes += batch.get_total_buffer_size()
         if not self._is_owner():
             raise RuntimeError("Another attempt at this task is sending the same lane.")
         return entries
@@ -73,12 +86,12 @@ class LaneJournal:
         """Write the entries of the claims so far, with their answers, as one segment in place of their files."""
         if not self._claims:
             return
-        self._write("segment", [entry for entries in self._claims.values() for entry in entries])
+        self._write("segment", [*self._settled, _as_batch(self._open)])
         # A newer owner may be in the middle of its listing, and must find either the segment or the claims.
         if self._is_owner():
             for path in self._claims:
                 self.storage.delete_file(path)
-        self._claims, self._held_bytes = {}, 0
+        self._claims, self._settled, self._open, self._held_bytes = [], [], [], 0
 
     def _is_owner(self) -> bool:
         return max(self._names(self.owners)) == self.attempt
@@ -86,10 +99,14 @@ class LaneJournal:
     def _names(self, folder: str) -> list[str]:
         return [found.base_name for found in self.storage.get_file_info(FileSelector(folder))]
 
-    def _write(self, kind: str, entries: list[dict]) -> str:
+    def _write(self, kind: str, batches: list[pa.RecordBatch], **options) -> str:
         """Readers skip names that start with a dot, so they never see half a file."""
-        name, table = f"{self.mark:015d}-{kind}-{self.attempt}.parquet", pa.Table.from_pylist(entries, ENTRY)
-        pq.write_table(table, f"{self.folder}/.{name}", filesystem=self.storage)
+        name = f"{self.mark:015d}-{kind}-{self.attempt}.parquet"
+        with self.storage.open_output_stream(f"{self.folder}/.{name}", None, _WRITE_BUFFER_BYTES) as stream:
+            pq.write_table(pa.Table.from_batches(batches), stream, **options)
         self.storage.move(f"{self.folder}/.{name}", f"{self.folder}/{name}")
-        self._held_bytes += table.nbytes
         return f"{self.folder}/{name}"
+
+
+def _as_batch(entries: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY_STRUCT))

@@ -3,7 +3,9 @@
 import json
 import math
 import os
+import re
 import time
+import weakref
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
 from pathlib import Path
@@ -11,18 +13,20 @@ from threading import Barrier
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PySparkException
 
-from gatehouse.operators import journal
+from gatehouse.operators import delivery, journal
 from gatehouse.operators.delivery import _send_lane
 from gatehouse.operators.journal import LaneJournal
 from gatehouse.plans.delivery import deliver_outbox, trace_forwarded_calls
 from gatehouse.plans.gateway import create_accounts, dispatch_requests
 from gatehouse.plans.intake import replay_quarantine
+from gatehouse.sources.tables import read_table
 from gatehouse.sources.transport import Call, HttpTransport
 from tests.builders import A_UUID, at, body, land, nino, rows_of
 
@@ -284,3 +288,66 @@ def test_written_outboxes_and_released_rows_are_delivered(spark, input_dir, outp
     submit(input_dir, [(4, 0, "create", body())])
     deliver_outbox(spark, input_dir, output_dir, transport=provider(), **folders)
     assert sorted(provider.calls()) == [1, 2]
+
+
+def test_the_journal_converts_an_answer_once_and_then_lets_go_of_it(tmp_path):
+    class Text(str):
+        pass
+
+    lane, bodies = LaneJournal(LocalFileSystem(), str(tmp_path)), weakref.WeakSet()
+    for number in range(5):
+        [entry] = lane.claim([{"operation": "query", "request_id": number}])
+        entry.update(state="replied", response_body=Text(number))
+        bodies.add(entry["response_body"])
+    assert set(bodies) == {"4"}
+    lane.compact()
+    assert pq.read_table(tmp_path)["response_body"].to_pylist() == list("01234")
+
+
+def test_calls_reach_the_sender_with_their_nulls_and_exact_numbers():
+    calls = [
+        {"id": 2**63 - 1, "body": "ü\0", "query": [{"name": "a", "value": None}], "reply": {"status": None}},
+        {"id": None, "body": None, "query": None, "reply": None},
+        {"id": 0, "body": "", "query": [], "reply": {"status": 200}},
+        {"id": -(2**53) - 1, "body": "{}", "query": [None, {"name": "b", "value": ""}], "reply": {"status": 0}},
+    ]
+    for start in range(len(calls) + 1):
+        assert delivery._python_values(pa.array(calls)[start:]) == calls[start:]
+
+
+def test_a_rehearsal_stages_only_submissions_and_pairs_replies_without_payloads(
+    spark, input_dir, output_dir, tmp_path, scratch_tables, as_if_large, capsys
+):
+    submit(input_dir, [(1, 0, "create", body()), (2, 0, "create", body())])
+    land(input_dir, "account_queries", [{"request_id": 1}])
+    heard = [(1, "create", -1, 500), (1, "create", 3, 201), (1, "query", 2, 200), (2, "create", 61, 201)]
+    replies = [
+        {"reply_id": number, "request_id": request, "operation": operation, "ts": at(second), "upstream_status": status}
+        for number, (request, operation, second, status) in enumerate(heard + [(1, "create", 4, 409)] * 3000)
+    ]
+    land(input_dir, "provider_replies", replies)
+    deliver_outbox(spark, input_dir, output_dir, connections=2)
+
+    ledger = read_table(spark, output_dir, "provider_replies")
+    assert rows_of(ledger, "request_id", "operation", "ts", "upstream_status") == [
+        (1, "create", at(3), 201),
+        (1, "query", at(2), 200),
+        (2, "create", at(60), None),
+    ]
+    plan = spark.read.parquet(f"{output_dir}/plans/0")
+    delivery.with_recorded_replies(plan, read_table(spark, input_dir, "provider_replies")).explain("formatted")
+    assert set(re.findall(r"first\((\w+)", capsys.readouterr().out)) == {"ts"}
+    [staged] = tmp_path.glob("stage-*")
+    assert pq.read_table(staged)["operation"].to_pylist() == ["create", "create"]
+
+
+def test_the_ledger_prefers_answers_and_counts_each_attempt_that_got_one(spark, tmp_path):
+    entries = [(number, "z", "in_doubt") for number in range(3)] + [(1, "a", "replied"), (2, "a", "replied")] * 2
+    rows = [
+        {"operation": "query", "request_id": number, "attempt": attempt, "state": state}
+        for number, attempt, state in [*entries, (2, "b", "replied")]
+    ]
+    pq.write_table(pa.Table.from_pylist(rows, journal.ENTRY), tmp_path / "entries.parquet")
+    calls = [{"operation": "query", "request_id": number} for number in range(4)]
+    ledger = delivery.ledger(spark, spark.createDataFrame(calls, delivery.PLAN_SCHEMA), str(tmp_path))
+    assert rows_of(ledger, "request_id", "state", "sends") == [(0, "in_doubt", 1), (1, "replied", 1), (2, "replied", 2)]
